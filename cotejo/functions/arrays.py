@@ -11,8 +11,11 @@ Expression = Callable[[Column], Column]
 
 
 def let(value: Column, body: Expression) -> Column:
-    """``body(value)``, computing ``value`` once however often and wherever ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)``, computing ``value`` once however often and wherever ``body`` uses it.
+
+    This is a fold over no elements, which unlike ``transform`` doesn't copy its result.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def flat_map(items: Column, expand: Expression) -> Column:

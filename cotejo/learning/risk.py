@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
-from cotejo.functions.text import as_integer, value_pattern
-from cotejo.operators import melt
+from cotejo.functions.text import value_pattern
 from cotejo.operators.relational import union_all
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
@@ -35,16 +34,13 @@ def _trait(*pieces: Column | str) -> Column:
 
 def declaration_traits(lake: Lakehouse) -> DataFrame:
     """``iddeclaracion`` and its ``traits``: concept, kind of filing, executions and the form of each value."""
-    concept = as_integer("id_concepto")
-
-    def field_trait(field: Column) -> Column:
-        value = field["valor_json"]
-        form = F.concat(value_pattern(value), F.when(value.startswith("-"), "-").otherwise(""))
-        return _trait(field["clave"], F.when(field["clave"] == FILING_KIND_KEY, value).otherwise(form))
-
-    published = F.array_append(F.transform("fields", field_trait), _trait(F.lit("concept"), concept))
+    value = F.col("valor_json")
+    form = F.concat(value_pattern(value), F.when(value.startswith("-"), "-").otherwise(""))
+    published = F.array(
+        _trait("clave", F.when(F.col("clave") == FILING_KIND_KEY, value).otherwise(form)), _trait(F.lit("concept"), "concept")
+    )
     sources = [
-        melt.plain_records(stages.published(lake)).select("iddeclaracion", F.explode(published).alias("trait")),
+        stages.plain_fields(lake).select("iddeclaracion", F.explode(published).alias("trait")),
         lake.manifest.select(
             F.col("identificadordeclaracion").alias("iddeclaracion"), _trait(F.lit("execution"), "id_ejecucion").alias("trait")
         ),

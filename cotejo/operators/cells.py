@@ -58,7 +58,6 @@ class CellIndex:
         in_use: ColumnsInUse,
         companions: Sequence[str] = (),
     ):
-        self._tables = tables
         self._keys = list(keys)
         self._pivots = in_use.pivots
         self._companions = companions
@@ -71,20 +70,22 @@ class CellIndex:
         """The slot of a table and column named in any case. Meant for the dictionary, not for every field."""
         return constant(self._slots, "map<string, map<string, int>>")[F.lower(table)][F.lower(column)]
 
-    def attach(self, requests: DataFrame, pivot_column: Column, pivot_value: Column, alias: str) -> DataFrame:
+    def attach(
+        self, requests: DataFrame, tables: Mapping[str, DataFrame], pivot_column: Column, pivot_value: Column, alias: str
+    ) -> DataFrame:
         """Add the array of cells for each request's keys and, unless ``pivot_column`` is null, pivot.
 
-        The array, or a cell in it, is null where no row matches.
+        ``tables`` are the indexed tables with the key columns added. The array, or a cell in it, is null where no row matches.
         """
         if not self._slots:
             cell_type = ", ".join(f"{name}: string" for name in ("value", *self._companions))
             return requests.withColumn(alias, F.lit(None).cast(f"array<struct<{cell_type}>>"))
         pivot = (F.coalesce(pivot_column, F.lit("")), F.when(pivot_column.isNull(), "").otherwise(pivot_value))
         keyed = requests.withColumns(dict(zip(_PIVOT, pivot)))
-        return join_summary(keyed, self._index(alias), [*self._keys, *_PIVOT]).drop(*_PIVOT)
+        return join_summary(keyed, self._index(tables, alias), [*self._keys, *_PIVOT]).drop(*_PIVOT)
 
-    def _index(self, alias: str) -> DataFrame:
-        candidates = union_all(self._candidates(number, name) for number, name in enumerate(self._slots))
+    def _index(self, tables: Mapping[str, DataFrame], alias: str) -> DataFrame:
+        candidates = union_all(self._candidates(number, name, tables[name]) for number, name in enumerate(self._slots))
         companions = "".join(f", {name}" for name in self._companions)
         least_cells = ", ".join(
             f"min(IF(_table = {number}, struct(_values[{position}] AS value{companions}), NULL))"
@@ -93,9 +94,8 @@ class CellIndex:
         )
         return candidates.groupBy(*self._keys, *_PIVOT).agg(F.expr(f"array({least_cells})").alias(alias))
 
-    def _candidates(self, number: int, name: str) -> DataFrame:
+    def _candidates(self, number: int, name: str, table: DataFrame) -> DataFrame:
         """A table's rows, each once without a pivot and once per pivot column that it fills."""
-        table = self._tables[name]
         pivots = [F.struct(F.lit(""), F.lit(""))]
         pivots += [F.struct(F.lit(column), column_text(column)) for column in table.columns if column in self._pivots]
         return table.select(

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from cotejo import vocabulary as words
 from cotejo.errors import require_columns
 from cotejo.functions.literals import constant
-from cotejo.functions.text import as_integer, or_empty
+from cotejo.functions.text import or_empty
 from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME
 from cotejo.operators import mapping, melt
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table, union_all
-from cotejo.scaling import join_summary
+from cotejo.scaling import join_summary, keep_matching
 
 Tables = Mapping[str, DataFrame]
 
@@ -42,7 +42,7 @@ def keyed(name: str, table: DataFrame) -> DataFrame:
 def restrict(tables: Tables, declarations: DataFrame) -> dict[str, DataFrame]:
     """Only the rows of the given ``iddeclaracion`` values, so that a small run indexes little."""
     wanted = declarations.selectExpr("iddeclaracion AS identificadordeclaracion")
-    return {name: table.join(wanted, "identificadordeclaracion", "left_semi") for name, table in tables.items()}
+    return {name: keep_matching(table, wanted) for name, table in tables.items()}
 
 
 def is_pivoted() -> Column:
@@ -59,9 +59,7 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
     """
     pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
     in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(pivot_column.alias("name")))
-    index = CellIndex(
-        {name: keyed(name, table) for name, table in tables.items()}, DECLARATION_KEY, in_use, GOLD_EXECUTION_IDS
-    )
+    index = CellIndex(tables, DECLARATION_KEY, in_use, GOLD_EXECUTION_IDS)
 
     columns = mapping.columns_of("tabla_real", tables)
     lacks_ids = F.size(F.array_except(constant(GOLD_EXECUTION_IDS, "array<string>"), columns)) > 0
@@ -76,8 +74,9 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
         }
     )
 
-    requests = records.withColumns({"fiscal_year": as_integer("ejercicio"), "_pivot": F.when(is_pivoted(), pivot_column)})
-    answered = index.attach(requests, F.col("_pivot"), F.col("valor_pivote"), "_cells")
+    requests = records.withColumn("_pivot", F.when(is_pivoted(), pivot_column))
+    with_keys = {name: keyed(name, table) for name, table in tables.items()}
+    answered = index.attach(requests, with_keys, F.col("_pivot"), F.col("valor_pivote"), "_cells")
     cell = F.get("_cells", "_slot")
     status = (
         F.when(F.isnull("tabla_real"), words.UNMAPPED)

@@ -1,17 +1,19 @@
 """From nested documents to one row per published field.
 
 A document holds concepts, a concept holds periods, and a period is one declaration. Melting goes
-through *records*: the fields that live in one table row, which are either a declaration's own or
-those of one item of its named arrays. Joins are made on records, a dozen times fewer than fields,
-and :func:`to_fields` comes last.
+through *records*: the ``entries`` that live in one table row, which are either a declaration's own or
+those of one item of its named arrays. Joins are made on records, which are ten times fewer than
+fields, and :func:`to_fields` comes last.
 
 The members of a period are read as a map, so arrays and attributes that nobody announced are melted
-too, without a pass to discover them. Nothing here shuffles. Every function keeps the columns of
+too, without a pass to discover them. Nothing here shuffles the documents. Records keep the columns of
 ``files`` other than ``content``.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,14 @@ ANY_PERIOD = "map<string, variant>"
 LISTED_PERIOD = f"struct<IdDeclaracion: string, {FIELD_LIST}: {ENTRIES}>"
 # Where a listed field stands in its file: the indexes of its document, concept, period and entry.
 ADDRESS = ("document_at", "concept_at", "period_at", "entry_at")
+
 _ITEMS = f"array<struct<Clave: string, Valor: string, {FIELD_LIST}: {ENTRIES}>>"
 # Period attributes with these words in their name describe the filing and aren't validated.
 _FILING_ATTRIBUTE = "(?i)pago|declaracion"
+_DECLARATION = ("rfc", "ejercicio", "iddeclaracion")
 
 
+@cache
 def documents(period: str = ANY_PERIOD) -> Column:
     """The top-level values of ``content`` as documents, with periods of type ``period``.
 
@@ -42,144 +47,162 @@ def documents(period: str = ANY_PERIOD) -> Column:
     return json.parse_objects(json.numbers_as_written("content"), document)
 
 
-def _field(key: Column, value: Column, origin: Column) -> Column:
-    return F.struct(key.alias("clave"), value.alias("valor_json"), origin.alias("origen_campo"))
-
-
-def _record(fields: Column, array_name: Column, may_hold_pivot: Column) -> Column:
-    return F.struct(fields.alias("fields"), array_name.alias("nombre_array"), may_hold_pivot.alias("may_hold_pivot"))
+@cache
+def _periods() -> Column:
+    """A file's periods, each as a ``header`` that identifies it and its still unread ``members``."""
 
+    def describe(document: Column, concept: Column, members: Column) -> Column:
+        header = F.struct(
+            document["RFC"].alias("rfc"),
+            document["Ejercicio"].alias("ejercicio"),
+            document["FechaActualizacion"].alias("fechaactualizacion"),
+            concept["Id"].alias("id_concepto"),
+            concept["Descripcion"].alias("descripcion"),
+            json.read_as(members["IdDeclaracion"], "string").alias("iddeclaracion"),
+        )
+        return F.struct(header.alias("header"), members.alias("members"))
 
-def _entry_fields(entries: Column, origin: Column) -> Column:
-    keyed = F.filter(entries, lambda entry: entry["Clave"].isNotNull())
-    return F.transform(keyed, lambda entry: _field(entry["Clave"], entry["Valor"], origin))
+    return flat_map(
+        documents(),
+        lambda document: flat_map(
+            document["Conceptos"],
+            lambda concept: F.transform(concept["Periodos"], lambda members: describe(document, concept, members)),
+        ),
+    )
 
 
-def _attribute_field(member: Column) -> Column:
-    """The field that a scalar member of a period publishes, if any."""
-    name, value = member["key"], member["value"]
-    is_status = name == words.PAYMENT_STATUS_KEY
-    text = json.read_as(value, "string")
-    origin = F.when(is_status, words.FROM_PAYMENT_STATUS).otherwise(words.FROM_ATTRIBUTE)
-    published = (is_status | ~name.rlike(_FILING_ATTRIBUTE)) & json.is_scalar(value) & text.isNotNull()
-    return F.when(published, _field(name, text, origin))
+def _section(array_name: Column, items: Column, attributes: Column) -> Column:
+    """A part of a period that gives one record per item: a named array, or the period's own fields."""
+    return F.struct(array_name.alias("nombre_array"), items.alias("items"), attributes.alias("attributes"))
 
 
-def _own_record(period: Column) -> Column:
-    listed = _entry_fields(json.read_as(period[FIELD_LIST], ENTRIES), F.lit(words.FROM_FIELD_LIST))
-    attributes = F.array_compact(F.transform(F.map_entries(period), _attribute_field))
-    fields = F.concat(F.coalesce(listed, F.array()), attributes)
-    return F.array(_record(fields, F.lit(None).cast("string"), F.lit(False)))
+def _own_section(members: Column) -> Column:
+    def is_attribute(member: Column) -> Column:
+        name, value = member["key"], member["value"]
+        is_validated = (name == words.PAYMENT_STATUS_KEY) | ~name.rlike(_FILING_ATTRIBUTE)
+        return is_validated & json.is_scalar(value) & ~F.is_variant_null(value)
 
+    attributes = F.filter(F.map_entries(members), is_attribute).cast(ENTRIES)
+    as_one_item = F.array(F.struct(F.lit(None), F.lit(None), json.read_as(members[FIELD_LIST], ENTRIES))).cast(_ITEMS)
+    return F.array(_section(F.lit(None).cast("string"), as_one_item, attributes))
 
-def _item_records(period: Column) -> Column:
-    def record(array_name: Column, item: Column) -> Column:
-        # An item without a field list is a single field, and has no pivot value to offer.
-        itself = F.array(F.struct(item["Clave"].alias("Clave"), item["Valor"].alias("Valor")))
-        fields = _entry_fields(F.coalesce(item[FIELD_LIST], itself), array_name)
-        return _record(fields, array_name, item[FIELD_LIST].isNotNull())
 
-    return flat_map(
-        F.filter(F.map_entries(period), lambda member: member["key"] != FIELD_LIST),
-        lambda member: F.transform(json.read_as(member["value"], _ITEMS), lambda item: record(member["key"], item)),
+def _array_sections(members: Column) -> Column:
+    no_attributes = F.array().cast(ENTRIES)
+    return F.transform(
+        F.filter(F.map_entries(members), lambda member: (member["key"] != FIELD_LIST) & json.is_array(member["value"])),
+        lambda member: _section(member["key"], json.read_as(member["value"], _ITEMS), no_attributes),
     )
 
 
-def _all_records(period: Column) -> Column:
-    return F.concat(_own_record(period), _item_records(period))
+def _all_sections(members: Column) -> Column:
+    return F.concat(_own_section(members), _array_sections(members))
 
 
-def publishes_fields(document: Column) -> Column:
-    """True if melting the document gives at least one field. Never null."""
-
-    def has_fields(period: Column) -> Column:
-        return F.exists(_all_records(period), lambda record: F.size(record["fields"]) > 0)
-
-    found = F.exists(document["Conceptos"], lambda concept: F.exists(concept["Periodos"], has_fields))
-    return F.coalesce(found, F.lit(False))
+def _entries(item: Column, attributes: Column) -> Column:
+    """A record's entries, attributes first. An item without a field list is a single entry itself."""
+    itself = F.array(F.struct(item["Clave"].alias("Clave"), item["Valor"].alias("Valor")))
+    return F.concat(attributes, F.coalesce(item[FIELD_LIST], itself))
 
 
-def _periods(records_of: Expression) -> Column:
-    """A file's periods, each with what identifies it and with its records."""
-
-    def describe(document: Column, concept: Column, period: Column) -> Column:
-        return F.struct(
-            document["RFC"].alias("rfc"),
-            document["Ejercicio"].alias("ejercicio"),
-            document["FechaActualizacion"].alias("fechaactualizacion"),
-            concept["Id"].alias("id_concepto"),
-            concept["Descripcion"].alias("descripcion"),
-            json.read_as(period["IdDeclaracion"], "string").alias("iddeclaracion"),
-            records_of(period).alias("records"),
-        )
-
+def _find_entries(sections: Column, condition: Expression) -> Column:
+    """The entries that meet a condition, among all those of some sections."""
     return flat_map(
-        documents(),
-        lambda document: flat_map(
-            document["Conceptos"],
-            lambda concept: F.transform(concept["Periodos"], lambda period: describe(document, concept, period)),
-        ),
+        sections,
+        lambda section: flat_map(section["items"], lambda item: F.filter(_entries(item, section["attributes"]), condition)),
     )
 
 
-def _unnest(df: DataFrame, array: str) -> DataFrame:
-    return df.select(*(name for name in df.columns if name != array), F.inline(array))
+def _to_records(periods: DataFrame) -> DataFrame:
+    """Turn rows with a period's ``header`` and ``sections`` into its records."""
+    item = F.col("item")
+    return (
+        periods.select("*", "header.*", F.inline("sections"))
+        .select("*", F.explode("items").alias("item"))
+        .select(
+            "*",
+            _entries(item, F.col("attributes")).alias("entries"),
+            F.size("attributes").alias("n_attributes"),
+            item[FIELD_LIST].isNotNull().alias("has_field_list"),
+            as_integer("id_concepto").alias("concept"),
+            as_integer("ejercicio").alias("fiscal_year"),
+        )
+        .drop("header", "sections", "items", "item", "attributes")
+    )
 
 
-def _melt(files: DataFrame, records_of: Expression) -> DataFrame:
-    return _unnest(files.select("*", F.inline(_periods(records_of))).drop("content"), "records")
+def _melt(files: DataFrame, sections_of: Expression) -> DataFrame:
+    periods = files.select("*", F.inline(_periods())).withColumn("sections", sections_of(F.col("members")))
+    return _to_records(periods.drop("content", "members"))
 
 
 def own_records(files: DataFrame) -> DataFrame:
     """One record per period: its field list, payment status and scalar attributes."""
-    return _melt(files, _own_record)
+    return _melt(files, _own_section)
 
 
 def item_records(files: DataFrame, pivot_keys: DataFrame) -> DataFrame:
     """One record per item of a period's named arrays, with the pivot that identifies it."""
-    return _with_pivots(_melt(files, _item_records), pivot_keys)
+    return _with_pivots(_melt(files, _array_sections), pivot_keys)
 
 
 def plain_records(files: DataFrame) -> DataFrame:
     """Own and item records, without the pivots and operation numbers that only lookups need."""
-    return _melt(files, _all_records)
+    return _melt(files, _all_sections)
+
+
+@cache
+def _declaration_steps() -> dict[str, Column]:
+    """The columns that lead, one after the other, from a file to its periods with their operation numbers."""
+    declarations = group_by_key(_periods(), lambda period: F.struct(*(period["header"][name] for name in _DECLARATION)))
+    read = F.transform(
+        "declaration",
+        lambda period: F.struct(period["header"].alias("header"), _all_sections(period["members"]).alias("sections")),
+    )
+    sections = F.flatten(F.array_compact("periods.sections"))
+    operations = _find_entries(sections, lambda entry: entry["Clave"] == words.OPERATION_KEY)["Valor"]
+    is_identified = F.concat(*(F.col("periods")[0]["header"][name] for name in _DECLARATION)).isNotNull()
+    return {
+        "declaration": F.explode(declarations),
+        "periods": read,
+        "numerooperacion": F.explode_outer(F.when(is_identified, F.array_distinct(operations))),
+    }
 
 
 def lookup_records(files: DataFrame, pivot_keys: DataFrame) -> DataFrame:
-    """Own and item records with their pivots, once per operation number of their declaration."""
-    identity = ("rfc", "ejercicio", "iddeclaracion")
-    declarations = group_by_key(_periods(_all_records), lambda period: F.struct(*(period[name] for name in identity)))
-    periods = F.col("periods")
-    operation_fields = flat_map(
-        F.flatten(periods["records"]),
-        lambda record: F.filter(record["fields"], lambda field: field["clave"] == words.OPERATION_KEY),
+    """Own and item records with their pivots, once per operation number of their declaration.
+
+    A declaration may be spread over several periods of its file. They are brought together inside the
+    file's row, which spares a shuffle of all documents.
+    """
+    for name, step in _declaration_steps().items():
+        files = files.withColumn(name, step)
+    periods = files.select("*", F.inline_outer("periods")).drop("content", "declaration", "periods")
+    return _with_pivots(_to_records(periods), pivot_keys)
+
+
+def _with_pivots(records: DataFrame, pivot_keys: DataFrame) -> DataFrame:
+    configured = pivot_keys.groupBy(as_integer("id_concepto").alias("concept"), "nombre_array").agg(
+        F.min("clave_pivote").alias("clave_pivote")
     )
-    is_identified = F.concat(*(periods[0][name] for name in identity)).isNotNull()
-    operations = F.when(is_identified, F.array_distinct(operation_fields["valor_json"]))
-    numbered = (
-        files.select("*", F.explode(declarations).alias("periods"))
-        .drop("content")
-        .select("*", F.explode_outer(operations).alias("numerooperacion"))
+    pivot_entries = F.filter("entries", lambda entry: trimmed(entry["Clave"]) == F.col("clave_pivote"))
+    may_hold_pivot = F.isnotnull("clave_pivote") & F.col("has_field_list")
+    return records.join(broadcast_if_small(configured, pivot_keys), ["concept", "nombre_array"], "left").withColumn(
+        "valor_pivote", F.when(may_hold_pivot, F.get(pivot_entries, 0)["Valor"])
     )
-    return _with_pivots(_unnest(_unnest(numbered, "periods"), "records"), pivot_keys)
 
 
 def addressed_records(files: DataFrame) -> DataFrame:
-    """One record per period, of its field list only. Each field knows its ``ADDRESS``, so it can be edited."""
-    entries = F.transform(
-        f"period.{FIELD_LIST}",
-        lambda entry, at: F.struct(entry["Clave"].alias("clave"), entry["Valor"].alias("valor_json"), at.alias("entry_at")),
-    )
-    no_pivot = F.lit(None).cast("string")
+    """One record per period, of its field list only. Each field gets its ``ADDRESS``, so it can be edited."""
+    nothing = F.lit(None).cast("string")
     return (
         files.select("archivo_json", F.posexplode(documents(LISTED_PERIOD)).alias("document_at", "document"))
-        .withColumns({"rfc": F.col("document.RFC"), "ejercicio": F.col("document.Ejercicio")})
+        .withColumns({"rfc": F.col("document.RFC"), "fiscal_year": as_integer("document.Ejercicio")})
         .select("*", F.posexplode("document.Conceptos").alias("concept_at", "form"))
         .withColumn("concept", as_integer("form.Id"))
         .select("*", F.posexplode("form.Periodos").alias("period_at", "period"))
-        .withColumns(
-            {"iddeclaracion": F.col("period.IdDeclaracion"), "fields": entries, "clave_pivote": no_pivot, "valor_pivote": no_pivot}
-        )
+        .selectExpr("*", "period.IdDeclaracion AS iddeclaracion", f"period.{FIELD_LIST} AS entries", "0 AS n_attributes")
+        .withColumns(dict.fromkeys(("nombre_array", "clave_pivote", "valor_pivote"), nothing))
         .drop("document", "form", "period")
     )
 
@@ -190,18 +213,18 @@ def value_path() -> Column:
     return F.array(document, F.lit("Conceptos"), concept, F.lit("Periodos"), period, F.lit(FIELD_LIST), entry, F.lit("Valor"))
 
 
-def _with_pivots(records: DataFrame, pivot_keys: DataFrame) -> DataFrame:
-    """Add ``concept`` (the id as an integer), ``clave_pivote`` and ``valor_pivote``."""
-    configured = pivot_keys.groupBy(as_integer("id_concepto").alias("concept"), "nombre_array").agg(
-        F.min("clave_pivote").alias("clave_pivote")
-    )
-    pivot_fields = F.filter("fields", lambda field: trimmed(field["clave"]) == F.col("clave_pivote"))
-    return (
-        records.withColumn("concept", as_integer("id_concepto"))
-        .join(broadcast_if_small(configured, pivot_keys), ["concept", "nombre_array"], "left")
-        .withColumn("valor_pivote", F.when(F.col("may_hold_pivot"), F.get(pivot_fields, 0)["valor_json"]))
-        .drop("nombre_array", "may_hold_pivot")
-    )
+def is_field(entry: Column) -> Column:
+    return entry["Clave"].isNotNull()
+
+
+def publishes_fields(document: Column) -> Column:
+    """True if melting the document gives at least one field. Never null."""
+
+    def has_fields(members: Column) -> Column:
+        return F.size(_find_entries(_all_sections(members), is_field)) > 0
+
+    found = F.exists(document["Conceptos"], lambda concept: F.exists(concept["Periodos"], has_fields))
+    return F.coalesce(found, F.lit(False))
 
 
 def canonical_key(key: Column) -> Column:
@@ -210,5 +233,23 @@ def canonical_key(key: Column) -> Column:
 
 
 def to_fields(records: DataFrame) -> DataFrame:
-    """One row per field: ``clave``, ``valor_json``, ``origen_campo``, ``campo_sat`` and its record's columns."""
-    return _unnest(records, "fields").withColumn("campo_sat", canonical_key(F.col("clave")))
+    """One row per field: ``clave``, ``campo_sat``, ``valor_json``, ``origen_campo`` and its record's columns."""
+    entry, key = F.col("entry"), F.col("entry.Clave")
+    own_origin = (
+        F.when(F.col("entry_at") >= F.col("n_attributes"), words.FROM_FIELD_LIST)
+        .when(key == words.PAYMENT_STATUS_KEY, words.FROM_PAYMENT_STATUS)
+        .otherwise(words.FROM_ATTRIBUTE)
+    )
+    return (
+        records.select("*", F.posexplode("entries").alias("entry_at", "entry"))
+        .where(is_field(entry))
+        .withColumns(
+            {
+                "clave": key,
+                "campo_sat": canonical_key(key),
+                "valor_json": entry["Valor"],
+                "origen_campo": F.coalesce("nombre_array", own_origin),
+            }
+        )
+        .drop("entries", "entry", "n_attributes", "nombre_array", "has_field_list")
+    )

@@ -16,7 +16,7 @@ from cotejo.operators import mapping, melt
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.flatten import flatten
 from cotejo.operators.shapes import infer_shapes
-from cotejo.scaling import broadcast_if_small
+from cotejo.scaling import broadcast_if_small, join_summary, keep_matching
 
 Tables = Mapping[str, DataFrame]
 
@@ -49,8 +49,7 @@ def flat_table(table: DataFrame, spec: SilverTable, shapes: Mapping[str, DataTyp
 def restrict(table: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of the requested downloads. Applied before flattening, it saves parsing all the others."""
     wanted = requests.select(*REQUEST_KEY).toDF(*DOWNLOAD_KEY)
-    matching = table.withColumn("id_norm", download_id("id_ejecucion")).join(wanted, list(DOWNLOAD_KEY), "left_semi")
-    return matching.select(*map(quoted, table.columns))
+    return keep_matching(table.withColumn("id_norm", download_id("id_ejecucion")), wanted).drop("id_norm")
 
 
 def nested_requests(fields: DataFrame) -> DataFrame:
@@ -89,8 +88,9 @@ def pivot_translations(mapped_fields: DataFrame, flat_tables: Tables) -> DataFra
 class SilverLookup:
     """Fetches each field's value from the flat silver table and the ``column`` that its entry names.
 
-    Map the fields with :attr:`targets`, the dictionary resolved against the tables, and pass them to
-    :meth:`look_up`. Rows of the ``formless`` tables match whatever the field's concept.
+    :meth:`attach` joins the records to silver. Their fields are then mapped with :attr:`targets`, the dictionary
+    resolved against the tables, and :meth:`read` picks each field's value. The rows of ``formless`` tables
+    match whatever the field's concept.
     """
 
     def __init__(
@@ -104,35 +104,53 @@ class SilverLookup:
         pivot_fields = pivot_keys.select(melt.canonical_key(F.col("clave_pivote")).alias("campo_sat"))
         pivot_origins = targets.join(pivot_fields, "campo_sat", "left_semi").select("campo_origen")
         in_use = ColumnsInUse.find(flat_tables, targets.select(F.lower(column).alias("name")), pivot_origins)
-        keyed = {
-            name: table.withColumns({"rfc": F.col("rfcdeclarante"), "_form": F.lit("") if name in formless else column_text(FORM_TYPE)})
-            for name, table in flat_tables.items()
-        }
-        self._index = CellIndex(keyed, [*REQUEST_KEY, "_form"], in_use)
+        self._index = CellIndex(flat_tables, [*REQUEST_KEY, "id_concepto"], in_use)
+        self._tables = flat_tables
+        self._formless = formless
         self._pivot_keys = pivot_keys
         error = mapping.target_error("tabla_origen", column, flat_tables)
         self.targets = targets.withColumns(
             {
+                "_origin": F.lower("tabla_origen"),
                 "_silver_slot": self._index.slot("tabla_origen", column),
                 "_silver_error": F.when(mapping.has_origin(), error).otherwise(words.NO_ORIGIN),
-                "_formless": F.lower("tabla_origen").isin(*formless),
             }
         )
 
-    def look_up(self, fields: DataFrame, translations: DataFrame) -> DataFrame:
+    def attach(self, records: DataFrame, translations: DataFrame) -> DataFrame:
+        """Join each record to the silver rows of its download, form type and pivot.
+
+        In the rare case that a pivot key is held by different columns in different tables, the record is
+        repeated for each of them, and :meth:`read` keeps every field in one of the copies.
+        """
+        require_columns(records, (*REQUEST_KEY, "id_concepto", "clave_pivote", "valor_pivote"), "the records")
+        by_key = translations.groupBy("clave_pivote").agg(
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct("tabla", "clave_pivote_s")))).alias("_pivot_columns")
+        )
+        requests = records.join(broadcast_if_small(by_key, self._pivot_keys), "clave_pivote", "left").withColumn(
+            "_pivot_choice", F.explode_outer(F.array_distinct(F.map_values("_pivot_columns")))
+        )
+        tables = {name: self._keyed(name, records) for name in self._tables}
+        pivot_column = F.when(F.col("valor_pivote") != "null", F.col("_pivot_choice"))
+        return self._index.attach(requests, tables, pivot_column, F.col("valor_pivote"), "_silver_cells")
+
+    def _keyed(self, name: str, records: DataFrame) -> DataFrame:
+        """A table under the records' key. A formless row is offered under each concept of its download."""
+        table = self._tables[name].withColumn("rfc", F.col("rfcdeclarante"))
+        if name not in self._formless:
+            return table.withColumn("id_concepto", column_text(FORM_TYPE))
+        return join_summary(table, records.select(*REQUEST_KEY, "id_concepto").distinct(), REQUEST_KEY, "inner")
+
+    def read(self, fields: DataFrame) -> DataFrame:
         """Add ``silver_status`` and ``valor_silver``, the least value among the matching rows."""
-        require_columns(fields, (*REQUEST_KEY, "id_concepto", "clave_pivote", "valor_pivote"), "the mapped fields")
-        pivot_columns = translations.selectExpr("clave_pivote", "tabla AS _origin", "clave_pivote_s")
-        requests = fields.withColumns(
-            {"_origin": F.lower("tabla_origen"), "_form": F.when(F.col("_formless"), "").otherwise(F.col("id_concepto"))}
-        ).join(broadcast_if_small(pivot_columns, self._pivot_keys), ["clave_pivote", "_origin"], "left")
-        pivot_column = F.when(F.col("valor_pivote") != "null", F.col("clave_pivote_s"))
-        cell = F.when(F.isnull("_silver_error"), F.get("_cells", "_silver_slot"))
+        columns, origin = F.col("_pivot_columns"), F.col("_origin")
+        own_choice = F.when(F.map_contains_key(columns, origin), columns[origin]).otherwise(F.get(F.map_values(columns), 0))
+        cell = F.when(F.isnull("_silver_error"), F.get("_silver_cells", "_silver_slot"))
         status = F.coalesce("_silver_error", F.when(cell.isNull(), words.NOT_FOUND).otherwise(words.FOUND))
         return (
-            self._index.attach(requests, pivot_column, F.col("valor_pivote"), "_cells")
+            fields.where(own_choice.eqNullSafe(F.col("_pivot_choice")))
             .withColumns({"silver_status": status, "valor_silver": cell["value"]})
-            .drop("_cells", "_silver_slot", "_silver_error", "_formless", "_origin", "_form", "clave_pivote_s")
+            .drop("_silver_cells", "_silver_slot", "_silver_error", "_origin", "_pivot_columns", "_pivot_choice")
         )
 
 
@@ -152,8 +170,8 @@ class FirstValueLookup(SilverLookup):
         offers = (F.concat(F.lit(f"{position:06}|{name}|"), column_text(name)) for position, name in enumerate(data_columns))
         return F.coalesce(*offers, F.lit("~"))
 
-    def look_up(self, fields: DataFrame, translations: DataFrame) -> DataFrame:
+    def read(self, fields: DataFrame) -> DataFrame:
         """Add ``fallback_column`` and its cleaned ``valor``."""
         offer = F.split("valor_silver", r"\|", 3)
         value = F.when(F.col("silver_status") == words.FOUND, cleaned(F.get(offer, 2))).otherwise(words.NO_CANDIDATE_MARKER)
-        return super().look_up(fields, translations).withColumns({"fallback_column": F.get(offer, 1), "valor": value})
+        return super().read(fields).withColumns({"fallback_column": F.get(offer, 1), "valor": value})

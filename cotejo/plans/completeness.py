@@ -33,11 +33,10 @@ def unpublished_gold_values(spark: SparkSession, source: Source, table: str = "g
         .agg(F.collect_set("nombre_columna").alias("expected"))
     )
     expected = broadcast_if_small(expected, lake.dictionary)
-    published_keys = F.array_intersect("expected", F.transform("fields.clave", lambda key: melt.canonical_key(key)))
+    published_keys = F.array_intersect("expected", F.transform("entries.Clave", lambda key: melt.canonical_key(key)))
     lacking = (
         melt.plain_records(stages.published(lake))
-        .where(F.size("fields") > 0)
-        .withColumns({"concept": as_integer("id_concepto"), "fiscal_year": as_integer("ejercicio")})
+        .where(F.exists("entries", melt.is_field))
         .join(expected, "concept")
         .select(*gold.DECLARATION_KEY, "concept", F.explode_outer(published_keys).alias("campo_sat"))
         .groupBy(*gold.DECLARATION_KEY, "concept")
@@ -69,7 +68,6 @@ def detail_rows_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     published = (
         melt.item_records(stages.published(lake), lake.pivot_keys)
         .where(F.col("clave_pivote").isin([key for spec in detailed for key in spec.pivot_keys]))
-        .withColumn("fiscal_year", as_integer("ejercicio"))
         .select(*array, "valor_pivote", F.lit(True).alias("is_published"))
     )
     stored = [
@@ -140,7 +138,7 @@ def control_totals(
     published = (
         stages.own_fields(lake)
         .where(F.col("clave").isin(*keys))
-        .select(as_integer("ejercicio").alias("ejercicio"), "clave", "iddeclaracion", as_amount("valor_json").alias("json"))
+        .select(F.col("fiscal_year").alias("ejercicio"), "clave", "iddeclaracion", as_amount("valor_json").alias("json"))
     )
     returns = lake.table(table).withColumnsRenamed({gold.key_column(key): key for key in keys})
     stored = unpivot_text(returns, ["ejercicio", F.col("identificadordeclaracion").alias("iddeclaracion")], keys, "clave")

@@ -111,7 +111,7 @@ def concept_inventory(spark: SparkSession, source: Source) -> DataFrame:
 
 def field_value_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """The text forms in which each key is published, to spot keys with mixed formats."""
-    fields = melt.to_fields(melt.plain_records(stages.published(Lakehouse(spark, source))))
+    fields = stages.plain_fields(Lakehouse(spark, source))
     return (
         fields.groupBy("clave", value_pattern("valor_json").alias("pattern"))
         .agg(F.count("*").alias("n_fields"), F.count_if(trimmed("valor_json") != F.col("valor_json")).alias("n_padded"))
@@ -127,7 +127,7 @@ def approx_field_cardinality(spark: SparkSession, source: Source) -> DataFrame:
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
 
-    fields = melt.to_fields(melt.plain_records(stages.published(Lakehouse(spark, source))))
+    fields = stages.plain_fields(Lakehouse(spark, source))
     return fields.groupBy("clave").agg(
         F.count("*").alias("n_fields"),
         distinct_estimate("valor_json").alias("approx_values"),

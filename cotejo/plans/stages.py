@@ -38,6 +38,11 @@ def fields(lake: Lakehouse) -> DataFrame:
     return melt.to_fields(records(lake))
 
 
+def plain_fields(lake: Lakehouse) -> DataFrame:
+    """Each field once, without pivot and operation number."""
+    return melt.to_fields(melt.plain_records(published(lake)))
+
+
 def own_fields(lake: Lakehouse) -> DataFrame:
     """The declarations' own fields, without those of their items."""
     return melt.to_fields(melt.own_records(published(lake)))
@@ -132,8 +137,9 @@ class SilverTrace:
         flat_tables = flat_silver_tables(lake, requests) if flat_tables is None else flat_tables
         formless = [table.name for table in lake.layout.silver if not table.by_form_type]
         lookup = kind(flat_tables, formless, self._targets, lake.pivot_keys)
+        answered = lookup.attach(requests, silver.pivot_translations(self._mapped, flat_tables))
         if with_gold:
-            wanted = gold.look_up(requests, lookup.targets, lake.pivot_keys, lake.gold).where(F.isnotnull("tabla_real"))
+            wanted = gold.look_up(answered, lookup.targets, lake.pivot_keys, lake.gold).where(F.isnotnull("tabla_real"))
         else:
-            wanted = mapping.mapped(melt.to_fields(requests), lookup.targets)
-        return lookup.look_up(wanted, silver.pivot_translations(self._mapped, flat_tables))
+            wanted = mapping.mapped(melt.to_fields(answered), lookup.targets)
+        return lookup.read(wanted)

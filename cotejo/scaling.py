@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo.functions.text import quoted
+
 BROADCAST_LIMIT_BYTES = 8 << 20
 ROW_GROUP_BYTES = 128 << 20
 CONCURRENT_ACTIONS = 8
@@ -37,16 +39,27 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if stored_bytes(table) < cores * ROW_GROUP_BYTES else table
 
 
+def _join_splittably(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which adaptive execution can split the partition of a key that is hot in ``rows``.
+
+    It does so only if both sides come straight from a shuffle, which an aggregate doesn't. Adding the keys'
+    hash to the join gives the summary that shuffle, and gives the sort a cheap first column.
+    """
+    hashed = F.xxhash64(*keys).alias("_key_hash")
+    return rows.select("*", hashed).join(summary.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a growing ``summary`` aggregated by those keys.
+    """Join ``rows``, in which a key may be hot, to a ``summary`` that has one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which
-    an aggregate doesn't. Adding the keys' hash to the join gives the summary that shuffle, and gives
-    the sort a cheap first column. The hint rules out a broadcast based on a guessed size.
+    The summary grows with the data and Spark can only guess its size, so it is never broadcast.
     """
-    hashed = F.xxhash64(*keys)
-    right = summary.withColumn("_key_hash", hashed).hint("merge")
-    return rows.withColumn("_key_hash", hashed).join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    return _join_splittably(rows, summary.hint("merge"), keys, how)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all its columns. A key may be hot on either side."""
+    return _join_splittably(rows, keys.distinct(), keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
