@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cotejo.functions.text import DATE_PATTERN, Text, as_amount, as_numeral, is_missing, or_empty, trimmed
+from cotejo.functions.text import DATE_PATTERN, Text, as_numeral, is_missing, or_empty, trimmed
 from cotejo.vocabulary import DIFFERENT, EQUAL, FORMAT_ONLY
 
 # Two numerals closer than this are the same number.
@@ -41,9 +41,8 @@ def agree(left: Text, right: Text) -> Column:
     return compare_texts(left, right) != DIFFERENT
 
 
-def difference_cause(published: Text, gold: Text) -> Column:
-    """The most likely kind of fault behind two values that are known to differ."""
-    a, b = as_amount(published), as_amount(gold)
+def difference_cause(published: Text, gold: Text, a: Column, b: Column) -> Column:
+    """The most likely kind of fault behind two values that differ. ``a`` and ``b`` are the two as amounts."""
     between_amounts = (
         F.when(a + b == 0, "SIGN")
         .when(a.isin(b * 100, b * 1000) | b.isin(a * 100, a * 1000), "SCALE")

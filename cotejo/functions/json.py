@@ -27,10 +27,20 @@ _ANY_OBJECT = "struct<_: boolean>"
 _ANY_ARRAY = "array<boolean>"
 _NODES = "array<struct<steps: array<string>, value: variant>>"
 
-_STRING_OR_INTEGER = r'"(?:[^"\\]++|\\.)*+"|(?:-[1-9]|[0-9])[0-9]*+(?![.eE])'
+_STRING_OR_INTEGER = r'"(?:[^"\\]++|\\.)*+"|(?:-[1-9]|[0-9])[0-9]{0,37}+(?![0-9.eE])'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,\]}])"
 _NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING_OR_INTEGER})*+)({_NUMBER})'
-_MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
+_VALID_STRING_REST = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NEXT_SCALAR = rf'\G(?<kept>(?:[^"0-9]++|0(?=[0-9])|"{_VALID_STRING_REST}\s*+:)*+)(?:(?<quote>"){_VALID_STRING_REST}|[0-9]++)'
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?[0-9]{1,38}+[0-9.eE])"
+
+
+def skeleton(text: Text) -> Column:
+    """The text with every string value and run of digits cut to ``1``.
+
+    Validity, member names and the kinds of values stay as they are, so rows of one shape become equal.
+    """
+    return F.regexp_replace(text, _NEXT_SCALAR, "${kept}${quote}1${quote}")
 
 
 def numbers_as_written(text: Text) -> Column:
@@ -69,6 +79,10 @@ def opens_with(text: Text, bracket: str) -> Column:
     return F.startswith(trimmed(text), F.lit(bracket))
 
 
+def is_valid(text: Text) -> Column:
+    return _read_whole(text, lambda _pair: F.lit(True)).isNotNull()
+
+
 def is_object_text(text: Text) -> Column:
     """True if the text is a valid JSON object. Never null."""
     return parse(text, _ANY_OBJECT).isNotNull()
@@ -116,7 +130,7 @@ def kind_of(value: Column) -> Column:
         return (
             F.when(spark_type.isin("STRING", "BOOLEAN"), F.lower(spark_type))
             .when(spark_type == "VOID", "null")
-            .when((spark_type == "BIGINT") | spark_type.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"), "long")
+            .when(spark_type == "BIGINT", "long")
             .otherwise("double")
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -14,6 +15,12 @@ def constant(value: object, spark_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), spark_type)
 
 
+def index_in(names: Sequence[str], name: Column | str) -> Column:
+    """The index, from 0, of a column's text among ``names``; -1 if it isn't one of them."""
+    text = F.col(name) if isinstance(name, str) else name
+    return (F.array_position(constant(list(names), "array<string>"), text) - 1).cast("int")
+
+
 def timestamp(moment: datetime) -> Column:
     """A moment on the tables' own clock, untouched by the session's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def column_text(name: str) -> Column:
     return F.expr(f"CAST({quoted(name)} AS STRING)")
 
 
+def text_array(names: Iterable[str]) -> Column:
+    """Several columns as one array of texts."""
+    return F.array(*map(column_text, names)).cast("array<string>")
+
+
 def trimmed(text: Text) -> Column:
     """Without outer white space of any kind; Spark's own ``trim`` removes only blanks."""
     return F.btrim(text, F.lit(WHITE_SPACE))

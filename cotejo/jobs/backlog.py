@@ -17,7 +17,7 @@ from cotejo.plans import stages
 from cotejo.scaling import join_summary
 from cotejo.sinks.tables import Commit, CommitLog, KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import materialize, scratch_folder
+from cotejo.storage import materialize, scratch_folder, scratch_scope
 
 
 class Backlog:
@@ -41,11 +41,15 @@ class Backlog:
 
     def validate(self, executions: list[str]) -> Commit:
         """Write the report rows of some executions, without putting them on record."""
-        fetch = Fetch.of(self._lake, executions)
-        rows = reports.two_way(stages.checked_fields(self._lake, fetch.run_files(), few_files=True), keep=RUN_COLUMNS)
         status = F.when(F.col("exitosos") > 0, words.RUN_DONE).otherwise(words.RUN_FAILED)
-        runs = fetch.tally.select("id_ejecucion", status.alias("status"), F.col("exitosos").alias("n_files"))
-        return self._log.write({"rows": rows, "runs": runs}, partition_by={"rows": "id_ejecucion"})
+        with scratch_scope():
+            fetch = Fetch.of(self._lake, executions)
+            checked = stages.checked_fields(self._lake, fetch.run_files(), few_files=True)
+            parts = {
+                "rows": reports.two_way(checked, keep=RUN_COLUMNS),
+                "runs": fetch.tally.select("id_ejecucion", status.alias("status"), F.col("exitosos").alias("n_files")),
+            }
+            return self._log.write(parts, partition_by={"rows": "id_ejecucion"})
 
     def work_off(self, group_size: int = 100, max_groups: int | None = None) -> None:
         """Validate and record the pending executions, group by group. Call it again after any stop."""

@@ -92,6 +92,8 @@ class FileFindings:
     def update(self, until: datetime) -> None:
         """Validate what changed between the stored cutoff and ``until``; the first time, everything up to it."""
         lake, since = self._lake.as_of(until), self.cutoff
+        if since is not None and until <= since:
+            return
         files = lake.files.select("archivo_json", "content")
         if since is not None:
             files = materialize(files.join(self._changed(lake, since), "archivo_json", "left_semi"), "changed")

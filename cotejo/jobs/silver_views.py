@@ -19,8 +19,6 @@ from cotejo.storage import materialize
 
 log = logging.getLogger(__name__)
 
-VIEW_PREFIX = "flat_"
-
 
 @dataclass(frozen=True)
 class SilverViews:
@@ -62,7 +60,7 @@ def _prepare(lake: Lakehouse, name: str, requests: DataFrame) -> tuple[str, Data
             return words.TABLE_WITHOUT_KEYS, None
         flat = materialize(stages.flat_silver(lake, name, requests), name)
         failure = words.VIEW_FAILED
-        flat.createOrReplaceTempView(VIEW_PREFIX + name)
+        flat.createOrReplaceTempView(silver.VIEW_PREFIX + name)
     except SPARK_FAILURES as error:
         log.warning("table %s is left out (%s): %s", name, failure, str(error).partition("\n")[0])
         return failure, None

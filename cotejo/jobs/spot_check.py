@@ -9,7 +9,7 @@ from cotejo import vocabulary as words
 from cotejo.jobs.intake import Fetch
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import materialize, scratch_folder, write_table
+from cotejo.storage import scratch_folder, write_table
 
 
 def sampled_mismatch_rate(
@@ -25,7 +25,7 @@ def sampled_mismatch_rate(
     fetch = Fetch.of(lake)
     lottery = Window.partitionBy("id_ejecucion").orderBy(F.xxhash64(F.lit(seed), "archivo_json"), "archivo_json")
     drawn = fetch.available.withColumn("lot", F.row_number().over(lottery)).where(F.col("lot") <= sample_size).drop("lot")
-    files = materialize(drawn.join(lake.files.drop("modified_at"), "archivo_json"), "sample")
+    files = fetch.working_copy(drawn)
     faulty = (
         stages.checked_fields(lake, files, few_files=True)
         .where(F.col("estado") == words.DIFFERENT)

@@ -62,7 +62,7 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
     rows = reports.two_way(checked, keep=[*RUN_COLUMNS, "tabla_real"])
     side_outputs = {
         "runs": _with_run_status(fetch.tally, failed=F.col("exitosos") == 0),
-        "totals": totals_by_layer(lookup_counts(checked, "id_ejecucion"), "id_ejecucion"),
+        "totals": _totals(fetch, checked),
         "unprocessed": _unprocessed(lake, files),
         "unmapped": checked.where(F.col("status") == words.UNMAPPED).select("id_ejecucion", *FIELD_COLUMNS),
         "not_found": reports.misses(checked.where(F.col("status") == words.NOT_FOUND), keep=RUN_COLUMNS),
@@ -93,11 +93,10 @@ def validate_against_silver(
     if execution_id is not None and traced.isEmpty():
         raise InputError(f"execution {execution_id} has no field that the dictionary maps")
 
-    counts = lookup_counts(traced, "id_ejecucion")
-    runs = fetch.tally.join(counts.select("id_ejecucion", F.lit(True).alias("has_fields")), "id_ejecucion", "left")
+    runs = fetch.tally.join(traced.groupBy("id_ejecucion").count(), "id_ejecucion", "left")
     side_outputs = {
-        "runs": _with_run_status(runs, failed=F.isnull("has_fields")),
-        "totals": totals_by_layer(counts, "id_ejecucion"),
+        "runs": _with_run_status(runs, failed=F.isnull("count")),
+        "totals": _totals(fetch, traced),
         "silver_tables": views.status,
         "unprocessed": _unprocessed(lake, files),
         "unmapped": mapping.unmapped(melt.to_fields(records), stages.targets(lake)).select("id_ejecucion", *FIELD_COLUMNS),
@@ -119,6 +118,11 @@ def _with_run_status(runs: DataFrame, failed: Column) -> DataFrame:
     return runs.select("id_ejecucion", status.alias("status"), "exitosos", "fallidos")
 
 
+def _totals(fetch: Fetch, fields: DataFrame) -> DataFrame:
+    runs = fetch.available.select("id_ejecucion").distinct()
+    return totals_by_layer(union_all([runs, lookup_counts(fields, "id_ejecucion")]), "id_ejecucion")
+
+
 def _unprocessed(lake: Lakehouse, files: DataFrame) -> DataFrame:
     return documents.without_fields(stages.published(lake, files)).select("id_ejecucion", *UNPROCESSED_COLUMNS)
 

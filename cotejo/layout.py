@@ -124,4 +124,4 @@ class Layout:
         return cls(**settings)
 
     def silver_table(self, name: str) -> SilverTable | None:
-        return next((table for table in self.silver if table.name == name), None)
+        return next((table for table in self.silver if table.name == name.lower()), None)

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cotejo.functions.literals import constant
 from cotejo.functions.text import quoted
 from cotejo.layout import GOLD_KEY, LOAD_TIME
 from cotejo.learning.proportions import Proportions
 from cotejo.operators import gold
 from cotejo.sources.lakehouse import Lakehouse, Source
 
-# Numeric columns of the gold returns that are codes rather than amounts: payment status, bank reference.
+# Numeric columns of the gold returns that are codes rather than amounts: the payment's status and its bank code.
 CODE_COLUMNS = ("idestatuspago", "sat_61006")
 # Scores are about standard deviations. Honest rows rarely get near this one.
 ANOMALY_THRESHOLD = 10.0
@@ -32,7 +33,7 @@ _ASSESSMENT = "struct<score: double, suspect: int, expected: double>"
 def learn_proportions(amounts: DataFrame, width: int) -> Proportions:
     """Fit a one-column frame of arrays. Each pass leaves out the outliers that the one before revealed.
 
-    Tasks return only their sums, and the driver gets only the matrix of totals.
+    Tasks return only their sums, and only the matrix of totals is collected.
     """
     model = Proportions.unknown(width)
     for _ in range(_TRIMMING_PASSES):
@@ -44,26 +45,32 @@ def learn_proportions(amounts: DataFrame, width: int) -> Proportions:
     return model
 
 
-def _range_assessments(table: DataFrame, values: Sequence[Column]) -> list[Column]:
-    """For each column, how far a value's signed magnitude is from the usual ones. Zero is always usual."""
-    magnitudes = [F.when(value != 0, F.asinh(value)) for value in values]
-    deciles = table.agg(*(F.percentile_approx(magnitude, [0.1, 0.5, 0.9], 1000) for magnitude in magnitudes)).first()
-    assessments = []
-    for index, (magnitude, usual) in enumerate(zip(magnitudes, deciles)):
-        low, median, high = usual or (0.0, 0.0, 0.0)
-        # The outer deciles of a normal distribution lie 2.56 standard deviations apart.
-        deviation = max((high - low) / 2.56, 0.1)
-        assessments.append(F.struct(F.abs(magnitude - median) / deviation, F.lit(index), F.sinh(F.lit(median))).cast(_ASSESSMENT))
-    return assessments
+def _worst_out_of_range(rows: DataFrame, amounts: Column) -> Column:
+    """The amount whose signed magnitude is furthest from those usual in its column. Zero is always usual."""
+    deciles = (
+        rows.select(F.posexplode(amounts).alias("index", "value"))
+        .where(F.col("value") != 0)
+        .groupBy("index")
+        .agg(F.percentile_approx(F.asinh("value"), [0.1, 0.5, 0.9], 1000))
+    )
+    # The outer deciles of a normal distribution lie 2.56 standard deviations apart.
+    ranges = {index: {"median": median, "deviation": max((high - low) / 2.56, 0.1)} for index, (low, median, high) in deciles.collect()}
+    usual = constant([ranges.get(index) for index in range(max(ranges, default=0) + 1)], "array<struct<median: double, deviation: double>>")
+
+    def assess(value: Column, index: Column) -> Column:
+        median, deviation = F.get(usual, index)["median"], F.get(usual, index)["deviation"]
+        return F.when(value != 0, F.struct(F.abs(F.asinh(value) - median) / deviation, index, F.sinh(median)).cast(_ASSESSMENT))
+
+    return F.array_max(F.transform(amounts, assess))
 
 
 def score_amounts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``anomaly_score``, ``is_anomaly``, and the ``suspect_column`` with its actual and a plausible value."""
     values = [F.coalesce(F.col(quoted(name)).cast("double"), F.lit(0.0)) for name in columns]
-    amounts = F.array(*values)
-    proportions = learn_proportions(table.select(amounts.alias("amounts")), len(columns))
-    worst = F.greatest(F.arrow_udf(proportions.assess, _ASSESSMENT)(amounts), *_range_assessments(table, values))
-    return table.withColumn("_worst", worst).select(
+    rows, amounts = table.withColumn("_amounts", F.array(*values)), F.col("_amounts")
+    proportions = learn_proportions(rows.select(amounts), len(columns))
+    worst = F.greatest(F.arrow_udf(proportions.assess, _ASSESSMENT)(amounts), _worst_out_of_range(rows, amounts))
+    return rows.withColumn("_worst", worst).select(
         *map(quoted, table.columns),
         F.col("_worst.score").alias("anomaly_score"),
         (F.col("_worst.score") >= ANOMALY_THRESHOLD).alias("is_anomaly"),

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.operators.ordering import number_rows
 from cotejo.plans import stages
+from cotejo.scaling import concurrently, join_summary
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize
 
+# K-means finds a local optimum, so it is started several times.
+_RESTARTS = 4
+
 
 def cluster_patterns(patterns: DataFrame, n_clusters: int) -> DataFrame:
     """Add ``cluster_id`` to distinct arrays of ``keys``, each standing for ``weight`` declarations."""
@@ -20,8 +24,12 @@ def cluster_patterns(patterns: DataFrame, n_clusters: int) -> DataFrame:
         numbered = number_rows(patterns.withColumn("name", F.to_json("keys")), "name", "number")
         return numbered.select(*patterns.columns, (F.col("number") - 1).cast("int").alias("cluster_id"))
     points = CountVectorizer(inputCol="keys", outputCol="features", binary=True).fit(patterns).transform(patterns)
-    model = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_id", seed=1).fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_id", seed=seed).fit(points)
+
+    models = concurrently(patterns.sparkSession, fit, range(_RESTARTS))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def cluster_failure_patterns(spark: SparkSession, source: Source, n_clusters: int = 8) -> DataFrame:
@@ -35,8 +43,6 @@ def cluster_failure_patterns(spark: SparkSession, source: Source, n_clusters: in
     )
     clustered = cluster_patterns(failing.groupBy("keys").agg(F.count("*").alias("weight")), n_clusters)
     sizes = clustered.groupBy("cluster_id").agg(F.sum("weight").alias("cluster_size"))
-    return (
-        failing.join(clustered, "keys")
-        .join(F.broadcast(sizes), "cluster_id")  # at most n_clusters rows
-        .select("iddeclaracion", F.array_join("keys", ",").alias("claves"), "cluster_id", "cluster_size")
+    return join_summary(failing, join_summary(clustered, sizes, ["cluster_id"]), ["keys"]).select(
+        "iddeclaracion", F.array_join("keys", ",").alias("claves"), "cluster_id", "cluster_size"
     )

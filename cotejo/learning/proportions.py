@@ -17,9 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NOISE = 5e-4
 
 
-def _shares(amounts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shares(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's amounts as shares of its size, and that size. Sums and rates survive this scaling."""
-    values = amounts.flatten().to_numpy().reshape(-1, width)
     sizes = np.maximum(np.abs(values).sum(axis=1), 1.0)
     return values / sizes[:, None], sizes
 
@@ -42,25 +41,44 @@ class Proportions:
         mean = means[0, 1:]
         return cls(mean, np.linalg.inv(means[1:, 1:] - np.outer(mean, mean) + _NOISE**2 * np.eye(len(mean))))
 
+    def _matrix(self, amounts: pa.Array) -> np.ndarray:
+        return amounts.flatten().to_numpy().reshape(-1, len(self.mean))
+
+    def _inner(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left @ self.precision * right).sum(axis=1)
+
+    def _squared_distance(self, shares: np.ndarray) -> np.ndarray:
+        return np.maximum(self._inner(shares - self.mean, shares - self.mean), 0.0)
+
     def moments_of_usual_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The count, sums and sums of products of the shares of a task's rows, leaving out the outliers."""
+        """The count, sums and sums of products of the shares of a task's rows, without outliers and nil returns."""
         width = len(self.mean)
         # The squared distance is about chi-squared; this is its mean plus five standard deviations.
         limit = width + 5 * np.sqrt(2 * width)
         moments = np.zeros((width + 1, width + 1))
         for batch in batches:
-            shares, _ = _shares(batch.column(0), width)
-            offsets = shares - self.mean
-            usual = np.insert(shares[(offsets @ self.precision * offsets).sum(axis=1) <= limit], 0, 1.0, axis=1)
+            shares, _ = _shares(self._matrix(batch.column(0)))
+            usual = np.insert(shares[shares.any(axis=1) & (self._squared_distance(shares) <= limit)], 0, 1.0, axis=1)
             moments += usual.T @ usual
         yield pa.record_batch({"cell": np.arange(moments.size), "total": moments.ravel()})
 
+    def _repair(self, values: np.ndarray, column: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, the non-negative amount for one column that fits the others best, and the squared distance that remains.
+
+        Measured against the size of the others, the row's offset from the mean moves on a straight line as the
+        amount grows, so the best amount is a projection.
+        """
+        alone = np.eye(len(self.mean))[[column]]
+        others, size_of_others = _shares(values * (1 - alone))
+        line = alone - self.mean
+        multiple = np.maximum(self._inner(self.mean - others, line), 0.0) / np.maximum(self._inner(line, line), 1.0)
+        return size_of_others * multiple, self._squared_distance(others + multiple[:, None] * line)
+
     def assess(self, amounts: pa.Array) -> pa.Array:
-        """Per row: its distance from the usual, the amount that fits the others worst, and what would fit."""
-        shares, sizes = _shares(amounts, len(self.mean))
-        offsets = shares - self.mean
-        strain, stiffness = offsets @ self.precision, np.diag(self.precision)
-        rows, suspect = np.arange(len(shares)), np.argmax(strain**2 / stiffness, axis=1)
-        distance = np.sqrt(np.maximum((strain * offsets).sum(axis=1), 0.0))
-        expected = (shares - strain / stiffness)[rows, suspect] * sizes
-        return pa.StructArray.from_arrays([distance, suspect.astype(np.int32), expected], ["score", "suspect", "expected"])
+        """Per row: its distance from the usual, the amount whose repair helps most, and the repaired amount."""
+        values = self._matrix(amounts)
+        score = np.sqrt(self._squared_distance(_shares(values)[0])) * values.any(axis=1)
+        repaired, remaining = map(np.array, zip(*(self._repair(values, column) for column in range(len(self.mean)))))
+        suspect = remaining.argmin(axis=0).astype(np.int32)
+        expected = repaired[suspect, np.arange(len(values))]
+        return pa.StructArray.from_arrays([score, suspect, expected], ["score", "suspect", "expected"])

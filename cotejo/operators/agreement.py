@@ -1,4 +1,4 @@
-"""Counting the pairs of values that agree across a many-to-many join, without forming all its pairs."""
+"""Judging all pairs of rows of a many-to-many join, column by column, without forming the pairs."""
 
 from __future__ import annotations
 
@@ -8,37 +8,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.functions.compare import TOLERANCE, compare_texts
-from cotejo.functions.text import as_numeral
+from cotejo.functions.text import as_numeral, cleaned
+from cotejo.operators.relational import union_all, with_settled
+from cotejo.scaling import join_summary, keep_matching
+from cotejo.storage import materialize
 from cotejo.vocabulary import EQUAL, FORMAT_ONLY
 
 _GRID_STEP = 10 * TOLERANCE
 
 
-def _meeting_point(number: Column) -> Column:
-    """The same text for values that may agree: a numeral's nearest grid point, or else the value itself."""
-    return F.coalesce((F.rint(number / _GRID_STEP) + 0.0).cast("string"), F.col("value"))
+def count_verdicts(left: DataFrame, right: DataFrame, key: Sequence[str], rules: DataFrame, rule_key: str) -> DataFrame:
+    """Per rule, ``n_igual``, ``n_formato`` and ``n_diferente`` over all pairs of rows with the same ``key``.
 
+    The sides hold their texts in the arrays ``left_values`` and ``right_values``. A rule applies to the right rows
+    with its ``rule_key``, and compares the cleaned texts at its indexes ``left_at`` and ``right_at``.
 
-def count_agreeing_pairs(left: DataFrame, right: DataFrame, on: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per ``by``, how many pairs of rows equal in ``on`` are ``n_igual`` and ``n_formato`` in their trimmed ``value``.
-
-    Each side is reduced to distinct values with their counts, and only values that can agree are joined.
-    A key with many rows on both sides therefore costs their sum and not their product.
+    Nearly every key has one version on the left, however often it repeats, and each right row is simply judged
+    against that. For the other keys only values that can agree are joined, so a key with many rows on both
+    sides costs their sum and not their product. Whatever isn't found to agree differs.
     """
-    number = as_numeral("value")
-    reach = F.array_distinct(F.array(_meeting_point(number - TOLERANCE), _meeting_point(number + TOLERANCE)))
-    left_values = (
-        left.withColumn("_point", F.explode(reach))
-        .groupBy(*on, "_point", F.col("value").alias("_left"))
-        .agg(F.count("*").alias("_n_left"))
+    only_version = F.when(F.min("left_values") == F.max("left_values"), F.min("left_values"))
+    versions = left.groupBy(*key).agg(F.count("*").alias("n_left"), only_version.alias("left_values"))
+    matched = materialize(join_summary(right, versions, key, "inner"), "pairs")
+    is_contested = F.isnull("left_values")
+
+    judged = matched.join(rules, rule_key).withColumn("right", F.get("right_values", "right_at"))
+    direct = judged.select(
+        *rules.columns,
+        F.get("left_values", "left_at").alias("left"),
+        "right",
+        F.col("n_left").alias("n_pairs"),
+        F.when(~is_contested, F.col("n_left")).alias("weight"),
+    )
+    contested = _join_similar_values(keep_matching(left, matched.where(is_contested).select(*key)), judged.where(is_contested), key)
+    pairs = union_all([direct, contested.select(*rules.columns, "left", "right", "weight")])
+
+    pairs = with_settled(pairs, {"clean_left": cleaned("left"), "clean_right": cleaned("right")})
+    pairs = with_settled(pairs, {"verdict": compare_texts("clean_left", "clean_right")})
+    n_equal, n_format = (
+        F.coalesce(F.sum(F.when(F.col("verdict") == verdict, F.col("weight"))), F.lit(0)) for verdict in (EQUAL, FORMAT_ONLY)
+    )
+    return pairs.groupBy(*rules.columns).agg(
+        n_equal.alias("n_igual"), n_format.alias("n_formato"), (F.sum("n_pairs") - n_equal - n_format).alias("n_diferente")
     )
-    right_values = right.withColumn("_point", _meeting_point(number))
-    verdict = compare_texts("_left", "value")
-    return (
-        right_values.join(left_values.hint("merge"), [*on, "_point"])
-        .groupBy(*by)
-        .agg(
-            F.sum(F.when(verdict == EQUAL, F.col("_n_left")).otherwise(0)).alias("n_igual"),
-            F.sum(F.when(verdict == FORMAT_ONLY, F.col("_n_left")).otherwise(0)).alias("n_formato"),
-        )
+
+
+def _meeting_point(text: str, shift: float = 0.0) -> Column:
+    """The same text for values that may agree: a numeral's nearest grid point, or else the cleaned value."""
+    # Adding zero turns -0.0 into 0.0.
+    return F.coalesce((F.rint((as_numeral(text) + shift) / _GRID_STEP) + 0.0).cast("string"), cleaned(text))
+
+
+def _join_similar_values(left: DataFrame, right_values: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``right`` value with the distinct ``left`` values near it, whose numbers of rows are the ``weight``."""
+    reach = F.array_distinct(F.array(_meeting_point("left", -TOLERANCE), _meeting_point("left", TOLERANCE)))
+    left_values = (
+        left.select(*key, F.posexplode("left_values").alias("left_at", "left"))
+        .groupBy(*key, "left_at", "left")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("point", F.explode(reach))
     )
+    return join_summary(with_settled(right_values, {"point": _meeting_point("right")}), left_values, [*key, "left_at", "point"], "inner")

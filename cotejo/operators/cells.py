@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.functions.literals import constant
-from cotejo.functions.text import column_text
+from cotejo.functions.text import column_text, text_array
 from cotejo.operators.relational import union_all
 from cotejo.scaling import join_summary
 
@@ -102,7 +102,7 @@ class CellIndex:
             *self._keys,
             F.inline(F.array(*pivots)).alias(*_PIVOT),
             F.lit(number).alias("_table"),
-            F.array(*map(column_text, self._slots[name])).alias("_values"),
+            text_array(self._slots[name]).alias("_values"),
             *(
                 (column_text(column) if column in table.columns else F.lit(None).cast("string")).alias(column)
                 for column in self._companions

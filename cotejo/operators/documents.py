@@ -14,6 +14,9 @@ from cotejo.operators.manifest import SMALL_FILE_BYTES, file_name
 
 # A period type for readers that only count periods: nothing inside them is converted.
 UNREAD_PERIOD = "boolean"
+# Array elements that are a key with a scalar value and have such a neighbour after them. They are nearly all
+# of a document's values and can't hold an item, so the search for items drops them from the text first.
+_PLAIN_ENTRIES = r'\{"Clave":"\w*+","Valor":(?:"[^"\\]*+"|[\w.+-]++)\},(?=\{"Clave")'
 
 
 def split_documents(files: DataFrame, period: str = melt.ANY_PERIOD) -> DataFrame:
@@ -102,7 +105,8 @@ def structural_faults(files: DataFrame) -> DataFrame:
 
 def item_paths(files: DataFrame) -> DataFrame:
     """One row per array element with a field list, at any depth in a period: its file and member ``names``."""
-    period_values = split_concepts(files, "variant").select("archivo_json", F.explode("concept.Periodos").alias("period"))
+    outline = F.when(json.is_valid("content"), F.regexp_replace("content", _PLAIN_ENTRIES, ""))
+    period_values = split_concepts(files.withColumn("content", outline), "variant").select("archivo_json", F.explode("concept.Periodos").alias("period"))
 
     def is_item(node: Column) -> Column:
         field_list = F.try_variant_get(node["value"], f"$.{melt.FIELD_LIST}", "variant")

@@ -69,8 +69,8 @@ def flatten(table: DataFrame, json_shapes: Mapping[str, DataType], max_passes: i
 def _typed(root: _Member, json_shapes: Mapping[str, DataType]) -> Column:
     """A source column as a struct or an array."""
     source = F.col(quoted(root.name))
-    is_text = root.name in json_shapes
-    shape = json_shapes.get(root.name, root.shape)
+    is_text = not is_nested(root.shape)
+    shape = json_shapes[root.name] if is_text else root.shape
     row_shape = _numbered_row_shape(shape)
     if row_shape is None:
         return json.parse(json.numbers_as_written(source), shape.json()) if is_text else source

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotejo.functions.literals import constant
-from cotejo.functions.text import column_text, quoted
+from cotejo.functions.text import quoted, text_array
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,8 +27,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 def unpivot_text(df: DataFrame, keep: Sequence[Column | str], columns: Sequence[str], name: str = "column_name") -> DataFrame:
     """One row per row and column: the columns to ``keep``, the column's ``name``, and its ``value`` as text."""
-    values = F.array(*map(column_text, columns)).cast("array<string>")
-    return df.select(*keep, F.inline(F.arrays_zip(constant(columns, "array<string>"), values)).alias(name, "value"))
+    cells = F.arrays_zip(constant(columns, "array<string>"), text_array(columns))
+    return df.select(*keep, F.inline(cells).alias(name, "value"))
 
 
 def sums(*names: str) -> list[Column]:
@@ -40,3 +40,12 @@ def in_batches(df: DataFrame, n_batches: int, by: Sequence[str]) -> list[DataFra
     """All rows, dealt into batches so that rows equal in ``by`` stay together."""
     batch = F.pmod(F.xxhash64(*by), F.lit(n_batches))
     return [df.where(batch == number) for number in range(n_batches)]
+
+
+def with_settled(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns`` for new columns that later steps use many times.
+
+    Spark copies a column's formula into every filter on it, which repeats the work and can make the generated
+    code too long for the JIT compiler. It copies nothing through a generator, even one of a single row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -15,12 +15,14 @@ from cotejo.layout import LOAD_TIME, SILVER_KEY, SilverTable
 from cotejo.operators import mapping, melt
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.flatten import flatten
+from cotejo.operators.relational import union_all
 from cotejo.operators.shapes import infer_shapes
 from cotejo.scaling import broadcast_if_small, join_summary, keep_matching
 
 Tables = Mapping[str, DataFrame]
 
 FORM_TYPE = "tipoformulario"
+VIEW_PREFIX = "flat_"
 # One download of one operation, as silver and as the documents name it.
 DOWNLOAD_KEY = ("rfcdeclarante", "numerooperacion", "id_norm")
 REQUEST_KEY = ("rfc", "numerooperacion", "id_norm")
@@ -85,6 +87,49 @@ def pivot_translations(mapped_fields: DataFrame, flat_tables: Tables) -> DataFra
     )
 
 
+def _has_pivot_value() -> Column:
+    return F.col("valor_pivote") != "null"
+
+
+def audit_statement(formless: Collection[str]) -> Column:
+    """The SELECT on the flat view with which a person can repeat a field's lookup. It is shown, never run."""
+
+    def equals(column: Column | str, value: str) -> Column:
+        escaped = F.regexp_replace(value, r"['\\]", r"\\$0")
+        return F.concat(F.lit(column), F.lit(" = "), F.coalesce(F.concat(F.lit("'"), escaped, F.lit("'")), F.lit("NULL")))
+
+    conditions = F.concat_ws(
+        " AND ",
+        *map(equals, DOWNLOAD_KEY, REQUEST_KEY),
+        F.when(~F.lower("tabla_origen").isin(*formless), equals(FORM_TYPE, "id_concepto")),
+        equals(F.col("clave_pivote_s"), "valor_pivote"),
+    )
+    return F.format_string(f"SELECT %s FROM {VIEW_PREFIX}%s WHERE %s", "campo_origen", F.lower("tabla_origen"), conditions)
+
+
+def with_miss_cause(misses: DataFrame, tables: Tables, formless: Collection[str]) -> DataFrame:
+    """Add ``cause`` to lookups that found nothing: the first piece of the key that the unflattened table lacks."""
+    pieces = {"OPERATION": ["rfc", "numerooperacion"], "DOWNLOAD": ["id_norm"], "FORM_TYPE": ["form"]}
+    present = union_all(
+        table.select(
+            F.lit(name), *SILVER_KEY[:2], download_id("id_ejecucion"), F.lit("") if name in formless else FORM_TYPE
+        ).toDF("tabla", *REQUEST_KEY, "form")
+        for name, table in tables.items()
+    )
+    explained = misses.withColumn("tabla", F.lower("tabla_origen")).withColumns(
+        {
+            "form": F.when(F.col("tabla").isin(*formless), "").otherwise(F.col("id_concepto")),
+            "cause": F.when(F.concat(*REQUEST_KEY).isNull(), "INCOMPLETE_KEY"),
+        }
+    )
+    key = ["tabla"]
+    for cause, columns in pieces.items():
+        key = [*key, *columns]
+        explained = join_summary(explained, present.select(*key).distinct().withColumn("_exists", F.lit(True)), key)
+        explained = explained.withColumn("cause", F.coalesce("cause", F.when(F.isnull("_exists"), cause))).drop("_exists")
+    return explained.select(*misses.columns, F.coalesce("cause", F.lit("PIVOT")).alias("cause"))
+
+
 class SilverLookup:
     """Fetches each field's value from the flat silver table and the ``column`` that its entry names.
 
@@ -131,7 +176,7 @@ class SilverLookup:
             "_pivot_choice", F.explode_outer(F.array_distinct(F.map_values("_pivot_columns")))
         )
         tables = {name: self._keyed(name, records) for name in self._tables}
-        pivot_column = F.when(F.col("valor_pivote") != "null", F.col("_pivot_choice"))
+        pivot_column = F.when(_has_pivot_value(), F.col("_pivot_choice"))
         return self._index.attach(requests, tables, pivot_column, F.col("valor_pivote"), "_silver_cells")
 
     def _keyed(self, name: str, records: DataFrame) -> DataFrame:
@@ -142,14 +187,15 @@ class SilverLookup:
         return join_summary(table, records.select(*REQUEST_KEY, "id_concepto").distinct(), REQUEST_KEY, "inner")
 
     def read(self, fields: DataFrame) -> DataFrame:
-        """Add ``silver_status`` and ``valor_silver``, the least value among the matching rows."""
+        """Add ``silver_status``, ``valor_silver`` (the least matching value) and the pivot column ``clave_pivote_s``."""
         columns, origin = F.col("_pivot_columns"), F.col("_origin")
         own_choice = F.when(F.map_contains_key(columns, origin), columns[origin]).otherwise(F.get(F.map_values(columns), 0))
         cell = F.when(F.isnull("_silver_error"), F.get("_silver_cells", "_silver_slot"))
         status = F.coalesce("_silver_error", F.when(cell.isNull(), words.NOT_FOUND).otherwise(words.FOUND))
+        pivot_column = F.when(_has_pivot_value(), columns[origin])
         return (
             fields.where(own_choice.eqNullSafe(F.col("_pivot_choice")))
-            .withColumns({"silver_status": status, "valor_silver": cell["value"]})
+            .withColumns({"silver_status": status, "valor_silver": cell["value"], "clave_pivote_s": pivot_column})
             .drop("_silver_cells", "_silver_slot", "_silver_error", "_origin", "_pivot_columns", "_pivot_choice")
         )
 

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
-from cotejo.functions.literals import constant
-from cotejo.functions.text import REPORTED_AMOUNT_TYPE, as_amount, as_integer, cleaned, column_text, download_id
+from cotejo.functions.literals import index_in
+from cotejo.functions.text import REPORTED_AMOUNT_TYPE, as_amount, column_text
 from cotejo.layout import LOAD_TIME
-from cotejo.operators import gold, manifest, melt, silver
-from cotejo.operators.agreement import count_agreeing_pairs
+from cotejo.operators import gold, manifest, melt
 from cotejo.operators.relational import union_all, unpivot_text
 from cotejo.plans import stages
 from cotejo.scaling import broadcast_if_small, join_summary
@@ -47,11 +46,10 @@ def unpublished_gold_values(spark: SparkSession, source: Source, table: str = "g
     )
     least_values = F.array(*(F.min(column_text(name)) for name in returns.columns))
     in_gold = gold.keyed(table, returns).groupBy(*gold.DECLARATION_KEY).agg(least_values.alias("values"))
-    position = F.array_position(constant(returns.columns, "array<string>"), F.lower("campo_sat")).cast("int")
     return (
         join_summary(lacking, in_gold, gold.DECLARATION_KEY, "inner")
         .withColumn("campo_sat", F.explode("lacking"))
-        .withColumn("valor_oro", F.element_at("values", position))
+        .withColumn("valor_oro", F.get("values", index_in(returns.columns, F.lower("campo_sat"))))
         .where(F.isnotnull("valor_oro"))
         .select("rfc", F.col("fiscal_year").alias("ejercicio"), "iddeclaracion", "concept", "campo_sat", "valor_oro")
     )
@@ -87,49 +85,6 @@ def detail_rows_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def silver_vs_gold_direct(
-    spark: SparkSession, source: Source, gold_table: str = "gold_returns", silver_table: str = "silver_returns"
-) -> DataFrame:
-    """Gold against the silver download that it was built from, per concept and pair of mapped columns.
-
-    It needs no document, so it can run before anything is published. Every gold row is judged against
-    every silver row of its download, but those pairs are counted rather than formed.
-    """
-    lake = Lakehouse(spark, source)
-    key = list(silver.REQUEST_KEY)
-    curated = lake.table(gold_table).withColumns(
-        {"numerooperacion": column_text(gold.key_column(words.OPERATION_KEY)), "id_norm": download_id("idejecucionnpsi")}
-    )
-    flat = materialize(stages.flat_silver(lake, silver_table, requests=curated), "downloads")
-    upstream = flat.withColumns({"rfc": F.col("rfcdeclarante"), "concept": as_integer(silver.FORM_TYPE)})
-    rule = ["concept", "gold_column", "silver_column"]
-    rules = (
-        lake.dictionary.where((F.lower("nombre_tabla") == gold_table) & (F.lower("tabla_origen") == silver_table))
-        .select("id_diccionario", F.lower("nombre_columna"), F.lower("campo_origen"))
-        .toDF(*rule)
-        .where(F.col("gold_column").isin(lake.table(gold_table).columns) & F.col("silver_column").isin(flat.columns))
-        .distinct()
-    )
-    gold_columns, silver_columns = rules.agg(F.collect_set("gold_column"), F.collect_set("silver_column")).first()
-    rules = broadcast_if_small(rules, lake.dictionary)
-
-    gold_values = unpivot_text(curated.dropna(subset=key), key, sorted(gold_columns), "gold_column")
-    silver_values = unpivot_text(upstream, [*key, "concept"], sorted(silver_columns), "silver_column")
-    agreeing = count_agreeing_pairs(
-        gold_values.withColumn("value", cleaned("value")),
-        silver_values.join(rules, ["concept", "silver_column"]).withColumn("value", cleaned("value")),
-        on=[*key, "gold_column"],
-        by=rule,
-    )
-    pairs = join_summary(upstream, curated.groupBy(*key).count(), key, "inner").groupBy("concept").agg(F.sum("count").alias("n_pairs"))
-    return (
-        pairs.join(rules, "concept")
-        .join(agreeing, rule, "left")
-        .fillna(0, ["n_igual", "n_formato"])
-        .selectExpr(*rule, "n_igual", "n_formato", "n_pairs - n_igual - n_formato AS n_diferente")
-    )
-
-
 def control_totals(
     spark: SparkSession, source: Source, keys: Sequence[str] = CONTROL_KEYS, table: str = "gold_returns"
 ) -> DataFrame:
@@ -144,7 +99,7 @@ def control_totals(
     stored = unpivot_text(returns, ["ejercicio", F.col("identificadordeclaracion").alias("iddeclaracion")], keys, "clave")
     stored = stored.withColumn("oro", as_amount("value")).drop("value")
 
-    def total(side: str):
+    def total(side: str) -> Column:
         return F.coalesce(F.sum(side), F.lit(0))
 
     return (
@@ -175,12 +130,12 @@ def declaration_presence(
             declaration, "rfc", f"{gold.key_column(words.OPERATION_KEY)} AS numerooperacion", "true AS in_gold"
         ),
         lake.manifest.selectExpr(declaration, "true AS in_manifest"),
-        stages.own_fields(lake).select("iddeclaracion", "rfc", published_operation, F.lit(True).alias("in_json")).distinct(),
+        stages.own_fields(lake).select("iddeclaracion", "rfc", published_operation, F.lit(True).alias("in_json")),
     ]
     downloaded = lake.table(silver_table).selectExpr("rfcdeclarante AS rfc", "numerooperacion", "true AS in_silver").distinct()
     flags = ("in_silver", "in_gold", "in_manifest", "in_json")
     return (
-        join_summary(union_all(sightings).where(F.isnotnull("iddeclaracion")), downloaded, ["rfc", "numerooperacion"])
+        join_summary(union_all(sightings).where(F.isnotnull("iddeclaracion")).distinct(), downloaded, ["rfc", "numerooperacion"])
         .groupBy("iddeclaracion")
         .agg(*((F.count(flag) > 0).alias(flag) for flag in flags))
         .where(~F.least(*flags))
@@ -219,13 +174,15 @@ def stale_documents(spark: SparkSession, source: Source) -> DataFrame:
         for name, table in lake.gold.items()
     )
     return (
-        loads.join(lake.files.select("archivo_json", "modified_at"), "archivo_json")
+        loads.groupBy(*loads.columns)
+        .count()
+        .transform(join_summary, lake.files.select("archivo_json", "modified_at"), ["archivo_json"], "inner")
         .where(F.col(LOAD_TIME) > F.col("modified_at"))
         .groupBy("archivo_json", "modified_at")
         .agg(
             F.max(LOAD_TIME).alias("gold_loaded_at"),
-            F.timestamp_diff("SECOND", "modified_at", F.max(LOAD_TIME)).alias("lag_seconds"),
-            F.count("*").alias("n_newer_rows"),
+            (F.max(LOAD_TIME) - F.col("modified_at")).cast("bigint").alias("lag_seconds"),
+            F.sum("count").alias("n_newer_rows"),
             F.array_join(F.sort_array(F.collect_set("tabla")), ",").alias("gold_tables"),
         )
     )

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.arrays import count_elements
-from cotejo.functions.text import as_integer, is_missing, trimmed, value_pattern
+from cotejo.functions.text import as_integer, cleaned, is_missing, trimmed, value_pattern
 from cotejo.operators import documents, melt
 from cotejo.plans import stages
-from cotejo.scaling import join_summary
+from cotejo.scaling import join_summary, keep_matching
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize
 
@@ -122,7 +122,7 @@ def field_value_patterns(spark: SparkSession, source: Source) -> DataFrame:
 def approx_field_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     """Per key, estimates of its distinct values and taxpayers. Only fixed-size sketches are shuffled."""
 
-    def distinct_estimate(name: str):
+    def distinct_estimate(name: str) -> Column:
         # Hashed first, because the sketch would skip the empty text.
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
@@ -152,3 +152,31 @@ def operation_number_conflicts(spark: SparkSession, source: Source) -> DataFrame
         .fillna(1)
         .select("iddeclaracion", "numerooperacion", "n_operations", "n_declarations")
     )
+
+
+def conflicting_published_values(spark: SparkSession, source: Source) -> DataFrame:
+    """The keys under which one declaration is published with different values, in one file or across copies.
+
+    At most one of them can match gold, so these differences are the publisher's to fix. Padding and the ways of
+    writing "no value" make no conflict.
+    """
+    declaration = ["iddeclaracion", "rfc", "fiscal_year", "concept"]
+    own = melt.own_records(stages.published(Lakehouse(spark, source))).dropna(subset=declaration)
+    versions = materialize(own.select(*declaration, "archivo_json", "entries"), "declarations")
+    # Nearly every declaration is published once and repeats no key, and is never split into fields.
+    repeats_key = F.size(F.array_distinct("entries.Clave")) < F.size("entries")
+    suspects = versions.groupBy(*declaration).agg(((F.count("*") > 1) | F.bool_or(repeats_key)).alias("is_suspect"))
+    return (
+        keep_matching(versions, suspects.where("is_suspect").select(*declaration))
+        .select(*declaration, "archivo_json", F.inline("entries").alias("clave", "valor_json"))
+        .where(F.isnotnull("clave"))
+        .withColumn("value", cleaned("valor_json"))
+        .groupBy("rfc", F.col("fiscal_year").alias("ejercicio"), "iddeclaracion", "concept", "clave")
+        .agg(
+            F.count("*").alias("n_fields"),
+            F.count_distinct("archivo_json").alias("n_files"),
+            F.min("value").alias("least_value"),
+            F.max("value").alias("greatest_value"),
+        )
+        .where(F.col("least_value") != F.col("greatest_value"))
+    )

@@ -11,13 +11,11 @@ from cotejo import vocabulary as words
 from cotejo.functions.compare import count_of, difference_cause, verdict_counts
 from cotejo.functions.text import REPORTED_AMOUNT_TYPE, as_amount
 from cotejo.operators import manifest
-from cotejo.operators.relational import sums
+from cotejo.operators.relational import sums, with_settled
 from cotejo.operators.totals import lookup_counts, totals_by_layer
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
 
-_VERDICTS = ("n_igual", "n_formato", "n_diferente")
-
 
 def field_mismatch_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each concept's keys, ranked by how often they differ from gold. A rate near 1 means a wrong mapping."""
@@ -88,24 +86,22 @@ def _subsets(names: tuple[str, ...]) -> list[tuple[str, ...]]:
     return [subset for size in range(len(names) + 1) for subset in combinations(names, size)]
 
 
+def _differences_with_amounts(lake: Lakehouse) -> DataFrame:
+    """Adds both values as amounts, and their ``difference``, which is null unless both are amounts."""
+    amounts = {"amount_json": as_amount("valor_json"), "amount_oro": as_amount("valor_oro")}
+    return with_settled(stages.differences(lake), amounts).withColumn("difference", F.expr("amount_json - amount_oro"))
+
+
 def difference_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Per key, the differences from gold sorted into causes such as missing value, sign, scale or case."""
+    cause = difference_cause("valor_json", "valor_oro", F.col("amount_json"), F.col("amount_oro"))
     return (
-        stages.differences(Lakehouse(spark, source))
-        .groupBy("clave", difference_cause("valor_json", "valor_oro").alias("cause"))
+        _differences_with_amounts(Lakehouse(spark, source))
+        .groupBy("clave", cause.alias("cause"))
         .agg(F.count("*").alias("n_fields"), F.count_distinct("iddeclaracion").alias("n_declarations"))
     )
 
 
-def _amount_differences(lake: Lakehouse) -> DataFrame:
-    return (
-        stages.differences(lake)
-        .withColumns({"amount_json": as_amount("valor_json"), "amount_oro": as_amount("valor_oro")})
-        .withColumn("difference", F.col("amount_json") - F.col("amount_oro"))
-        .where(F.isnotnull("difference"))
-    )
-
-
 def largest_amount_differences(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
     """Each key's ``top`` largest differences between amounts; ties share a position and all stay.
 
@@ -114,7 +110,8 @@ def largest_amount_differences(spark: SparkSession, source: Source, top: int = 2
     identity = ("clave", "rfc", "iddeclaracion", "valor_pivote")
     amounts = (F.col(name).cast(REPORTED_AMOUNT_TYPE) for name in ("amount_json", "amount_oro", "difference"))
     return (
-        _amount_differences(Lakehouse(spark, source))
+        _differences_with_amounts(Lakehouse(spark, source))
+        .where(F.isnotnull("difference"))
         .select(*identity, *amounts)
         .distinct()
         .withColumn("position", F.rank().over(Window.partitionBy("clave").orderBy(F.abs("difference").desc())))
@@ -128,7 +125,8 @@ def approx_difference_quantiles(spark: SparkSession, source: Source) -> DataFram
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(gap, [percent / 100 for percent in percents])
     return (
-        _amount_differences(Lakehouse(spark, source))
+        _differences_with_amounts(Lakehouse(spark, source))
+        .where(F.isnotnull("difference"))
         .groupBy("clave")
         .agg(
             F.count("*").alias("n_gaps"),

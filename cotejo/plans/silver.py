@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.compare import agree
-from cotejo.functions.text import cleaned, column_text
-from cotejo.operators import reports, shapes, silver
+from cotejo.functions.literals import index_in
+from cotejo.functions.text import as_integer, cleaned, column_text, download_id, text_array
+from cotejo.operators import gold, reports, shapes, silver
+from cotejo.operators.agreement import count_verdicts
 from cotejo.operators.flatten import flatten
-from cotejo.operators.relational import union_all
+from cotejo.operators.relational import union_all, with_settled
 from cotejo.plans import stages
-from cotejo.scaling import concurrently, spread
+from cotejo.scaling import broadcast_if_small, concurrently, spread
 from cotejo.sources.lakehouse import Lakehouse, Source
 
 log = logging.getLogger(__name__)
@@ -120,6 +122,41 @@ def silver_lookup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def not_found_in_silver(spark: SparkSession, source: Source) -> DataFrame:
+    """The declarations and items that a silver table lacks, with the number of fields affected and the cause.
+
+    The cause says who has to act: ``INCOMPLETE_KEY`` if the document or gold doesn't tell where to look, otherwise
+    the first of ``OPERATION``, ``DOWNLOAD``, ``FORM_TYPE`` and ``PIVOT`` for which the table has no row.
+    """
+    lake = Lakehouse(spark, source)
+    request = ("archivo_json", "iddeclaracion", *silver.REQUEST_KEY, "id_concepto", "valor_pivote")
+    misses = (
+        stages.SilverTrace(lake)
+        .look_up()
+        .where(F.col("silver_status") == words.NOT_FOUND)
+        .groupBy(*request, F.lower("tabla_origen").alias("tabla_origen"))
+        .agg(F.count("*").alias("n_fields"))
+    )
+    tables = {name: table for name, table in lake.silver.items() if silver.has_keys(table)}
+    return silver.with_miss_cause(misses, tables, stages.formless(lake, tables))
+
+
+def silver_audit_statements(spark: SparkSession, source: Source) -> DataFrame:
+    """The statements with which an auditor can repeat each silver lookup that failed or contradicts the document.
+
+    They select from the views ``flat_<table>`` that the validation against silver publishes.
+    """
+    lake = Lakehouse(spark, source)
+    status = F.col("silver_status")
+    traced = stages.SilverTrace(lake).look_up().where(status != words.NO_ORIGIN)
+    return (
+        with_settled(traced, {"upstream": cleaned("valor_silver"), "published": cleaned("valor_json")})
+        .where((status != words.FOUND) | ~agree("upstream", "published"))
+        .groupBy(silver.audit_statement(stages.formless(lake, lake.silver)).alias("statement"), status.alias("status"))
+        .agg(F.count("*").alias("n_fields"))
+    )
+
+
 def silver_first_value_fallback(spark: SparkSession, source: Source) -> DataFrame:
     """Where the dictionary names a silver column that doesn't exist, the matching row's first filled column."""
     offered = stages.SilverTrace(Lakehouse(spark, source)).look_up(kind=silver.FirstValueLookup)
@@ -137,20 +174,50 @@ def fault_layer_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """The fields on which the layers disagree, with the layer that stands alone against the other two."""
     traced = stages.SilverTrace(Lakehouse(spark, source)).look_up(with_gold=True)
     identity = ("archivo_json", "rfc", "iddeclaracion", "id_concepto", "clave", "valor_pivote")
-    values = ("valor_silver", "valor_oro", "valor_json")
-    # A layer is a suspect if the other two agree. With three suspects, all agree.
-    suspects = F.concat_ws(
-        " ",
-        F.when(agree("valor_oro", "valor_json"), words.SILVER_LAYER),
-        F.when(agree("valor_silver", "valor_json"), words.GOLD_LAYER),
-        F.when(agree("valor_silver", "valor_oro"), words.JSON_LAYER),
+    values = {words.SILVER_LAYER: "valor_silver", words.GOLD_LAYER: "valor_oro", words.JSON_LAYER: "valor_json"}
+    unequal = traced.where((F.col("status") == words.FOUND) & (F.col("silver_status") == words.FOUND)).where(
+        "NOT (valor_silver <=> valor_oro AND valor_oro <=> valor_json)"
     )
-    layers = (words.SILVER_LAYER, words.GOLD_LAYER, words.JSON_LAYER)
+    by_layer = with_settled(unequal, {layer: cleaned(value) for layer, value in values.items()})
+    # A layer is a suspect if the other two agree. With three suspects, all agree.
+    suspects = F.concat_ws(" ", *(F.when(agree(*(other for other in values if other != layer)), layer) for layer in values))
     return (
-        traced.where((F.col("status") == words.FOUND) & (F.col("silver_status") == words.FOUND))
-        .where("NOT (valor_silver <=> valor_oro AND valor_oro <=> valor_json)")
-        .select(*identity, *(cleaned(name).alias(name) for name in values))
-        .withColumn("suspects", suspects)
-        .where(F.col("suspects") != " ".join(layers))
-        .select(*identity, *values, F.when(F.col("suspects").isin(*layers), F.col("suspects")).otherwise("UNCLEAR").alias("odd_layer"))
+        with_settled(by_layer, {"suspects": suspects})
+        .where(F.col("suspects") != " ".join(values))
+        .select(
+            *identity,
+            *(F.col(layer).alias(value) for layer, value in values.items()),
+            F.when(F.col("suspects").isin(*values), F.col("suspects")).otherwise("UNCLEAR").alias("odd_layer"),
+        )
+    )
+
+
+def silver_vs_gold_direct(
+    spark: SparkSession, source: Source, gold_table: str = "gold_returns", silver_table: str = "silver_returns"
+) -> DataFrame:
+    """Gold against the silver download that it was built from, per concept and pair of mapped columns.
+
+    It needs no document, so it can run before anything is published.
+    """
+    lake = Lakehouse(spark, source)
+    key = list(silver.REQUEST_KEY)
+    curated = lake.table(gold_table).withColumns(
+        {"numerooperacion": column_text(gold.key_column(words.OPERATION_KEY)), "id_norm": download_id("idejecucionnpsi")}
+    )
+    upstream = stages.flat_silver(lake, silver_table, requests=curated)
+    rules = (
+        lake.dictionary.where((F.lower("nombre_tabla") == gold_table) & (F.lower("tabla_origen") == silver_table))
+        .selectExpr("id_diccionario AS concept", "lower(nombre_columna) AS gold_column", "lower(campo_origen) AS silver_column")
+        .where(F.col("gold_column").isin(lake.table(gold_table).columns) & F.col("silver_column").isin(upstream.columns))
+    )
+    gold_columns, silver_columns = map(sorted, rules.agg(F.collect_set("gold_column"), F.collect_set("silver_column")).first())
+    rules = rules.distinct().withColumns(
+        {"left_at": index_in(gold_columns, "gold_column"), "right_at": index_in(silver_columns, "silver_column")}
     )
+    return count_verdicts(
+        curated.select(*key, text_array(gold_columns).alias("left_values")),
+        upstream.select(*silver.DOWNLOAD_KEY, as_integer(silver.FORM_TYPE), text_array(silver_columns)).toDF(*key, "concept", "right_values"),
+        key,
+        broadcast_if_small(rules, lake.dictionary),
+        rule_key="concept",
+    ).drop("left_at", "right_at")

@@ -61,6 +61,7 @@ def checked_fields(lake: Lakehouse, files: DataFrame | None = None, few_files: b
 
     With ``few_files``, gold is first cut down to the declarations in ``files``.
     """
+    lake.open_lookup_inputs()
     tables = lake.gold
     if few_files:
         concepts = documents.split_concepts(published(lake, files), "struct<IdDeclaracion: string>")
@@ -97,6 +98,15 @@ def flat_silver_tables(lake: Lakehouse, requests: DataFrame | None = None) -> di
     return {name: flat_silver(lake, name, requests) for name, table in lake.silver.items() if silver.has_keys(table)}
 
 
+def formless(lake: Lakehouse, tables: Mapping[str, DataFrame]) -> list[str]:
+    """The silver tables whose rows hold for every concept."""
+    return [
+        name
+        for name, table in tables.items()
+        if not (lake.layout.silver_table(name).by_form_type and silver.FORM_TYPE in table.columns)
+    ]
+
+
 def declaration_downloads(lake: Lakehouse, mapped: DataFrame) -> DataFrame:
     """``iddeclaracion`` and ``id_norm``, the silver download from which gold built it."""
     return gold.execution_ids(mapped, lake.gold).select("iddeclaracion", download_id("idejecucionnpsi").alias("id_norm"))
@@ -117,6 +127,7 @@ class SilverTrace:
     """
 
     def __init__(self, lake: Lakehouse, files: DataFrame | None = None):
+        lake.open_lookup_inputs()
         self._lake = lake
         self._targets = targets(lake).where(F.isnotnull("tabla_real"))
         parsed = materialize(records(lake, files), "records")
@@ -135,8 +146,7 @@ class SilverTrace:
         lake = self._lake
         requests = self.records if requests is None else requests
         flat_tables = flat_silver_tables(lake, requests) if flat_tables is None else flat_tables
-        formless = [table.name for table in lake.layout.silver if not table.by_form_type]
-        lookup = kind(flat_tables, formless, self._targets, lake.pivot_keys)
+        lookup = kind(flat_tables, formless(lake, flat_tables), self._targets, lake.pivot_keys)
         answered = lookup.attach(requests, silver.pivot_translations(self._mapped, flat_tables))
         if with_gold:
             wanted = gold.look_up(answered, lookup.targets, lake.pivot_keys, lake.gold).where(F.isnotnull("tabla_real"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,8 +27,12 @@ def stored_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, bounded_by: DataFrame) -> DataFrame:
-    """Broadcast ``df`` if the table that bounds its size is small; otherwise it joins by shuffle."""
-    return F.broadcast(df) if stored_bytes(bounded_by) <= BROADCAST_LIMIT_BYTES else df
+    """Broadcast ``df`` if the table that bounds its size is small; otherwise both sides are shuffled."""
+    return F.broadcast(df) if stored_bytes(bounded_by) <= BROADCAST_LIMIT_BYTES else df.hint("merge")
+
+
+def cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -35,8 +40,12 @@ def spread(table: DataFrame) -> DataFrame:
 
     Worth it before parsing JSON, which costs far more than moving it. Large tables stay in place.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if stored_bytes(table) < cores * ROW_GROUP_BYTES else table
+    return table.repartition(cores(table)) if stored_bytes(table) < cores(table) * ROW_GROUP_BYTES else table
+
+
+def task_count(table: DataFrame) -> int:
+    """Enough tasks to keep all cores busy and to give none more than a row group's worth of a table."""
+    return max(2 * cores(table), stored_bytes(table) // ROW_GROUP_BYTES)
 
 
 def _join_splittably(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -63,7 +72,7 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark actions side by side, each in the caller's job group."""
+    """Run independent Spark actions side by side, each in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in running]

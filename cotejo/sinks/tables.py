@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotejo.operators.relational import union_all
-from cotejo.scaling import concurrently
+from cotejo.scaling import concurrently, keep_matching
 from cotejo.storage import Folder
 
 
@@ -99,14 +99,13 @@ class KeyedTable:
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame | None:
-        """The current rows, of all keys or of those in ``keys``; None before the first upsert."""
+        """The current rows, of all keys or of the non-null ones in ``keys``; None before the first upsert."""
         live = self._live_commits()
         versions = self.log.read("rows", live)
         if versions is None:
             return None
         if keys is not None:
-            wanted = keys.select(F.struct(*self._keys).alias("_key"))
-            versions = versions.join(wanted, F.struct(*self._keys) == F.col("_key"), "left_semi")
+            versions = keep_matching(versions, keys.select(*self._keys))
         return (self._newest(versions) if len(live) > 1 else versions).drop("_version")
 
     def upsert(
@@ -118,11 +117,9 @@ class KeyedTable:
     ) -> None:
         """Insert or replace keys, committing ``facts`` and further parts ``alongside`` in the same step.
 
-        A ``version`` that is already there is skipped, so a stream may hand over a batch twice.
+        ``version`` defaults to the next free one. Fails if it is taken.
         """
         version = self.log.next_version() if version is None else version
-        if self.log.has(version):
-            return
         rows, facts, live = rows.withColumn("_version", F.lit(version).cast("bigint")), dict(facts or {}), self._live_commits()
         if len(live) >= self._snapshot_every:
             rows = self._newest(rows.unionByName(self.log.read("rows", live)))

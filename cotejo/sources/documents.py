@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo.scaling import task_count
+
 _EXTENSION = ".json"
 
 
@@ -27,7 +29,8 @@ def _listed_uris(scan: DataFrame) -> DataFrame:
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``archivo_json``, ``modified_at`` and the unchanged ``content`` of every ``.json`` file.
 
-    Spark's scan skips empty files, so they are taken from its listing. Their time is unknown.
+    Spark would give each task only a few dozen small files, so its tasks are merged. Its scan skips empty
+    files, so they are taken from its listing; their time is unknown.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_EXTENSION}").load(folder)
     filled = scan.select(
@@ -35,6 +38,7 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
+    filled = filled.coalesce(task_count(scan))
     listed = _listed_uris(scan).select(original_name(F.col("value")).alias("archivo_json"))
     empty = listed.join(filled, "archivo_json", "left_anti").withColumn("content", F.lit(""))
     return filled.unionByName(empty, allowMissingColumns=True)

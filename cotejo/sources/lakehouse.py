@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable
 from copy import copy
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from os import PathLike
 
 from py4j.protocol import Py4JJavaError
@@ -98,6 +98,10 @@ class Lakehouse:
         """The silver tables that exist, by name."""
         return self._existing(table.name for table in self.layout.silver)
 
+    def open_lookup_inputs(self) -> None:
+        """Open all that a gold lookup reads side by side, since each table costs a trip to storage."""
+        concurrently(self.spark, partial(getattr, self), ("files", "pivot_keys", "dictionary", "gold"))
+
     def as_of(self, moment: datetime) -> Lakehouse:
         """This lakehouse without the files written and the gold rows loaded after ``moment``."""
         past = copy(self)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
-from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from cotejo.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: dict[str, list[Folder]] = defaultdict(list)
+# The scratch folders that this process has made, which are the only ones it ever removes.
+_application_scope: list[Folder] = []
+_scope: ContextVar[list[Folder]] = ContextVar("scratch_scope")
 
 
 class Folder:
@@ -41,7 +47,7 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def make(self, name: str) -> None:
+    def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._entry(name))
 
     def rename(self, name: str, new_name: str) -> None:
@@ -82,21 +88,36 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared checkpoint folder."""
+    """A new, unused path in the shared checkpoint folder.
+
+    It is removed at the end of the innermost :func:`scratch_scope`, or else when the application exits.
+    """
     folder = Folder(spark, f"{_scratch_root(spark)}/cotejo-{label}-{uuid.uuid4().hex}")
-    _scratch_folders[spark.sparkContext.applicationId].append(folder)
+    _scope.get(_application_scope).append(folder)
     return folder.uri
 
 
-def release_scratch(spark: SparkSession, only: str | None = None) -> None:
-    """Remove the scratch folders that this application made, or ``only`` that one of them.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. DataFrames that read them end with it."""
+    made: list[Folder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        _remove(made)
 
-    DataFrames that read from a removed folder can't be used afterwards.
-    """
-    made = _scratch_folders[spark.sparkContext.applicationId]
-    for folder in [folder for folder in made if only in (None, folder.uri)]:
+
+def _remove(made: list[Folder]) -> None:
+    for folder in made:
         folder._fs.delete(folder._path, True)
-        made.remove(folder)
+
+
+@atexit.register
+def _remove_at_exit() -> None:
+    with suppress(Py4JError, OSError):
+        _remove(_application_scope)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from cotejo.operators import manifest, reports
 from cotejo.plans import stages
 from cotejo.sinks.tables import CommitLog, KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import release_scratch, scratch_folder, write_table
+from cotejo.storage import materialize, scratch_folder, scratch_scope
 from cotejo.streaming.runner import backfill, upserts
 
 
@@ -35,12 +35,12 @@ class DocumentValidator:
     def validate(self, files: DataFrame, batch_id: int) -> None:
         if self._log.has(batch_id):
             return
-        spark = files.sparkSession
         # Opened anew, so that every batch sees gold and the dictionary as they are now.
-        lake = Lakehouse(spark, self._layout)
-        scratch = scratch_folder(spark, "batch")
-        try:
-            checked = write_table(stages.checked_fields(lake, files.drop("modified_at"), few_files=True), scratch)
+        lake = Lakehouse(files.sparkSession, self._layout)
+        finding = F.when(F.col("estado") == words.DIFFERENT, F.struct(*reports.two_way_columns()))
+        with scratch_scope():
+            checked = stages.checked_fields(lake, files.drop("modified_at"), few_files=True)
+            checked = materialize(checked.select("archivo_json", "status", "estado", finding.alias("finding")), "batch")
             counts = checked.groupBy("archivo_json").agg(
                 *verdict_counts(),
                 count_of("status", words.NOT_FOUND).alias("n_not_found"),
@@ -49,11 +49,9 @@ class DocumentValidator:
             )
             parts = {
                 "counts": files.drop("content").join(counts, "archivo_json", "left").fillna(0),
-                "findings": reports.two_way(checked.where(F.col("estado") == words.DIFFERENT)),
+                "findings": checked.where(F.isnotnull("finding")).select("finding.*"),
             }
             self._log.publish(self._log.write(parts), batch_id)
-        finally:
-            release_scratch(spark, only=scratch)
 
     def counts(self) -> DataFrame:
         return self._log.read("counts")

@@ -86,7 +86,7 @@ class HourlyLoads:
 
     def writers(self, downloads: DataFrame) -> list[DataStreamWriter]:
         operation = ["rfcdeclarante", "numerooperacion"]
-        hour = F.to_date(LOAD_TIME).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(LOAD_TIME))
+        hour = F.window(LOAD_TIME, "1 hour")["start"]
         keyed = downloads.withColumns({"window_start": hour, "id_norm": download_id("id_ejecucion")})
         rows = keyed.select(
             *self.KEY,

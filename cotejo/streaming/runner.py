@@ -25,7 +25,15 @@ def read_landing_folder(spark: SparkSession, folder: str, schema: StructType | s
 
 def upserts(changes: DataFrame, table: KeyedTable, progress: str) -> DataStreamWriter:
     """A writer that stores each batch's changed rows, once, and saves its progress in ``progress``."""
-    return changes.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(table.upsert)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.log.has(batch_id):
+            # The rows were stored before a crash, but the state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, version=batch_id)
+
+    return changes.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(store)
 
 
 def appends(rows: DataFrame, path: str, progress: str) -> DataStreamWriter:

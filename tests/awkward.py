@@ -198,7 +198,7 @@ def _dictionary(dice: Dice) -> list[dict]:
     return [*rows, *others, *texts, rows[0] | {"nombre_base_de_datos": "FISCAL_ANUAL"}]
 
 
-def write_awkward_lakehouse(folder: Path, seed: int = 1) -> str:
+def write_awkward_lakehouse(folder: Path, seed: int = 3) -> str:
     dice = Dice(seed)
 
     def rows(make, number: int) -> list[dict]:

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 TEXT, INT, LONG, TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us")
 
@@ -93,6 +95,10 @@ def table_of(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist([DEFAULTS | row for row in rows], pa.schema(SCHEMAS[name]))
 
 
+def spark_schema(name: str) -> StructType:
+    return from_arrow_schema(pa.schema(SCHEMAS[name]), prefer_timestamp_ntz=True)
+
+
 def write_lakehouse(folder: Path, **tables: list[dict]) -> str:
     """Write every table of the default layout, empty unless rows are given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -116,3 +122,25 @@ def document(*periods: dict, rfc: str | None = "AAA", concept: str = "0101") ->
 
 def file_of(*periods: dict, rfc: str = "AAA", **columns) -> dict:
     return {"file_name": f"{rfc}-2024.json", "content": json.dumps(document(*periods, rfc=rfc)), **columns}
+
+
+def write_small_lakehouse(folder: Path) -> str:
+    """One field of each outcome in ``run1``, only a missing file in ``run2``, and no field in ``run3``."""
+
+    def entry(key: str, table: str, origin: str, column: str) -> dict:
+        return {"nombre_campo": f"SAT_{key}", "nombre_tabla": table, "tabla_origen": origin, "campo_origen": column}
+
+    listed = {"run1": ["AAA", "BBB", "CCC"], "run2": ["CCC"], "run3": ["BBB"]}
+    return write_lakehouse(
+        folder,
+        json_files=[file_of(period({"24006": "op1", "62004": "7.0", "64001": 8, "67001": 1, "71001": 1})), file_of(rfc="BBB")],
+        run_manifest=[{"id_ejecucion": run, "rfc": rfc} for run, taxpayers in listed.items() for rfc in taxpayers],
+        field_dictionary=[
+            entry("62004", "gold_returns", "silver_returns", "total_2_1"),
+            entry("64001", "gold_returns", "silver_returns", "utilidadFiscal"),
+            entry("67001", "gold_absent", "silver_absent", "x"),
+            entry("71001", "gold_losses", "silver_losses", "factor"),
+        ],
+        gold_returns=[{"sat_62004": 7, "sat_64001": 9}],
+        silver_returns=[{"determinacion": '{"utilidadFiscal": 9}', "ingresos": '{"total": 7}'}, {"id_ejecucion": "older"}],
+    )

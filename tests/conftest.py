@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from cotejo.session import build_session
-from cotejo.storage import release_scratch
+from tests.awkward import write_awkward_lakehouse
 from tests.support import SqlResults
 
 
@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
-    release_scratch(session)
     session.stop()
 
 
@@ -34,3 +33,29 @@ def data_root() -> Path:
 def generated(data_root) -> SqlResults:
     """The generated tables of medium size, with the results of the SQL definitions over them."""
     return SqlResults(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> SqlResults:
+    """A small made-up lakehouse of odd rows, with the results of the SQL definitions over it."""
+    return SqlResults(write_awkward_lakehouse(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(params=["generated", "awkward"])
+def tables(request) -> SqlResults:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes Spark settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

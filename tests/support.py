@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cotejo.sql_definitions import definitions, dependencies
 
@@ -15,7 +18,7 @@ from cotejo.sql_definitions import definitions, dependencies
 class SqlResults:
     """DuckDB over a folder of tables. Each definition is computed once, when first needed."""
 
-    def __init__(self, folder: Path):
+    def __init__(self, folder: Path | str):
         self.folder = str(folder)
         self._db = duckdb.connect()
         self._computed: set[str] = set()
@@ -52,3 +55,16 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 def tuples(df: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if ``df`` has been computed."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def evaluate(spark: SparkSession, expression: Column, **columns: Sequence[str | None]) -> list:
+    """An expression's value for each row of the given text columns."""
+    rows = spark.createDataFrame(pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()}))
+    return [row[0] for row in rows.select(expression).collect()]
