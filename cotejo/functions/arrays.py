@@ -28,25 +28,30 @@ def count_elements(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
+def _runs(ordered: Column) -> Column:
+    """An array of structs in order of their non-null ``key``, cut wherever the key changes."""
+
+    def start(entry: Column, index: Column) -> Column:
+        return F.when(~entry["key"].eqNullSafe(F.get(ordered, index - 1)["key"]), index)
+
+    def cut(starts: Column) -> Column:
+        def run(first: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+            return F.slice(ordered, first + 1, end - first)
+
+        return F.transform(starts, run)
+
+    return let(F.array_compact(F.transform(ordered, start)), cut)
+
+
 def group_by_key(items: Column, key: Expression) -> Column:
-    """The items as one array per distinct key. Sorting keeps the cost at n log n."""
-
-    def groups(elements: Column, order: Column) -> Column:
-        opens_group = F.transform(order, lambda entry, i: F.when(~entry["key"].eqNullSafe(F.get(order, i - 1)["key"]), i))
-        return let(
-            F.array_compact(opens_group),
-            lambda starts: F.transform(
-                starts,
-                lambda start, i: F.transform(
-                    F.slice(order, start + 1, F.coalesce(F.get(starts, i + 1), F.size(order)) - start),
-                    lambda entry: elements[entry["at"]],
-                ),
-            ),
-        )
-
-    def key_order(elements: Column) -> Column:
-        return F.sort_array(
-            F.transform(elements, lambda item, at: F.struct(F.struct(key(item)).alias("key"), at.alias("at")))
-        )
-
-    return let(items, lambda elements: let(key_order(elements), lambda order: groups(elements, order)))
+    """The items as one array per distinct key. Sorting the keys keeps the cost at n log n."""
+
+    def sortable(item: Column, index: Column) -> Column:
+        return F.struct(F.struct(key(item)).alias("key"), index.alias("index"))
+
+    def groups(elements: Column) -> Column:
+        runs = let(F.sort_array(F.transform(elements, sortable)), _runs)
+        return F.transform(runs, lambda run: F.transform(run, lambda entry: elements[entry["index"]]))
+
+    return let(items, groups)

@@ -27,12 +27,17 @@ _ANY_OBJECT = "struct<_: boolean>"
 _ANY_ARRAY = "array<boolean>"
 _NODES = "array<struct<steps: array<string>, value: variant>>"
 
-_STRING_OR_INTEGER = r'"(?:[^"\\]++|\\.)*+"|(?:-[1-9]|[0-9])[0-9]{0,37}+(?![0-9.eE])'
+# The two rewrites below go from match to match, as ``\G`` demands, and step over whole strings. So they never
+# take the inside of a string for a number, and they leave the rest of a damaged text as it is.
+_STRING_AFTER_QUOTE = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_MEMBER_NAME = rf'"{_STRING_AFTER_QUOTE}\s*+:'
+_NEXT_SCALAR = rf'\G(?<kept>(?:[^"0-9]++|0(?=[0-9])|{_MEMBER_NAME})*+)(?:(?<quote>"){_STRING_AFTER_QUOTE}|[0-9]++)'
+
+# Spark keeps the spelling of integers with up to 38 digits, except for -0, and of no other number.
+_SAFE_INTEGER = r"(?:-[1-9]|[0-9])[0-9]{0,37}+(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,\]}])"
-_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING_OR_INTEGER})*+)({_NUMBER})'
-_VALID_STRING_REST = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_NEXT_SCALAR = rf'\G(?<kept>(?:[^"0-9]++|0(?=[0-9])|"{_VALID_STRING_REST}\s*+:)*+)(?:(?<quote>"){_VALID_STRING_REST}|[0-9]++)'
-_MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?[0-9]{1,38}+[0-9.eE])"
+_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_AFTER_QUOTE}|{_SAFE_INTEGER})*+)({_NUMBER})'
+_MAY_HOLD_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]{1,38}+[0-9.eE])"
 
 
 def skeleton(text: Text) -> Column:
@@ -45,8 +50,8 @@ def skeleton(text: Text) -> Column:
 
 def numbers_as_written(text: Text) -> Column:
     """Quote the numbers whose spelling a parser would lose, so ``1.50`` isn't read as ``1.5``."""
-    quoted = F.when(F.rlike(text, F.lit(_MAY_HOLD_FRACTION)), F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"'))
-    return F.coalesce(quoted, text)
+    rewritten = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, '$1"$2"')
+    return F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HOLD_FRAGILE_NUMBER)), rewritten), text)
 
 
 def _read_whole(text: Text, read: Expression) -> Column:
@@ -124,7 +129,7 @@ def is_scalar(value: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """The JSON kind of a variant: object, array, string, boolean, long, double or null."""
+    """The JSON kind of a variant in a :func:`skeleton`: object, array, string, boolean, long, double or null."""
 
     def scalar_kind(spark_type: Column) -> Column:
         return (

@@ -44,7 +44,7 @@ class Backlog:
         status = F.when(F.col("exitosos") > 0, words.RUN_DONE).otherwise(words.RUN_FAILED)
         with scratch_scope():
             fetch = Fetch.of(self._lake, executions)
-            checked = stages.checked_fields(self._lake, fetch.run_files(), few_files=True)
+            checked = stages.checked_fields(self._lake, fetch.run_files())
             parts = {
                 "rows": reports.two_way(checked, keep=RUN_COLUMNS),
                 "runs": fetch.tally.select("id_ejecucion", status.alias("status"), F.col("exitosos").alias("n_files")),
@@ -69,7 +69,9 @@ class Backlog:
         return self._log.read("runs").join(counts, "id_ejecucion", "left").fillna(0)
 
 
-def resume_validation_runs(spark: SparkSession, source: Source, folder: str | None = None, stop_after: int = 2) -> DataFrame:
+def resume_validation_runs(
+    spark: SparkSession, source: Source, folder: str | None = None, stop_after: int = 2
+) -> DataFrame:
     """Work off all executions with a rehearsed stop, and return the summary of what is stored.
 
     The first start records ``stop_after`` executions and ends at the worst moment: the rows of the next
@@ -140,7 +142,9 @@ def declaration_findings(lake: Lakehouse) -> DataFrame:
     return per_declaration.join(runs, "archivo_json")
 
 
-def upsert_declaration_results(spark: SparkSession, source: Source, folder: str | None = None, n_batches: int = 3) -> DataFrame:
+def upsert_declaration_results(
+    spark: SparkSession, source: Source, folder: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Merge all executions' findings into the table of current verdicts, and return the table.
 
     The first batch is offered again at the end, as a retry would do, and changes nothing.

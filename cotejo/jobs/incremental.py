@@ -18,6 +18,7 @@ from cotejo.operators import silver
 from cotejo.operators.flatten import ROW_NUMBER, flatten
 from cotejo.operators.relational import in_batches, sums, union_all
 from cotejo.plans import stages
+from cotejo.scaling import keep_matching
 from cotejo.sinks.tables import KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize, scratch_folder
@@ -39,27 +40,28 @@ class LatestRows:
 
     def merge(self, downloads: DataFrame) -> None:
         """Merge silver rows, in any order and any number of times."""
-        rank = F.struct(LOAD_TIME, download_id("id_ejecucion").alias("id_norm"), self._column)
+        rank = F.struct(LOAD_TIME, "id_norm", "source_text")
         winners = (
             downloads.dropna(subset=list(SILVER_KEY))
             .where(json.is_object_text(self._column))
+            .withColumns({"id_norm": download_id("id_ejecucion"), "source_text": F.col(self._column)})
             .groupBy(*self.KEY)
-            .agg(F.max(rank).alias("rank"))
+            .agg(F.max(rank).alias("best"))
         )
         stored = self._table.read(keys=downloads)
         if stored is not None:
-            held = stored.select(*self.KEY, F.struct(LOAD_TIME, "id_norm", F.col("source_text").alias(self._column)).alias("held"))
-            is_no_newer = [*(winners[name] == held[name] for name in self.KEY), winners["rank"] <= held["held"]]
-            winners = winners.join(held, is_no_newer, "left_anti")
-        text = F.col("rank")[self._column]
-        rows = winners.select(*self.KEY, "rank.id_norm", f"rank.{LOAD_TIME}", text.alias("source_text"), text.alias(self._column))
-        self._table.upsert(flatten(rows, {self._column: self._shape}))
+            held = stored.groupBy(*self.KEY).agg(F.max(rank).alias("held"))
+            winners = winners.join(held, list(self.KEY), "left").where("held IS NULL OR best > held")
+        rows = winners.select(*self.KEY, "best.id_norm", f"best.{LOAD_TIME}", "best.source_text")
+        self._table.upsert(flatten(rows.withColumn(self._column, F.col("source_text")), {self._column: self._shape}))
 
     def read(self) -> DataFrame:
         return self._table.read().where(F.isnotnull(ROW_NUMBER)).drop("source_text")
 
 
-def merge_latest_silver_losses(spark: SparkSession, source: Source, folder: str | None = None, n_batches: int = 3) -> DataFrame:
+def merge_latest_silver_losses(
+    spark: SparkSession, source: Source, folder: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Merge all downloads of losses, in batches, into the table of current loss rows, and return the table."""
     lake = Lakehouse(spark, source)
     losses = lake.table("silver_losses")
@@ -96,17 +98,20 @@ class FileFindings:
             return
         files = lake.files.select("archivo_json", "content")
         if since is not None:
-            files = materialize(files.join(self._changed(lake, since), "archivo_json", "left_semi"), "changed")
+            files = materialize(keep_matching(files, self._changed(lake, since)), "changed")
         counts = (
-            stages.checked_fields(lake, files, few_files=since is not None)
+            stages.checked_fields(lake, files)
             .where(F.isnotnull("tabla_real"))
             .groupBy("archivo_json", "iddeclaracion")
-            .agg(count_of("estado", words.DIFFERENT).alias("n_diferente"), count_of("status", words.NOT_FOUND).alias("n_not_found"))
+            .agg(
+                count_of("estado", words.DIFFERENT).alias("n_diferente"),
+                count_of("status", words.NOT_FOUND).alias("n_not_found"),
+            )
             .groupBy("archivo_json")
             .agg(*sums(*self.COUNTS), F.collect_list("iddeclaracion").alias("declarations"))
         )
-        findings = files.select("archivo_json", timestamp(until).alias("validated_until")).join(counts, "archivo_json", "left")
-        self._table.upsert(findings.fillna(0), facts={"cutoff": until.isoformat()})
+        findings = files.select("archivo_json", timestamp(until).alias("validated_until"))
+        self._table.upsert(findings.join(counts, "archivo_json", "left").fillna(0), facts={"cutoff": until.isoformat()})
 
     def _changed(self, lake: Lakehouse, since: datetime) -> DataFrame:
         reloaded = union_all(
@@ -114,7 +119,7 @@ class FileFindings:
             for table in lake.gold.values()
         )
         declarations = self.read().select("archivo_json", F.explode("declarations").alias("iddeclaracion"))
-        affected = declarations.join(reloaded.distinct(), "iddeclaracion", "left_semi")
+        affected = keep_matching(declarations, reloaded)
         rewritten = lake.files.where(F.col("modified_at") > timestamp(since))
         return affected.select("archivo_json").union(rewritten.select("archivo_json"))
 
@@ -122,6 +127,14 @@ class FileFindings:
         return self._table.read()
 
 
+def _newest_times(lake: Lakehouse) -> tuple[datetime, datetime]:
+    """When the last file was written, and when a file or gold last changed. The present stands in for none."""
+    loads = [table.select(LOAD_TIME) for table in lake.gold.values()]
+    times = union_all([lake.files.selectExpr("modified_at", f"modified_at AS {LOAD_TIME}"), *loads])
+    last_file, last_change = times.agg(F.max("modified_at"), F.max(LOAD_TIME)).first()
+    return last_file or datetime.now(), last_change or datetime.now()
+
+
 def revalidate_changed_documents(
     spark: SparkSession, source: Source, folder: str | None = None, lookback_days: int = 90
 ) -> DataFrame:
@@ -131,10 +144,7 @@ def revalidate_changed_documents(
     first gets those of ``lookback_days`` before the newest file.
     """
     lake = Lakehouse(spark, source)
-    loads = [table.select(LOAD_TIME) for table in lake.gold.values()]
-    times = union_all([lake.files.selectExpr("modified_at", f"modified_at AS {LOAD_TIME}"), *loads])
-    last_file, last_change = (time or datetime.now() for time in times.agg(F.max("modified_at"), F.max(LOAD_TIME)).first())
-
+    last_file, last_change = _newest_times(lake)
     findings = FileFindings(lake, folder or scratch_folder(spark, "findings"))
     if findings.cutoff is None:
         findings.update(until=last_file - timedelta(days=lookback_days))
@@ -144,5 +154,10 @@ def revalidate_changed_documents(
     return (
         findings.read()
         .join(before, "archivo_json", "left")
-        .select("archivo_json", (F.col("validated_until") > timestamp(cutoff)).alias("changed"), *before.columns[1:], *FileFindings.COUNTS)
+        .select(
+            "archivo_json",
+            (F.col("validated_until") > timestamp(cutoff)).alias("changed"),
+            *before.columns[1:],
+            *FileFindings.COUNTS,
+        )
     )

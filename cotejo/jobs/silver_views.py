@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
+from cotejo.functions.literals import constant
 from cotejo.operators import silver
-from cotejo.operators.relational import small_table, union_all
+from cotejo.operators.relational import union_all
 from cotejo.plans import stages
 from cotejo.scaling import concurrently
 from cotejo.sources.lakehouse import SPARK_FAILURES, Lakehouse, Source
@@ -33,24 +34,23 @@ def prepare_views(lake: Lakehouse, wanted: DataFrame, requests_for: Callable[[st
     wanted = wanted.select("tabla").distinct()
     configured = [table.name for table in (*lake.layout.gold, *lake.layout.silver)]
     names = sorted(row.tabla for row in wanted.where(F.col("tabla").isin(configured)).collect())
-    outcomes = dict(zip(names, concurrently(lake.spark, lambda name: _prepare(lake, name, requests_for(name)), names)))
-    tables = {name: flat for name, (_, flat) in outcomes.items() if flat is not None}
-
-    known = small_table(lake.spark, [(name, status) for name, (status, _) in outcomes.items()], "tabla string, status string")
-    keys = [flat.select(F.lit(name).alias("tabla"), F.array(*silver.DOWNLOAD_KEY).alias("key")) for name, flat in tables.items()]
-    status = (
-        union_all([wanted.withColumn("key", F.lit(None).cast("array<string>")), known, *keys])
+    outcomes = concurrently(lake.spark, lambda name: _prepare(lake, name, requests_for(name)), names)
+    statuses = {name: status for name, (status, _) in zip(names, outcomes)}
+    tables = {name: flat for name, (_, flat) in zip(names, outcomes) if flat is not None}
+
+    key = F.array(*silver.DOWNLOAD_KEY).alias("key")
+    rows = [flat.select(F.lit(name).alias("tabla"), key) for name, flat in tables.items()]
+    status = F.coalesce(constant(statuses, "map<string, string>")[F.col("tabla")], F.lit(words.TABLE_UNKNOWN))
+    sizes = (
+        union_all([wanted.withColumn("key", F.lit(None).cast("array<string>")), *rows])
         .groupBy("tabla")
-        .agg(
-            F.coalesce(F.max("status"), F.lit(words.TABLE_UNKNOWN)).alias("status"),
-            F.count("key").alias("n_rows"),
-            F.count_distinct("key").alias("n_keys"),
-        )
+        .agg(status.alias("status"), F.count("key").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
     )
-    return SilverViews(tables, status)
+    return SilverViews(tables, sizes)
 
 
 def _prepare(lake: Lakehouse, name: str, requests: DataFrame) -> tuple[str, DataFrame | None]:
+    """A table's status and, if it is ready, its flat rows. Storing them brings out any damage here and now."""
     failure = words.TABLE_UNREADABLE
     try:
         table = lake.find(name)

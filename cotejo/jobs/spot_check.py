@@ -23,11 +23,12 @@ def sampled_mismatch_rate(
     """
     lake = Lakehouse(spark, source)
     fetch = Fetch.of(lake)
-    lottery = Window.partitionBy("id_ejecucion").orderBy(F.xxhash64(F.lit(seed), "archivo_json"), "archivo_json")
-    drawn = fetch.available.withColumn("lot", F.row_number().over(lottery)).where(F.col("lot") <= sample_size).drop("lot")
+    lot = F.xxhash64(F.lit(seed), "archivo_json")
+    position = F.row_number().over(Window.partitionBy("id_ejecucion").orderBy(lot, "archivo_json"))
+    drawn = fetch.available.withColumn("position", position).where(F.col("position") <= sample_size).drop("position")
     files = fetch.working_copy(drawn)
     faulty = (
-        stages.checked_fields(lake, files, few_files=True)
+        stages.checked_fields(lake, files)
         .where(F.col("estado") == words.DIFFERENT)
         .select(*drawn.columns, F.lit(True).alias("faulty"))
         .distinct()

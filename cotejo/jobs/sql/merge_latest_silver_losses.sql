@@ -1,4 +1,5 @@
-SELECT rfcdeclarante, numerooperacion, id_norm, fecha_carga, fila, anioperdida, montooriginal, montoaplicado, remanente, factor
+SELECT rfcdeclarante, numerooperacion, id_norm, fecha_carga, fila, anioperdida, montooriginal, montoaplicado,
+       remanente, factor
 FROM loss_rows
 WHERE is_object AND (rfcdeclarante || numerooperacion || id_ejecucion) IS NOT NULL
 QUALIFY fila IS NOT NULL AND 1 = rank() OVER (

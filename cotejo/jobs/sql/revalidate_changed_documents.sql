@@ -7,7 +7,8 @@ earlier_values AS (
 ),
 earlier AS (
     SELECT archivo_json,
-           bool_or(iddeclaracion IN (SELECT iddeclaracion FROM gold_rows WHERE fecha_carga > (FROM cutoff))) AS reloaded,
+           bool_or(iddeclaracion IN (SELECT iddeclaracion FROM gold_rows
+                                     WHERE fecha_carga > (FROM cutoff))) AS reloaded,
            count(*) FILTER (was_found AND @verdict(valor_json, value) = 'DIFERENTE') AS different,
            count(*) FILTER (was_found IS NULL AND gold_error IS NULL) AS not_found
     FROM field_requests

@@ -21,6 +21,7 @@ from cotejo.functions.compare import count_of
 from cotejo.functions.text import or_empty
 from cotejo.jobs.intake import Fetch, warn_of_failed_runs
 from cotejo.jobs.silver_views import prepare_views
+from cotejo.layout import GOLD_EXECUTION_IDS
 from cotejo.operators import documents, mapping, melt, reports
 from cotejo.operators.relational import union_all
 from cotejo.operators.totals import lookup_counts, totals_by_layer
@@ -32,7 +33,15 @@ from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize, scratch_folder, write_table
 
 RUN_COLUMNS = ("id_ejecucion", "numero_json")
+# A report's rows are ordered by their gold table, which therefore travels with them until they are saved.
+_LEADING_COLUMNS = (*RUN_COLUMNS, "tabla_real")
 _REPORT_ORDER = ("numero_json", "tabla_real", "ruta_json_precarga")
+# What the report against gold and its side outputs need of a checked field.
+_CHECKED_COLUMNS = (
+    *("id_ejecucion", *FIELD_COLUMNS, "valor_pivote"),
+    *("tipo_registro", "tabla_real", "tabla_completa", "campo_real"),
+    *("status", "valor_oro", *GOLD_EXECUTION_IDS, "estado"),
+)
 
 
 @dataclass(frozen=True)
@@ -58,8 +67,8 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
     """
     fetch = _fetch(lake, execution_id)
     files = fetch.run_files()
-    checked = materialize(stages.checked_fields(lake, files, few_files=execution_id is not None), "checked")
-    rows = reports.two_way(checked, keep=[*RUN_COLUMNS, "tabla_real"])
+    checked = materialize(stages.checked_fields(lake, files).select(*_CHECKED_COLUMNS), "checked")
+    rows = reports.two_way(checked, keep=_LEADING_COLUMNS)
     side_outputs = {
         "runs": _with_run_status(fetch.tally, failed=F.col("exitosos") == 0),
         "totals": _totals(fetch, checked),
@@ -71,7 +80,11 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
 
 
 def validate_against_silver(
-    lake: Lakehouse, output: str, execution_id: str | None = None, save_report: bool = False, own_files_only: bool = False
+    lake: Lakehouse,
+    output: str,
+    execution_id: str | None = None,
+    save_report: bool = False,
+    own_files_only: bool = False,
 ) -> Validation:
     """Trace the fields of one execution, or of all, back to silver and compare all three layers.
 
@@ -89,19 +102,21 @@ def validate_against_silver(
 
     origins = stages.targets(lake).where(mapping.has_origin()).select(F.lower("tabla_origen").alias("tabla"))
     views = prepare_views(lake, origins, lambda _name: records)
-    traced = materialize(trace.look_up(records, views.tables, with_gold=True), "traced")
-    if execution_id is not None and traced.isEmpty():
+    traced = trace.look_up(records, views.tables, with_gold=True)
+    rows = materialize(reports.three_way(traced, keep=[*_LEADING_COLUMNS, "status", "silver_status"]), "traced")
+    if execution_id is not None and rows.isEmpty():
         raise InputError(f"execution {execution_id} has no field that the dictionary maps")
 
-    runs = fetch.tally.join(traced.groupBy("id_ejecucion").count(), "id_ejecucion", "left")
+    runs = fetch.tally.join(rows.groupBy("id_ejecucion").count(), "id_ejecucion", "left")
+    unmapped = mapping.unmapped(melt.to_fields(records), stages.targets(lake))
     side_outputs = {
         "runs": _with_run_status(runs, failed=F.isnull("count")),
-        "totals": _totals(fetch, traced),
+        "totals": _totals(fetch, rows),
         "silver_tables": views.status,
         "unprocessed": _unprocessed(lake, files),
-        "unmapped": mapping.unmapped(melt.to_fields(records), stages.targets(lake)).select("id_ejecucion", *FIELD_COLUMNS),
+        "unmapped": unmapped.select("id_ejecucion", *FIELD_COLUMNS),
     }
-    return _save(reports.three_way(traced, keep=[*RUN_COLUMNS, "tabla_real"]), side_outputs, output, save_report)
+    return _save(rows.drop("status", "silver_status"), side_outputs, output, save_report)
 
 
 def _fetch(lake: Lakehouse, execution_id: str | None) -> Fetch:
@@ -133,8 +148,11 @@ def _csv_columns(rows: DataFrame) -> list[str]:
 
 def _save(rows: DataFrame, side_outputs: Mapping[str, DataFrame], output: str, save_report: bool) -> Validation:
     folder = f"{output}/side_outputs/{datetime.now():%Y-%m-%d_%H-%M-%S}_{uuid.uuid4().hex[:8]}"
+
+    def write_csv() -> dict[str, str]:
+        return write_reports(rows, _csv_columns(rows), _REPORT_ORDER, f"{output}/reports") if save_report else {}
+
     writes = [partial(write_table, table, f"{folder}/{name}") for name, table in side_outputs.items()]
-    write_csv = partial(write_reports, rows, _csv_columns(rows), _REPORT_ORDER, f"{output}/reports") if save_report else dict
     report_files, *tables = concurrently(rows.sparkSession, operator.call, [write_csv, *writes])
     stored = dict(zip(side_outputs, tables))
     warn_of_failed_runs(stored["runs"].where(F.col("status") == words.RUN_FAILED), "with nothing to validate")
@@ -144,14 +162,25 @@ def _save(rows: DataFrame, side_outputs: Mapping[str, DataFrame], output: str, s
 def json_vs_gold_validation(
     spark: SparkSession, source: Source, execution_id: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Run :func:`validate_against_gold` and return the rows of its reports."""
-    return validate_against_gold(Lakehouse(spark, source), output or scratch_folder(spark, "output"), execution_id).report
+    """Check every published field of an execution, or of all, against gold and save the reports.
+
+    Returns the reports' rows. :func:`validate_against_gold` also returns the side outputs.
+    """
+    output = output or scratch_folder(spark, "output")
+    return validate_against_gold(Lakehouse(spark, source), output, execution_id).report
 
 
 def silver_gold_json_validation(
-    spark: SparkSession, source: Source, execution_id: str | None = None, output: str | None = None, save_report: bool = False
+    spark: SparkSession,
+    source: Source,
+    execution_id: str | None = None,
+    output: str | None = None,
+    save_report: bool = False,
 ) -> DataFrame:
-    """Run :func:`validate_against_silver` and return the rows of its reports."""
+    """Trace every published field of an execution, or of all, to silver and compare it with gold and the JSON.
+
+    Returns the reports' rows. :func:`validate_against_silver` also returns the side outputs.
+    """
     output = output or scratch_folder(spark, "output")
     return validate_against_silver(Lakehouse(spark, source), output, execution_id, save_report).report
 
@@ -164,8 +193,8 @@ def publish_report_csv(
     Fails if a file's figures, which include a checksum of every cell, aren't those of the unsaved rows.
     """
     lake = Lakehouse(spark, source)
-    checked = stages.checked_fields(lake, _fetch(lake, execution_id).run_files(), few_files=execution_id is not None)
-    rows = materialize(reports.two_way(checked, keep=[*RUN_COLUMNS, "tabla_real"]), "report")
+    checked = stages.checked_fields(lake, _fetch(lake, execution_id).run_files())
+    rows = materialize(reports.two_way(checked, keep=_LEADING_COLUMNS), "report")
     columns = _csv_columns(rows)
     paths = write_reports(rows, columns, _REPORT_ORDER, folder or scratch_folder(spark, "reports"))
 
@@ -176,8 +205,9 @@ def publish_report_csv(
         F.sum(F.length(F.concat_ws("", "valor_json_precarga", "valor_oro_precarga"))).alias("value_chars"),
         F.sum(F.hash(*(or_empty(F.col(name).cast("string")) for name in columns))).alias("checksum"),
     ]
-    read_back = read_reports(spark, list(paths.values()), columns).groupBy("id_ejecucion", "report_name").agg(*figures)
-    saved, unsaved = concurrently(spark, partial(materialize, label="figures"), [read_back, rows.groupBy("id_ejecucion").agg(*figures)])
+    read_back = read_reports(spark, list(paths.values()), columns)
+    tallies = [read_back.groupBy("id_ejecucion", "report_name"), rows.groupBy("id_ejecucion")]
+    saved, unsaved = concurrently(spark, lambda tally: materialize(tally.agg(*figures), "figures"), tallies)
     damaged = unsaved.join(saved, unsaved.columns, "left_anti").first()
     if damaged:
         raise IntegrityError(f"the saved report of execution {damaged.id_ejecucion} differs from its rows")

@@ -27,6 +27,8 @@ CODE_COLUMNS = ("idestatuspago", "sat_61006")
 ANOMALY_THRESHOLD = 10.0
 
 _TRIMMING_PASSES = 4
+# Even a column that hardly varies may be off by about a tenth.
+_LEAST_DEVIATION = 0.1
 _ASSESSMENT = "struct<score: double, suspect: int, expected: double>"
 
 
@@ -37,15 +39,15 @@ def learn_proportions(amounts: DataFrame, width: int) -> Proportions:
     """
     model = Proportions.unknown(width)
     for _ in range(_TRIMMING_PASSES):
-        totals = amounts.mapInArrow(model.moments_of_usual_rows, "cell bigint, total double").groupBy("cell").sum("total")
+        task_sums = amounts.mapInArrow(model.moments_of_usual_rows, "cell bigint, total double")
         moments = np.zeros((width + 1, width + 1))
-        for cell, total in totals.collect():
+        for cell, total in task_sums.groupBy("cell").sum("total").collect():
             moments.flat[cell] = total
         model = Proportions.from_moments(moments)
     return model
 
 
-def _worst_out_of_range(rows: DataFrame, amounts: Column) -> Column:
+def _worst_out_of_range(rows: DataFrame, amounts: Column, width: int) -> Column:
     """The amount whose signed magnitude is furthest from those usual in its column. Zero is always usual."""
     deciles = (
         rows.select(F.posexplode(amounts).alias("index", "value"))
@@ -53,13 +55,15 @@ def _worst_out_of_range(rows: DataFrame, amounts: Column) -> Column:
         .groupBy("index")
         .agg(F.percentile_approx(F.asinh("value"), [0.1, 0.5, 0.9], 1000))
     )
-    # The outer deciles of a normal distribution lie 2.56 standard deviations apart.
-    ranges = {index: {"median": median, "deviation": max((high - low) / 2.56, 0.1)} for index, (low, median, high) in deciles.collect()}
-    usual = constant([ranges.get(index) for index in range(max(ranges, default=0) + 1)], "array<struct<median: double, deviation: double>>")
+    ranges = [None] * width
+    for index, (low, median, high) in deciles.collect():
+        # The outer deciles of a normal distribution lie 2.56 standard deviations apart.
+        ranges[index] = {"median": median, "deviation": max((high - low) / 2.56, _LEAST_DEVIATION)}
 
     def assess(value: Column, index: Column) -> Column:
-        median, deviation = F.get(usual, index)["median"], F.get(usual, index)["deviation"]
-        return F.when(value != 0, F.struct(F.abs(F.asinh(value) - median) / deviation, index, F.sinh(median)).cast(_ASSESSMENT))
+        usual = constant(ranges, "array<struct<median: double, deviation: double>>")[index]
+        score = F.abs(F.asinh(value) - usual["median"]) / usual["deviation"]
+        return F.when(value != 0, F.struct(score, index, F.sinh(usual["median"])).cast(_ASSESSMENT))
 
     return F.array_max(F.transform(amounts, assess))
 
@@ -69,7 +73,8 @@ def score_amounts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = [F.coalesce(F.col(quoted(name)).cast("double"), F.lit(0.0)) for name in columns]
     rows, amounts = table.withColumn("_amounts", F.array(*values)), F.col("_amounts")
     proportions = learn_proportions(rows.select(amounts), len(columns))
-    worst = F.greatest(F.arrow_udf(proportions.assess, _ASSESSMENT)(amounts), _worst_out_of_range(rows, amounts))
+    out_of_proportion = F.arrow_udf(proportions.assess, _ASSESSMENT)(amounts)
+    worst = F.greatest(out_of_proportion, _worst_out_of_range(rows, amounts, len(columns)))
     return rows.withColumn("_worst", worst).select(
         *map(quoted, table.columns),
         F.col("_worst.score").alias("anomaly_score"),

@@ -37,10 +37,9 @@ def cluster_failure_patterns(spark: SparkSession, source: Source, n_clusters: in
 
     K-means runs on the distinct patterns, weighted by their declarations, which are far fewer than those.
     """
-    failing = materialize(
-        stages.differences(Lakehouse(spark, source)).groupBy("iddeclaracion").agg(F.sort_array(F.collect_set("clave")).alias("keys")),
-        "failing",
-    )
+    differences = stages.differences(Lakehouse(spark, source))
+    failing_keys = F.sort_array(F.collect_set("clave")).alias("keys")
+    failing = materialize(differences.groupBy("iddeclaracion").agg(failing_keys), "failing")
     clustered = cluster_patterns(failing.groupBy("keys").agg(F.count("*").alias("weight")), n_clusters)
     sizes = clustered.groupBy("cluster_id").agg(F.sum("weight").alias("cluster_size"))
     return join_summary(failing, join_summary(clustered, sizes, ["cluster_id"]), ["keys"]).select(

@@ -63,7 +63,7 @@ class Proportions:
         yield pa.record_batch({"cell": np.arange(moments.size), "total": moments.ravel()})
 
     def _repair(self, values: np.ndarray, column: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per row, the non-negative amount for one column that fits the others best, and the squared distance that remains.
+        """Per row, the non-negative amount that would fit a column best, and the squared distance left with it.
 
         Measured against the size of the others, the row's offset from the mean moves on a straight line as the
         amount grows, so the best amount is a projection.

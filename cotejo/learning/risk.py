@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.text import value_pattern
-from cotejo.operators.relational import union_all
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize
@@ -25,6 +24,8 @@ FILING_KIND_KEY = "61001"
 # Declaration ids are random, so their last character holds out a fair quarter.
 TEST_ENDINGS = ("0", "1", "2", "3")
 _N_FEATURES = 1 << 13
+# The shares of true labels among rows that lack one of the labels, or both.
+_ONE_SIDED_RATES = (None, 0.0, 1.0)
 
 
 def _trait(*pieces: Column | str) -> Column:
@@ -36,16 +37,12 @@ def declaration_traits(lake: Lakehouse) -> DataFrame:
     """``iddeclaracion`` and its ``traits``: concept, kind of filing, executions and the form of each value."""
     value = F.col("valor_json")
     form = F.concat(value_pattern(value), F.when(value.startswith("-"), "-").otherwise(""))
-    published = F.array(
-        _trait("clave", F.when(F.col("clave") == FILING_KIND_KEY, value).otherwise(form)), _trait(F.lit("concept"), "concept")
-    )
-    sources = [
-        stages.plain_fields(lake).select("iddeclaracion", F.explode(published).alias("trait")),
-        lake.manifest.select(
-            F.col("identificadordeclaracion").alias("iddeclaracion"), _trait(F.lit("execution"), "id_ejecucion").alias("trait")
-        ),
-    ]
-    return union_all(sources).groupBy("iddeclaracion").agg(F.collect_set("trait").alias("traits"))
+    field_trait = _trait("clave", F.when(F.col("clave") == FILING_KIND_KEY, value).otherwise(form))
+    concept_trait = _trait(F.lit("concept"), "concept")
+    published = stages.plain_fields(lake).select("iddeclaracion", F.explode(F.array(field_trait, concept_trait)))
+    listed = lake.manifest.select("identificadordeclaracion", _trait(F.lit("execution"), "id_ejecucion"))
+    traits = published.union(listed).toDF("iddeclaracion", "trait")
+    return traits.groupBy("iddeclaracion").agg(F.collect_set("trait").alias("traits"))
 
 
 def score_risk(examples: DataFrame) -> tuple[DataFrame, float | None]:
@@ -53,19 +50,20 @@ def score_risk(examples: DataFrame) -> tuple[DataFrame, float | None]:
 
     Also returns the area under the ROC curve on the test rows, or None where there is none to measure.
     """
-    label, is_test = F.col("label"), F.col("is_test")
+    outcome, is_test = F.col("label").cast("double"), F.col("is_test")
     examples = materialize(examples, "examples")
-    training_rate, test_rate = examples.agg(*(F.avg(F.when(part, label.cast("int"))) for part in (~is_test, is_test))).first()
-    if training_rate in (None, 0.0, 1.0):
+    training_rate, test_rate = examples.agg(F.avg(F.when(~is_test, outcome)), F.avg(F.when(is_test, outcome))).first()
+    if training_rate in _ONE_SIDED_RATES:
         return examples.withColumn("risk", F.lit(0.5 if training_rate is None else training_rate)), None
 
     encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_FEATURES, binary=True)
-    encoded = encoder.transform(examples).withColumn("outcome", label.cast("double"))
+    encoded = encoder.transform(examples).withColumn("outcome", outcome)
     learner = LogisticRegression(labelCol="outcome", regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
-    scored = learner.fit(encoded.where(~is_test)).transform(encoded).withColumn("risk", vector_to_array("probability")[1])
-    quality = None
-    if test_rate not in (None, 0.0, 1.0):
-        quality = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="outcome").evaluate(scored.where(is_test))
+    model = learner.fit(encoded.where(~is_test))
+    scored = model.transform(encoded).withColumn("risk", vector_to_array("probability")[1])
+
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="outcome")
+    quality = None if test_rate in _ONE_SIDED_RATES else evaluator.evaluate(scored.where(is_test))
     return scored.select(*examples.columns, "risk"), quality
 
 

@@ -31,25 +31,29 @@ def count_verdicts(left: DataFrame, right: DataFrame, key: Sequence[str], rules:
     versions = left.groupBy(*key).agg(F.count("*").alias("n_left"), only_version.alias("left_values"))
     matched = materialize(join_summary(right, versions, key, "inner"), "pairs")
     is_contested = F.isnull("left_values")
-
     judged = matched.join(rules, rule_key).withColumn("right", F.get("right_values", "right_at"))
+
+    # Every right value counts towards ``n_pairs``; a ``weight`` is the number of pairs that a verdict stands for.
     direct = judged.select(
         *rules.columns,
         F.get("left_values", "left_at").alias("left"),
         "right",
         F.col("n_left").alias("n_pairs"),
-        F.when(~is_contested, F.col("n_left")).alias("weight"),
+        F.when(~is_contested, F.col("n_left")).otherwise(0).alias("weight"),
     )
-    contested = _join_similar_values(keep_matching(left, matched.where(is_contested).select(*key)), judged.where(is_contested), key)
-    pairs = union_all([direct, contested.select(*rules.columns, "left", "right", "weight")])
-
+    contested_left = keep_matching(left, matched.where(is_contested).select(*key))
+    similar = _join_similar_values(contested_left, judged.where(is_contested), key)
+    pairs = union_all([direct, similar.select(*rules.columns, "left", "right", "weight")])
     pairs = with_settled(pairs, {"clean_left": cleaned("left"), "clean_right": cleaned("right")})
     pairs = with_settled(pairs, {"verdict": compare_texts("clean_left", "clean_right")})
-    n_equal, n_format = (
-        F.coalesce(F.sum(F.when(F.col("verdict") == verdict, F.col("weight"))), F.lit(0)) for verdict in (EQUAL, FORMAT_ONLY)
-    )
+
+    def n_judged(verdict: str) -> Column:
+        return F.sum(F.when(F.col("verdict") == verdict, F.col("weight")).otherwise(0))
+
     return pairs.groupBy(*rules.columns).agg(
-        n_equal.alias("n_igual"), n_format.alias("n_formato"), (F.sum("n_pairs") - n_equal - n_format).alias("n_diferente")
+        n_judged(EQUAL).alias("n_igual"),
+        n_judged(FORMAT_ONLY).alias("n_formato"),
+        (F.sum("n_pairs") - n_judged(EQUAL) - n_judged(FORMAT_ONLY)).alias("n_diferente"),
     )
 
 
@@ -68,4 +72,5 @@ def _join_similar_values(left: DataFrame, right_values: DataFrame, key: Sequence
         .agg(F.count("*").alias("weight"))
         .withColumn("point", F.explode(reach))
     )
-    return join_summary(with_settled(right_values, {"point": _meeting_point("right")}), left_values, [*key, "left_at", "point"], "inner")
+    located = with_settled(right_values, {"point": _meeting_point("right")})
+    return join_summary(located, left_values, [*key, "left_at", "point"], "inner")

@@ -8,15 +8,16 @@ are never unpivoted into a row per value.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.functions.literals import constant
-from cotejo.functions.text import column_text, text_array
-from cotejo.operators.relational import union_all
+from cotejo.functions.text import column_text, or_empty, text_array
+from cotejo.operators.relational import Tables, union_all
 from cotejo.scaling import join_summary
 
 _PIVOT = ("_pivot_column", "_pivot_value")
@@ -30,7 +31,7 @@ class ColumnsInUse:
     pivots: frozenset[str]
 
     @classmethod
-    def find(cls, tables: Mapping[str, DataFrame], values: DataFrame, pivots: DataFrame) -> ColumnsInUse:
+    def find(cls, tables: Tables, values: DataFrame, pivots: DataFrame) -> ColumnsInUse:
         """Look up two one-column frames of names. Only names in the tables' schemas are collected."""
         existing = constant(sorted({name for table in tables.values() for name in table.columns}), "array<string>")
         names = union_all(
@@ -51,40 +52,34 @@ class CellIndex:
     rows that share a key the least cell wins, so answers don't depend on the order of the rows.
     """
 
-    def __init__(
-        self,
-        tables: Mapping[str, DataFrame],
-        keys: Sequence[str],
-        in_use: ColumnsInUse,
-        companions: Sequence[str] = (),
-    ):
+    def __init__(self, tables: Tables, keys: Sequence[str], in_use: ColumnsInUse, companions: Sequence[str] = ()):
         self._keys = list(keys)
         self._pivots = in_use.pivots
         self._companions = companions
         self._slots: dict[str, dict[str, int]] = {}
-        cells = ((name, column) for name, table in tables.items() for column in table.columns if column in in_use.values)
-        for slot, (name, column) in enumerate(cells):
-            self._slots.setdefault(name, {})[column] = slot
+        slots = count()
+        for name, table in tables.items():
+            if columns := [column for column in table.columns if column in in_use.values]:
+                self._slots[name] = {column: next(slots) for column in columns}
 
     def slot(self, table: Column | str, column: Column | str) -> Column:
         """The slot of a table and column named in any case. Meant for the dictionary, not for every field."""
         return constant(self._slots, "map<string, map<string, int>>")[F.lower(table)][F.lower(column)]
 
-    def attach(
-        self, requests: DataFrame, tables: Mapping[str, DataFrame], pivot_column: Column, pivot_value: Column, alias: str
-    ) -> DataFrame:
-        """Add the array of cells for each request's keys and, unless ``pivot_column`` is null, pivot.
+    def attach(self, requests: DataFrame, tables: Tables, pivot_column: Column, alias: str) -> DataFrame:
+        """Add the array of cells for each request's keys and, unless ``pivot_column`` is null, its ``valor_pivote``.
 
-        ``tables`` are the indexed tables with the key columns added. The array, or a cell in it, is null where no row matches.
+        ``tables`` are the indexed tables with the key columns added. The array, or a cell in it, is null where no
+        row matches.
         """
         if not self._slots:
             cell_type = ", ".join(f"{name}: string" for name in ("value", *self._companions))
             return requests.withColumn(alias, F.lit(None).cast(f"array<struct<{cell_type}>>"))
-        pivot = (F.coalesce(pivot_column, F.lit("")), F.when(pivot_column.isNull(), "").otherwise(pivot_value))
-        keyed = requests.withColumns(dict(zip(_PIVOT, pivot)))
+        pivot_value = F.when(pivot_column.isNull(), "").otherwise(F.col("valor_pivote"))
+        keyed = requests.withColumns(dict(zip(_PIVOT, (or_empty(pivot_column), pivot_value))))
         return join_summary(keyed, self._index(tables, alias), [*self._keys, *_PIVOT]).drop(*_PIVOT)
 
-    def _index(self, tables: Mapping[str, DataFrame], alias: str) -> DataFrame:
+    def _index(self, tables: Tables, alias: str) -> DataFrame:
         candidates = union_all(self._candidates(number, name, tables[name]) for number, name in enumerate(self._slots))
         companions = "".join(f", {name}" for name in self._companions)
         least_cells = ", ".join(

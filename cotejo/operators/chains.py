@@ -49,7 +49,9 @@ def find_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         state = (
             state.where(~is_finished)
             .join(jumps, keys)
-            .select(*scope, "node", "next.ancestor", (F.col("depth") + F.col("next.depth")).alias("depth"), "next.dangling")
+            .select(
+                *scope, "node", "next.ancestor", (F.col("depth") + F.col("next.depth")).alias("depth"), "next.dangling"
+            )
         )
 
     rooted = union_all(finished).select(*scope, "node", F.col("ancestor").alias("root"), "depth", "dangling")

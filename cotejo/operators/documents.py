@@ -31,7 +31,8 @@ def split_documents(files: DataFrame, period: str = melt.ANY_PERIOD) -> DataFram
 def describe_documents(files: DataFrame) -> DataFrame:
     """One row per document or unreadable file, with the file's size and the document's header and extent."""
     concepts = F.col("document.Conceptos")
-    return split_documents(files.withColumn("size_bytes", F.octet_length("content").cast("bigint")), UNREAD_PERIOD).select(
+    sized = files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+    return split_documents(sized, UNREAD_PERIOD).select(
         "archivo_json",
         "doc_index",
         F.isnotnull("document").alias("readable"),
@@ -76,9 +77,12 @@ def structural_faults(files: DataFrame) -> DataFrame:
     def is_misnamed(document: Column) -> Column:
         return ~file_name(document["RFC"], document["Ejercicio"]).eqNullSafe(F.col("archivo_json"))
 
+    def has_bad_id(concept: Column) -> Column:
+        return ~or_empty(concept["Id"]).rlike(r"^[0-9]{4}\z")
+
     def lacks_operation(period: Column) -> Column:
-        numbers = F.filter(period[melt.FIELD_LIST], lambda e: (e["Clave"] == words.OPERATION_KEY) & e["Valor"].isNotNull())
-        return count_elements(numbers) == 0
+        numbers = F.filter(period[melt.FIELD_LIST], lambda entry: entry["Clave"] == words.OPERATION_KEY)["Valor"]
+        return count_elements(F.array_compact(numbers)) == 0
 
     def repeated_keys(period: Column) -> Column:
         keys = period[melt.FIELD_LIST]["Clave"]
@@ -88,7 +92,7 @@ def structural_faults(files: DataFrame) -> DataFrame:
     violations = {
         "UNREADABLE": (count_elements(documents) == 0).cast("bigint"),
         "NAME_MISMATCH": count_elements(F.filter(documents, is_misnamed)),
-        "BAD_CONCEPT_ID": count_elements(F.filter(concepts, lambda concept: ~or_empty(concept["Id"]).rlike(r"^[0-9]{4}\z"))),
+        "BAD_CONCEPT_ID": count_elements(F.filter(concepts, has_bad_id)),
         "NO_DECLARATION_ID": count_elements(F.filter(periods, lambda period: or_empty(period["IdDeclaracion"]) == "")),
         "NO_OPERATION": count_elements(F.filter(periods, lacks_operation)),
         "REPEATED_KEY": count_elements(flat_map(periods, repeated_keys)),
@@ -106,15 +110,17 @@ def structural_faults(files: DataFrame) -> DataFrame:
 def item_paths(files: DataFrame) -> DataFrame:
     """One row per array element with a field list, at any depth in a period: its file and member ``names``."""
     outline = F.when(json.is_valid("content"), F.regexp_replace("content", _PLAIN_ENTRIES, ""))
-    period_values = split_concepts(files.withColumn("content", outline), "variant").select("archivo_json", F.explode("concept.Periodos").alias("period"))
+    concepts = split_concepts(files.withColumn("content", outline), "variant")
+    periods = concepts.select("archivo_json", F.explode("concept.Periodos").alias("period"))
 
     def is_item(node: Column) -> Column:
+        is_element = F.try_element_at(node["steps"], F.lit(-1)) == "[]"
         field_list = F.try_variant_get(node["value"], f"$.{melt.FIELD_LIST}", "variant")
-        return (F.try_element_at(node["steps"], F.lit(-1)) == "[]") & field_list.isNotNull() & ~F.is_variant_null(field_list)
+        return is_element & field_list.isNotNull() & ~F.is_variant_null(field_list)
 
     def member_names(node: Column) -> Column:
         members = F.filter(node["steps"], lambda step: step != "[]")
         return F.transform(members, lambda step: F.substr(step, F.lit(2)))
 
     items = F.filter(json.walk_object(F.col("period")), is_item)
-    return period_values.select("archivo_json", F.explode(F.transform(items, member_names)).alias("names"))
+    return periods.select("archivo_json", F.explode(F.transform(items, member_names)).alias("names"))

@@ -41,6 +41,10 @@ class _Member:
     def column(self) -> str:
         return "_member_" + "_".join(map(str, self.position))
 
+    @property
+    def final_value(self) -> str:
+        return f"to_json({self.column})" if is_nested(self.shape) else self.column
+
 
 def flatten(table: DataFrame, json_shapes: Mapping[str, DataType], max_passes: int = MAX_PASSES) -> DataFrame:
     """Replace the struct and array columns, and the JSON text columns of ``json_shapes``, by their scalars.
@@ -59,10 +63,8 @@ def flatten(table: DataFrame, json_shapes: Mapping[str, DataType], max_passes: i
             flat, members = _open_level(flat, members, depth)
 
     names = _name_columns(members, taken=plain)
-    leaves = [
-        f"{f'to_json({member.column})' if is_nested(member.shape) else member.column} AS {quoted(names[member.position])}"
-        for member in sorted(members, key=lambda member: member.position)
-    ]
+    in_order = sorted(members, key=lambda member: member.position)
+    leaves = [f"{member.final_value} AS {quoted(names[member.position])}" for member in in_order]
     return flat.selectExpr(*map(quoted, plain), *leaves)
 
 
@@ -82,20 +84,24 @@ def _typed(root: _Member, json_shapes: Mapping[str, DataType]) -> Column:
 
 
 def _numbered_row_shape(shape: DataType) -> DataType | None:
+    """The shape that the numbered members of an object have together; None if it has no such members."""
     members = shape.fields if isinstance(shape, StructType) else []
-    rows = [m.dataType for m in members if re.fullmatch(_NUMBERED_MEMBER, m.name) and isinstance(m.dataType, StructType)]
+    numbered = [member.dataType for member in members if re.fullmatch(_NUMBERED_MEMBER, member.name)]
+    rows = [row for row in numbered if isinstance(row, StructType)]
     return reduce(merge_shapes, rows) if rows else None
 
 
 def _numbered_rows(members: Column) -> Column:
     pattern = rf"^{_NUMBERED_MEMBER}\z"
-    numbered = F.filter(F.map_entries(members), lambda member: member["value"].isNotNull() & member["key"].rlike(pattern))
-    return F.transform(
-        numbered,
-        lambda member: F.struct(
-            F.regexp_extract(member["key"], pattern, 1).try_cast("int").alias(ROW_NUMBER), member["value"].alias("row")
-        ),
-    )
+
+    def is_row(member: Column) -> Column:
+        return member["value"].isNotNull() & member["key"].rlike(pattern)
+
+    def numbered(member: Column) -> Column:
+        number = F.regexp_extract(member["key"], pattern, 1).try_cast("int")
+        return F.struct(number.alias(ROW_NUMBER), member["value"].alias("row"))
+
+    return F.transform(F.filter(F.map_entries(members), is_row), numbered)
 
 
 def _open_level(flat: DataFrame, members: list[_Member], depth: int) -> tuple[DataFrame, list[_Member]]:

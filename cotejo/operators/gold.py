@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,8 @@ from cotejo.functions.text import or_empty
 from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME
 from cotejo.operators import mapping, melt
 from cotejo.operators.cells import CellIndex, ColumnsInUse
-from cotejo.operators.relational import small_table, union_all
-from cotejo.scaling import join_summary, keep_matching
-
-Tables = Mapping[str, DataFrame]
+from cotejo.operators.relational import Tables, small_table, union_all, unpivot_text
+from cotejo.scaling import flag_matching, keep_matching
 
 # A declaration's key, under the names that it has on both sides of a lookup.
 DECLARATION_KEY = ("iddeclaracion", "rfc", "fiscal_year")
@@ -36,7 +34,15 @@ def value_columns(table: DataFrame) -> list[str]:
 def keyed(name: str, table: DataFrame) -> DataFrame:
     """A gold table with the columns of ``DECLARATION_KEY``."""
     require_columns(table, GOLD_KEY, name)
-    return table.selectExpr("*", "identificadordeclaracion AS iddeclaracion", "try_cast(ejercicio AS INT) AS fiscal_year")
+    return table.selectExpr(
+        "*", "identificadordeclaracion AS iddeclaracion", "try_cast(ejercicio AS INT) AS fiscal_year"
+    )
+
+
+def values_by_key(keyed_table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once per key: its ``DECLARATION_KEY``, the key as ``clave``, and that key's ``value`` as text."""
+    renamed = keyed_table.withColumnsRenamed({key_column(key): key for key in keys})
+    return unpivot_text(renamed, DECLARATION_KEY, keys, "clave")
 
 
 def restrict(tables: Tables, declarations: DataFrame) -> dict[str, DataFrame]:
@@ -76,7 +82,7 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
 
     requests = records.withColumn("_pivot", F.when(is_pivoted(), pivot_column))
     with_keys = {name: keyed(name, table) for name, table in tables.items()}
-    answered = index.attach(requests, with_keys, F.col("_pivot"), F.col("valor_pivote"), "_cells")
+    answered = index.attach(requests, with_keys, F.col("_pivot"), "_cells")
     cell = F.get("_cells", "_slot")
     status = (
         F.when(F.isnull("tabla_real"), words.UNMAPPED)
@@ -111,8 +117,8 @@ def with_miss_cause(misses: DataFrame, tables: Tables) -> DataFrame:
     """Add ``cause`` to lookups that found nothing: the narrowest piece of the key that failed."""
     present = _stacked(misses, tables, dict(zip(DECLARATION_KEY, ("string", "string", "int"))))
     explained = misses.withColumn("tabla", F.lower("tabla_real"))
-    for flag, key in (("_has_key", ["tabla", *DECLARATION_KEY]), ("_has_id", ["tabla", "iddeclaracion"])):
-        explained = join_summary(explained, present.select(*key).distinct().withColumn(flag, F.lit(True)), key)
+    explained = flag_matching(explained, present, "_has_key")
+    explained = flag_matching(explained, present.select("tabla", "iddeclaracion"), "_has_id")
     cause = F.when(F.col("_has_key"), "PIVOT").when(F.col("_has_id"), "KEY").otherwise("DECLARATION")
     return explained.select(*misses.columns, cause.alias("cause"))
 

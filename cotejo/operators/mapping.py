@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.literals import constant
+from cotejo.operators.relational import Tables
 from cotejo.scaling import broadcast_if_small
 
 TARGET_KEY = ("concept", "campo_sat")
@@ -68,13 +67,13 @@ def unmapped(fields: DataFrame, targets: DataFrame) -> DataFrame:
     return with_targets(fields, targets).where(F.isnull("tabla_real"))
 
 
-def columns_of(table: Column | str, tables: Mapping[str, DataFrame]) -> Column:
+def columns_of(table: Column | str, tables: Tables) -> Column:
     """The column names of the table that a row names in any case; null if it isn't among ``tables``."""
     catalog = {name: df.columns for name, df in tables.items()}
     return constant(catalog, "map<string, array<string>>")[F.lower(table)]
 
 
-def target_error(table: str, column: str, tables: Mapping[str, DataFrame]) -> Column:
+def target_error(table: str, column: str, tables: Tables) -> Column:
     """Which of the table and column that a row names doesn't exist; null if both do."""
     columns = columns_of(table, tables)
     has_column = F.coalesce(F.array_contains(columns, F.lower(column)), F.lit(False))

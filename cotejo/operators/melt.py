@@ -107,10 +107,11 @@ def _entries(item: Column, attributes: Column) -> Column:
 
 def _find_entries(sections: Column, condition: Expression) -> Column:
     """The entries that meet a condition, among all those of some sections."""
-    return flat_map(
-        sections,
-        lambda section: flat_map(section["items"], lambda item: F.filter(_entries(item, section["attributes"]), condition)),
-    )
+
+    def in_section(section: Column) -> Column:
+        return flat_map(section["items"], lambda item: F.filter(_entries(item, section["attributes"]), condition))
+
+    return flat_map(sections, in_section)
 
 
 def _to_records(periods: DataFrame) -> DataFrame:
@@ -201,7 +202,8 @@ def addressed_records(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode("document.Conceptos").alias("concept_at", "form"))
         .withColumn("concept", as_integer("form.Id"))
         .select("*", F.posexplode("form.Periodos").alias("period_at", "period"))
-        .selectExpr("*", "period.IdDeclaracion AS iddeclaracion", f"period.{FIELD_LIST} AS entries", "0 AS n_attributes")
+        .selectExpr("*", "period.IdDeclaracion AS iddeclaracion", f"period.{FIELD_LIST} AS entries")
+        .withColumn("n_attributes", F.lit(0))
         .withColumns(dict.fromkeys(("nombre_array", "clave_pivote", "valor_pivote"), nothing))
         .drop("document", "form", "period")
     )
@@ -210,7 +212,9 @@ def addressed_records(files: DataFrame) -> DataFrame:
 def value_path() -> Column:
     """The steps from a file's array of documents to the value of the field at ``ADDRESS``."""
     document, concept, period, entry = (F.col(name).cast("string") for name in ADDRESS)
-    return F.array(document, F.lit("Conceptos"), concept, F.lit("Periodos"), period, F.lit(FIELD_LIST), entry, F.lit("Valor"))
+    return F.array(
+        document, F.lit("Conceptos"), concept, F.lit("Periodos"), period, F.lit(FIELD_LIST), entry, F.lit("Valor")
+    )
 
 
 def is_field(entry: Column) -> Column:

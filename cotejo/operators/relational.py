@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from cotejo.functions.literals import constant
 from cotejo.functions.text import quoted, text_array
 
+# Tables by their lower-cased name.
+Tables = Mapping[str, DataFrame]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
@@ -25,7 +28,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<{schema.simpleString()}>")))
 
 
-def unpivot_text(df: DataFrame, keep: Sequence[Column | str], columns: Sequence[str], name: str = "column_name") -> DataFrame:
+def unpivot_text(
+    df: DataFrame, keep: Sequence[Column | str], columns: Sequence[str], name: str = "column_name"
+) -> DataFrame:
     """One row per row and column: the columns to ``keep``, the column's ``name``, and its ``value`` as text."""
     cells = F.arrays_zip(constant(columns, "array<string>"), text_array(columns))
     return df.select(*keep, F.inline(cells).alias(name, "value"))

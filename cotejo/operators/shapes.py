@@ -38,7 +38,9 @@ def merge_shapes(first: DataType, second: DataType) -> DataType:
 def with_text_leaves(shape: DataType, keep_arrays: bool = True) -> DataType:
     """The shape with text in place of scalars, of members of mixed kinds and, on request, of arrays."""
     if isinstance(shape, StructType):
-        return StructType([StructField(member.name, with_text_leaves(member.dataType, keep_arrays)) for member in shape])
+        return StructType(
+            [StructField(member.name, with_text_leaves(member.dataType, keep_arrays)) for member in shape]
+        )
     if isinstance(shape, ArrayType) and keep_arrays:
         return ArrayType(with_text_leaves(shape.elementType))
     return StringType()
@@ -63,7 +65,11 @@ def infer_shapes(table: DataFrame, columns: Sequence[str], min_share: float = 0.
         .withColumn("bracket", bracket)
         .withColumn("value", F.when(F.isnotnull("bracket"), json.parse("text")))
         .groupBy("position", "bracket")
-        .agg(F.count("*").alias("n_texts"), F.count("value").alias("n_valid"), F.schema_of_variant_agg("value").alias("shape"))
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.count("value").alias("n_valid"),
+            F.schema_of_variant_agg("value").alias("shape"),
+        )
         .collect()
     )
     shapes = {}

@@ -1,25 +1,18 @@
-"""Flattening the silver tables and tracing fields back to them."""
+"""The silver tables: their keys, cutting them down to the downloads in question, and flattening them."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType
 
-from cotejo import vocabulary as words
 from cotejo.errors import require_columns
-from cotejo.functions.text import cleaned, column_text, download_id, quoted
-from cotejo.layout import LOAD_TIME, SILVER_KEY, SilverTable
-from cotejo.operators import mapping, melt
-from cotejo.operators.cells import CellIndex, ColumnsInUse
+from cotejo.functions.text import download_id, quoted
+from cotejo.layout import SILVER_KEY, SilverTable
 from cotejo.operators.flatten import flatten
-from cotejo.operators.relational import union_all
 from cotejo.operators.shapes import infer_shapes
-from cotejo.scaling import broadcast_if_small, join_summary, keep_matching
-
-Tables = Mapping[str, DataFrame]
+from cotejo.scaling import keep_matching
 
 FORM_TYPE = "tipoformulario"
 VIEW_PREFIX = "flat_"
@@ -27,9 +20,6 @@ VIEW_PREFIX = "flat_"
 DOWNLOAD_KEY = ("rfcdeclarante", "numerooperacion", "id_norm")
 REQUEST_KEY = ("rfc", "numerooperacion", "id_norm")
 
-_BOOKKEEPING = (*SILVER_KEY, "id_norm", FORM_TYPE, LOAD_TIME)
-_FIRST_VALUE = "_first_value"
-
 
 def has_keys(table: DataFrame) -> bool:
     return set(SILVER_KEY) <= set(table.columns)
@@ -57,167 +47,4 @@ def restrict(table: DataFrame, requests: DataFrame) -> DataFrame:
 def nested_requests(fields: DataFrame) -> DataFrame:
     """``tabla``, ``json_col`` and the download key of the fields that come from a nested silver column."""
     require_columns(fields, ("tabla_origen", "campo_anidado", *REQUEST_KEY), "the mapped fields")
-    return fields.select(F.lower("tabla_origen").alias("tabla"), F.lower("campo_anidado").alias("json_col"), *REQUEST_KEY).dropna()
-
-
-def pivot_translations(mapped_fields: DataFrame, flat_tables: Tables) -> DataFrame:
-    """Per pivot key and silver table that needs it, ``clave_pivote_s``: the column that holds the key.
-
-    A key is itself a published field, and the origins of that field are the candidates. Uses and
-    origins are gathered in one pass; after it, no group is larger than the dictionary.
-    """
-    nothing = F.lit(None).cast("string")
-    use = F.struct(F.when(mapping.is_given("tabla_origen"), F.col("clave_pivote")), F.lower("tabla_origen"), nothing)
-    origin = F.struct(F.when(F.isnotnull("campo_origen"), F.col("clave")), nothing, F.lower("campo_origen"))
-    existing = F.array_intersect("origins", mapping.columns_of("tabla", flat_tables))
-    return (
-        mapped_fields.select(F.inline(F.array(use, origin)).alias("clave_pivote", "tabla", "origin"))
-        .where(F.isnotnull("clave_pivote"))
-        .groupBy("clave_pivote", "tabla", "origin")
-        .agg(F.count("*").alias("n_fields"))
-        .withColumn("origins", F.collect_set("origin").over(Window.partitionBy("clave_pivote")))
-        .where(F.isnotnull("tabla"))
-        .select(
-            "clave_pivote",
-            "tabla",
-            F.array_min(existing).alias("clave_pivote_s"),
-            F.size("origins").cast("bigint").alias("n_origins"),
-            "n_fields",
-        )
-    )
-
-
-def _has_pivot_value() -> Column:
-    return F.col("valor_pivote") != "null"
-
-
-def audit_statement(formless: Collection[str]) -> Column:
-    """The SELECT on the flat view with which a person can repeat a field's lookup. It is shown, never run."""
-
-    def equals(column: Column | str, value: str) -> Column:
-        escaped = F.regexp_replace(value, r"['\\]", r"\\$0")
-        return F.concat(F.lit(column), F.lit(" = "), F.coalesce(F.concat(F.lit("'"), escaped, F.lit("'")), F.lit("NULL")))
-
-    conditions = F.concat_ws(
-        " AND ",
-        *map(equals, DOWNLOAD_KEY, REQUEST_KEY),
-        F.when(~F.lower("tabla_origen").isin(*formless), equals(FORM_TYPE, "id_concepto")),
-        equals(F.col("clave_pivote_s"), "valor_pivote"),
-    )
-    return F.format_string(f"SELECT %s FROM {VIEW_PREFIX}%s WHERE %s", "campo_origen", F.lower("tabla_origen"), conditions)
-
-
-def with_miss_cause(misses: DataFrame, tables: Tables, formless: Collection[str]) -> DataFrame:
-    """Add ``cause`` to lookups that found nothing: the first piece of the key that the unflattened table lacks."""
-    pieces = {"OPERATION": ["rfc", "numerooperacion"], "DOWNLOAD": ["id_norm"], "FORM_TYPE": ["form"]}
-    present = union_all(
-        table.select(
-            F.lit(name), *SILVER_KEY[:2], download_id("id_ejecucion"), F.lit("") if name in formless else FORM_TYPE
-        ).toDF("tabla", *REQUEST_KEY, "form")
-        for name, table in tables.items()
-    )
-    explained = misses.withColumn("tabla", F.lower("tabla_origen")).withColumns(
-        {
-            "form": F.when(F.col("tabla").isin(*formless), "").otherwise(F.col("id_concepto")),
-            "cause": F.when(F.concat(*REQUEST_KEY).isNull(), "INCOMPLETE_KEY"),
-        }
-    )
-    key = ["tabla"]
-    for cause, columns in pieces.items():
-        key = [*key, *columns]
-        explained = join_summary(explained, present.select(*key).distinct().withColumn("_exists", F.lit(True)), key)
-        explained = explained.withColumn("cause", F.coalesce("cause", F.when(F.isnull("_exists"), cause))).drop("_exists")
-    return explained.select(*misses.columns, F.coalesce("cause", F.lit("PIVOT")).alias("cause"))
-
-
-class SilverLookup:
-    """Fetches each field's value from the flat silver table and the ``column`` that its entry names.
-
-    :meth:`attach` joins the records to silver. Their fields are then mapped with :attr:`targets`, the dictionary
-    resolved against the tables, and :meth:`read` picks each field's value. The rows of ``formless`` tables
-    match whatever the field's concept.
-    """
-
-    def __init__(
-        self,
-        flat_tables: Tables,
-        formless: Collection[str],
-        targets: DataFrame,
-        pivot_keys: DataFrame,
-        column: Column | str = "campo_origen",
-    ):
-        pivot_fields = pivot_keys.select(melt.canonical_key(F.col("clave_pivote")).alias("campo_sat"))
-        pivot_origins = targets.join(pivot_fields, "campo_sat", "left_semi").select("campo_origen")
-        in_use = ColumnsInUse.find(flat_tables, targets.select(F.lower(column).alias("name")), pivot_origins)
-        self._index = CellIndex(flat_tables, [*REQUEST_KEY, "id_concepto"], in_use)
-        self._tables = flat_tables
-        self._formless = formless
-        self._pivot_keys = pivot_keys
-        error = mapping.target_error("tabla_origen", column, flat_tables)
-        self.targets = targets.withColumns(
-            {
-                "_origin": F.lower("tabla_origen"),
-                "_silver_slot": self._index.slot("tabla_origen", column),
-                "_silver_error": F.when(mapping.has_origin(), error).otherwise(words.NO_ORIGIN),
-            }
-        )
-
-    def attach(self, records: DataFrame, translations: DataFrame) -> DataFrame:
-        """Join each record to the silver rows of its download, form type and pivot.
-
-        In the rare case that a pivot key is held by different columns in different tables, the record is
-        repeated for each of them, and :meth:`read` keeps every field in one of the copies.
-        """
-        require_columns(records, (*REQUEST_KEY, "id_concepto", "clave_pivote", "valor_pivote"), "the records")
-        by_key = translations.groupBy("clave_pivote").agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("tabla", "clave_pivote_s")))).alias("_pivot_columns")
-        )
-        requests = records.join(broadcast_if_small(by_key, self._pivot_keys), "clave_pivote", "left").withColumn(
-            "_pivot_choice", F.explode_outer(F.array_distinct(F.map_values("_pivot_columns")))
-        )
-        tables = {name: self._keyed(name, records) for name in self._tables}
-        pivot_column = F.when(_has_pivot_value(), F.col("_pivot_choice"))
-        return self._index.attach(requests, tables, pivot_column, F.col("valor_pivote"), "_silver_cells")
-
-    def _keyed(self, name: str, records: DataFrame) -> DataFrame:
-        """A table under the records' key. A formless row is offered under each concept of its download."""
-        table = self._tables[name].withColumn("rfc", F.col("rfcdeclarante"))
-        if name not in self._formless:
-            return table.withColumn("id_concepto", column_text(FORM_TYPE))
-        return join_summary(table, records.select(*REQUEST_KEY, "id_concepto").distinct(), REQUEST_KEY, "inner")
-
-    def read(self, fields: DataFrame) -> DataFrame:
-        """Add ``silver_status``, ``valor_silver`` (the least matching value) and the pivot column ``clave_pivote_s``."""
-        columns, origin = F.col("_pivot_columns"), F.col("_origin")
-        own_choice = F.when(F.map_contains_key(columns, origin), columns[origin]).otherwise(F.get(F.map_values(columns), 0))
-        cell = F.when(F.isnull("_silver_error"), F.get("_silver_cells", "_silver_slot"))
-        status = F.coalesce("_silver_error", F.when(cell.isNull(), words.NOT_FOUND).otherwise(words.FOUND))
-        pivot_column = F.when(_has_pivot_value(), columns[origin])
-        return (
-            fields.where(own_choice.eqNullSafe(F.col("_pivot_choice")))
-            .withColumns({"silver_status": status, "valor_silver": cell["value"], "clave_pivote_s": pivot_column})
-            .drop("_silver_cells", "_silver_slot", "_silver_error", "_origin", "_pivot_columns", "_pivot_choice")
-        )
-
-
-class FirstValueLookup(SilverLookup):
-    """For entries whose silver column doesn't exist, offers the matching rows' first filled column."""
-
-    def __init__(self, flat_tables: Tables, formless: Collection[str], targets: DataFrame, pivot_keys: DataFrame):
-        offering = {name: table.withColumn(_FIRST_VALUE, self._offer(table)) for name, table in flat_tables.items()}
-        super().__init__(offering, formless, targets, pivot_keys, column=F.lit(_FIRST_VALUE))
-        lacks_column = mapping.target_error("tabla_origen", "campo_origen", flat_tables) == words.NO_COLUMN
-        self.targets = self.targets.where(mapping.has_origin() & lacks_column)
-
-    @staticmethod
-    def _offer(table: DataFrame) -> Column:
-        """``position|column|value``, so that the least offer is from the earliest column; ``~`` sorts last."""
-        data_columns = [name for name in table.columns if name not in _BOOKKEEPING]
-        offers = (F.concat(F.lit(f"{position:06}|{name}|"), column_text(name)) for position, name in enumerate(data_columns))
-        return F.coalesce(*offers, F.lit("~"))
-
-    def read(self, fields: DataFrame) -> DataFrame:
-        """Add ``fallback_column`` and its cleaned ``valor``."""
-        offer = F.split("valor_silver", r"\|", 3)
-        value = F.when(F.col("silver_status") == words.FOUND, cleaned(F.get(offer, 2))).otherwise(words.NO_CANDIDATE_MARKER)
-        return super().read(fields).withColumns({"fallback_column": F.get(offer, 1), "valor": value})
+    return fields.selectExpr("lower(tabla_origen) AS tabla", "lower(campo_anidado) AS json_col", *REQUEST_KEY).dropna()

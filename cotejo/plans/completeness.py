@@ -12,7 +12,7 @@ from cotejo.functions.literals import index_in
 from cotejo.functions.text import REPORTED_AMOUNT_TYPE, as_amount, column_text
 from cotejo.layout import LOAD_TIME
 from cotejo.operators import gold, manifest, melt
-from cotejo.operators.relational import union_all, unpivot_text
+from cotejo.operators.relational import union_all
 from cotejo.plans import stages
 from cotejo.scaling import broadcast_if_small, join_summary
 from cotejo.sources.lakehouse import Lakehouse, Source
@@ -69,19 +69,17 @@ def detail_rows_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         .select(*array, "valor_pivote", F.lit(True).alias("is_published"))
     )
     stored = [
-        unpivot_text(
-            gold.keyed(spec.name, lake.table(spec.name)).withColumnsRenamed({gold.key_column(key): key for key in spec.pivot_keys}),
-            [*gold.DECLARATION_KEY, F.lit(False).alias("is_published")],
-            spec.pivot_keys,
-            "clave_pivote",
-        ).withColumnRenamed("value", "valor_pivote")
+        gold.values_by_key(gold.keyed(spec.name, lake.table(spec.name)), spec.pivot_keys).selectExpr(
+            *gold.DECLARATION_KEY, "clave AS clave_pivote", "value AS valor_pivote", "false AS is_published"
+        )
         for spec in detailed
     ]
     side = F.when(F.min("is_published"), "ONLY_JSON").when(~F.max("is_published"), "ONLY_GOLD")
-    items = materialize(union_all([published, *stored]).dropna().groupBy(*array, "valor_pivote").agg(side.alias("side")), "items")
+    sightings = union_all([published, *stored]).dropna()
+    items = materialize(sightings.groupBy(*array, "valor_pivote").agg(side.alias("side")), "items")
     shared = items.groupBy(*array).agg(F.count_if(F.isnull("side")).alias("n_shared"))
-    return join_summary(items.where(F.isnotnull("side")), shared, array).select(
-        "rfc", F.col("fiscal_year").alias("ejercicio"), "iddeclaracion", "clave_pivote", "valor_pivote", "side", "n_shared"
+    return join_summary(items.where(F.isnotnull("side")), shared, array).selectExpr(
+        "rfc", "fiscal_year AS ejercicio", "iddeclaracion", "clave_pivote", "valor_pivote", "side", "n_shared"
     )
 
 
@@ -90,24 +88,20 @@ def control_totals(
 ) -> DataFrame:
     """Counts and exact sums of the main amounts per fiscal year, in the documents and in gold."""
     lake = Lakehouse(spark, source)
-    published = (
-        stages.own_fields(lake)
-        .where(F.col("clave").isin(*keys))
-        .select(F.col("fiscal_year").alias("ejercicio"), "clave", "iddeclaracion", as_amount("valor_json").alias("json"))
-    )
-    returns = lake.table(table).withColumnsRenamed({gold.key_column(key): key for key in keys})
-    stored = unpivot_text(returns, ["ejercicio", F.col("identificadordeclaracion").alias("iddeclaracion")], keys, "clave")
-    stored = stored.withColumn("oro", as_amount("value")).drop("value")
+    amount = ("iddeclaracion", "fiscal_year", "clave")
+    fields = stages.own_fields(lake).where(F.col("clave").isin(*keys))
+    published = fields.select(*amount, as_amount("valor_json").alias("json"))
+    cells = gold.values_by_key(gold.keyed(table, lake.table(table)), keys)
+    stored = cells.select(*amount, as_amount("value").alias("oro"))
 
     def total(side: str) -> Column:
         return F.coalesce(F.sum(side), F.lit(0))
 
     return (
-        union_all([published, stored])
-        .where(F.isnotnull("ejercicio") & F.isnotnull("iddeclaracion") & F.coalesce("json", "oro").isNotNull())
-        .groupBy("iddeclaracion", "ejercicio", "clave")
+        union_all([published.dropna(), stored.dropna()])
+        .groupBy(*amount)
         .agg(F.max("json").alias("json"), F.max("oro").alias("oro"))
-        .groupBy("ejercicio", "clave")
+        .groupBy(F.col("fiscal_year").alias("ejercicio"), "clave")
         .agg(
             F.count("json").alias("n_json"),
             F.count("oro").alias("n_oro"),
@@ -124,18 +118,19 @@ def declaration_presence(
     """The declarations that are absent from at least one of silver, gold, the manifest and the documents."""
     lake = Lakehouse(spark, source)
     declaration = "identificadordeclaracion AS iddeclaracion"
-    published_operation = F.when(F.col("clave") == words.OPERATION_KEY, F.col("valor_json")).alias("numerooperacion")
-    sightings = [
-        lake.table(gold_table).selectExpr(
-            declaration, "rfc", f"{gold.key_column(words.OPERATION_KEY)} AS numerooperacion", "true AS in_gold"
-        ),
-        lake.manifest.selectExpr(declaration, "true AS in_manifest"),
-        stages.own_fields(lake).select("iddeclaracion", "rfc", published_operation, F.lit(True).alias("in_json")),
-    ]
-    downloaded = lake.table(silver_table).selectExpr("rfcdeclarante AS rfc", "numerooperacion", "true AS in_silver").distinct()
+    gold_operation = f"{gold.key_column(words.OPERATION_KEY)} AS numerooperacion"
+    published_operation = f"IF(clave = '{words.OPERATION_KEY}', valor_json, NULL) AS numerooperacion"
+    sightings = union_all(
+        [
+            lake.table(gold_table).selectExpr(declaration, "rfc", gold_operation, "true AS in_gold"),
+            lake.manifest.selectExpr(declaration, "true AS in_manifest"),
+            stages.own_fields(lake).selectExpr("iddeclaracion", "rfc", published_operation, "true AS in_json"),
+        ]
+    ).where(F.isnotnull("iddeclaracion"))
+    downloaded = lake.table(silver_table).selectExpr("rfcdeclarante AS rfc", "numerooperacion", "true AS in_silver")
     flags = ("in_silver", "in_gold", "in_manifest", "in_json")
     return (
-        join_summary(union_all(sightings).where(F.isnotnull("iddeclaracion")).distinct(), downloaded, ["rfc", "numerooperacion"])
+        join_summary(sightings.distinct(), downloaded.distinct(), ["rfc", "numerooperacion"])
         .groupBy("iddeclaracion")
         .agg(*((F.count(flag) > 0).alias(flag) for flag in flags))
         .where(~F.least(*flags))
@@ -174,9 +169,7 @@ def stale_documents(spark: SparkSession, source: Source) -> DataFrame:
         for name, table in lake.gold.items()
     )
     return (
-        loads.groupBy(*loads.columns)
-        .count()
-        .transform(join_summary, lake.files.select("archivo_json", "modified_at"), ["archivo_json"], "inner")
+        join_summary(loads.groupBy(*loads.columns).count(), lake.files.drop("content"), ["archivo_json"], "inner")
         .where(F.col(LOAD_TIME) > F.col("modified_at"))
         .groupBy("archivo_json", "modified_at")
         .agg(

@@ -66,7 +66,11 @@ def dictionary_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Per concept and key, whether it is published and mapped, only published, or only in the dictionary."""
     lake = Lakehouse(spark, source)
     key = list(mapping.TARGET_KEY)
-    published = stages.fields(lake).groupBy(*key).agg(F.count("*").alias("n_fields"), F.count_distinct("rfc").alias("n_taxpayers"))
+    published = (
+        stages.fields(lake)
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_fields"), F.count_distinct("rfc").alias("n_taxpayers"))
+    )
     listed = stages.targets(lake).dropna(subset=[*key, "tabla_real"]).groupBy(*key).agg(F.count("*").alias("n_entries"))
     status = F.when(F.isnull("n_entries"), "UNMAPPED").when(F.isnull("n_fields"), "UNUSED").otherwise("USED")
     counts = ["n_fields", "n_entries", "n_taxpayers"]
@@ -131,7 +135,9 @@ def suggest_field_mappings(
         .groupBy("clave", "gold_column")
         .count()
         .groupBy("clave")
-        .agg(best["gold_column"].alias("gold_column"), F.max("count").alias("n_evidence"), best["count"].alias("n_agree"))
+        .agg(
+            best["gold_column"].alias("gold_column"), F.max("count").alias("n_evidence"), best["count"].alias("n_agree")
+        )
         .withColumn("confidence", F.col("n_agree") / F.col("n_evidence"))
         .where(F.col("confidence") >= min_confidence)
     )

@@ -14,7 +14,9 @@ from cotejo.scaling import join_summary, keep_matching
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize
 
-MELTED_COLUMNS = ("archivo_json", "rfc", "ejercicio", "id_concepto", "iddeclaracion", "clave", "valor_json", "origen_campo")
+MELTED_COLUMNS = (
+    "archivo_json", "rfc", "ejercicio", "id_concepto", "iddeclaracion", "clave", "valor_json", "origen_campo"
+)
 FIELD_COLUMNS = (
     "numero_json",
     "archivo_json",
@@ -96,10 +98,13 @@ def concept_inventory(spark: SparkSession, source: Source) -> DataFrame:
     present = (
         documents.split_concepts(stages.published(lake), documents.UNREAD_PERIOD)
         .groupBy(F.col("concept.Id").alias("id_concepto"))
-        .agg(F.count_distinct("archivo_json").alias("n_files"), F.sum(count_elements(F.col("concept.Periodos"))).alias("n_periods"))
+        .agg(
+            F.count_distinct("archivo_json").alias("n_files"),
+            F.sum(count_elements(F.col("concept.Periodos"))).alias("n_periods"),
+        )
         .withColumn("concept", as_integer("id_concepto"))
     )
-    listed = lake.dictionary.select(F.col("id_diccionario").alias("concept"), F.lit(True).alias("in_dictionary")).distinct()
+    listed = lake.dictionary.selectExpr("id_diccionario AS concept", "true AS in_dictionary").distinct()
     pivots = lake.pivot_keys.groupBy(as_integer("id_concepto").alias("concept")).agg(F.count("*").alias("n_pivots"))
     return (
         present.join(listed, "concept", "left")
@@ -142,8 +147,8 @@ def operation_number_conflicts(spark: SparkSession, source: Source) -> DataFrame
     """
     is_link = (F.col("clave") == words.OPERATION_KEY) & F.isnotnull("iddeclaracion") & ~is_missing("valor_json")
     fields = stages.own_fields(Lakehouse(spark, source)).where(is_link)
-    links = materialize(fields.select("iddeclaracion", trimmed("valor_json").alias("numerooperacion")).distinct(), "links")
-    counted = links
+    links = fields.select("iddeclaracion", trimmed("valor_json").alias("numerooperacion")).distinct()
+    counted = links = materialize(links, "links")
     for end, n_links in (("iddeclaracion", "n_operations"), ("numerooperacion", "n_declarations")):
         shared = links.groupBy(end).agg(F.count("*").alias(n_links)).where(F.col(n_links) > 1)
         counted = join_summary(counted, shared, [end])

@@ -73,12 +73,18 @@ def mismatch_rollup(spark: SparkSession, source: Source) -> DataFrame:
     counts = ("n_compared", "n_formato", "n_diferente")
     return (
         stages.comparisons(Lakehouse(spark, source))
-        .groupBy("iddeclaracion", F.col("fiscal_year").alias("ejercicio"), "concept", F.lower("tabla_real").alias("tabla"))
+        .groupBy(
+            "iddeclaracion", F.col("fiscal_year").alias("ejercicio"), "concept", F.lower("tabla_real").alias("tabla")
+        )
         .agg(F.count("*").alias("n_compared"), *verdict_counts())
         .groupingSets([("iddeclaracion", *subset) for subset in _subsets(dimensions)], "iddeclaracion", *dimensions)
         .agg(F.grouping_id().cast("int").alias("level"), *sums(*counts))
         .groupBy("level", *dimensions)
-        .agg(*sums(*counts), F.count("*").alias("n_declarations"), F.count_if(F.col("n_diferente") > 0).alias("n_affected"))
+        .agg(
+            *sums(*counts),
+            F.count("*").alias("n_declarations"),
+            F.count_if(F.col("n_diferente") > 0).alias("n_affected"),
+        )
     )
 
 
@@ -136,7 +142,9 @@ def approx_difference_quantiles(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def execution_quality_trend(spark: SparkSession, source: Source, lookback: int = 3, alert_factor: float = 1.5) -> DataFrame:
+def execution_quality_trend(
+    spark: SparkSession, source: Source, lookback: int = 3, alert_factor: float = 1.5
+) -> DataFrame:
     """The mismatch rate of each execution, with an alert where it is well above that of its predecessors.
 
     The closing window sees one row per execution.

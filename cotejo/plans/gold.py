@@ -75,8 +75,9 @@ def gold_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The gold keys and columns whose rows disagree, so that a lookup's answer depends on the row it takes."""
     lake = Lakehouse(spark, source)
     key = ("tabla", *GOLD_KEY, "pivots", "column_name")
+    specs = [spec for spec in lake.layout.gold if spec.name in lake.gold]
     return (
-        union_all(_repeated_key_values(lake.gold[spec.name], spec) for spec in lake.layout.gold if spec.name in lake.gold)
+        union_all(_repeated_key_values(lake.gold[spec.name], spec) for spec in specs)
         .groupBy(*key, "value")
         .count()
         .groupBy(*key)
@@ -97,7 +98,8 @@ def _repeated_key_values(table: DataFrame, spec: GoldTable) -> DataFrame:
     rows = table.withColumn("pivots", F.concat_ws("|", *(or_empty(column_text(name)) for name in pivots)))
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
     columns = [name for name in gold.value_columns(table) if name not in pivots]
-    return unpivot_text(join_summary(rows, repeated, key, "left_semi"), [F.lit(spec.name).alias("tabla"), *key], columns)
+    suspects = join_summary(rows, repeated, key, "left_semi")
+    return unpivot_text(suspects, [F.lit(spec.name).alias("tabla"), *key], columns)
 
 
 def gold_column_profile(spark: SparkSession, source: Source) -> DataFrame:

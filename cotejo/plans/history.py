@@ -38,10 +38,13 @@ def gold_lineage_check(
         F.col("rfc").alias("rfcdeclarante"),
         F.col(operation_column).alias("numerooperacion"),
     )
-    downloads = lake.table(silver_table).select(*_OPERATION, LOAD_TIME, download_id("id_ejecucion").alias("id_norm")).dropna()
+    downloads = (
+        lake.table(silver_table).select(*_OPERATION, LOAD_TIME, download_id("id_ejecucion").alias("id_norm")).dropna()
+    )
 
     moment = [*_OPERATION, LOAD_TIME]
-    timeline = union_all([downloads, loads.select(*moment).dropna()]).groupBy(*moment).agg(F.max("id_norm").alias("arrived"))
+    events = union_all([downloads, loads.select(*moment).dropna()])
+    timeline = events.groupBy(*moment).agg(F.max("id_norm").alias("arrived"))
     expected = preceding_values(timeline, {"earlier": F.col("arrived")}, _OPERATION, LOAD_TIME).select(
         *moment, F.coalesce("arrived", "earlier").alias("expected_id")
     )
@@ -69,15 +72,26 @@ def silver_reload_changes(spark: SparkSession, source: Source, table: str = "sil
     downloads = (
         flat.dropna(subset=list(silver.DOWNLOAD_KEY))
         .groupBy(*silver.DOWNLOAD_KEY)
-        .agg(F.max(LOAD_TIME).alias(LOAD_TIME), *(F.expr(f"min({quoted(m)}) AS {value}") for m, value in zip(members, values)))
+        .agg(
+            F.max(LOAD_TIME).alias(LOAD_TIME),
+            *(F.expr(f"min({quoted(m)}) AS {value}") for m, value in zip(members, values)),
+        )
     )
-    sightings = {f"previous_{value}": F.expr(f"IF({value} IS NULL, NULL, struct(id_norm, {value} AS value))") for value in values}
+    sightings = {
+        f"previous_{value}": F.expr(f"IF({value} IS NULL, NULL, struct(id_norm, {value} AS value))") for value in values
+    }
     steps = [F.struct(F.lit(member), value, f"previous_{value}").cast(_STEP) for member, value in zip(members, values)]
     return (
         preceding_values(downloads, sightings, _OPERATION, LOAD_TIME, then_by=["id_norm"])
         .select(*silver.DOWNLOAD_KEY, F.inline(F.array(*steps)))
         .where((F.col("previous.value") != F.col("new_value")) & ~agree("previous.value", "new_value"))
-        .selectExpr(*silver.DOWNLOAD_KEY, "column_name", "previous.id AS previous_id", "previous.value AS old_value", "new_value")
+        .selectExpr(
+            *silver.DOWNLOAD_KEY,
+            "column_name",
+            "previous.id AS previous_id",
+            "previous.value AS old_value",
+            "new_value",
+        )
     )
 
 
@@ -107,9 +121,8 @@ def approx_heavy_taxpayers(spark: SparkSession, source: Source, share: float = 0
     """
     threshold = 0.75 * share
     n_candidates = int(2 / share)
-    taxpayers = union_all(
-        table.select(F.lit(name).alias("tabla"), "rfcdeclarante") for name, table in Lakehouse(spark, source).silver.items()
-    )
+    tables = Lakehouse(spark, source).silver
+    taxpayers = union_all(table.select(F.lit(name).alias("tabla"), "rfcdeclarante") for name, table in tables.items())
     frequent = F.expr(f"approx_top_k(rfcdeclarante, {n_candidates}, {50 * n_candidates})")
     return (
         taxpayers.where(F.isnotnull("rfcdeclarante"))

@@ -12,7 +12,7 @@ from cotejo import vocabulary as words
 from cotejo.functions.compare import agree
 from cotejo.functions.literals import index_in
 from cotejo.functions.text import as_integer, cleaned, column_text, download_id, text_array
-from cotejo.operators import gold, reports, shapes, silver
+from cotejo.operators import gold, reports, shapes, silver, tracing
 from cotejo.operators.agreement import count_verdicts
 from cotejo.operators.flatten import flatten
 from cotejo.operators.relational import union_all, with_settled
@@ -74,13 +74,15 @@ def flatten_unknown_schema(spark: SparkSession, source: Source) -> DataFrame:
     flat_tables = concurrently(spark, flattened, tables)
     typed = {column for flat in flat_tables for column in flat.dtypes}
     clashing = {name for name, n_types in Counter(name for name, _ in typed).items() if n_types > 1}
-    return union_all(flat.withColumns({name: column_text(name) for name in clashing & set(flat.columns)}) for flat in flat_tables)
+    return union_all(
+        flat.withColumns({name: column_text(name) for name in clashing & set(flat.columns)}) for flat in flat_tables
+    )
 
 
 def translate_pivot_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The silver column that holds each pivot key of the documents, if that column exists."""
     lake = Lakehouse(spark, source)
-    return silver.pivot_translations(stages.mapped_fields(lake), stages.flat_silver_tables(lake))
+    return tracing.pivot_translations(stages.mapped_fields(lake), stages.flat_silver_tables(lake))
 
 
 def silver_work_plan(spark: SparkSession, source: Source) -> DataFrame:
@@ -138,7 +140,7 @@ def not_found_in_silver(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("n_fields"))
     )
     tables = {name: table for name, table in lake.silver.items() if silver.has_keys(table)}
-    return silver.with_miss_cause(misses, tables, stages.formless(lake, tables))
+    return tracing.with_miss_cause(misses, tables, stages.formless(lake, tables))
 
 
 def silver_audit_statements(spark: SparkSession, source: Source) -> DataFrame:
@@ -147,21 +149,28 @@ def silver_audit_statements(spark: SparkSession, source: Source) -> DataFrame:
     They select from the views ``flat_<table>`` that the validation against silver publishes.
     """
     lake = Lakehouse(spark, source)
-    status = F.col("silver_status")
+    status, statement = F.col("silver_status"), tracing.audit_statement(stages.formless(lake, lake.silver))
     traced = stages.SilverTrace(lake).look_up().where(status != words.NO_ORIGIN)
     return (
         with_settled(traced, {"upstream": cleaned("valor_silver"), "published": cleaned("valor_json")})
         .where((status != words.FOUND) | ~agree("upstream", "published"))
-        .groupBy(silver.audit_statement(stages.formless(lake, lake.silver)).alias("statement"), status.alias("status"))
+        .groupBy(statement.alias("statement"), status.alias("status"))
         .agg(F.count("*").alias("n_fields"))
     )
 
 
 def silver_first_value_fallback(spark: SparkSession, source: Source) -> DataFrame:
     """Where the dictionary names a silver column that doesn't exist, the matching row's first filled column."""
-    offered = stages.SilverTrace(Lakehouse(spark, source)).look_up(kind=silver.FirstValueLookup)
+    offered = stages.SilverTrace(Lakehouse(spark, source)).first_values()
     return offered.select(
-        "archivo_json", "iddeclaracion", "clave", "valor_pivote", "tabla_origen", "campo_origen", "fallback_column", "valor"
+        "archivo_json",
+        "iddeclaracion",
+        "clave",
+        "valor_pivote",
+        "tabla_origen",
+        "campo_origen",
+        "fallback_column",
+        "valor",
     )
 
 
@@ -180,7 +189,9 @@ def fault_layer_attribution(spark: SparkSession, source: Source) -> DataFrame:
     )
     by_layer = with_settled(unequal, {layer: cleaned(value) for layer, value in values.items()})
     # A layer is a suspect if the other two agree. With three suspects, all agree.
-    suspects = F.concat_ws(" ", *(F.when(agree(*(other for other in values if other != layer)), layer) for layer in values))
+    suspects = F.concat_ws(
+        " ", *(F.when(agree(*(other for other in values if other != layer)), layer) for layer in values)
+    )
     return (
         with_settled(by_layer, {"suspects": suspects})
         .where(F.col("suspects") != " ".join(values))
@@ -200,24 +211,26 @@ def silver_vs_gold_direct(
     It needs no document, so it can run before anything is published.
     """
     lake = Lakehouse(spark, source)
-    key = list(silver.REQUEST_KEY)
-    curated = lake.table(gold_table).withColumns(
-        {"numerooperacion": column_text(gold.key_column(words.OPERATION_KEY)), "id_norm": download_id("idejecucionnpsi")}
-    )
-    upstream = stages.flat_silver(lake, silver_table, requests=curated)
+    operation = column_text(gold.key_column(words.OPERATION_KEY))
+    stored = lake.table(gold_table)
+    curated = stored.withColumns({"numerooperacion": operation, "id_norm": download_id("idejecucionnpsi")})
+    flat = stages.flat_silver(lake, silver_table, requests=curated)
+    upstream = flat.withColumns({"rfc": F.col("rfcdeclarante"), "concept": as_integer(silver.FORM_TYPE)})
+
     rules = (
         lake.dictionary.where((F.lower("nombre_tabla") == gold_table) & (F.lower("tabla_origen") == silver_table))
-        .selectExpr("id_diccionario AS concept", "lower(nombre_columna) AS gold_column", "lower(campo_origen) AS silver_column")
-        .where(F.col("gold_column").isin(lake.table(gold_table).columns) & F.col("silver_column").isin(upstream.columns))
+        .select("id_diccionario", F.lower("nombre_columna"), F.lower("campo_origen"))
+        .toDF("concept", "gold_column", "silver_column")
+        .where(F.col("gold_column").isin(stored.columns) & F.col("silver_column").isin(flat.columns))
     )
-    gold_columns, silver_columns = map(sorted, rules.agg(F.collect_set("gold_column"), F.collect_set("silver_column")).first())
+    gold_columns, silver_columns = rules.agg(F.collect_set("gold_column"), F.collect_set("silver_column")).first()
     rules = rules.distinct().withColumns(
         {"left_at": index_in(gold_columns, "gold_column"), "right_at": index_in(silver_columns, "silver_column")}
     )
     return count_verdicts(
-        curated.select(*key, text_array(gold_columns).alias("left_values")),
-        upstream.select(*silver.DOWNLOAD_KEY, as_integer(silver.FORM_TYPE), text_array(silver_columns)).toDF(*key, "concept", "right_values"),
-        key,
+        curated.select(*silver.REQUEST_KEY, text_array(gold_columns).alias("left_values")),
+        upstream.select(*silver.REQUEST_KEY, "concept", text_array(silver_columns).alias("right_values")),
+        silver.REQUEST_KEY,
         broadcast_if_small(rules, lake.dictionary),
         rule_key="concept",
     ).drop("left_at", "right_at")

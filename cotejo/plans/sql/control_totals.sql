@@ -7,7 +7,8 @@ WITH amounts AS (
 greatest_amounts AS (
     SELECT ejercicio, clave, iddeclaracion, is_json, max(amount) AS amount
     FROM amounts
-    WHERE clave IN ('62004', '64001', '64006') AND ejercicio IS NOT NULL AND iddeclaracion IS NOT NULL AND amount IS NOT NULL
+    WHERE clave IN ('62004', '64001', '64006') AND ejercicio IS NOT NULL AND iddeclaracion IS NOT NULL
+        AND amount IS NOT NULL
     GROUP BY ALL
 )
 SELECT ejercicio, clave, count(*) FILTER (is_json) AS n_json, count(*) FILTER (NOT is_json) AS n_oro,

@@ -12,7 +12,8 @@ pairs AS (
 chosen AS (
     SELECT *, count(*) OVER (PARTITION BY iddeclaracion) AS n_pairs
     FROM pairs
-    QUALIFY row_number() OVER (PARTITION BY iddeclaracion ORDER BY idejecucionnpsi NULLS LAST, idejecucionprecarga NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY iddeclaracion ORDER BY idejecucionnpsi NULLS LAST,
+        idejecucionprecarga NULLS LAST) = 1
 )
 SELECT DISTINCT iddeclaracion, idejecucionprecarga, idejecucionnpsi, coalesce(n_pairs, 0) AS n_pairs
 FROM named

@@ -2,7 +2,8 @@ SELECT clave,
        CASE WHEN @missing(a) THEN 'MISSING_JSON'
             WHEN @missing(b) THEN 'MISSING_GOLD'
             WHEN amount_json + amount_oro = 0 THEN 'SIGN'
-            WHEN amount_json IN (amount_oro * 100, amount_oro * 1000) OR amount_oro IN (amount_json * 100, amount_json * 1000)
+            WHEN amount_json IN (amount_oro * 100, amount_oro * 1000)
+                OR amount_oro IN (amount_json * 100, amount_json * 1000)
             THEN 'SCALE'
             WHEN abs(amount_json - amount_oro) <= 1 THEN 'ROUNDING'
             WHEN amount_json IS NOT NULL AND amount_oro IS NOT NULL THEN 'AMOUNT'

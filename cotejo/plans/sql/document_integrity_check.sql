@@ -1,5 +1,6 @@
 WITH periods AS (
-    SELECT archivo_json, iddeclaracion, row_number() OVER () AS period_id, json_extract(period, '$.Campos[*]') AS entries
+    SELECT archivo_json, iddeclaracion, row_number() OVER () AS period_id,
+           json_extract(period, '$.Campos[*]') AS entries
     FROM published_periods
 ),
 violations AS (

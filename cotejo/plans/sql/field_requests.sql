@@ -8,7 +8,8 @@ WITH numbered AS (
 schemas AS (SELECT tabla, list(column_name) AS names FROM gold_columns GROUP BY tabla)
 SELECT numbered.*,
        CASE WHEN names IS NULL THEN 'TABLA_NO_EXISTE'
-            WHEN campo_real IS NULL OR NOT list_contains(names, lower(campo_real)) OR NOT list_contains(names, pivot_column)
+            WHEN campo_real IS NULL OR NOT list_contains(names, lower(campo_real))
+                OR NOT list_contains(names, pivot_column)
                  OR NOT (is_additional OR list_has_all(names, ['idejecucionprecarga', 'idejecucionnpsi']))
             THEN 'COLUMNA_NO_EXISTE' END AS gold_error
 FROM numbered

@@ -1,8 +1,10 @@
 WITH pivoted AS (
     SELECT row_id,
            CASE tabla
-               WHEN 'gold_losses' THEN concat(cells ->> 'sat_0412001', '|', cells ->> 'sat_253016', '|', cells ->> 'sat_amc11c')
-               WHEN 'gold_incentives' THEN concat(cells ->> 'sat_0417001', '|', cells ->> 'sat_0424001', '|', cells ->> 'sat_901734')
+               WHEN 'gold_losses'
+                   THEN concat(cells ->> 'sat_0412001', '|', cells ->> 'sat_253016', '|', cells ->> 'sat_amc11c')
+               WHEN 'gold_incentives'
+                   THEN concat(cells ->> 'sat_0417001', '|', cells ->> 'sat_0424001', '|', cells ->> 'sat_901734')
                ELSE '' END AS pivots
     FROM gold_rows
     WHERE rfc IS NOT NULL AND ejercicio IS NOT NULL AND iddeclaracion IS NOT NULL

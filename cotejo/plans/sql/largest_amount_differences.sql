@@ -1,5 +1,6 @@
 WITH differences AS (
-    SELECT DISTINCT clave, rfc, iddeclaracion, valor_pivote, amount_json, amount_oro, amount_json - amount_oro AS difference
+    SELECT DISTINCT clave, rfc, iddeclaracion, valor_pivote, amount_json, amount_oro,
+           amount_json - amount_oro AS difference
     FROM gold_differences
     WHERE difference IS NOT NULL
 )

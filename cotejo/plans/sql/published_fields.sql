@@ -20,7 +20,8 @@ fields AS (
     WHERE name = 'Campos'
     UNION ALL BY NAME
     SELECT * EXCLUDE (member), name AS clave, member ->> '$' AS valor_json,
-           CASE WHEN name = 'IdEstatusPago' THEN 'Metadato_SAT' ELSE 'CampoDirecto' END AS origen_campo, false AS is_item
+           CASE WHEN name = 'IdEstatusPago' THEN 'Metadato_SAT' ELSE 'CampoDirecto' END AS origen_campo,
+           false AS is_item
     FROM period_members
     WHERE json_type(member) NOT IN ('NULL', 'ARRAY', 'OBJECT')
       AND (name = 'IdEstatusPago' OR NOT regexp_matches(lower(name), 'pago|declaracion'))

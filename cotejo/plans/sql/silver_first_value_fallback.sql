@@ -10,7 +10,8 @@ offers AS (
     QUALIFY row_number() OVER (PARTITION BY field_id ORDER BY rank, value) = 1
 )
 SELECT archivo_json, iddeclaracion, clave, valor_pivote, tabla_origen, campo_origen, name AS fallback_column,
-       CASE WHEN field_id IN (SELECT field_id FROM silver_candidates) THEN @cleaned(value) ELSE 'SIN_RESULTADOS' END AS valor
+       CASE WHEN field_id IN (SELECT field_id FROM silver_candidates) THEN @cleaned(value)
+           ELSE 'SIN_RESULTADOS' END AS valor
 FROM silver_requests
 LEFT JOIN offers USING (field_id)
 WHERE silver_error = 'COLUMNA_NO_EXISTE'

@@ -1,7 +1,8 @@
 WITH downloads AS (
     SELECT rfcdeclarante, numerooperacion, id_norm, max(fecha_carga) AS loaded_at,
            min(COLUMNS(* EXCLUDE (rfcdeclarante, numerooperacion, id_ejecucion, id_norm, tipoformulario, fecha_carga,
-                                  ejercicio, tipodeclaracion, fechapresentacion, numerooperacionanterior, observaciones)))
+                                  ejercicio, tipodeclaracion, fechapresentacion, numerooperacionanterior,
+                                  observaciones)))
     FROM flatten_silver_returns
     WHERE (rfcdeclarante || numerooperacion || id_norm) IS NOT NULL
     GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH rules AS (
-    SELECT DISTINCT id_diccionario AS concept, lower(nombre_columna) AS gold_column, lower(campo_origen) AS silver_column
+    SELECT DISTINCT id_diccionario AS concept, lower(nombre_columna) AS gold_column,
+           lower(campo_origen) AS silver_column
     FROM load_dictionary
     WHERE lower(nombre_tabla) = 'gold_returns' AND lower(tabla_origen) = 'silver_returns'
       AND gold_column IN (SELECT column_name FROM gold_columns WHERE tabla = 'gold_returns')
@@ -14,6 +15,7 @@ pairs AS (
     WHERE g.tabla = 'gold_returns' AND s.tabla = 'silver_returns'
 )
 SELECT concept, gold_column, silver_column, count(*) FILTER (estado = 'IGUAL') AS n_igual,
-       count(*) FILTER (estado = 'DIFERENTE_FORMATO') AS n_formato, count(*) FILTER (estado = 'DIFERENTE') AS n_diferente
+       count(*) FILTER (estado = 'DIFERENTE_FORMATO') AS n_formato,
+       count(*) FILTER (estado = 'DIFERENTE') AS n_diferente
 FROM (SELECT *, @verdict(curated, upstream) AS estado FROM pairs)
 GROUP BY ALL

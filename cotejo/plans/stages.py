@@ -5,20 +5,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.compare import compare_texts
 from cotejo.functions.text import download_id
-from cotejo.operators import documents, gold, mapping, melt, silver
+from cotejo.operators import documents, gold, mapping, melt, silver, tracing
 from cotejo.operators.ordering import number_rows
-from cotejo.scaling import join_summary, spread
+from cotejo.operators.relational import Tables
+from cotejo.scaling import join_summary, spread, stored_bytes
 from cotejo.sources.lakehouse import Lakehouse
 from cotejo.storage import materialize
 
+# A run over less than this share of the published bytes indexes only the gold rows that it needs.
+SMALL_RUN_SHARE = 0.25
+
 
 def published(lake: Lakehouse, files: DataFrame | None = None) -> DataFrame:
     """Files in a layout that lets every core parse."""
@@ -56,22 +58,24 @@ def mapped_fields(lake: Lakehouse) -> DataFrame:
     return mapping.mapped(fields(lake), targets(lake))
 
 
-def checked_fields(lake: Lakehouse, files: DataFrame | None = None, few_files: bool = False) -> DataFrame:
-    """Every field with its gold lookup and, where that found a value, the verdict ``estado``.
-
-    With ``few_files``, gold is first cut down to the declarations in ``files``.
-    """
+def checked_fields(lake: Lakehouse, files: DataFrame | None = None) -> DataFrame:
+    """Every field with its gold lookup and, where that found a value, the verdict ``estado``."""
     lake.open_lookup_inputs()
-    tables = lake.gold
-    if few_files:
-        concepts = documents.split_concepts(published(lake, files), "struct<IdDeclaracion: string>")
-        tables = gold.restrict(tables, concepts.select(F.explode("concept.Periodos.IdDeclaracion").alias("iddeclaracion")))
-    return checked_records(lake, records(lake, files), tables)
+    return checked_records(lake, records(lake, files), _gold_for(lake, files))
 
 
-def checked_records(lake: Lakehouse, requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    looked_up = gold.look_up(requests, targets(lake), lake.pivot_keys, tables)
-    return looked_up.withColumn("estado", F.when(F.col("status") == words.FOUND, compare_texts("valor_json", "valor_oro")))
+def _gold_for(lake: Lakehouse, files: DataFrame | None) -> Tables:
+    """Gold, cut down to the declarations in ``files`` if those are few enough to repay a second parse."""
+    if files is None or stored_bytes(files) > SMALL_RUN_SHARE * stored_bytes(lake.files):
+        return lake.gold
+    concepts = documents.split_concepts(published(lake, files), "struct<IdDeclaracion: string>")
+    declarations = concepts.select(F.explode("concept.Periodos.IdDeclaracion").alias("iddeclaracion"))
+    return gold.restrict(lake.gold, declarations)
+
+
+def checked_records(lake: Lakehouse, requests: DataFrame, tables: Tables) -> DataFrame:
+    verdict = F.when(F.col("status") == words.FOUND, compare_texts("valor_json", "valor_oro"))
+    return gold.look_up(requests, targets(lake), lake.pivot_keys, tables).withColumn("estado", verdict)
 
 
 def gold_lookups(lake: Lakehouse) -> DataFrame:
@@ -98,7 +102,7 @@ def flat_silver_tables(lake: Lakehouse, requests: DataFrame | None = None) -> di
     return {name: flat_silver(lake, name, requests) for name, table in lake.silver.items() if silver.has_keys(table)}
 
 
-def formless(lake: Lakehouse, tables: Mapping[str, DataFrame]) -> list[str]:
+def formless(lake: Lakehouse, tables: Tables) -> list[str]:
     """The silver tables whose rows hold for every concept."""
     return [
         name
@@ -109,7 +113,8 @@ def formless(lake: Lakehouse, tables: Mapping[str, DataFrame]) -> list[str]:
 
 def declaration_downloads(lake: Lakehouse, mapped: DataFrame) -> DataFrame:
     """``iddeclaracion`` and ``id_norm``, the silver download from which gold built it."""
-    return gold.execution_ids(mapped, lake.gold).select("iddeclaracion", download_id("idejecucionnpsi").alias("id_norm"))
+    ids = gold.execution_ids(mapped, lake.gold)
+    return ids.select("iddeclaracion", download_id("idejecucionnpsi").alias("id_norm"))
 
 
 def silver_requests(lake: Lakehouse) -> DataFrame:
@@ -136,20 +141,29 @@ class SilverTrace:
         self.records = parsed.join(downloads, "iddeclaracion", "left")
 
     def look_up(
-        self,
-        requests: DataFrame | None = None,
-        flat_tables: Mapping[str, DataFrame] | None = None,
-        with_gold: bool = False,
-        kind: type[silver.SilverLookup] = silver.SilverLookup,
+        self, requests: DataFrame | None = None, flat_tables: Tables | None = None, with_gold: bool = False
     ) -> DataFrame:
         """The mapped fields of ``requests``, by default all :attr:`records`, with their silver lookup."""
         lake = self._lake
         requests = self.records if requests is None else requests
         flat_tables = flat_silver_tables(lake, requests) if flat_tables is None else flat_tables
-        lookup = kind(flat_tables, formless(lake, flat_tables), self._targets, lake.pivot_keys)
-        answered = lookup.attach(requests, silver.pivot_translations(self._mapped, flat_tables))
+        lookup = tracing.SilverLookup(flat_tables, formless(lake, flat_tables), self._targets, lake.pivot_keys)
+        answered = lookup.attach(requests, tracing.pivot_translations(self._mapped, flat_tables))
+        resolved = lookup.resolve(self._targets)
         if with_gold:
-            wanted = gold.look_up(answered, lookup.targets, lake.pivot_keys, lake.gold).where(F.isnotnull("tabla_real"))
+            wanted = gold.look_up(answered, resolved, lake.pivot_keys, lake.gold).where(F.isnotnull("tabla_real"))
         else:
-            wanted = mapping.mapped(melt.to_fields(answered), lookup.targets)
+            wanted = mapping.mapped(melt.to_fields(answered), resolved)
         return lookup.read(wanted)
+
+    def first_values(self) -> DataFrame:
+        """The few fields whose silver column doesn't exist, with the first filled column of their rows instead."""
+        lake = self._lake
+        error = mapping.target_error("tabla_origen", "campo_origen", flat_silver_tables(lake))
+        broken = self._targets.where(mapping.has_origin() & (error == words.NO_COLUMN))
+        wanted = materialize(mapping.mapped(melt.to_fields(self.records), broken), "fallbacks")
+        tables = {name: tracing.offer_first_value(flat) for name, flat in flat_silver_tables(lake, wanted).items()}
+        column = F.lit(tracing.FIRST_VALUE)
+        lookup = tracing.SilverLookup(tables, formless(lake, tables), self._targets, lake.pivot_keys, column)
+        answered = lookup.attach(lookup.resolve(wanted), tracing.pivot_translations(self._mapped, tables))
+        return tracing.read_first_value(lookup.read(answered))

@@ -71,6 +71,11 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join_splittably(rows, keys.distinct(), keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
+def flag_matching(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """All rows, with ``flag`` telling whether :func:`keep_matching` would keep them."""
+    return join_summary(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns).fillna(False, [flag])
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, each in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

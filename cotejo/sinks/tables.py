@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotejo.operators.relational import union_all
+from cotejo.operators.relational import Tables, union_all
 from cotejo.scaling import concurrently, keep_matching
 from cotejo.storage import Folder
 
@@ -49,7 +49,7 @@ class CommitLog:
             yield Commit(**json.loads(self._notes.read_note(name)))
 
     def write(
-        self, parts: Mapping[str, DataFrame], facts: Mapping[str, str] | None = None, partition_by: Mapping[str, str] | None = None
+        self, parts: Tables, facts: Mapping[str, str] | None = None, partition_by: Mapping[str, str] | None = None
     ) -> Commit:
         """Write rows for each part, without making them count yet. ``partition_by`` names a column per part."""
         folder, partition_by = uuid.uuid4().hex, partition_by or {}
@@ -58,7 +58,8 @@ class CommitLog:
             parts[name].write.parquet(self._data / f"{folder}/{name}", partitionBy=partition_by.get(name))
 
         concurrently(self._spark, write_part, parts)
-        return Commit(folder, {name: rows.schema.jsonValue() for name, rows in parts.items()}, dict(facts or {}), bool(partition_by))
+        schemas = {name: rows.schema.jsonValue() for name, rows in parts.items()}
+        return Commit(folder, schemas, dict(facts or {}), partitioned=bool(partition_by))
 
     def publish(self, commit: Commit, version: int) -> None:
         """Make written rows count. Fails if another writer has taken ``version``."""
@@ -113,14 +114,15 @@ class KeyedTable:
         rows: DataFrame,
         version: int | None = None,
         facts: Mapping[str, str] | None = None,
-        alongside: Mapping[str, DataFrame] | None = None,
+        alongside: Tables | None = None,
     ) -> None:
         """Insert or replace keys, committing ``facts`` and further parts ``alongside`` in the same step.
 
         ``version`` defaults to the next free one. Fails if it is taken.
         """
         version = self.log.next_version() if version is None else version
-        rows, facts, live = rows.withColumn("_version", F.lit(version).cast("bigint")), dict(facts or {}), self._live_commits()
+        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        facts, live = dict(facts or {}), self._live_commits()
         if len(live) >= self._snapshot_every:
             rows = self._newest(rows.unionByName(self.log.read("rows", live)))
             facts["snapshot"] = "true"

@@ -23,7 +23,8 @@ def _listed_uris(scan: DataFrame) -> DataFrame:
     """The files that Spark listed for a scan, as the column ``value``. The list stays in the JVM."""
     spark = scan.sparkSession
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    return DataFrame(spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
 
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,8 @@ def definitions() -> dict[str, str]:
 
 def dependencies(name: str) -> list[str]:
     """The statements that ``name`` builds on, each after those that it needs itself."""
-    direct = [source for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[name]) if source in definitions()]
+    sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[name])
+    direct = [source for source in sources if source in definitions()]
     return list(dict.fromkeys(step for source in direct for step in (*dependencies(source), source)))
 
 

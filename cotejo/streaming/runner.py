@@ -20,7 +20,8 @@ BATCH_BYTES_PER_CORE = 128 << 20
 def read_landing_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that land in a folder, at any depth, as a stream with the declared ``schema``."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(schema).parquet(folder)
 
 
 def upserts(changes: DataFrame, table: KeyedTable, progress: str) -> DataStreamWriter:
@@ -54,7 +55,9 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def backfill(tables: Sequence[DataFrame], writers: Callable[..., Sequence[DataStreamWriter]], n_deliveries: int = 3) -> None:
+def backfill(
+    tables: Sequence[DataFrame], writers: Callable[..., Sequence[DataStreamWriter]], n_deliveries: int = 3
+) -> None:
     """Feed all rows of ``tables`` to a streaming job, which gets one stream per table.
 
     The rows land in several deliveries, in no particular order. After each the job catches up and stops,

@@ -6,4 +6,5 @@ WHERE rfc IS NOT NULL AND ejercicio IS NOT NULL AND identificadordeclaracion IS
 QUALIFY 1 = row_number() OVER (
     PARTITION BY rfc, ejercicio, identificadordeclaracion
     ORDER BY fecha_carga DESC, idejecucionprecarga DESC NULLS LAST, idejecucionnpsi DESC NULLS LAST,
-             idestatuspago DESC NULLS LAST, sat_24006 DESC NULLS LAST, sat_62004 DESC NULLS LAST, sat_64006 DESC NULLS LAST)
+             idestatuspago DESC NULLS LAST, sat_24006 DESC NULLS LAST, sat_62004 DESC NULLS LAST,
+             sat_64006 DESC NULLS LAST)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -23,7 +24,9 @@ VALUES = [
     *["2025-01-31", "2025-01-31T00:00:00", "Peña", "PEÑA", "Pen\N{COMBINING TILDE}a", "\N{GRINNING FACE}", "￮"],
     *['a,"b"\\\r\nc\r', "\n", '"', "#x", "a|b"],
 ]
-NOT_OBJECTS = ["", " \t", "[]", "[{}]", "7", '"x"', "null", "{}", "words", '{"total": 1', '{"total": 1} x', '{"a":1},{"a":2}']
+NOT_OBJECTS = [
+    "", " \t", "[]", "[{}]", "7", '"x"', "null", "{}", "words", '{"total": 1', '{"total": 1} x', '{"a":1},{"a":2}'
+]
 
 # Key, gold target, kind of entry, silver table, silver column, nested column.
 ENTRIES = [
@@ -59,9 +62,9 @@ class Dice(Random):
         return [make() for _ in range(self.randint(0, most))]
 
     def array(self, make, most: int):
-        """Mostly a list of made things; sometimes null, of another kind, or with strangers among them."""
-        items = self.some(make, most) + (self.some(lambda: self.choice([None, 5, "x"]), 1) if self.random() < 0.3 else [])
-        return items if self.random() < 0.93 else None
+        """Mostly a list of made things; sometimes null, or with a stranger at its end."""
+        strangers = [self.choice([None, 5, "x"])] if self.random() < 0.15 else []
+        return self.pick([self.some(make, most) + strangers])
 
     def sparse(self, **members) -> dict:
         return {name: value for name, value in members.items() if self.random() < 0.95}
@@ -99,11 +102,12 @@ def _item(dice: Dice, depth: int = 0) -> dict:
 
 def _document(dice: Dice, rfc: str, year: int, declaration: str, operation: str) -> dict:
     def period() -> dict:
-        operations = [{"Clave": "24006", "Valor": dice.pick([operation] * 6 + ["op0", " op1"])}] * dice.choice([0, 1, 1, 1, 2])
+        number = {"Clave": "24006", "Valor": dice.pick([operation] * 6 + ["op0", " op1"])}
+        listed = [number] * dice.choice([0, 1, 1, 1, 2]) + (dice.array(lambda: _entry(dice), 14) or [])
         return dice.sparse(
             IdDeclaracion=dice.pick([declaration] * 8 + ["d0", "D1", ""]),
             IdEstatusPago=dice.pick(["7", 7, "8"]),
-            Campos=dice.pick([operations + [{"Clave": "99998", "Valor": " 5"}] + (dice.array(lambda: _entry(dice), 14) or [])]),
+            Campos=dice.pick([[*listed, {"Clave": "99998", "Valor": " 5"}]]),
             Moneda=dice.scalar(),
             Notas=dice.pick(["[1]", '{"a": 1}', {"Campos": []}, False]),
             FechaDePAGO="2025-01-31",
@@ -116,7 +120,9 @@ def _document(dice: Dice, rfc: str, year: int, declaration: str, operation: str)
         return dice.sparse(Id=concept_id, Descripcion="Año", Periodos=dice.array(period, 3))
 
     return dice.sparse(
-        RFC=dice.pick([rfc] * 9 + ["aaa"]), Ejercicio=dice.pick([str(year)] * 6 + [year, f"0{year}", "x"]), Conceptos=dice.array(concept, 4)
+        RFC=dice.pick([rfc] * 9 + ["aaa"]),
+        Ejercicio=dice.pick([str(year)] * 6 + [year, f"0{year}", "x"]),
+        Conceptos=dice.array(concept, 4),
     )
 
 
@@ -124,9 +130,11 @@ def _files(dice: Dice) -> list[dict]:
     contents = {}
     for copy in range(60):
         rfc, year, *_ = identity = dice.declaration()
-        name = f"{rfc}-{year}.json"
-        documents = _document(dice, *identity) if dice.random() < 0.7 else dice.array(lambda: _document(dice, *identity), 3)
-        contents[f"{rfc}-{year}_{copy}.json" if name in contents else name] = dice.json_text(documents) or ""
+        name, make = f"{rfc}-{year}.json", partial(_document, dice, *identity)
+        if name in contents:
+            contents[f"{rfc}-{year}_{copy}.json"] = dice.json_text(dice.choice([make(), dice.array(make, 2)])) or ""
+        else:
+            contents[name] = json.dumps([make(), make(), make()])
     contents["AAA-1999.json"] = ""
     return [{"file_name": name, "modified_at": dice.time(), "content": text} for name, text in contents.items()]
 
@@ -145,7 +153,10 @@ def _gold_row(dice: Dice) -> dict:
         "sat_61002": dice.pick([date(2025, 1, 31)]),
         "sat_64002": dice.pick([Decimal(7), Decimal("7.5"), Decimal(0)]),
         "capital_aportado": 5,
-        **{name: dice.amount() for name in ("idestatuspago", "sat_62004", "sat_64001", "sat_64006", "sat_71001", "sat_72001")},
+        **{
+            name: dice.amount()
+            for name in ("idestatuspago", "sat_62004", "sat_64001", "sat_64006", "sat_71001", "sat_72001")
+        },
         **{name: dice.pick(VALUES) for name in ("sat_moneda", "sat_65001", "razonsocial")},
         **{name: dice.pick(PIVOTS, null=0.3) for name in ("sat_0412001", "sat_253016", "sat_0417001")},
     }
@@ -164,7 +175,9 @@ def _silver_row(dice: Dice) -> dict:
         return scalars("claveEstimulo autorizado") | {"aplicaciones": dice.array(lambda: scalars("mes importe"), 2)}
 
     def owners(depth: int) -> dict:
-        return scalars("nombre") | {"socios": [owners(depth - 1), scalars("Nombre")] if depth else [], "cuota": dice.choice([1, 2.5])}
+        return scalars("nombre") | {
+            "socios": [owners(depth - 1), scalars("Nombre")] if depth else [], "cuota": dice.choice([1, 2.5])
+        }
 
     def regime() -> dict | None:
         return dice.pick([{"regimen": dice.pick(VALUES), "obligaciones": dice.pick([[], ["a", None, "a"]])}])
@@ -180,10 +193,16 @@ def _silver_row(dice: Dice) -> dict:
         "fechapresentacion": dice.pick(VALUES),
         "observaciones": dice.pick(VALUES),
         "numerooperacionanterior": dice.pick([f"op{number}" for number in range(9)], null=0.2),
-        "determinacion": dice.json_text(scalars("Ejercicio coeficiente total nuevo") | {"isr": dice.pick([scalars("causado total")])}),
-        "ingresos": dice.json_text(scalars("total") | {"deducciones": {"activos": scalars("inversiones")}, "otros": [1, 2]}),
+        "determinacion": dice.json_text(
+            scalars("Ejercicio coeficiente total nuevo") | {"isr": dice.pick([scalars("causado total")])}
+        ),
+        "ingresos": dice.json_text(
+            scalars("total") | {"deducciones": {"activos": scalars("inversiones")}, "otros": [1, 2]}
+        ),
         "perdidas": dice.json_text({name: loss() for name in members}),
-        "anexo": dice.json_text({"estimulos": dice.array(incentive, 2), "pagosExtranjero": dice.array(lambda: scalars("pais"), 2)}),
+        "anexo": dice.json_text(
+            {"estimulos": dice.array(incentive, 2), "pagosExtranjero": dice.array(lambda: scalars("pais"), 2)}
+        ),
         "estructura": dice.json_text(owners(dice.choice([0, 0, 1, 2, 27]))),
         "domicilio": dice.pick([{"localidad": dice.pick([{"municipio": dice.pick(PIVOTS)}])}], null=0.3),
         "regimenes": dice.pick([dice.some(regime, 2)], null=0.3),
@@ -205,7 +224,12 @@ def write_awkward_lakehouse(folder: Path, seed: int = 3) -> str:
         made = [make(dice) for _ in range(number)]
         return made + dice.sample(made, number // 10)
 
-    pivots = [("101", "Perdidas", "0412001"), ("0101", "Perdidas", "253016"), ("101", "PagosEstimulo", "0417001"), ("140", "Perdidas", "x")]
+    pivots = [
+        ("101", "Perdidas", "0412001"),
+        ("0101", "Perdidas", "253016"),
+        ("101", "PagosEstimulo", "0417001"),
+        ("140", "Perdidas", "x"),
+    ]
     return write_lakehouse(
         folder,
         json_files=_files(dice),
@@ -213,5 +237,8 @@ def write_awkward_lakehouse(folder: Path, seed: int = 3) -> str:
         field_dictionary=_dictionary(dice),
         pivot_keys=[dict(zip(("id_concepto", "nombre_array", "clave_pivote"), row)) for row in pivots],
         **{name: rows(_gold_row, 30) for name in ("gold_returns", "gold_losses", "gold_incentives", "gold_taxpayers")},
-        **{name: rows(_silver_row, 50) for name in ("silver_returns", "silver_losses", "silver_incentives", "silver_taxpayers")},
+        **{
+            name: rows(_silver_row, 50)
+            for name in ("silver_returns", "silver_losses", "silver_incentives", "silver_taxpayers")
+        },
     )

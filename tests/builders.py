@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from cotejo.sources.dictionary import USED_COLUMNS
+
 TEXT, INT, LONG, TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us")
 
 
@@ -26,9 +28,7 @@ _SILVER = {**_SILVER_KEY, "tipoformulario": TEXT, "fecha_carga": TIME}
 SCHEMAS = {
     "json_files": {"file_name": TEXT, "modified_at": TIME, "content": TEXT},
     "run_manifest": {"id_ejecucion": TEXT, **_GOLD_KEY, "concepto": TEXT, "fecha_carga": TIME},
-    "field_dictionary": _typed(
-        TEXT, "id nombre_tabla nombre_campo nombre_base_de_datos tabla_origen campo_origen estado campo_anidado atributo"
-    ),
+    "field_dictionary": dict.fromkeys([*USED_COLUMNS, "atributo"], TEXT),
     "pivot_keys": _typed(TEXT, "id_concepto nombre_array clave_pivote"),
     "gold_returns": {
         **_GOLD,
@@ -47,7 +47,9 @@ SCHEMAS = {
     "silver_returns": {
         **_SILVER,
         "ejercicio": INT,
-        **_typed(TEXT, "tipodeclaracion fechapresentacion numerooperacionanterior observaciones determinacion ingresos"),
+        **_typed(
+            TEXT, "tipodeclaracion fechapresentacion numerooperacionanterior observaciones determinacion ingresos"
+        ),
     },
     "silver_losses": {**_SILVER, "perdidas": TEXT},
     "silver_incentives": {**_SILVER, "anexo": TEXT},
@@ -133,7 +135,9 @@ def write_small_lakehouse(folder: Path) -> str:
     listed = {"run1": ["AAA", "BBB", "CCC"], "run2": ["CCC"], "run3": ["BBB"]}
     return write_lakehouse(
         folder,
-        json_files=[file_of(period({"24006": "op1", "62004": "7.0", "64001": 8, "67001": 1, "71001": 1})), file_of(rfc="BBB")],
+        json_files=[
+            file_of(period({"24006": "op1", "62004": "7.0", "64001": 8, "67001": 1, "71001": 1})), file_of(rfc="BBB")
+        ],
         run_manifest=[{"id_ejecucion": run, "rfc": rfc} for run, taxpayers in listed.items() for rfc in taxpayers],
         field_dictionary=[
             entry("62004", "gold_returns", "silver_returns", "total_2_1"),
@@ -142,5 +146,7 @@ def write_small_lakehouse(folder: Path) -> str:
             entry("71001", "gold_losses", "silver_losses", "factor"),
         ],
         gold_returns=[{"sat_62004": 7, "sat_64001": 9}],
-        silver_returns=[{"determinacion": '{"utilidadFiscal": 9}', "ingresos": '{"total": 7}'}, {"id_ejecucion": "older"}],
+        silver_returns=[
+            {"determinacion": '{"utilidadFiscal": 9}', "ingresos": '{"total": 7}'}, {"id_ejecucion": "older"}
+        ],
     )

@@ -37,19 +37,19 @@ class SqlResults:
 
 
 def _bag(table: pa.Table) -> Counter:
-    columns = (
-        [round(value, 9) if isinstance(value, float) else value for value in column.to_pylist()] for column in table.columns
-    )
-    return Counter(zip(*columns))
+    def comparable(value):
+        return round(value, 9) if isinstance(value, float) else value
+
+    return Counter(zip(*(map(comparable, column.to_pylist()) for column in table.columns)))
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows, with repeats but in any order."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types), found.schema
     found_rows, expected_rows = _bag(found), _bag(expected)
     extra, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
-    assert not (extra or missing), f"{len(extra)} extra, such as {extra[:2]}; {len(missing)} missing, such as {missing[:2]}"
+    assert not (extra or missing), f"{len(extra)} extra: {extra[:2]}; {len(missing)} missing: {missing[:2]}"
 
 
 def tuples(df: DataFrame) -> list[tuple]:

@@ -37,7 +37,8 @@ def test_quantiles_are_gaps_of_nearly_the_right_rank(spark, tables):
         exact = sorted(gaps[row.clave])
         assert (row.n_gaps, row.max_gap) == (len(exact), exact[-1])
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            assert estimate in exact[max(floor((share - 0.005) * len(exact)) - 1, 0) : ceil((share + 0.005) * len(exact))]
+            first, last = max(floor((share - 0.005) * len(exact)), 1), ceil((share + 0.005) * len(exact))
+            assert estimate in exact[first - 1 : last]
 
 
 def check_heavy_taxpayers(spark, tables: SqlResults) -> None:

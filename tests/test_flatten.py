@@ -27,11 +27,9 @@ def test_sibling_arrays_multiply_and_empty_ones_lose_no_row(spark):
 
 
 def test_names_are_unique_whatever_their_case_and_characters(spark):
-    table = small_table(
-        spark,
-        [("t", "u", '{"ID": "a", "Total": "b", "total": "c", "in": {"total": "d"}, "x.`y z": "e", "none": {}}', '{"total": "f"}')],
-        "id string, id_1_1 string, first string, second string",
-    )
+    first = '{"ID": "a", "Total": "b", "total": "c", "in": {"total": "d"}, "x.`y z": "e", "none": {}}'
+    columns = "id string, id_1_1 string, first string, second string"
+    table = small_table(spark, [("t", "u", first, '{"total": "f"}')], columns)
     flat = flatten(table, find_json_columns(table))
     assert flat.first().asDict() == {
         "id": "t",
@@ -46,8 +44,9 @@ def test_names_are_unique_whatever_their_case_and_characters(spark):
 
 
 def test_numbered_members_become_rows_even_if_the_shape_lacks_them(spark):
-    table = small_table(spark, [('{"FILA02": {"v": 1.50}, "fila31": {}, "fila4": 7, "filas": {"v": 0}}',)], "data string")
-    assert tuples(flatten(table, {"data": DataType.fromDDL("struct<fila1: struct<v: string>>")})) == [(2, "1.50"), (31, None)]
+    text = '{"FILA02": {"v": 1.50}, "fila31": {}, "fila4": 7, "filas": {"v": 0}}'
+    flat = flatten(small_table(spark, [(text,)], "data string"), {"data": DataType.fromDDL("fila1 struct<v: string>")})
+    assert tuples(flat) == [(2, "1.50"), (31, None)]
 
 
 def test_numbered_members_of_a_struct_keep_their_types(spark):
@@ -100,7 +99,10 @@ def test_unknown_schemas_flatten_to_the_rows_that_plain_python_gives(spark, gene
     expected = Counter()
     for name in ("silver_returns", "silver_losses", "silver_incentives", "silver_taxpayers"):
         for row in generated.rows(name):
-            parsed = {column: as_object(row.get(column)) for column in ("determinacion", "ingresos", "perdidas", "anexo", "estructura")}
+            parsed = {
+                column: as_object(row.get(column))
+                for column in ("determinacion", "ingresos", "perdidas", "anexo", "estructura")
+            }
             expected.update(tuple(sorted(texts)) for texts in expansions({"table": name} | row | parsed))
     flat = flatten_unknown_schema(spark, generated.folder)
     assert len({name.lower() for name in flat.columns}) == len(flat.columns)

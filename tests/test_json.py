@@ -40,7 +40,8 @@ def test_numbers_keep_their_spelling(spark):
 
 def test_long_texts_are_read_to_their_end(spark):
     text = plain_json.dumps({"filler": ["x\\y", 1] * 200_000})[:-1] + ', "last": 1.50}'
-    assert evaluate(spark, json.parse(json.numbers_as_written("text"), "struct<last: string>")["last"], text=[text]) == ["1.50"]
+    parsed = json.parse(json.numbers_as_written("text"), "struct<last: string>")
+    assert evaluate(spark, parsed["last"], text=[text]) == ["1.50"]
     assert evaluate(spark, F.right(json.skeleton("text"), F.lit(12)), text=[text]) == ['"last": 1.1}']
 
 
@@ -63,7 +64,9 @@ def walked_leaves(spark, trees: list[dict]) -> list[set]:
 
 NAMES = st.text('aAñ1:.,"\\[{ ', max_size=4)
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | NAMES
-TREES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=3), max_leaves=8)
+TREES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=3), max_leaves=8
+)
 
 
 @settings(max_examples=10, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
@@ -80,7 +83,9 @@ def test_walk_reaches_the_bottom_of_a_very_deep_tree(spark):
 
 
 def test_kinds_tell_whole_numbers_by_their_spelling(spark):
-    kinds = {"1": "long", "9" * 45: "long", "1.0": "double", "1e2": "double", '"1"': "string", "null": "null", "[]": "array"}
+    kinds = {
+        "1": "long", "9" * 45: "long", "1.0": "double", "1e2": "double", '"1"': "string", "null": "null", "[]": "array"
+    }
     assert evaluate(spark, json.kind_of(json.parse(json.skeleton("text"))), text=list(kinds)) == list(kinds.values())
 
 

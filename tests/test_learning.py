@@ -33,7 +33,8 @@ def test_risk_ranks_held_out_declarations(spark, data_root, caplog):
 def test_every_compared_declaration_is_labelled(spark, awkward):
     failing = {row["iddeclaracion"] for row in awkward.rows("gold_differences")}
     expected = {(row["iddeclaracion"], row["iddeclaracion"] in failing) for row in awkward.rows("compare_json_gold")}
-    assert sorted(mismatch_risk_model(spark, awkward.folder).select("iddeclaracion", "label").collect()) == sorted(expected)
+    labelled = mismatch_risk_model(spark, awkward.folder).select("iddeclaracion", "label")
+    assert sorted(labelled.collect()) == sorted(expected)
 
 
 def test_held_out_labels_change_no_risk(spark):
@@ -55,7 +56,9 @@ def test_risk_without_both_labels_to_learn_from(spark, training_labels, risk):
 def test_clusters_explain_a_good_part_of_the_failures(spark, tables):
     clustered = cluster_failure_patterns(spark, tables.folder).toPandas()
     failures = tables.result("gold_differences").to_pandas().groupby("iddeclaracion").clave
-    assert dict(zip(clustered.iddeclaracion, clustered.claves)) == {name: ",".join(sorted(set(keys))) for name, keys in failures}
+    assert dict(zip(clustered.iddeclaracion, clustered.claves)) == {
+        name: ",".join(sorted(set(keys))) for name, keys in failures
+    }
     assert clustered.cluster_id.between(0, 7).all()
     assert (clustered.groupby("claves").cluster_id.nunique() == 1).all()
     assert (clustered.groupby("cluster_id").claves.transform("size") == clustered.cluster_size).all()
@@ -74,7 +77,13 @@ def test_planted_errors_are_flagged_and_traced_whatever_the_size_of_the_company(
     for number in range(2000):
         sales = 10 ** dice.uniform(4, 9)
         costs = sales * dice.uniform(0.3, 0.8)
-        row = {"sales": sales, "costs": costs, "profit": sales - costs, "tax": 0.3 * (sales - costs), "ratio": costs / sales}
+        row = {
+            "sales": sales,
+            "costs": costs,
+            "profit": sales - costs,
+            "tax": 0.3 * (sales - costs),
+            "ratio": costs / sales,
+        }
         planted = dice.choice(["profit", "tax", "ratio"]) if number % 20 == 0 else None
         truth = row.get(planted)
         if planted:

@@ -12,10 +12,15 @@ from tests.support import final_plan, tuples
 
 @pytest.fixture
 def fields_of(spark):
-    pivot_keys = small_table(spark, [("101", "Losses", "07")], "id_concepto string, nombre_array string, clave_pivote string")
+    pivot_keys = small_table(
+        spark, [("101", "Losses", "07")], "id_concepto string, nombre_array string, clave_pivote string"
+    )
 
     def melted(*contents):
-        rows = [(f"{number}.json", text if isinstance(text, str) else json.dumps(text)) for number, text in enumerate(contents)]
+        rows = [
+            (f"{number}.json", text if isinstance(text, str) else json.dumps(text))
+            for number, text in enumerate(contents)
+        ]
         files = small_table(spark, rows, "archivo_json string, content string")
         return melt.to_fields(melt.lookup_records(files, pivot_keys))
 
@@ -67,7 +72,9 @@ def test_operation_numbers_reach_all_periods_of_a_declaration_in_its_file_only(f
 def test_damage_costs_only_what_it_touches(fields_of):
     # The cut and mistyped documents are made up for the test.
     sound = json.dumps(document(period({"k": 1.5}))).replace("1.5", "1.50")
-    mistyped = {"Conceptos": [7, {"Periodos": "x"}, {"Periodos": [[], {"Campos": [3, {"Clave": "k", "Valor": "kept"}]}]}]}
+    mistyped = {
+        "Conceptos": [7, {"Periodos": "x"}, {"Periodos": [[], {"Campos": [3, {"Clave": "k", "Valor": "kept"}]}]}]
+    }
     fields = fields_of(sound, sound[:-1], sound + "}", "", [1, mistyped], sound.replace("Conceptos", "conceptos"))
     assert tuples(fields.select("archivo_json", "valor_json")) == [("0.json", "1.50"), ("4.json", "kept")]
 

@@ -20,9 +20,13 @@ from tests.support import assert_same_rows, final_plan, tuples
 def test_rows_are_numbered_in_code_point_order_within_their_group(spark):
     names = {f"{Random(number).choice('aZñ￮😀')}{number}" for number in range(3000)} | {""}
     groups = {"large": sorted(names), "small": sorted(names)[::700]}
-    rows = small_table(spark, [(group, name) for group in groups for name in set(groups[group])], "run string, name string")
+    rows = small_table(
+        spark, [(group, name) for group in groups for name in set(groups[group])], "run string, name string"
+    )
     numbered = number_rows(rows.repartition(5), "name", "number", within=["run"])
-    assert tuples(numbered) == [(group, name, number) for group in groups for number, name in enumerate(groups[group], 1)]
+    assert tuples(numbered) == [
+        (group, name, number) for group in groups for number, name in enumerate(groups[group], 1)
+    ]
 
 
 def test_preceding_values_are_carried_over_gaps_and_days(spark):
@@ -61,7 +65,9 @@ def test_ten_billion_pairs_of_one_key_are_counted_without_being_formed(spark):
 
 def test_close_numerals_agree_across_grid_points(spark):
     def side(name: str, *values: str):
-        return small_table(spark, [("key", 1, [value]) for value in values], f"key string, rule int, {name} array<string>")
+        return small_table(
+            spark, [("key", 1, [value]) for value in values], f"key string, rule int, {name} array<string>"
+        )
 
     rules = small_table(spark, [(1, 0, 0)], "rule int, left_at int, right_at int")
     left, right = side("left_values", "4.9e-10", "-1e-11", "nan"), side("right_values", "5.1e-10", "0", " ")

@@ -87,5 +87,7 @@ def test_other_tables_in_the_catalog_with_a_folder_and_a_csv_dictionary(spark, t
         gold=[GoldTable("Ledger"), GoldTable("absent")],
         silver=[SilverTable("Intake", json_columns={"Payload": ""})],
     )
-    values = three_way_values(spark, layout).select("ruta_oro_precarga", "valor_silver_descarga", "valor_oro_precarga", "valor_json_precarga")
+    values = three_way_values(spark, layout).select(
+        "ruta_oro_precarga", "valor_silver_descarga", "valor_oro_precarga", "valor_json_precarga"
+    )
     assert tuples(values) == [("books.Ledger.SAT_1", "7.10", "6", "5")]

@@ -36,7 +36,9 @@ def test_rows_count_only_once_published_and_a_version_is_taken_once(spark, tmp_p
 def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}
     for change in ({"a": [1, 2], None: [3], "c": [0]}, {"a": [4]}, {"b": [5, 5]}, {None: [6]}, {"b": [7]}):
-        table.upsert(small_table(spark, [(key, n) for key, values in change.items() for n in values], "key string, n int"))
+        table.upsert(
+            small_table(spark, [(key, n) for key, values in change.items() for n in values], "key string, n int")
+        )
         expected |= change
         assert sorted(table.read().collect(), key=lambda row: row.n) == sorted(
             ((key, n) for key, values in expected.items() for n in values), key=lambda row: row[1]
@@ -55,7 +57,9 @@ def test_a_restarted_backlog_leaves_finished_work_alone_and_ignores_half_written
     restarted.work_off()
     finished = snapshot(folder)
     assert after_first_group.items() <= finished.items()
-    assert tuples(restarted.summary()) == [("run1", "DONE", 2, 0, 1, 1), ("run2", "FAILED", 0, 0, 0, 0), ("run3", "DONE", 1, 0, 0, 0)]
+    assert tuples(restarted.summary()) == [
+        ("run1", "DONE", 2, 0, 1, 1), ("run2", "FAILED", 0, 0, 0, 0), ("run3", "DONE", 1, 0, 0, 0)
+    ]
     restarted.work_off()
     assert snapshot(folder) == finished
 
@@ -89,8 +93,12 @@ def test_only_new_files_and_those_with_reloaded_gold_are_validated_again(spark,
     written = {"same": 0, "reloaded": 0, "new": 5}
     folder = write_lakehouse(
         tmp_path,
-        json_files=[file_of(period({"62004": 1}, name), rfc=name, modified_at=day(when)) for name, when in written.items()],
-        gold_returns=[{"rfc": "reloaded", "identificadordeclaracion": "reloaded", "sat_62004": 2, "fecha_carga": day(5)}],
+        json_files=[
+            file_of(period({"62004": 1}, name), rfc=name, modified_at=day(when)) for name, when in written.items()
+        ],
+        gold_returns=[
+            {"rfc": "reloaded", "identificadordeclaracion": "reloaded", "sat_62004": 2, "fecha_carga": day(5)}
+        ],
         field_dictionary=[{"nombre_campo": "SAT_62004"}],
     )
     for until in (day(1), day(9), day(3)):

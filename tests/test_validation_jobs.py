@@ -30,7 +30,8 @@ def test_one_failed_run_stops_no_other_and_all_side_outputs_are_saved(spark, tmp
     def saved(name: str, *columns: str) -> list[tuple]:
         return tuples(spark.read.parquet(f"{result.side_output_folder}/{name}").select(*columns))
 
-    assert tuples(result.report.select("ruta_json_precarga", "valor_json_precarga", "valor_oro_precarga", "estado")) == [
+    verdicts = result.report.select("ruta_json_precarga", "valor_json_precarga", "valor_oro_precarga", "estado")
+    assert tuples(verdicts) == [
         ("0101. 62004", "7.0", "7", "DIFERENTE_FORMATO"),
         ("0101. 64001", "8", "9", "DIFERENTE"),
     ]
@@ -82,14 +83,18 @@ def test_bad_silver_tables_get_a_status_and_stop_nothing(spark, tmp_path):
         ("0101.67001", "ERROR: silver_absent.x", "DIFERENTE", "DIFERENTE"),
         ("0101.71001", "ERROR: silver_losses.factor", "DIFERENTE", "DIFERENTE"),
     ]
-    assert [run[:2] for run in tuples(result.side_outputs["runs"])] == [("run1", "DONE"), ("run2", "FAILED"), ("run3", "FAILED")]
+    assert [run[:2] for run in tuples(result.side_outputs["runs"])] == [
+        ("run1", "DONE"), ("run2", "FAILED"), ("run3", "FAILED")
+    ]
     assert not (tmp_path / "out" / "reports").exists()
 
 
 def test_audit_statements_run_on_the_views_of_a_saved_validation(spark, tmp_path):
     folder = write_small_lakehouse(tmp_path)
     result = validate_against_silver(Lakehouse(spark, folder), str(tmp_path / "out"), "run1", save_report=True)
-    assert [row["ruta_json_precarga"] for row in read_csv(result.report_files["run1"])] == ["0101.67001", "0101.71001", "0101.62004", "0101.64001"]
+    assert [row["ruta_json_precarga"] for row in read_csv(result.report_files["run1"])] == [
+        "0101.67001", "0101.71001", "0101.62004", "0101.64001"
+    ]
     (audit,) = silver_audit_statements(spark, folder).where("status = 'ENCONTRADO'").collect()
     assert tuples(spark.sql(audit.statement)) == [("9",)]
 
@@ -100,7 +105,9 @@ def test_saved_reports_hold_every_cell_in_order_for_any_csv_reader(spark, settin
     saved = Counter()
     for execution, path in result.report_files.items():
         rows = read_csv(path)
-        order = [(int(row["numero_json"]), row["ruta_oro_precarga"].split(".")[1], row["ruta_json_precarga"]) for row in rows]
+        order = [
+            (int(row["numero_json"]), row["ruta_oro_precarga"].split(".")[1], row["ruta_json_precarga"]) for row in rows
+        ]
         assert order == sorted(order)
         saved.update((execution, *row.values()) for row in rows)
     assert saved == Counter(tuple(map(str, row.values())) for row in tables.rows("json_vs_gold_validation"))
@@ -111,7 +118,9 @@ def test_published_reports_read_back_whole_and_earlier_ones_stay(spark, awkward,
     assert_same_rows(first.drop("report_name"), awkward.result("report_figures"))
     reports = first.collect()
     for report in reports:
-        assert re.fullmatch(re.escape(report.id_ejecucion) + r"_\d\d-\d\d-\d{4}_\d\d-\d\d-\d\d\.csv", report.report_name)
+        assert re.fullmatch(
+            re.escape(report.id_ejecucion) + r"_\d\d-\d\d-\d{4}_\d\d-\d\d-\d\d\.csv", report.report_name
+        )
 
     earlier = {path: path.read_bytes() for path in Path(tmp_path).iterdir()}
     publish_report_csv(spark, awkward.folder, reports[0].id_ejecucion, str(tmp_path))

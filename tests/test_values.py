@@ -63,7 +63,8 @@ def plain_verdict(left: str, right: str) -> str:
     return FORMAT_ONLY if close else DIFFERENT
 
 
-NEAR_NUMERALS = st.text("0001.e-+ \t_dnf", max_size=5) | st.from_regex(r" ?[+-]?0{0,2}[01]\.?0?(e-?[01])?", fullmatch=True)
+NUMERALS = st.from_regex(r" ?[+-]?0{0,2}[01]\.?0?(e-?[01])?", fullmatch=True)
+NEAR_NUMERALS = NUMERALS | st.text("01.e-+ \t_dnf", max_size=5)
 
 
 @settings(max_examples=15, deadline=None, database=None)
@@ -89,7 +90,9 @@ def test_every_way_of_writing_no_value_is_cleaned_to_one_marker(spark):
 
 
 def test_value_patterns(spark):
-    patterns = {None: "MISSING", "on 2025-01-31": "DATE", " TRUE": "BOOLEAN", "-07": "INTEGER", "7e0": "NUMBER", "7,0": "TEXT"}
+    patterns = {
+        None: "MISSING", "on 2025-01-31": "DATE", " TRUE": "BOOLEAN", "-07": "INTEGER", "7e0": "NUMBER", "7,0": "TEXT"
+    }
     check(spark, value_pattern, patterns)
 
 
