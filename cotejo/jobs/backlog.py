@@ -138,7 +138,8 @@ def declaration_findings(lake: Lakehouse) -> DataFrame:
         .groupBy(*DeclarationResults.KEY)
         .agg(F.count("*").alias("n_fields"), count_of("estado", words.DIFFERENT).alias("n_diferente"))
     )
-    runs = join_summary(manifest.named_files(lake.manifest), manifest.execution_starts(lake.manifest), ["id_ejecucion"])
+    named, starts = manifest.named_files(lake.manifest), manifest.execution_starts(lake.manifest)
+    runs = join_summary(named, starts, ["id_ejecucion"], may_be_small=True)
     return per_declaration.join(runs, "archivo_json")
 
 

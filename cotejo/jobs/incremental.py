@@ -96,7 +96,7 @@ class FileFindings:
         lake, since = self._lake.as_of(until), self.cutoff
         if since is not None and until <= since:
             return
-        files = lake.files.select("archivo_json", "content")
+        files = lake.contents
         if since is not None:
             files = materialize(keep_matching(files, self._changed(lake, since)), "changed")
         counts = (

@@ -28,7 +28,7 @@ from cotejo.operators.totals import lookup_counts, totals_by_layer
 from cotejo.plans import stages
 from cotejo.plans.documents import FIELD_COLUMNS, UNPROCESSED_COLUMNS
 from cotejo.scaling import concurrently
-from cotejo.sinks.files import read_reports, write_reports
+from cotejo.sinks.files import identify_reports, read_reports, write_reports
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize, scratch_folder, write_table
 
@@ -96,7 +96,7 @@ def validate_against_silver(
     """
     fetch = _fetch(lake, execution_id)
     files = fetch.run_files()
-    others = lake.files.drop("modified_at").join(fetch.available, "archivo_json", "left_anti")
+    others = lake.contents.join(fetch.available, "archivo_json", "left_anti")
     trace = stages.SilverTrace(lake, files if own_files_only else union_all([files, others]))
     records = trace.records.where(F.isnotnull("id_ejecucion"))
 
@@ -205,9 +205,9 @@ def publish_report_csv(
         F.sum(F.length(F.concat_ws("", "valor_json_precarga", "valor_oro_precarga"))).alias("value_chars"),
         F.sum(F.hash(*(or_empty(F.col(name).cast("string")) for name in columns))).alias("checksum"),
     ]
-    read_back = read_reports(spark, list(paths.values()), columns)
-    tallies = [read_back.groupBy("id_ejecucion", "report_name"), rows.groupBy("id_ejecucion")]
-    saved, unsaved = concurrently(spark, lambda tally: materialize(tally.agg(*figures), "figures"), tallies)
+    read_back = read_reports(spark, list(paths.values()), columns).groupBy("report_uri").agg(*figures)
+    tallies = [identify_reports(read_back), rows.groupBy("id_ejecucion").agg(*figures)]
+    saved, unsaved = concurrently(spark, partial(materialize, label="figures"), tallies)
     damaged = unsaved.join(saved, unsaved.columns, "left_anti").first()
     if damaged:
         raise IntegrityError(f"the saved report of execution {damaged.id_ejecucion} differs from its rows")

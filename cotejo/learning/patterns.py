@@ -42,6 +42,7 @@ def cluster_failure_patterns(spark: SparkSession, source: Source, n_clusters: in
     failing = materialize(differences.groupBy("iddeclaracion").agg(failing_keys), "failing")
     clustered = cluster_patterns(failing.groupBy("keys").agg(F.count("*").alias("weight")), n_clusters)
     sizes = clustered.groupBy("cluster_id").agg(F.sum("weight").alias("cluster_size"))
-    return join_summary(failing, join_summary(clustered, sizes, ["cluster_id"]), ["keys"]).select(
+    clustered = join_summary(clustered, sizes, ["cluster_id"], may_be_small=True)
+    return join_summary(failing, clustered, ["keys"], may_be_small=True).select(
         "iddeclaracion", F.array_join("keys", ",").alias("claves"), "cluster_id", "cluster_size"
     )

@@ -31,8 +31,7 @@ def split_documents(files: DataFrame, period: str = melt.ANY_PERIOD) -> DataFram
 def describe_documents(files: DataFrame) -> DataFrame:
     """One row per document or unreadable file, with the file's size and the document's header and extent."""
     concepts = F.col("document.Conceptos")
-    sized = files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
-    return split_documents(sized, UNREAD_PERIOD).select(
+    return split_documents(files, UNREAD_PERIOD).select(
         "archivo_json",
         "doc_index",
         F.isnotnull("document").alias("readable"),

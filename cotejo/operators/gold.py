@@ -147,7 +147,7 @@ def execution_ids(mapped_fields: DataFrame, tables: Tables) -> DataFrame:
     )
     ranked_pair = F.struct(F.isnull(download), download, F.isnull(execution), execution)
     offers = _stacked(mapped_fields, tables, dict.fromkeys(("iddeclaracion", execution, download), "string"))
-    offers = offers.select("iddeclaracion", "tabla", ranked_pair.alias("pair"))
+    offers = offers.select("iddeclaracion", "tabla", ranked_pair.alias("pair")).distinct()
     return (
         named.join(offers, ["iddeclaracion", "tabla"], "left")
         .groupBy("iddeclaracion")

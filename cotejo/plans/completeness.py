@@ -154,7 +154,7 @@ def manifest_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
     counts = ["n_executions", "n_declarations"]
     return (
-        manifest.file_sizes(lake.files)
+        lake.files.select("archivo_json", "size_bytes")
         .join(named, "archivo_json", "full")
         .select("archivo_json", status.alias("status"), "size_bytes", *counts)
         .fillna(0, counts)
@@ -169,7 +169,7 @@ def stale_documents(spark: SparkSession, source: Source) -> DataFrame:
         for name, table in lake.gold.items()
     )
     return (
-        join_summary(loads.groupBy(*loads.columns).count(), lake.files.drop("content"), ["archivo_json"], "inner")
+        join_summary(loads.groupBy(*loads.columns).count(), lake.file_times, ["archivo_json"], "inner")
         .where(F.col(LOAD_TIME) > F.col("modified_at"))
         .groupBy("archivo_json", "modified_at")
         .agg(

@@ -11,7 +11,7 @@ from cotejo.operators import gold, mapping
 from cotejo.operators.relational import unpivot_text
 from cotejo.plans import stages
 from cotejo.plans.documents import FIELD_COLUMNS
-from cotejo.scaling import join_summary
+from cotejo.scaling import join_summary, keep_matching
 from cotejo.sources.lakehouse import Lakehouse, Source
 
 
@@ -116,8 +116,8 @@ def suggest_field_mappings(
         mapping.unmapped(stages.fields(lake), stages.targets(lake))
         .select("clave", "iddeclaracion", trimmed("valor_json").alias("value"))
         .where(is_telling)
-        .join(returns, "iddeclaracion", "left_semi")
         .distinct()
+        .transform(keep_matching, returns.select("iddeclaracion"))
     )
     holders = (
         unpivot_text(returns, ["iddeclaracion"], gold.value_columns(returns), "gold_column")

@@ -18,6 +18,7 @@ from cotejo.scaling import join_summary
 from cotejo.sources.lakehouse import Lakehouse, Source
 
 _OPERATION = ["rfcdeclarante", "numerooperacion"]
+_SKETCHES_PER_MERGE = 256
 _STEP = "struct<column_name: string, new_value: string, previous: struct<id: string, value: string>>"
 
 
@@ -116,18 +117,22 @@ def amendment_chains(spark: SparkSession, source: Source, table: str = "silver_r
 def approx_heavy_taxpayers(spark: SparkSession, source: Source, share: float = 0.01) -> DataFrame:
     """The taxpayers that hold at least ``share`` of a silver table, and so would dominate a run.
 
-    Each task keeps a frequent-items sketch, and only sketches are shuffled. Their error is far below the
+    Each task keeps a frequent-items sketch, and the sketches are merged in two steps. Their error is below the
     margin by which the threshold is lowered, so no heavy taxpayer is missed.
     """
     threshold = 0.75 * share
     n_candidates = int(2 / share)
     tables = Lakehouse(spark, source).silver
     taxpayers = union_all(table.select(F.lit(name).alias("tabla"), "rfcdeclarante") for name, table in tables.items())
-    frequent = F.expr(f"approx_top_k(rfcdeclarante, {n_candidates}, {50 * n_candidates})")
+    sketch = F.expr(f"approx_top_k_accumulate(rfcdeclarante, {10 * n_candidates})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {n_candidates})")
     return (
         taxpayers.where(F.isnotnull("rfcdeclarante"))
+        .withColumn("task_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("tabla", "task_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
         .groupBy("tabla")
-        .agg(frequent.alias("frequent"), F.count("*").alias("n_rows"))
+        .agg(frequent.alias("frequent"), F.sum("n_rows").alias("n_rows"))
         .select("tabla", F.inline("frequent").alias("rfcdeclarante", "approx_rows"), "n_rows")
         .where(F.col("approx_rows") >= threshold * F.col("n_rows"))
     )

@@ -24,7 +24,7 @@ SMALL_RUN_SHARE = 0.25
 
 def published(lake: Lakehouse, files: DataFrame | None = None) -> DataFrame:
     """Files in a layout that lets every core parse."""
-    return spread(lake.files.drop("modified_at") if files is None else files)
+    return spread(lake.contents if files is None else files)
 
 
 def file_numbers(lake: Lakehouse) -> DataFrame:

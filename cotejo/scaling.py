@@ -48,27 +48,26 @@ def task_count(table: DataFrame) -> int:
     return max(2 * cores(table), stored_bytes(table) // ROW_GROUP_BYTES)
 
 
-def _join_splittably(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A join in which adaptive execution can split the partition of a key that is hot in ``rows``.
-
-    It does so only if both sides come straight from a shuffle, which an aggregate doesn't. Adding the keys'
-    hash to the join gives the summary that shuffle, and gives the sort a cheap first column.
-    """
-    hashed = F.xxhash64(*keys).alias("_key_hash")
-    return rows.select("*", hashed).join(summary.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", may_be_small: bool = False
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``summary`` that is aggregated by those keys.
 
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which an aggregate
+    doesn't. Adding the keys' hash to the join gives the summary that shuffle, and the sort a cheap first column.
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``summary`` that has one row per key.
-
-    The summary grows with the data and Spark can only guess its size, so it is never broadcast.
+    Spark guesses the size of wide or exploded summaries far too low, so it may weigh a broadcast against its size
+    limit only for those that ``may_be_small``.
     """
-    return _join_splittably(rows, summary.hint("merge"), keys, how)
+    hashed = F.xxhash64(*keys).alias("_key_hash")
+    right = (summary if may_be_small else summary.hint("merge")).select("*", hashed)
+    return rows.select("*", hashed).join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in all its columns. A key may be hot on either side."""
-    return _join_splittably(rows, keys.distinct(), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+    matching = join_summary(rows, keys.distinct(), keys.columns, "left_semi", may_be_small=True)
+    return matching.select(*map(quoted, rows.columns))
 
 
 def flag_matching(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

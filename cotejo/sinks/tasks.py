@@ -55,12 +55,11 @@ def write_texts(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
-def join_parts(folder_uri: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row of name and part files, stream the header and the parts into one file."""
-    system, folder = _locate(folder_uri)
+def join_parts(header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row of folder, name and part files, stream the header and the parts into one file."""
     for batch in batches:
-        for name, parts in zip(*batch.to_pydict().values()):
-            with _new_file(system, folder, name) as output:
+        for folder_uri, name, parts in zip(*batch.to_pydict().values()):
+            with _new_file(*_locate(folder_uri), name) as output:
                 output.write(header)
                 for part_system, part in map(_locate, parts):
                     with part_system.open_input_stream(part, compression=None) as content:

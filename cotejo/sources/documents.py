@@ -28,7 +28,7 @@ def _listed_uris(scan: DataFrame) -> DataFrame:
 
 
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``archivo_json``, ``modified_at`` and the unchanged ``content`` of every ``.json`` file.
+    """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every ``.json`` file.
 
     Spark would give each task only a few dozen small files, so its tasks are merged. Its scan skips empty
     files, so they are taken from its listing; their time is unknown.
@@ -37,9 +37,10 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     filled = scan.select(
         original_name(F.col("_metadata.file_path")).alias("archivo_json"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("content"),
     )
     filled = filled.coalesce(task_count(scan))
     listed = _listed_uris(scan).select(original_name(F.col("value")).alias("archivo_json"))
-    empty = listed.join(filled, "archivo_json", "left_anti").withColumn("content", F.lit(""))
+    empty = listed.join(filled, "archivo_json", "left_anti").selectExpr("*", "0L AS size_bytes", "'' AS content")
     return filled.unionByName(empty, allowMissingColumns=True)

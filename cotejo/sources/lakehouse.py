@@ -64,10 +64,20 @@ class Lakehouse:
 
     @cached_property
     def files(self) -> DataFrame:
-        """The published files: ``archivo_json``, ``modified_at`` and ``content``."""
+        """The published files: ``archivo_json``, ``modified_at``, ``size_bytes`` and ``content``."""
         if self.layout.documents_folder is not None:
             return read_document_folder(self.spark, self.layout.documents_folder)
-        return self.table(self.layout.files_table).selectExpr("file_name AS archivo_json", "modified_at", "content")
+        return self.table(self.layout.files_table).selectExpr(
+            "file_name AS archivo_json", "modified_at", "bigint(octet_length(content)) AS size_bytes", "content"
+        )
+
+    @property
+    def contents(self) -> DataFrame:
+        return self.files.select("archivo_json", "content")
+
+    @property
+    def file_times(self) -> DataFrame:
+        return self.files.select("archivo_json", "modified_at")
 
     @cached_property
     def manifest(self) -> DataFrame:

@@ -10,6 +10,7 @@ from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,15 +35,20 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")
 
+    def _listing(self) -> dict[str, JavaObject]:
+        statuses = self._fs.listStatus(self._path) if self._fs.exists(self._path) else []
+        named = {status.getPath().getName(): status for status in statuses}
+        return {name: status for name, status in named.items() if not name.startswith(("_", "."))}
+
     def names(self) -> list[str]:
         """The entries that Spark doesn't treat as hidden; none if the folder doesn't exist."""
-        if not self._fs.exists(self._path):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._listing())
+
+    def sizes(self) -> dict[str, int]:
+        return {name: status.getLen() for name, status in self._listing().items()}
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))

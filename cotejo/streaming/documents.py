@@ -64,7 +64,7 @@ def stream_validate_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Stream all published files through a :class:`DocumentValidator` and return each file's counts."""
     lake = Lakehouse(spark, source)
     validator = DocumentValidator(spark, lake.layout, scratch_folder(spark, "validator"))
-    backfill([lake.files], validator.writers)
+    backfill([lake.files.drop("size_bytes")], validator.writers)
     return validator.counts()
 
 
@@ -109,5 +109,5 @@ def stream_manifest_arrivals(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the manifest and the files through an :class:`ArrivalMonitor` and return each file's status."""
     lake = Lakehouse(spark, source)
     monitor = ArrivalMonitor(spark, scratch_folder(spark, "arrivals"))
-    backfill([lake.manifest, lake.files.drop("content")], monitor.writers)
+    backfill([lake.manifest, lake.file_times], monitor.writers)
     return monitor.read()

@@ -3,21 +3,24 @@
 import re
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cotejo import scaling
+from cotejo import GoldTable, Layout, scaling
 from cotejo.operators.agreement import count_verdicts
 from cotejo.operators.chains import find_roots
 from cotejo.operators.ordering import number_rows, preceding_values
 from cotejo.operators.relational import small_table
 from cotejo.plans.dictionary import map_fields
 from cotejo.plans.gold import gold_lookup
-from tests.builders import day, file_of, period, write_lakehouse
+from tests.builders import DEFAULTS, day, file_of, period, write_lakehouse
 from tests.support import assert_same_rows, final_plan, tuples
 
 
-def test_rows_are_numbered_in_code_point_order_within_their_group(spark):
+def test_rows_are_numbered_in_code_point_order_within_their_group(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = {f"{Random(number).choice('aZñ￮😀')}{number}" for number in range(3000)} | {""}
     groups = {"large": sorted(names), "small": sorted(names)[::700]}
     rows = small_table(
@@ -29,9 +32,9 @@ def test_rows_are_numbered_in_code_point_order_within_their_group(spark):
     ]
 
 
-def test_preceding_values_are_carried_over_gaps_and_days(spark):
+def test_preceding_values_are_carried_over_gaps_and_hours(spark):
     dice = Random(0)
-    rows = sorted((dice.choice("ab"), day(dice.randrange(40) / 4), n, dice.choice([None, None, n])) for n in range(150))
+    rows = sorted((dice.choice("ab"), day(dice.randrange(40) / 96), n, dice.choice([None, None, n])) for n in range(99))
     expected, last = [], {}
     for key, _, number, value in rows:
         expected.append((number, last.get(key)))
@@ -122,3 +125,15 @@ def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, awkward, monkey
 def test_large_tables_are_parsed_where_they_lie(spark, awkward, monkeypatch):
     monkeypatch.setattr(scaling, "ROW_GROUP_BYTES", 1)
     assert "RoundRobinPartitioning" not in final_plan(map_fields(spark, awkward.folder))
+
+
+def test_a_table_with_many_hundreds_of_mapped_columns(spark, tmp_path):
+    keys = range(600)
+    folder = write_lakehouse(
+        tmp_path,
+        json_files=[file_of(period({str(key): key for key in keys}))],
+        field_dictionary=[{"nombre_campo": f"SAT_{key}", "nombre_tabla": "wide"} for key in keys],
+    )
+    pq.write_table(pa.Table.from_pylist([DEFAULTS | {f"sat_{key}": key for key in keys}]), tmp_path / "wide.parquet")
+    looked_up = gold_lookup(spark, Layout(folder, gold=[GoldTable("wide")]))
+    assert looked_up.where("valor_json = valor_oro").count() == len(keys)

@@ -27,7 +27,7 @@ def test_documents_of_any_name_and_content_survive_a_folder(spark, tmp_path):
     table = small_table(spark, files, "archivo_json string, content string")
     assert write_documents(table, folder) == len(files)
     (tmp_path / "with space" / "notes.txt").write_text("no document")
-    assert tuples(read_document_folder(spark, folder).drop("modified_at")) == files
+    assert tuples(read_document_folder(spark, folder).select("archivo_json", "content")) == files
     assert [path.name for path in tmp_path.iterdir()] == ["with space"]
     with pytest.raises(InputError, match="not empty"):
         write_documents(table, folder)

@@ -14,6 +14,7 @@ from cotejo.jobs import validation
 from cotejo.jobs.validation import publish_report_csv, validate_against_gold, validate_against_silver
 from cotejo.layout import ANNUAL_GOLD, ANNUAL_SILVER
 from cotejo.plans.silver import silver_audit_statements
+from cotejo.sinks import files
 from tests.builders import write_small_lakehouse
 from tests.support import assert_same_rows, tuples
 
@@ -128,6 +129,20 @@ def test_published_reports_read_back_whole_and_earlier_ones_stay(spark, awkward,
     assert {path: path.read_bytes() for path in earlier} == earlier
 
 
+def test_a_report_too_large_for_one_file_becomes_a_folder_of_ordered_volumes(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(files, "VOLUME_BYTES", 1500)
+    rows = spark.range(1000).selectExpr("IF(id = 0, 'small', 'large') AS id_ejecucion", "id AS number")
+    paths = files.write_reports(rows, ["number"], ["number"], str(tmp_path))
+
+    volumes = sorted(Path(paths["large"].removeprefix("file:")).iterdir())
+    assert len(volumes) > 2
+    assert [int(row["number"]) for volume in volumes for row in read_csv(str(volume))] == list(range(1, 1000))
+    counts = files.read_reports(spark, list(paths.values()), ["number"]).groupBy("report_uri").count()
+    assert tuples(files.identify_reports(counts).drop("report_name")) == [("large", 999), ("small", 1)]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_a_report_that_reads_back_differently_is_an_error(spark, tmp_path, monkeypatch):
     read = validation.read_reports
     monkeypatch.setattr(validation, "read_reports", lambda *args: read(*args).replace("7.0", "7.1"))
