@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -44,6 +45,20 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _describe(query: Callable[..., DataFrame]) -> str:
+    options = list(inspect.signature(query).parameters)[2:]
+    return f"{query.__name__}({', '.join(options)})\n    {inspect.getdoc(query).splitlines()[0]}"
+
+
+def _option(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--layout", help="TOML file that names the tables (default: the annual returns)")
@@ -64,7 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[inputs], help="run any query or job by name")
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="see the command 'list'")
     query.add_argument("--output", help="new Parquet table for the result (default: show its first rows)")
-    commands.add_parser("list", help="list the queries and jobs")
+    query.add_argument(
+        "--set", action="append", default=[], type=_option, metavar="NAME=VALUE", help="a parameter of the query"
+    )
+    commands.add_parser("list", help="list the queries and jobs with their parameters")
     return parser
 
 
@@ -92,7 +110,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         backlog = Backlog(lake, args.output)
         backlog.work_off(args.group_size)
         return _report_runs(backlog.summary())
-    result = available_queries()[args.name](spark, lake.layout)
+    result = available_queries()[args.name](spark, lake.layout, **dict(args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -104,8 +122,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit code is 1 if some executions failed and 2 if the input is unusable."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, function in sorted(available_queries().items()):
-            print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
+        print("\n".join(sorted(map(_describe, available_queries().values()))))
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cotejo").setLevel(logging.INFO)

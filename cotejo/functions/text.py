@@ -34,12 +34,13 @@ def quoted(name: str) -> str:
 
 def column_text(name: str) -> Column:
     """A column as text: decimals with all declared places, dates as yyyy-MM-dd."""
-    return F.expr(f"CAST({quoted(name)} AS STRING)")
+    return F.expr(f"string({quoted(name)})")
 
 
 def text_array(names: Iterable[str]) -> Column:
     """Several columns as one array of texts."""
-    return F.array(*map(column_text, names)).cast("array<string>")
+    texts = ", ".join(f"string({quoted(name)})" for name in names)
+    return F.expr(f"CAST(array({texts}) AS ARRAY<STRING>)")
 
 
 def trimmed(text: Text) -> Column:

@@ -14,7 +14,7 @@ from cotejo.jobs.validation import RUN_COLUMNS
 from cotejo.operators import manifest, reports
 from cotejo.operators.relational import in_batches
 from cotejo.plans import stages
-from cotejo.scaling import join_summary
+from cotejo.scaling import broadcast_if_small, join_summary
 from cotejo.sinks.tables import Commit, CommitLog, KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize, scratch_folder, scratch_scope
@@ -102,7 +102,7 @@ class DeclarationResults:
         """
         merged = self._table.log.read("executions")
         if merged is not None:
-            findings = findings.join(merged, "id_ejecucion", "left_anti")
+            findings = findings.join(broadcast_if_small(merged, merged), "id_ejecucion", "left_anti")
             if findings.isEmpty():
                 return
         order = ("started_at", "id_ejecucion")

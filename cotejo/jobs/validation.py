@@ -63,7 +63,7 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
     """Check the fields of one execution, or of all, against gold and save a CSV report per run.
 
     A run without any file fails alone, unless it is the only one asked for. The side outputs are
-    ``runs``, ``totals``, ``unprocessed``, ``unmapped`` and ``not_found``.
+    ``runs``, ``totals``, ``unprocessed``, ``unmapped``, ``not_found`` and ``lookup_errors``.
     """
     fetch = _fetch(lake, execution_id)
     files = fetch.run_files()
@@ -75,6 +75,7 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
         "unprocessed": _unprocessed(lake, files),
         "unmapped": checked.where(F.col("status") == words.UNMAPPED).select("id_ejecucion", *FIELD_COLUMNS),
         "not_found": reports.misses(checked.where(F.col("status") == words.NOT_FOUND), keep=RUN_COLUMNS),
+        "lookup_errors": reports.lookup_errors(checked, keep=["id_ejecucion"]),
     }
     return _save(rows, side_outputs, output, save_report=True)
 

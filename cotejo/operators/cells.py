@@ -1,14 +1,13 @@
 """One join that answers any number of "this column of that table, under this key" questions.
 
-All tables of a layer are aggregated into an index with one row per key. The row holds an array of
-*cells*, one per table column that can be asked for, and a question is answered by the cell in its
-column's *slot*. The index is as wide as the dictionary, however many rows share a key, and the tables
-are never unpivoted into a row per value.
+All tables of a layer are aggregated into an index with one row per key. The row holds an array of *cells*, one per
+table column that can be asked for, and a question is answered by the cell in its column's *slot*. The index is as
+wide as the dictionary, however many rows share a key, and the tables are never unpivoted into a row per value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -16,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.functions.literals import constant
-from cotejo.functions.text import column_text, or_empty, text_array
+from cotejo.functions.text import or_empty, text_array
 from cotejo.operators.relational import Tables, union_all
 from cotejo.scaling import join_summary
 
+# A lookup without a pivot has the empty text in both.
 _PIVOT = ("_pivot_column", "_pivot_value")
 
 
@@ -35,7 +35,7 @@ class ColumnsInUse:
         """Look up two one-column frames of names. Only names in the tables' schemas are collected."""
         existing = constant(sorted({name for table in tables.values() for name in table.columns}), "array<string>")
         names = union_all(
-            frame.select(F.lower(frame.columns[0]).alias("name"), F.lit(is_pivot).alias("is_pivot"))
+            frame.toDF("name").selectExpr("lower(name) AS name", f"{is_pivot} AS is_pivot")
             for frame, is_pivot in ((values, False), (pivots, True))
         )
         found = names.where(F.array_contains(existing, F.col("name"))).distinct().collect()
@@ -46,14 +46,16 @@ class ColumnsInUse:
 
 
 class CellIndex:
-    """The cells of ``tables`` by ``keys``, alone and narrowed by each pivot column.
+    """The cells of ``tables`` by key, alone and narrowed by each pivot column.
 
-    A cell is a struct of ``value`` (as text) and the ``companions`` of the row it came from. Among
-    rows that share a key the least cell wins, so answers don't depend on the order of the rows.
+    ``keys`` maps each key column of the requests to the SQL expression that gives it in the tables. A cell is a
+    struct of ``value``, as text, and the ``companions`` of the row that it came from. Among rows that share a key the
+    least cell wins, so answers don't depend on the order of the rows.
     """
 
-    def __init__(self, tables: Tables, keys: Sequence[str], in_use: ColumnsInUse, companions: Sequence[str] = ()):
-        self._keys = list(keys)
+    def __init__(self, tables: Tables, keys: Mapping[str, str], in_use: ColumnsInUse, companions: Sequence[str] = ()):
+        self._tables = tables
+        self._keys = keys
         self._pivots = in_use.pivots
         self._companions = companions
         self._slots: dict[str, dict[str, int]] = {}
@@ -66,40 +68,42 @@ class CellIndex:
         """The slot of a table and column named in any case. Meant for the dictionary, not for every field."""
         return constant(self._slots, "map<string, map<string, int>>")[F.lower(table)][F.lower(column)]
 
-    def attach(self, requests: DataFrame, tables: Tables, pivot_column: Column, alias: str) -> DataFrame:
-        """Add the array of cells for each request's keys and, unless ``pivot_column`` is null, its ``valor_pivote``.
+    def attach(self, requests: DataFrame, pivot_column: Column, alias: str) -> DataFrame:
+        """Add the array of cells for each request's key and, unless ``pivot_column`` is null, its ``valor_pivote``.
 
-        ``tables`` are the indexed tables with the key columns added. The array, or a cell in it, is null where no
-        row matches.
+        The array, or a cell in it, is null where no row matches.
         """
         if not self._slots:
             cell_type = ", ".join(f"{name}: string" for name in ("value", *self._companions))
             return requests.withColumn(alias, F.lit(None).cast(f"array<struct<{cell_type}>>"))
         pivot_value = F.when(pivot_column.isNull(), "").otherwise(F.col("valor_pivote"))
         keyed = requests.withColumns(dict(zip(_PIVOT, (or_empty(pivot_column), pivot_value))))
-        return join_summary(keyed, self._index(tables, alias), [*self._keys, *_PIVOT]).drop(*_PIVOT)
+        return join_summary(keyed, self._index(alias), [*self._keys, *_PIVOT]).drop(*_PIVOT)
 
-    def _index(self, tables: Tables, alias: str) -> DataFrame:
-        candidates = union_all(self._candidates(number, name, tables[name]) for number, name in enumerate(self._slots))
-        companions = "".join(f", {name}" for name in self._companions)
+    def _index(self, alias: str) -> DataFrame:
+        key = [*self._keys, *_PIVOT]
+        candidates = union_all(self._candidates(number, name) for number, name in enumerate(self._slots))
+        companions = "".join(f", string({name}) AS {name}" for name in self._companions)
         least_cells = ", ".join(
             f"min(IF(_table = {number}, struct(_values[{position}] AS value{companions}), NULL))"
             for number, columns in enumerate(self._slots.values())
             for position in range(len(columns))
         )
-        return candidates.groupBy(*self._keys, *_PIVOT).agg(F.expr(f"array({least_cells})").alias(alias))
+        return (
+            candidates.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+            .groupBy(*key)
+            .agg(F.expr(f"array({least_cells})").alias(alias))
+        )
 
-    def _candidates(self, number: int, name: str, table: DataFrame) -> DataFrame:
-        """A table's rows, each once without a pivot and once per pivot column that it fills."""
-        pivots = [F.struct(F.lit(""), F.lit(""))]
-        pivots += [F.struct(F.lit(column), column_text(column)) for column in table.columns if column in self._pivots]
+    def _candidates(self, number: int, name: str) -> DataFrame:
+        """A table's rows, each once without a pivot and once per pivot column."""
+        table = self._tables[name]
+        pivots = [column for column in table.columns if column in self._pivots]
+        by_pivot = F.arrays_zip(constant(["", *pivots], "array<string>"), F.array_prepend(text_array(pivots), ""))
         return table.select(
-            *self._keys,
-            F.inline(F.array(*pivots)).alias(*_PIVOT),
+            *(F.expr(f"{source} AS {key}") for key, source in self._keys.items()),
+            *(F.expr(column if column in table.columns else f"NULL AS {column}") for column in self._companions),
+            F.inline(by_pivot).alias(*_PIVOT),
             F.lit(number).alias("_table"),
             text_array(self._slots[name]).alias("_values"),
-            *(
-                (column_text(column) if column in table.columns else F.lit(None).cast("string")).alias(column)
-                for column in self._companions
-            ),
-        ).where(" AND ".join(f"{key} IS NOT NULL" for key in (*self._keys, *_PIVOT)))
+        )

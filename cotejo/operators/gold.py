@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from cotejo.functions.text import or_empty
 from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME
 from cotejo.operators import mapping, melt
 from cotejo.operators.cells import CellIndex, ColumnsInUse
-from cotejo.operators.relational import Tables, small_table, union_all, unpivot_text
+from cotejo.operators.relational import Tables, union_all, unpivot_text
 from cotejo.scaling import flag_matching, keep_matching
 
-# A declaration's key, under the names that it has on both sides of a lookup.
-DECLARATION_KEY = ("iddeclaracion", "rfc", "fiscal_year")
+# A declaration's key: its columns in the records, and what gives them in a gold table.
+_KEY_IN_GOLD = {"iddeclaracion": "identificadordeclaracion", "rfc": "rfc", "fiscal_year": "try_cast(ejercicio AS INT)"}
+DECLARATION_KEY = tuple(_KEY_IN_GOLD)
 
 
 def key_column(key: str) -> str:
@@ -31,18 +32,15 @@ def value_columns(table: DataFrame) -> list[str]:
     return table.columns[table.columns.index(LOAD_TIME) + 1 :]
 
 
-def keyed(name: str, table: DataFrame) -> DataFrame:
-    """A gold table with the columns of ``DECLARATION_KEY``."""
-    require_columns(table, GOLD_KEY, name)
-    return table.selectExpr(
-        "*", "identificadordeclaracion AS iddeclaracion", "try_cast(ejercicio AS INT) AS fiscal_year"
-    )
+def declaration_key() -> list[Column]:
+    """A gold row's key, under the names of ``DECLARATION_KEY``."""
+    return [F.expr(f"{source} AS {name}") for name, source in _KEY_IN_GOLD.items()]
 
 
-def values_by_key(keyed_table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def values_by_key(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row once per key: its ``DECLARATION_KEY``, the key as ``clave``, and that key's ``value`` as text."""
-    renamed = keyed_table.withColumnsRenamed({key_column(key): key for key in keys})
-    return unpivot_text(renamed, DECLARATION_KEY, keys, "clave")
+    renamed = table.withColumnsRenamed({key_column(key): key for key in keys})
+    return unpivot_text(renamed, declaration_key(), keys, "clave")
 
 
 def restrict(tables: Tables, declarations: DataFrame) -> dict[str, DataFrame]:
@@ -63,9 +61,11 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
     Fields without a gold target stay, with status ``SIN_MAPEO``. The only shuffle of the documents
     is the join of their records to the index.
     """
+    for name, table in tables.items():
+        require_columns(table, GOLD_KEY, name)
     pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
     in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(pivot_column.alias("name")))
-    index = CellIndex(tables, DECLARATION_KEY, in_use, GOLD_EXECUTION_IDS)
+    index = CellIndex(tables, _KEY_IN_GOLD, in_use, GOLD_EXECUTION_IDS)
 
     columns = mapping.columns_of("tabla_real", tables)
     lacks_ids = F.size(F.array_except(constant(GOLD_EXECUTION_IDS, "array<string>"), columns)) > 0
@@ -81,8 +81,7 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
     )
 
     requests = records.withColumn("_pivot", F.when(is_pivoted(), pivot_column))
-    with_keys = {name: keyed(name, table) for name, table in tables.items()}
-    answered = index.attach(requests, with_keys, F.col("_pivot"), "_cells")
+    answered = index.attach(requests, F.col("_pivot"), "_cells")
     cell = F.get("_cells", "_slot")
     status = (
         F.when(F.isnull("tabla_real"), words.UNMAPPED)
@@ -101,21 +100,9 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
     )
 
 
-def _stacked(like: DataFrame, tables: Tables, columns: Mapping[str, str]) -> DataFrame:
-    """The given columns, by name and type, of all tables that have them, with the table's name as ``tabla``."""
-    schema = ", ".join(f"{name} {spark_type}" for name, spark_type in {"tabla": "string", **columns}.items())
-    with_keys = {name: keyed(name, table) for name, table in tables.items()}
-    parts = [
-        table.select(F.lit(name).alias("tabla"), *columns)
-        for name, table in with_keys.items()
-        if set(columns) <= set(table.columns)
-    ]
-    return union_all(parts or [small_table(like.sparkSession, [], schema)])
-
-
 def with_miss_cause(misses: DataFrame, tables: Tables) -> DataFrame:
     """Add ``cause`` to lookups that found nothing: the narrowest piece of the key that failed."""
-    present = _stacked(misses, tables, dict(zip(DECLARATION_KEY, ("string", "string", "int"))))
+    present = union_all(table.select(F.lit(name).alias("tabla"), *declaration_key()) for name, table in tables.items())
     explained = misses.withColumn("tabla", F.lower("tabla_real"))
     explained = flag_matching(explained, present, "_has_key")
     explained = flag_matching(explained, present.select("tabla", "iddeclaracion"), "_has_id")
@@ -139,15 +126,20 @@ def execution_ids(mapped_fields: DataFrame, tables: Tables) -> DataFrame:
     The candidates are the declaration's rows in the tables that its original fields name. The least
     download wins, nulls last; ``n_pairs`` tells how many different answers gold gave.
     """
-    execution, download = GOLD_EXECUTION_IDS
+    execution, download = ids = GOLD_EXECUTION_IDS
     named = (
         mapped_fields.where((F.col("tipo_registro") == words.ORIGINAL) & F.isnotnull("iddeclaracion"))
         .select("iddeclaracion", F.lower("tabla_real").alias("tabla"))
         .distinct()
     )
     ranked_pair = F.struct(F.isnull(download), download, F.isnull(execution), execution)
-    offers = _stacked(mapped_fields, tables, dict.fromkeys(("iddeclaracion", execution, download), "string"))
-    offers = offers.select("iddeclaracion", "tabla", ranked_pair.alias("pair")).distinct()
+    rows = [
+        table.select(F.col("identificadordeclaracion").alias("iddeclaracion"), F.lit(name).alias("tabla"), *ids)
+        for name, table in tables.items()
+        if set(ids) <= set(table.columns)
+    ]
+    no_rows = named.limit(0).withColumns(dict.fromkeys(ids, F.lit(None).cast("string")))
+    offers = union_all(rows or [no_rows]).select("iddeclaracion", "tabla", ranked_pair.alias("pair")).distinct()
     return (
         named.join(offers, ["iddeclaracion", "tabla"], "left")
         .groupBy("iddeclaracion")

@@ -45,7 +45,7 @@ def unpublished_gold_values(spark: SparkSession, source: Source, table: str = "g
         .where(F.size("lacking") > 0)
     )
     least_values = F.array(*(F.min(column_text(name)) for name in returns.columns))
-    in_gold = gold.keyed(table, returns).groupBy(*gold.DECLARATION_KEY).agg(least_values.alias("values"))
+    in_gold = returns.groupBy(*gold.declaration_key()).agg(least_values.alias("values"))
     return (
         join_summary(lacking, in_gold, gold.DECLARATION_KEY, "inner")
         .withColumn("campo_sat", F.explode("lacking"))
@@ -69,7 +69,7 @@ def detail_rows_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         .select(*array, "valor_pivote", F.lit(True).alias("is_published"))
     )
     stored = [
-        gold.values_by_key(gold.keyed(spec.name, lake.table(spec.name)), spec.pivot_keys).selectExpr(
+        gold.values_by_key(lake.table(spec.name), spec.pivot_keys).selectExpr(
             *gold.DECLARATION_KEY, "clave AS clave_pivote", "value AS valor_pivote", "false AS is_published"
         )
         for spec in detailed
@@ -91,7 +91,7 @@ def control_totals(
     amount = ("iddeclaracion", "fiscal_year", "clave")
     fields = stages.own_fields(lake).where(F.col("clave").isin(*keys))
     published = fields.select(*amount, as_amount("valor_json").alias("json"))
-    cells = gold.values_by_key(gold.keyed(table, lake.table(table)), keys)
+    cells = gold.values_by_key(lake.table(table), keys)
     stored = cells.select(*amount, as_amount("value").alias("oro"))
 
     def total(side: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.compare import compare_texts
-from cotejo.functions.text import download_id
+from cotejo.functions.text import Text, download_id
 from cotejo.operators import documents, gold, mapping, melt, silver, tracing
 from cotejo.operators.ordering import number_rows
 from cotejo.operators.relational import Tables
@@ -140,6 +140,11 @@ class SilverTrace:
         downloads = materialize(declaration_downloads(lake, self._mapped), "downloads")
         self.records = parsed.join(downloads, "iddeclaracion", "left")
 
+    def _lookup(self, flat_tables: Tables, requests: DataFrame, column: Text) -> tracing.SilverLookup:
+        any_form = formless(self._lake, flat_tables)
+        tables = {name: tracing.with_concepts(flat, requests, name in any_form) for name, flat in flat_tables.items()}
+        return tracing.SilverLookup(tables, self._targets, self._lake.pivot_keys, column)
+
     def look_up(
         self, requests: DataFrame | None = None, flat_tables: Tables | None = None, with_gold: bool = False
     ) -> DataFrame:
@@ -147,7 +152,7 @@ class SilverTrace:
         lake = self._lake
         requests = self.records if requests is None else requests
         flat_tables = flat_silver_tables(lake, requests) if flat_tables is None else flat_tables
-        lookup = tracing.SilverLookup(flat_tables, formless(lake, flat_tables), self._targets, lake.pivot_keys)
+        lookup = self._lookup(flat_tables, requests, "campo_origen")
         answered = lookup.attach(requests, tracing.pivot_translations(self._mapped, flat_tables))
         resolved = lookup.resolve(self._targets)
         if with_gold:
@@ -163,7 +168,6 @@ class SilverTrace:
         broken = self._targets.where(mapping.has_origin() & (error == words.NO_COLUMN))
         wanted = materialize(mapping.mapped(melt.to_fields(self.records), broken), "fallbacks")
         tables = {name: tracing.offer_first_value(flat) for name, flat in flat_silver_tables(lake, wanted).items()}
-        column = F.lit(tracing.FIRST_VALUE)
-        lookup = tracing.SilverLookup(tables, formless(lake, tables), self._targets, lake.pivot_keys, column)
+        lookup = self._lookup(tables, wanted, F.lit(tracing.FIRST_VALUE))
         answered = lookup.attach(lookup.resolve(wanted), tracing.pivot_translations(self._mapped, tables))
         return tracing.read_first_value(lookup.read(answered))

@@ -45,13 +45,13 @@ def spread(table: DataFrame) -> DataFrame:
 
 def task_count(table: DataFrame) -> int:
     """Enough tasks to keep all cores busy and to give none more than a row group's worth of a table."""
-    return max(2 * cores(table), stored_bytes(table) // ROW_GROUP_BYTES)
+    return max(cores(table), stored_bytes(table) // ROW_GROUP_BYTES)
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", may_be_small: bool = False
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``summary`` that is aggregated by those keys.
+    """Join ``rows``, in which a key may be hot, to a ``summary`` aggregated by keys of the same names and types.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which an aggregate
     doesn't. Adding the keys' hash to the join gives the summary that shuffle, and the sort a cheap first column.

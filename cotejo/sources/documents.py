@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cotejo.scaling import task_count
 
-_EXTENSION = ".json"
+_FILE_PATTERN = "*.json"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -27,20 +28,28 @@ def _listed_uris(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
 
 
-def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every ``.json`` file.
-
-    Spark would give each task only a few dozen small files, so its tasks are merged. Its scan skips empty
-    files, so they are taken from its listing; their time is unknown.
-    """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_EXTENSION}").load(folder)
-    filled = scan.select(
+def _as_files(scan: DataFrame) -> DataFrame:
+    return scan.select(
         original_name(F.col("_metadata.file_path")).alias("archivo_json"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("content"),
     )
-    filled = filled.coalesce(task_count(scan))
+
+
+def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every ``.json`` file.
+
+    Spark would give each task only a few dozen small files, so its tasks are merged. Its scan skips empty files, so
+    they are taken from its listing; their time is unknown.
+    """
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN)
+    filled = _as_files(scan).coalesce(task_count(scan))
     listed = _listed_uris(scan).select(original_name(F.col("value")).alias("archivo_json"))
     empty = listed.join(filled, "archivo_json", "left_anti").selectExpr("*", "0L AS size_bytes", "'' AS content")
     return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def watch_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty ``.json`` files of a folder as a stream, each once, with the same columns."""
+    return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=_FILE_PATTERN))

@@ -14,9 +14,10 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.errors import require_columns
+from cotejo.errors import InputError, require_columns
 from cotejo.functions.literals import timestamp
-from cotejo.layout import LOAD_TIME, Layout
+from cotejo.functions.text import column_text
+from cotejo.layout import GOLD_EXECUTION_IDS, LOAD_TIME, SILVER_KEY, Layout
 from cotejo.scaling import concurrently
 from cotejo.sources.dictionary import dictionary_entries, read_dictionary_csv
 from cotejo.sources.documents import read_document_folder
@@ -28,10 +29,19 @@ Source = Layout | str | PathLike
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 _ABSENT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+_ID_COLUMNS = ("rfc", "identificadordeclaracion", *GOLD_EXECUTION_IDS, *SILVER_KEY, "tipoformulario")
+
+
+def _normalized(table: DataFrame) -> DataFrame:
+    """With column names in lower case and with ids as text, which is how the documents hold them."""
+    if any(name != name.lower() for name in table.columns):
+        table = table.toDF(*map(str.lower, table.columns))
+    typed_ids = [name for name, spark_type in table.dtypes if name in _ID_COLUMNS and spark_type != "string"]
+    return table.withColumns({name: column_text(name) for name in typed_ids}) if typed_ids else table
 
 
 class Lakehouse:
-    """Opens each table once, with its column names in lower case."""
+    """The inputs that a layout names. Each is opened once, when it is first needed."""
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
@@ -40,9 +50,7 @@ class Lakehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            stored = self._open(name)
-            lowered = [column.lower() for column in stored.columns]
-            self._opened[name] = stored if lowered == stored.columns else stored.toDF(*lowered)
+            self._opened[name] = _normalized(self._open(name))
         return self._opened[name]
 
     def _open(self, name: str) -> DataFrame:
@@ -122,4 +130,6 @@ class Lakehouse:
     def _existing(self, names: Iterable[str]) -> dict[str, DataFrame]:
         names = list(names)
         tables = concurrently(self.spark, self.find, names)
+        if all(table is None for table in tables):
+            raise InputError(f"none of these tables exists: {', '.join(names)}")
         return {name: table for name, table in zip(names, tables) if table is not None}

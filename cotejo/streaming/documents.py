@@ -39,7 +39,7 @@ class DocumentValidator:
         lake = Lakehouse(files.sparkSession, self._layout)
         finding = F.when(F.col("estado") == words.DIFFERENT, F.struct(*reports.two_way_columns()))
         with scratch_scope():
-            checked = stages.checked_fields(lake, files.drop("modified_at"))
+            checked = stages.checked_fields(lake, files.select("archivo_json", "content"))
             checked = materialize(checked.select("archivo_json", "status", "estado", finding.alias("finding")), "batch")
             counts = checked.groupBy("archivo_json").agg(
                 *verdict_counts(),
@@ -48,7 +48,7 @@ class DocumentValidator:
                 count_of("status", words.UNMAPPED).alias("n_unmapped"),
             )
             parts = {
-                "counts": files.drop("content").join(counts, "archivo_json", "left").fillna(0),
+                "counts": files.select("archivo_json", "modified_at").join(counts, "archivo_json", "left").fillna(0),
                 "findings": checked.where(F.isnotnull("finding")).select("finding.*"),
             }
             self._log.publish(self._log.write(parts), batch_id)
@@ -64,7 +64,7 @@ def stream_validate_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Stream all published files through a :class:`DocumentValidator` and return each file's counts."""
     lake = Lakehouse(spark, source)
     validator = DocumentValidator(spark, lake.layout, scratch_folder(spark, "validator"))
-    backfill([lake.files.drop("size_bytes")], validator.writers)
+    backfill([lake.files], validator.writers)
     return validator.counts()
 
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cotejo.scaling import concurrently
+from cotejo.scaling import concurrently, task_count
 from cotejo.sinks.tables import KeyedTable
 from cotejo.storage import Folder, scratch_folder
 
 # A batch is limited to this much per core, which also limits the rows of any one key in it.
 BATCH_BYTES_PER_CORE = 128 << 20
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def read_landing_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -55,30 +57,51 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
+class _Deliveries:
+    """A table's rows, held back in portions that are moved into a landing folder one at a time."""
+
+    def __init__(self, table: DataFrame, n_portions: int):
+        spark = table.sparkSession
+        self._area = Folder(spark, scratch_folder(spark, "landing"))
+        portion = F.pmod(F.monotonically_increasing_id(), F.lit(n_portions))
+        table.withColumn("portion", portion).write.parquet(self._area / "held", partitionBy="portion")
+        self._area.make("landed")
+        self._held = Folder(spark, self._area / "held").names()
+        if not self._held:
+            # An empty file still makes a batch, in which the job creates its tables.
+            table.write.parquet(self._area / "landed/empty")
+        self.stream = read_landing_folder(spark, self._area / "landed", table.schema)
+
+    def deliver_next(self) -> None:
+        if self._held:
+            self._area.rename(f"held/{self._held.pop()}", f"landed/{len(self._held)}")
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Streams first started in here get at most this many state partitions, each of which costs files per batch."""
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    if configured.isdigit():
+        spark.conf.set(_PARTITIONS_SETTING, min(int(configured), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
+
+
 def backfill(
     tables: Sequence[DataFrame], writers: Callable[..., Sequence[DataStreamWriter]], n_deliveries: int = 3
 ) -> None:
     """Feed all rows of ``tables`` to a streaming job, which gets one stream per table.
 
-    The rows land in several deliveries, in no particular order. After each the job catches up and stops,
-    and the next start has only the saved progress to go by, just like a job that runs on a schedule.
+    The rows land in several deliveries, in no particular order. After each the job catches up and stops, and the next
+    start has only the saved progress to go by, just like a job that runs on a schedule.
     """
     spark = tables[0].sparkSession
-    area = Folder(spark, scratch_folder(spark, "landing"))
-    delivery = F.pmod(F.monotonically_increasing_id(), F.lit(n_deliveries))
-
-    def hold(number: int) -> DataFrame:
-        table = tables[number]
-        table.withColumn("delivery", delivery).write.parquet(area / f"held{number}", partitionBy="delivery")
-        area.make(f"landed{number}")
-        if not Folder(spark, area / f"held{number}").names():
-            # An empty file still makes a batch, in which the job creates its tables.
-            table.write.parquet(area / f"landed{number}/empty")
-        return read_landing_folder(spark, area / f"landed{number}", table.schema)
-
-    job = writers(*concurrently(spark, hold, range(len(tables))))
-    for turn in range(n_deliveries):
-        for number in range(len(tables)):
-            if area.has(f"held{number}/delivery={turn}"):
-                area.rename(f"held{number}/delivery={turn}", f"landed{number}/{turn}")
-        catch_up(job)
+    sources = concurrently(spark, lambda table: _Deliveries(table, n_deliveries), tables)
+    job = writers(*(source.stream for source in sources))
+    with _state_partitions(spark, at_most=max(map(task_count, tables))):
+        for _ in range(n_deliveries):
+            for source in sources:
+                source.deliver_next()
+            catch_up(job)

@@ -10,8 +10,8 @@ from tests.builders import write_small_lakehouse
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == sorted(available_queries())
-    assert all(line.endswith(".") for line in lines)
+    assert [line.partition("(")[0] for line in lines[::2]] == sorted(available_queries())
+    assert all(line.endswith(".") for line in lines[1::2])
 
 
 def test_exit_codes_tell_success_from_failed_runs_and_bad_input(spark, tmp_path):
@@ -29,6 +29,12 @@ def test_a_query_takes_its_layout_from_a_file(spark, tmp_path):
     assert {row.tabla for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {"gold_taxpayers"}
 
 
+def test_a_job_takes_its_parameters_as_json_or_text(spark, tmp_path):
+    options = ["--set", f"path={tmp_path}/wide", "--set", 'keys=["64001"]']
+    assert main(["query", "fields_to_wide_table", "--tables", write_small_lakehouse(tmp_path), *options]) == 0
+    assert tuple(spark.read.parquet(f"{tmp_path}/wide").first()) == ("AAA", 2024, "d1", 8, 0)
+
+
 def test_the_example_layout_loads():
     layout = Layout.from_toml(Path(__file__).parents[1] / "examples" / "layout.toml")
     assert layout.silver_table("SILVER_LOSSES").json_text_columns == ["perdidas"]

@@ -16,7 +16,7 @@ from tests.support import tuples
 
 DICTIONARY_CSV = (
     "atributo,id,nombre_tabla,nombre_campo,Nombre base de datos,tabla_origen,campo_origen,estado,campo_anidado\r\n"
-    '"a, ""b""\r\nc\\",0101,Ledger,SAT_1,books,Intake,Amount,ORIGINAL,\r\n'
+    '"a, ""b""\r\nc\\",0101,Ledger,SAT_1,books,Intake,RFC,ORIGINAL,\r\n'
     ",101,Ledger,SAT_2,other,,,ORIGINAL,\r\n"
 )
 
@@ -67,17 +67,17 @@ def test_fetching_fills_only_a_new_working_folder_and_publishes_the_list(spark,
 
 def test_other_tables_in_the_catalog_with_a_folder_and_a_csv_dictionary(spark, tmp_path):
     (tmp_path / "dictionary.csv").write_bytes(DICTIONARY_CSV.encode("utf-8-sig"))
-    (tmp_path / "AAA-2024.json").write_text(file_of(period({"24006": "op1", "1": "5"}))["content"])
+    (tmp_path / "AAA-2024.json").write_text(file_of(period({"24006": "17", "1": "5"}))["content"])
     for database in ("books", "raw"):
         spark.sql(f"CREATE DATABASE {database}")
     spark.createDataFrame(table_of("pivot_keys", [])).write.saveAsTable("books.pivot_keys")
     spark.sql(
         """SELECT 'AAA' AS RFC, '2024' AS Ejercicio, 'd1' AS IdentificadorDeclaracion,
-                  'run1' AS idEjecucionPrecarga, ' DL1' AS idEjecucionNPSI, 6 AS SAT_1"""
+                  'run1' AS idEjecucionPrecarga, ' DL1' AS idEjecucionNPSI, 6 AS SAT_1, 0 AS IdDeclaracion"""
     ).write.saveAsTable("books.ledger")
     spark.sql(
-        """SELECT 'AAA' AS rfcDeclarante, 'op1' AS numeroOperacion, 'dl1' AS id_ejecucion,
-                  '{"in": {"amount": 7.10}}' AS Payload"""
+        """SELECT 'AAA' AS rfcDeclarante, 17 AS numeroOperacion, 'dl1' AS id_ejecucion,
+                  '{"in": {"rfc": 7.10}}' AS Payload"""
     ).write.saveAsTable("raw.intake")
     layout = Layout(
         database="books",

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from cotejo import Layout
 from cotejo.sinks.tables import CommitLog
+from cotejo.sources.documents import watch_document_folder
 from cotejo.streaming.documents import ArrivalMonitor, DocumentValidator
 from cotejo.streaming.loads import CurrentGoldRows, HourlyLoads
 from cotejo.streaming.runner import catch_up, read_landing_folder
@@ -77,6 +78,16 @@ def test_files_are_validated_once_despite_a_crash_and_may_bring_new_arrays(spark
     assert tuples(validator.findings().select("archivo_json", "valor_json_precarga")) == [("a", "1"), ("b", "2")]
 
 
+def test_a_watched_folder_is_validated_file_by_file(spark, tmp_path):
+    validator = DocumentValidator(spark, Layout(write_small_lakehouse(tmp_path / "tables")), str(tmp_path / "out"))
+    published = tmp_path / "published"
+    published.mkdir()
+    for value in (7, 8):
+        (published / f"{value}.json").write_text(file_of(period({"62004": value}))["content"])
+        catch_up(validator.writers(watch_document_folder(spark, str(published))))
+    assert tuples(validator.counts().select("archivo_json", "n_diferente")) == [("7.json", 0), ("8.json", 1)]
+
+
 def test_a_file_changes_status_as_either_stream_moves(spark, tmp_path, landing):
     (entries, list_file), (files, publish_file) = landing("run_manifest"), landing("json_files")
     monitor = ArrivalMonitor(spark, str(tmp_path / "out"))

@@ -41,6 +41,7 @@ def test_one_failed_run_stops_no_other_and_all_side_outputs_are_saved(spark, tmp
     assert saved("unprocessed", "id_ejecucion", "numero_json", "rfc") == [("run1", 2, "BBB"), ("run3", 1, "BBB")]
     assert saved("unmapped", "id_ejecucion", "clave") == [("run1", "24006")]
     assert saved("not_found", "clave", "idejecucionnpsi") == [("71001", "NO_DISPONIBLE")]
+    assert saved("lookup_errors", "*") == [("run1", "gold_absent", "SAT_67001", "TABLA_NO_EXISTE", 1)]
     assert list(result.report_files) == ["run1"]
 
 
