@@ -11,6 +11,10 @@ class InputError(ValueError):
     """The input of a job is unusable, so nothing was validated."""
 
 
+class MissingTableError(InputError):
+    """A table that the layout names doesn't exist."""
+
+
 class IntegrityError(RuntimeError):
     """What a job wrote doesn't add up to what it read."""
 

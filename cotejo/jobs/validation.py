@@ -96,10 +96,9 @@ def validate_against_silver(
     alone as with others. ``own_files_only`` gives that up in order to parse nothing but the runs' files.
     """
     fetch = _fetch(lake, execution_id)
-    files = fetch.run_files()
-    others = lake.contents.join(fetch.available, "archivo_json", "left_anti")
-    trace = stages.SilverTrace(lake, files if own_files_only else union_all([files, others]))
-    records = trace.records.where(F.isnotnull("id_ejecucion"))
+    files, is_in_a_run = fetch.run_files(with_others=not own_files_only), F.isnotnull("id_ejecucion")
+    trace = stages.SilverTrace(lake, files)
+    records = trace.records.where(is_in_a_run)
 
     origins = stages.targets(lake).where(mapping.has_origin()).select(F.lower("tabla_origen").alias("tabla"))
     views = prepare_views(lake, origins, lambda _name: records)
@@ -114,7 +113,7 @@ def validate_against_silver(
         "runs": _with_run_status(runs, failed=F.isnull("count")),
         "totals": _totals(fetch, rows),
         "silver_tables": views.status,
-        "unprocessed": _unprocessed(lake, files),
+        "unprocessed": _unprocessed(lake, files.where(is_in_a_run)),
         "unmapped": unmapped.select("id_ejecucion", *FIELD_COLUMNS),
     }
     return _save(rows.drop("status", "silver_status"), side_outputs, output, save_report)

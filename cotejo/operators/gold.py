@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,25 +54,14 @@ def is_pivoted() -> Column:
     return (F.trim(or_empty("clave_pivote")) != "") & (F.trim(or_empty("valor_pivote")) != "")
 
 
-def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, tables: Tables) -> DataFrame:
-    """One row per field and dictionary entry, with what gold holds for it.
-
-    Adds the columns of ``targets``, ``status``, and ``valor_oro`` with the execution ids of its row.
-    Fields without a gold target stay, with status ``SIN_MAPEO``. The only shuffle of the documents
-    is the join of their records to the index.
-    """
-    for name, table in tables.items():
-        require_columns(table, GOLD_KEY, name)
-    pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
-    in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(pivot_column.alias("name")))
-    index = CellIndex(tables, _KEY_IN_GOLD, in_use, GOLD_EXECUTION_IDS)
-
+def _resolve(targets: DataFrame, tables: Tables, index: CellIndex, pivot_columns: Collection[str]) -> DataFrame:
+    """Note for each entry where its value will be, which pivots its table has, and why it can't have a value."""
     columns = mapping.columns_of("tabla_real", tables)
     lacks_ids = F.size(F.array_except(constant(GOLD_EXECUTION_IDS, "array<string>"), columns)) > 0
-    resolved = targets.withColumns(
+    return targets.withColumns(
         {
             "_slot": index.slot("tabla_real", "campo_real"),
-            "_table_pivots": F.array_intersect(columns, constant(sorted(in_use.pivots), "array<string>")),
+            "_table_pivots": F.array_intersect(columns, constant(sorted(pivot_columns), "array<string>")),
             "_error": F.coalesce(
                 mapping.target_error("tabla_real", "campo_real", tables),
                 F.when(lacks_ids & ~mapping.is_additional(), words.NO_COLUMN),
@@ -80,8 +69,21 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
         }
     )
 
-    requests = records.withColumn("_pivot", F.when(is_pivoted(), pivot_column))
-    answered = index.attach(requests, F.col("_pivot"), "_cells")
+
+def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, tables: Tables) -> DataFrame:
+    """One row per field and dictionary entry, with what gold holds for it.
+
+    Adds the columns of ``targets``, ``status``, and ``valor_oro`` with the execution ids of its row. Fields without a
+    gold target stay, with status ``SIN_MAPEO``. The documents are shuffled once, as records, to meet the index.
+    """
+    for name, table in tables.items():
+        require_columns(table, GOLD_KEY, name)
+    pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
+    in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(pivot_column))
+    index = CellIndex(tables, _KEY_IN_GOLD, in_use, GOLD_EXECUTION_IDS)
+    resolved = _resolve(targets, tables, index, in_use.pivots)
+    answered = index.attach(records.withColumn("_pivot", F.when(is_pivoted(), pivot_column)), F.col("_pivot"), "_cells")
+
     cell = F.get("_cells", "_slot")
     status = (
         F.when(F.isnull("tabla_real"), words.UNMAPPED)

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.errors import InputError, require_columns
+from cotejo.errors import MissingTableError, require_columns
 from cotejo.functions.literals import timestamp
 from cotejo.functions.text import column_text
 from cotejo.layout import GOLD_EXECUTION_IDS, LOAD_TIME, SILVER_KEY, Layout
@@ -50,7 +50,12 @@ class Lakehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = _normalized(self._open(name))
+            try:
+                self._opened[name] = _normalized(self._open(name))
+            except AnalysisException as error:
+                if error.getCondition() in _ABSENT:
+                    raise MissingTableError(f"table {name} does not exist") from error
+                raise
         return self._opened[name]
 
     def _open(self, name: str) -> DataFrame:
@@ -64,10 +69,8 @@ class Lakehouse:
         """The table, or None if it doesn't exist. Any other failure is raised."""
         try:
             return self.table(name)
-        except AnalysisException as error:
-            if error.getCondition() not in _ABSENT:
-                raise
-            log.warning("table %s does not exist", name)
+        except MissingTableError as error:
+            log.warning("%s", error)
             return None
 
     @cached_property
@@ -131,5 +134,5 @@ class Lakehouse:
         names = list(names)
         tables = concurrently(self.spark, self.find, names)
         if all(table is None for table in tables):
-            raise InputError(f"none of these tables exists: {', '.join(names)}")
+            raise MissingTableError(f"none of these tables exists: {', '.join(names)}")
         return {name: table for name, table in zip(names, tables) if table is not None}

@@ -19,6 +19,7 @@ def test_exit_codes_tell_success_from_failed_runs_and_bad_input(spark, tmp_path)
     assert main(["gold", *places, "--execution", "run1"]) == 0
     assert len(list((tmp_path / "out" / "reports").glob("run1_*.csv"))) == 1
     assert main(["silver", *places, "--execution", " "]) == EXIT_BAD_INPUT
+    assert main(["gold", *places, "--tables", str(tmp_path / "nowhere")]) == EXIT_BAD_INPUT
     assert main(["backlog", *places]) == EXIT_FAILED_RUNS
 
 
