@@ -1,15 +1,15 @@
 """One join that answers any number of "this column of that table, under this key" questions.
 
-All tables of a layer are aggregated into an index with one row per key. The row holds an array of *cells*, one per
-table column that can be asked for, and a question is answered by the cell in its column's *slot*. The index is as
-wide as the dictionary, however many rows share a key, and the tables are never unpivoted into a row per value.
+All tables of a layer are aggregated into an index with one row per key. The row holds *cells*, one per table column
+that can be asked for, and a question is answered by the cell in its column's *slot*. A row is never wider than the
+dictionary, however many rows share a key, and the tables are never unpivoted into a row per value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from cotejo.functions.text import or_empty, text_array
 from cotejo.operators.relational import Tables, union_all
 from cotejo.scaling import join_summary
 
+# Slots are aggregated in pages of this many, so a row costs what its own table needs however large the dictionary is.
+PAGE_SLOTS = 64
 # A lookup without a pivot has the empty text in both.
 _PIVOT = ("_pivot_column", "_pivot_value")
 
@@ -46,64 +48,80 @@ class ColumnsInUse:
 
 
 class CellIndex:
-    """The cells of ``tables`` by key, alone and narrowed by each pivot column.
+    """The cells of ``tables`` by key, alone and narrowed by each pivot column, to be attached as column ``name``.
 
     ``keys`` maps each key column of the requests to the SQL expression that gives it in the tables. A cell is a
     struct of ``value``, as text, and the ``companions`` of the row that it came from. Among rows that share a key the
     least cell wins, so answers don't depend on the order of the rows.
     """
 
-    def __init__(self, tables: Tables, keys: Mapping[str, str], in_use: ColumnsInUse, companions: Sequence[str] = ()):
+    def __init__(
+        self, name: str, tables: Tables, keys: Mapping[str, str], in_use: ColumnsInUse, companions: Sequence[str] = ()
+    ):
+        self.name = name
         self._tables = tables
         self._keys = keys
         self._pivots = in_use.pivots
         self._companions = companions
         self._slots: dict[str, dict[str, int]] = {}
         slots = count()
-        for name, table in tables.items():
+        for table_name, table in tables.items():
             if columns := [column for column in table.columns if column in in_use.values]:
-                self._slots[name] = {column: next(slots) for column in columns}
+                self._slots[table_name] = {column: next(slots) for column in columns}
+        self._n_slots = next(slots)
 
     def slot(self, table: Column | str, column: Column | str) -> Column:
         """The slot of a table and column named in any case. Meant for the dictionary, not for every field."""
         return constant(self._slots, "map<string, map<string, int>>")[F.lower(table)][F.lower(column)]
 
-    def attach(self, requests: DataFrame, pivot_column: Column, alias: str) -> DataFrame:
-        """Add the array of cells for each request's key and, unless ``pivot_column`` is null, its ``valor_pivote``.
-
-        The array, or a cell in it, is null where no row matches.
-        """
+    def attach(self, requests: DataFrame, pivot_column: Column) -> DataFrame:
+        """Add the cells for each request's key and, unless ``pivot_column`` is null, its ``valor_pivote``."""
         if not self._slots:
             cell_type = ", ".join(f"{name}: string" for name in ("value", *self._companions))
-            return requests.withColumn(alias, F.lit(None).cast(f"array<struct<{cell_type}>>"))
+            return requests.withColumn(self.name, F.lit(None).cast(f"array<struct<{cell_type}>>"))
         pivot_value = F.when(pivot_column.isNull(), "").otherwise(F.col("valor_pivote"))
         keyed = requests.withColumns(dict(zip(_PIVOT, (or_empty(pivot_column), pivot_value))))
-        return join_summary(keyed, self._index(alias), [*self._keys, *_PIVOT]).drop(*_PIVOT)
+        return join_summary(keyed, self._index(), [*self._keys, *_PIVOT]).drop(*_PIVOT)
+
+    def cell(self, slot: str) -> Column:
+        """The attached cell whose number is in the column ``slot``; null if no row matched."""
+        if self._n_slots <= PAGE_SLOTS:
+            return F.get(self.name, slot)
+        return F.expr(f"get({self.name}[int({slot} DIV {PAGE_SLOTS})], {slot} % {PAGE_SLOTS})")
 
-    def _index(self, alias: str) -> DataFrame:
+    def _index(self) -> DataFrame:
         key = [*self._keys, *_PIVOT]
-        candidates = union_all(self._candidates(number, name) for number, name in enumerate(self._slots))
         companions = "".join(f", string({name}) AS {name}" for name in self._companions)
         least_cells = ", ".join(
-            f"min(IF(_table = {number}, struct(_values[{position}] AS value{companions}), NULL))"
-            for number, columns in enumerate(self._slots.values())
-            for position in range(len(columns))
+            f"min(IF(_first <= {at} AND {at} <= _last, struct(_values[{at} - _first] AS value{companions}), NULL))"
+            for at in range(min(self._n_slots, PAGE_SLOTS))
         )
-        return (
-            candidates.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
-            .groupBy(*key)
-            .agg(F.expr(f"array({least_cells})").alias(alias))
+        pages = (
+            union_all(map(self._candidates, self._slots))
+            .where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+            .groupBy(*key, "_page")
+            .agg(F.expr(f"array({least_cells})").alias(self.name))
         )
-
-    def _candidates(self, number: int, name: str) -> DataFrame:
-        """A table's rows, each once without a pivot and once per pivot column."""
-        table = self._tables[name]
+        if self._n_slots <= PAGE_SLOTS:
+            return pages.drop("_page")
+        by_page = F.map_from_entries(F.collect_list(F.struct("_page", self.name)))
+        return pages.groupBy(*key).agg(by_page.alias(self.name))
+
+    def _candidates(self, table_name: str) -> DataFrame:
+        """A table's rows, once without a pivot and once per pivot column, for each page that its slots are on."""
+        table, slots = self._tables[table_name], self._slots[table_name]
         pivots = [column for column in table.columns if column in self._pivots]
         by_pivot = F.arrays_zip(constant(["", *pivots], "array<string>"), F.array_prepend(text_array(pivots), ""))
+
+        def on_page(page: int, columns: list[str]) -> Column:
+            first, last = slots[columns[0]] % PAGE_SLOTS, slots[columns[-1]] % PAGE_SLOTS
+            return F.struct(F.lit(page), F.lit(first), F.lit(last), text_array(columns))
+
+        by_page = groupby(slots, key=lambda column: slots[column] // PAGE_SLOTS)
+        pages = F.array(*(on_page(page, list(columns)) for page, columns in by_page))
         return table.select(
             *(F.expr(f"{source} AS {key}") for key, source in self._keys.items()),
             *(F.expr(column if column in table.columns else f"NULL AS {column}") for column in self._companions),
+            F.inline(pages).alias("_page", "_first", "_last", "_values"),
             F.inline(by_pivot).alias(*_PIVOT),
-            F.lit(number).alias("_table"),
-            text_array(self._slots[name]).alias("_values"),
         )

@@ -80,11 +80,11 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
         require_columns(table, GOLD_KEY, name)
     pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
     in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(pivot_column))
-    index = CellIndex(tables, _KEY_IN_GOLD, in_use, GOLD_EXECUTION_IDS)
+    index = CellIndex("_gold_cells", tables, _KEY_IN_GOLD, in_use, GOLD_EXECUTION_IDS)
     resolved = _resolve(targets, tables, index, in_use.pivots)
-    answered = index.attach(records.withColumn("_pivot", F.when(is_pivoted(), pivot_column)), F.col("_pivot"), "_cells")
+    answered = index.attach(records.withColumn("_pivot", F.when(is_pivoted(), pivot_column)), F.col("_pivot"))
 
-    cell = F.get("_cells", "_slot")
+    cell = index.cell("_slot")
     status = (
         F.when(F.isnull("tabla_real"), words.UNMAPPED)
         .when(F.isnotnull("_error"), F.col("_error"))
@@ -98,7 +98,7 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
         mapping.with_targets(melt.to_fields(answered), resolved)
         .withColumn("status", status)
         .withColumns({"valor_oro": F.when(found, cell["value"]), **ids})
-        .drop("_slot", "_table_pivots", "_error", "_pivot", "_cells")
+        .drop("_slot", "_table_pivots", "_error", "_pivot", index.name)
     )
 
 

@@ -37,13 +37,13 @@ def _as_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every ``.json`` file.
+def read_document_folder(spark: SparkSession, folder: str, pattern: str = _FILE_PATTERN) -> DataFrame:
+    """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every matching file.
 
     Spark would give each task only a few dozen small files, so its tasks are merged. Its scan skips empty files, so
     they are taken from its listing; their time is unknown.
     """
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=_FILE_PATTERN)
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
     filled = _as_files(scan).coalesce(task_count(scan))
     listed = _listed_uris(scan).select(original_name(F.col("value")).alias("archivo_json"))
     empty = listed.join(filled, "archivo_json", "left_anti").selectExpr("*", "0L AS size_bytes", "'' AS content")

@@ -78,9 +78,9 @@ class Lakehouse:
         """The published files: ``archivo_json``, ``modified_at``, ``size_bytes`` and ``content``."""
         if self.layout.documents_folder is not None:
             return read_document_folder(self.spark, self.layout.documents_folder)
-        return self.table(self.layout.files_table).selectExpr(
-            "file_name AS archivo_json", "modified_at", "bigint(octet_length(content)) AS size_bytes", "content"
-        )
+        table = self.table(self.layout.files_table)
+        size = "size_bytes" if "size_bytes" in table.columns else "octet_length(content)"
+        return table.selectExpr("file_name AS archivo_json", "modified_at", f"bigint({size}) AS size_bytes", "content")
 
     @property
     def contents(self) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files and loads arrive.
 
-Loads come weeks late and none may be dropped, so no job sets a watermark. State is one small row per
-key and grows with the keys; on a cluster, keep it in RocksDB.
+Loads come weeks late and none may be dropped, so no job sets a watermark. State is kept in small rows
+and grows with the keys; on a cluster, keep it in RocksDB.
 """

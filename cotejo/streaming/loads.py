@@ -1,7 +1,7 @@
 """Streams that follow the loads of gold and the downloads of silver.
 
 Exact distinct counts come from a second, deduplicated branch of the stream that marks first sightings.
-That keeps one small state row per value, where a set per group would grow into one huge row.
+That keeps small state rows per value, where a set per group would grow into one huge row.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from cotejo.functions.text import download_id, quoted
 from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME, SilverTable
 from cotejo.operators import silver
 from cotejo.operators.flatten import ROW_NUMBER
+from cotejo.operators.relational import union_all
+from cotejo.scaling import cores
 from cotejo.sinks.tables import KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import scratch_folder
@@ -27,9 +29,18 @@ from cotejo.streaming.runner import appends, backfill, upserts
 RETURN_PRECEDENCE = (LOAD_TIME, *GOLD_EXECUTION_IDS, "idestatuspago", "sat_24006", "sat_62004", "sat_64006")
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """The rows that the stream hasn't had before.
+
+    A stream drops duplicates only after the shuffle, so the copies of a row are first thinned out under a salt.
+    """
+    salted = rows.withColumn("_salt", F.floor(F.rand() * cores(rows)))
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+
+
 def _with_first_sightings(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """``rows``, and one row with ``is_new`` set for each of ``values`` that the stream hasn't had before."""
-    return rows.unionByName(values.dropDuplicates().withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    """``rows``, and a row with ``is_new`` set for each new one of ``values``."""
+    return union_all([rows, _first_sightings(values).withColumn("is_new", F.lit(True))])
 
 
 class CurrentGoldRows:
@@ -128,7 +139,7 @@ class NumberedRowStore:
 
     def writers(self, downloads: DataFrame) -> list[DataStreamWriter]:
         flat = silver.flat_table(downloads, self._spec, self._shapes)
-        rows = flat.where(F.isnotnull(ROW_NUMBER)).drop("id_ejecucion").dropDuplicates()
+        rows = _first_sightings(flat.where(F.isnotnull(ROW_NUMBER)).drop("id_ejecucion"))
         return [appends(rows, f"{self._folder}/rows", f"{self._folder}/progress")]
 
     def read(self) -> DataFrame:

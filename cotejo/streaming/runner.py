@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cotejo.scaling import concurrently, task_count
+from cotejo.scaling import concurrently, spread, task_count
 from cotejo.sinks.tables import KeyedTable
 from cotejo.storage import Folder, scratch_folder
 
@@ -64,7 +64,7 @@ class _Deliveries:
         spark = table.sparkSession
         self._area = Folder(spark, scratch_folder(spark, "landing"))
         portion = F.pmod(F.monotonically_increasing_id(), F.lit(n_portions))
-        table.withColumn("portion", portion).write.parquet(self._area / "held", partitionBy="portion")
+        spread(table).withColumn("portion", portion).write.parquet(self._area / "held", partitionBy="portion")
         self._area.make("landed")
         self._held = Folder(spark, self._area / "held").names()
         if not self._held:

@@ -135,7 +135,7 @@ def _files(dice: Dice) -> list[dict]:
             contents[f"{rfc}-{year}_{copy}.json"] = dice.json_text(dice.choice([make(), dice.array(make, 2)])) or ""
         else:
             contents[name] = json.dumps([make(), make(), make()])
-    contents["AAA-1999.json"] = ""
+    contents |= {"AAA-1999.json": "", "AAA-2020.json.bak": "{}"}
     return [{"file_name": name, "modified_at": dice.time(), "content": text} for name, text in contents.items()]
 
 

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cotejo import GoldTable, Layout, scaling
+from cotejo.operators import cells
 from cotejo.operators.agreement import count_verdicts
 from cotejo.operators.chains import find_roots
 from cotejo.operators.ordering import number_rows, preceding_values
 from cotejo.operators.relational import small_table
 from cotejo.plans.dictionary import map_fields
 from cotejo.plans.gold import gold_lookup
+from cotejo.plans.silver import three_way_values
 from tests.builders import DEFAULTS, day, file_of, period, write_lakehouse
 from tests.support import assert_same_rows, final_plan, tuples
 
@@ -127,6 +129,11 @@ def test_large_tables_are_parsed_where_they_lie(spark, awkward, monkeypatch):
     assert "RoundRobinPartitioning" not in final_plan(map_fields(spark, awkward.folder))
 
 
+def test_tables_that_share_and_span_pages_give_the_same_answers(spark, awkward, monkeypatch):
+    monkeypatch.setattr(cells, "PAGE_SLOTS", 3)
+    assert_same_rows(three_way_values(spark, awkward.folder), awkward.result("three_way_values"))
+
+
 def test_a_table_with_many_hundreds_of_mapped_columns(spark, tmp_path):
     keys = range(600)
     folder = write_lakehouse(

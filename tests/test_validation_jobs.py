@@ -3,6 +3,7 @@
 import csv
 import re
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -13,6 +14,7 @@ from cotejo.errors import InputError, IntegrityError
 from cotejo.jobs import validation
 from cotejo.jobs.validation import publish_report_csv, validate_against_gold, validate_against_silver
 from cotejo.layout import ANNUAL_GOLD, ANNUAL_SILVER
+from cotejo.operators.relational import small_table
 from cotejo.plans.silver import silver_audit_statements
 from cotejo.sinks import files
 from tests.builders import write_small_lakehouse
@@ -130,6 +132,15 @@ def test_published_reports_read_back_whole_and_earlier_ones_stay(spark, awkward,
     assert {path: path.read_bytes() for path in earlier} == earlier
 
 
+def test_any_text_survives_a_report(spark, tmp_path):
+    characters = ',"\\\r\n\t #\0\x1a\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}a'
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)] + ["x" * 200_000]
+    rows = small_table(spark, [("run", *row) for row in enumerate(texts)], "id_ejecucion string, n int, text string")
+    paths = files.write_reports(rows, ["n", "text"], ["n"], str(tmp_path))
+    saved = files.read_reports(spark, [paths["run"]], ["n", "text"])
+    assert [(text, row.text) for text, row in zip(texts, saved.collect(), strict=True) if text != row.text] == []
+
+
 def test_a_report_too_large_for_one_file_becomes_a_folder_of_ordered_volumes(spark, settings, tmp_path, monkeypatch):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(files, "VOLUME_BYTES", 1500)
