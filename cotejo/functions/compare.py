@@ -17,23 +17,18 @@ def compare_texts(left: Text, right: Text) -> Column:
 
     Outer white space is ignored and null counts as the empty text.
     """
-    left, right = or_empty(left), or_empty(right)
     return (
-        F.when((left == right) | (trimmed(left) == trimmed(right)), EQUAL)
+        F.when(F.equal_null(left, right) | (trimmed(or_empty(left)) == trimmed(or_empty(right))), EQUAL)
         .when(F.abs(as_numeral(left) - as_numeral(right)) < TOLERANCE, FORMAT_ONLY)
         .otherwise(DIFFERENT)
     )
 
 
-def compare_nullable(left: Text, right: Text) -> Column:
-    """Like :func:`compare_texts`, but null equals only null and is another way of writing zero."""
-    present = F.coalesce(left, right)
-    return (
-        F.when(F.isnotnull(left) & F.isnotnull(right), compare_texts(left, right))
-        .when(present.isNull(), EQUAL)
-        .when(F.abs(as_numeral(present)) < TOLERANCE, FORMAT_ONLY)
-        .otherwise(DIFFERENT)
-    )
+def compare_nullable(left: Text, right: Text, as_texts: Text) -> Column:
+    """The verdict ``as_texts``, except that null equals only null and is another way of writing zero."""
+    is_zero = F.abs(as_numeral(F.coalesce(left, right))) < TOLERANCE
+    against_null = F.when(is_zero, FORMAT_ONLY).otherwise(DIFFERENT)
+    return F.coalesce(F.when(F.isnull(left) != F.isnull(right), against_null), as_texts)
 
 
 def agree(left: Text, right: Text) -> Column:

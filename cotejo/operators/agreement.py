@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.compare import TOLERANCE, compare_texts
 from cotejo.functions.text import as_numeral, cleaned
-from cotejo.operators.relational import union_all, with_settled
+from cotejo.operators.relational import union_all, with_steps
 from cotejo.scaling import join_summary, keep_matching
 from cotejo.storage import materialize
 from cotejo.vocabulary import EQUAL, FORMAT_ONLY
@@ -44,8 +44,7 @@ def count_verdicts(left: DataFrame, right: DataFrame, key: Sequence[str], rules:
     contested_left = keep_matching(left, matched.where(is_contested).select(*key))
     similar = _join_similar_values(contested_left, judged.where(is_contested), key)
     pairs = union_all([direct, similar.select(*rules.columns, "left", "right", "weight")])
-    pairs = with_settled(pairs, {"clean_left": cleaned("left"), "clean_right": cleaned("right")})
-    pairs = with_settled(pairs, {"verdict": compare_texts("clean_left", "clean_right")})
+    pairs = with_steps(pairs, {"a": cleaned("left"), "b": cleaned("right"), "verdict": compare_texts("a", "b")})
 
     def n_judged(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("weight")).otherwise(0))
@@ -72,5 +71,5 @@ def _join_similar_values(left: DataFrame, right_values: DataFrame, key: Sequence
         .agg(F.count("*").alias("weight"))
         .withColumn("point", F.explode(reach))
     )
-    located = with_settled(right_values, {"point": _meeting_point("right")})
+    located = with_steps(right_values, {"point": _meeting_point("right")})
     return join_summary(located, left_values, [*key, "left_at", "point"], "inner")

@@ -14,7 +14,7 @@ from cotejo.functions.text import or_empty
 from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME
 from cotejo.operators import mapping, melt
 from cotejo.operators.cells import CellIndex, ColumnsInUse
-from cotejo.operators.relational import Tables, union_all, unpivot_text
+from cotejo.operators.relational import Tables, union_all, unpivot_text, with_steps
 from cotejo.scaling import flag_matching, keep_matching
 
 # A declaration's key: its columns in the records, and what gives them in a gold table.
@@ -84,22 +84,18 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
     resolved = _resolve(targets, tables, index, in_use.pivots)
     answered = index.attach(records.withColumn("_pivot", F.when(is_pivoted(), pivot_column)), F.col("_pivot"))
 
-    cell = index.cell("_slot")
     status = (
         F.when(F.isnull("tabla_real"), words.UNMAPPED)
         .when(F.isnotnull("_error"), F.col("_error"))
         .when(~F.array_contains("_table_pivots", F.col("_pivot")), words.NO_COLUMN)
-        .when(cell.isNull(), words.NOT_FOUND)
+        .when(F.isnull("_cell"), words.NOT_FOUND)
         .otherwise(words.FOUND)
     )
-    found = F.col("status") == words.FOUND
+    found, cell = F.col("status") == words.FOUND, F.col("_cell")
     ids = {name: F.when(found & ~mapping.is_additional(), cell[name]) for name in GOLD_EXECUTION_IDS}
-    return (
-        mapping.with_targets(melt.to_fields(answered), resolved)
-        .withColumn("status", status)
-        .withColumns({"valor_oro": F.when(found, cell["value"]), **ids})
-        .drop("_slot", "_table_pivots", "_error", "_pivot", index.name)
-    )
+    answers = {"_cell": index.cell("_slot"), "status": status, "valor_oro": F.when(found, cell["value"]), **ids}
+    fields = with_steps(mapping.with_targets(melt.to_fields(answered), resolved), answers)
+    return fields.drop(index.name, "_slot", "_table_pivots", "_error", "_pivot", "_cell")
 
 
 def with_miss_cause(misses: DataFrame, tables: Tables) -> DataFrame:

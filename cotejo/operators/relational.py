@@ -47,10 +47,12 @@ def in_batches(df: DataFrame, n_batches: int, by: Sequence[str]) -> list[DataFra
     return [df.where(batch == number) for number in range(n_batches)]
 
 
-def with_settled(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns`` for new columns that later steps use many times.
+def with_steps(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns one after the other, each computed exactly once. A column may use those before it.
 
-    Spark copies a column's formula into every filter on it, which repeats the work and can make the generated
-    code too long for the JIT compiler. It copies nothing through a generator, even one of a single row.
+    Spark copies a column's formula into every filter on it and puts a whole stage into one method, which the JVM then
+    compiles slowly or not at all. A generator, even of a single row, stops both.
     """
-    return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    for name, value in columns.items():
+        df = df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+    return df

@@ -11,7 +11,7 @@ from cotejo.operators import gold, mapping
 from cotejo.operators.relational import unpivot_text
 from cotejo.plans import stages
 from cotejo.plans.documents import FIELD_COLUMNS
-from cotejo.scaling import join_summary, keep_matching
+from cotejo.scaling import join_summary, keep_matching, spread
 from cotejo.sources.lakehouse import Lakehouse, Source
 
 
@@ -120,7 +120,7 @@ def suggest_field_mappings(
         .transform(keep_matching, returns.select("iddeclaracion"))
     )
     holders = (
-        unpivot_text(returns, ["iddeclaracion"], gold.value_columns(returns), "gold_column")
+        unpivot_text(spread(returns), ["iddeclaracion"], gold.value_columns(returns), "gold_column")
         .withColumn("value", trimmed("value"))
         .where(is_telling)
         .groupBy("iddeclaracion", "value")

@@ -11,7 +11,7 @@ from cotejo import vocabulary as words
 from cotejo.functions.compare import count_of, difference_cause, verdict_counts
 from cotejo.functions.text import REPORTED_AMOUNT_TYPE, as_amount
 from cotejo.operators import manifest
-from cotejo.operators.relational import sums, with_settled
+from cotejo.operators.relational import sums, with_steps
 from cotejo.operators.totals import lookup_counts, totals_by_layer
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
@@ -95,7 +95,7 @@ def _subsets(names: tuple[str, ...]) -> list[tuple[str, ...]]:
 def _differences_with_amounts(lake: Lakehouse) -> DataFrame:
     """Adds both values as amounts, and their ``difference``, which is null unless both are amounts."""
     amounts = {"amount_json": as_amount("valor_json"), "amount_oro": as_amount("valor_oro")}
-    return with_settled(stages.differences(lake), amounts).withColumn("difference", F.expr("amount_json - amount_oro"))
+    return with_steps(stages.differences(lake), amounts).withColumn("difference", F.expr("amount_json - amount_oro"))
 
 
 def difference_causes(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,9 +10,9 @@ from cotejo.functions.compare import compare_nullable
 from cotejo.functions.text import column_text, is_missing, or_empty, trimmed
 from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME, GoldTable
 from cotejo.operators import gold, reports
-from cotejo.operators.relational import small_table, union_all, unpivot_text
+from cotejo.operators.relational import small_table, union_all, unpivot_text, with_steps
 from cotejo.plans import stages
-from cotejo.scaling import join_summary
+from cotejo.scaling import join_summary, spread
 from cotejo.sources.lakehouse import Lakehouse, Source
 
 _LOOKUP_COLUMNS = (
@@ -44,8 +44,9 @@ def compare_json_gold(spark: SparkSession, source: Source) -> DataFrame:
     ``estado`` is the verdict of the report, where null is the empty text. ``estado_query`` judges the
     raw values, where null against zero is a matter of format.
     """
-    raw_verdict = compare_nullable("valor_json", "valor_oro").alias("estado_query")
-    return stages.comparisons(Lakehouse(spark, source)).select(*_LOOKUP_COLUMNS, raw_verdict, "estado")
+    raw_verdict = {"estado_query": compare_nullable("valor_json", "valor_oro", "estado")}
+    compared = with_steps(stages.comparisons(Lakehouse(spark, source)), raw_verdict)
+    return compared.select(*_LOOKUP_COLUMNS, "estado_query", "estado")
 
 
 def not_found_in_gold(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,10 +106,12 @@ def _repeated_key_values(table: DataFrame, spec: GoldTable) -> DataFrame:
 def gold_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, placeholder texts, distinct values and the longest value of every gold column."""
     lake = Lakehouse(spark, source)
+    tables = {name: spread(table.drop(LOAD_TIME)) for name, table in lake.gold.items()}
     values = union_all(
-        unpivot_text(table, [F.lit(name).alias("tabla")], [column for column in table.columns if column != LOAD_TIME])
-        for name, table in lake.gold.items()
+        unpivot_text(table, [F.lit(name).alias("tabla")], table.columns) for name, table in tables.items()
     )
+    # The schemas name the columns of empty tables too.
+    columns = [(name, column) for name, table in tables.items() for column in table.columns]
     is_placeholder = F.isnotnull("bare") & is_missing("bare")
     return (
         values.groupBy("tabla", "column_name", trimmed("value").alias("bare"))
@@ -121,12 +124,6 @@ def gold_column_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(~is_missing("bare")).alias("n_distinct"),
             F.max("length").alias("max_length"),
         )
-        .join(_all_columns(lake), ["tabla", "column_name"], "right")
+        .join(small_table(spark, columns, "tabla string, column_name string"), ["tabla", "column_name"], "right")
         .fillna(0, ["n_rows", "n_null", "n_placeholder", "n_distinct"])
     )
-
-
-def _all_columns(lake: Lakehouse) -> DataFrame:
-    """The profiled columns according to the schemas, which name those of empty tables too."""
-    columns = [(name, column) for name, table in lake.gold.items() for column in table.columns if column != LOAD_TIME]
-    return small_table(lake.spark, columns, "tabla string, column_name string")

@@ -15,7 +15,7 @@ from cotejo.functions.text import as_integer, cleaned, column_text, download_id,
 from cotejo.operators import gold, reports, shapes, silver, tracing
 from cotejo.operators.agreement import count_verdicts
 from cotejo.operators.flatten import flatten
-from cotejo.operators.relational import union_all, with_settled
+from cotejo.operators.relational import union_all, with_steps
 from cotejo.plans import stages
 from cotejo.scaling import broadcast_if_small, concurrently, spread
 from cotejo.sources.lakehouse import Lakehouse, Source
@@ -152,7 +152,7 @@ def silver_audit_statements(spark: SparkSession, source: Source) -> DataFrame:
     status, statement = F.col("silver_status"), tracing.audit_statement(stages.formless(lake, lake.silver))
     traced = stages.SilverTrace(lake).look_up().where(status != words.NO_ORIGIN)
     return (
-        with_settled(traced, {"upstream": cleaned("valor_silver"), "published": cleaned("valor_json")})
+        with_steps(traced, {"upstream": cleaned("valor_silver"), "published": cleaned("valor_json")})
         .where((status != words.FOUND) | ~agree("upstream", "published"))
         .groupBy(statement.alias("statement"), status.alias("status"))
         .agg(F.count("*").alias("n_fields"))
@@ -187,13 +187,13 @@ def fault_layer_attribution(spark: SparkSession, source: Source) -> DataFrame:
     unequal = traced.where((F.col("status") == words.FOUND) & (F.col("silver_status") == words.FOUND)).where(
         "NOT (valor_silver <=> valor_oro AND valor_oro <=> valor_json)"
     )
-    by_layer = with_settled(unequal, {layer: cleaned(value) for layer, value in values.items()})
+    by_layer = with_steps(unequal, {layer: cleaned(value) for layer, value in values.items()})
     # A layer is a suspect if the other two agree. With three suspects, all agree.
     suspects = F.concat_ws(
         " ", *(F.when(agree(*(other for other in values if other != layer)), layer) for layer in values)
     )
     return (
-        with_settled(by_layer, {"suspects": suspects})
+        with_steps(by_layer, {"suspects": suspects})
         .where(F.col("suspects") != " ".join(values))
         .select(
             *identity,

@@ -13,7 +13,7 @@ from cotejo.functions.compare import compare_texts
 from cotejo.functions.text import Text, download_id
 from cotejo.operators import documents, gold, mapping, melt, silver, tracing
 from cotejo.operators.ordering import number_rows
-from cotejo.operators.relational import Tables
+from cotejo.operators.relational import Tables, with_steps
 from cotejo.scaling import join_summary, spread, stored_bytes
 from cotejo.sources.lakehouse import Lakehouse
 from cotejo.storage import materialize
@@ -75,7 +75,7 @@ def _gold_for(lake: Lakehouse, files: DataFrame | None) -> Tables:
 
 def checked_records(lake: Lakehouse, requests: DataFrame, tables: Tables) -> DataFrame:
     verdict = F.when(F.col("status") == words.FOUND, compare_texts("valor_json", "valor_oro"))
-    return gold.look_up(requests, targets(lake), lake.pivot_keys, tables).withColumn("estado", verdict)
+    return with_steps(gold.look_up(requests, targets(lake), lake.pivot_keys, tables), {"estado": verdict})
 
 
 def gold_lookups(lake: Lakehouse) -> DataFrame:

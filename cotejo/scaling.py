@@ -38,7 +38,7 @@ def cores(df: DataFrame) -> int:
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table out to all cores if it may have fewer row groups than there are cores.
 
-    Worth it before parsing JSON, which costs far more than moving it. Large tables stay in place.
+    Worth it before parsing or unpivoting, which cost far more than moving the rows. Large tables stay in place.
     """
     return table.repartition(cores(table)) if stored_bytes(table) < cores(table) * ROW_GROUP_BYTES else table
 

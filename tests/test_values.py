@@ -49,7 +49,7 @@ def test_verdicts_in_both_directions(spark):
     left, right, reported, raw = map(list, zip(*VERDICTS))
     for sides in (("a", "b"), ("b", "a")):
         assert evaluate(spark, compare_texts(*sides), a=left, b=right) == reported
-        assert evaluate(spark, compare_nullable(*sides), a=left, b=right) == raw
+        assert evaluate(spark, compare_nullable(*sides, compare_texts(*sides)), a=left, b=right) == raw
 
 
 def plain_verdict(left: str, right: str) -> str:
