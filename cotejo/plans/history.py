@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
@@ -14,7 +14,7 @@ from cotejo.operators.chains import find_roots
 from cotejo.operators.ordering import preceding_values
 from cotejo.operators.relational import union_all
 from cotejo.plans import stages
-from cotejo.scaling import join_summary
+from cotejo.scaling import flag_matching, join_summary
 from cotejo.sources.lakehouse import Lakehouse, Source
 
 _OPERATION = ["rfcdeclarante", "numerooperacion"]
@@ -50,13 +50,11 @@ def gold_lineage_check(
         *moment, F.coalesce("arrived", "earlier").alias("expected_id")
     )
     latest = downloads.groupBy(*_OPERATION).agg(F.max(F.struct(LOAD_TIME, "id_norm"))["id_norm"].alias("latest_id"))
-    known = downloads.select(*silver.DOWNLOAD_KEY).distinct().withColumn("is_known", F.lit(True))
 
-    checked = loads
-    for summary, key in ((expected, moment), (latest, _OPERATION), (known, silver.DOWNLOAD_KEY)):
-        checked = join_summary(checked, summary, key)
+    checked = join_summary(join_summary(loads, expected, moment), latest, _OPERATION)
+    checked = flag_matching(checked, downloads.select(*silver.DOWNLOAD_KEY), "is_known")
     status = (
-        F.when(F.isnull("is_known"), "NO_SOURCE")
+        F.when(~F.col("is_known"), "NO_SOURCE")
         .when(~F.col("expected_id").eqNullSafe(F.col("id_norm")), "WRONG_DOWNLOAD")
         .when(F.col("latest_id") != F.col("id_norm"), "OUTDATED")
         .otherwise("CURRENT")
@@ -69,21 +67,22 @@ def silver_reload_changes(spark: SparkSession, source: Source, table: str = "sil
     lake = Lakehouse(spark, source)
     flat = stages.flat_silver(lake, table)
     members = [name for name in flat.columns if name not in (*lake.table(table).columns, "id_norm")]
-    values = [f"value_{index}" for index in range(len(members))]
+    # Members may have any name, so they travel under plain ones.
+    values = {member: f"value_{index}" for index, member in enumerate(members)}
+    least_values = (F.min(quoted(member)).alias(value) for member, value in values.items())
     downloads = (
         flat.dropna(subset=list(silver.DOWNLOAD_KEY))
         .groupBy(*silver.DOWNLOAD_KEY)
-        .agg(
-            F.max(LOAD_TIME).alias(LOAD_TIME),
-            *(F.expr(f"min({quoted(m)}) AS {value}") for m, value in zip(members, values)),
-        )
+        .agg(F.max(LOAD_TIME).alias(LOAD_TIME), *least_values)
     )
-    sightings = {
-        f"previous_{value}": F.expr(f"IF({value} IS NULL, NULL, struct(id_norm, {value} AS value))") for value in values
-    }
-    steps = [F.struct(F.lit(member), value, f"previous_{value}").cast(_STEP) for member, value in zip(members, values)]
+
+    def sighting(value: str) -> Column:
+        return F.when(F.isnotnull(value), F.struct("id_norm", value))
+
+    previous = {f"previous_{value}": sighting(value) for value in values.values()}
+    steps = (F.struct(F.lit(member), value, f"previous_{value}").cast(_STEP) for member, value in values.items())
     return (
-        preceding_values(downloads, sightings, _OPERATION, LOAD_TIME, then_by=["id_norm"])
+        preceding_values(downloads, previous, _OPERATION, LOAD_TIME, then_by=["id_norm"])
         .select(*silver.DOWNLOAD_KEY, F.inline(F.array(*steps)))
         .where((F.col("previous.value") != F.col("new_value")) & ~agree("previous.value", "new_value"))
         .selectExpr(

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.functions.text import quoted
+from cotejo.functions.text import column_text, quoted
 
 BROADCAST_LIMIT_BYTES = 8 << 20
 ROW_GROUP_BYTES = 128 << 20
@@ -51,7 +51,7 @@ def task_count(table: DataFrame) -> int:
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", may_be_small: bool = False
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``summary`` aggregated by keys of the same names and types.
+    """Join ``rows``, in which a key may be hot, to a ``summary`` that is aggregated by those keys.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which an aggregate
     doesn't. Adding the keys' hash to the join gives the summary that shuffle, and the sort a cheap first column.
@@ -59,7 +59,7 @@ def join_summary(
     Spark guesses the size of wide or exploded summaries far too low, so it may weigh a broadcast against its size
     limit only for those that ``may_be_small``.
     """
-    hashed = F.xxhash64(*keys).alias("_key_hash")
+    hashed = F.xxhash64(*map(column_text, keys)).alias("_key_hash")
     right = (summary if may_be_small else summary.hint("merge")).select("*", hashed)
     return rows.select("*", hashed).join(right, ["_key_hash", *keys], how).drop("_key_hash")
 

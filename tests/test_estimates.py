@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 from math import ceil, floor
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from cotejo.jobs.spot_check import sampled_mismatch_rate
@@ -11,7 +13,7 @@ from cotejo.plans.documents import approx_field_cardinality
 from cotejo.plans.findings import approx_difference_quantiles
 from cotejo.plans.history import approx_heavy_taxpayers
 from cotejo.plans.json_columns import sample_json_values
-from tests.builders import write_lakehouse
+from tests.builders import table_of, write_lakehouse
 from tests.support import SqlResults, tuples
 
 
@@ -56,9 +58,13 @@ def test_heavy_taxpayers_are_all_found(spark, tables):
     check_heavy_taxpayers(spark, tables)
 
 
-def test_heavy_taxpayers_are_found_among_more_than_the_sketch_can_hold(spark, tmp_path):
+def test_heavy_taxpayers_are_found_by_many_overfull_sketches(spark, settings, tmp_path, monkeypatch):
     taxpayers = ["heavy"] * 610 + ["light"] * 290 + [f"single{number}" for number in range(60_000)]
-    folder = write_lakehouse(tmp_path, silver_losses=[{"rfcdeclarante": name} for name in taxpayers])
+    Random(0).shuffle(taxpayers)
+    folder, losses = write_lakehouse(tmp_path), table_of("silver_losses", [{"rfcdeclarante": t} for t in taxpayers])
+    pq.write_table(losses, tmp_path / "silver_losses.parquet", row_group_size=6000)
+    settings({"spark.sql.files.maxPartitionBytes": "40k"})
+    monkeypatch.setattr("cotejo.plans.history._SKETCHES_PER_MERGE", 3)
     check_heavy_taxpayers(spark, SqlResults(folder))
 
 
