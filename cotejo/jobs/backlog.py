@@ -44,7 +44,7 @@ class Backlog:
         status = F.when(F.col("exitosos") > 0, words.RUN_DONE).otherwise(words.RUN_FAILED)
         with scratch_scope():
             fetch = Fetch.of(self._lake, executions)
-            checked = stages.checked_fields(self._lake, fetch.run_files())
+            checked = stages.checked_fields(self._lake, fetch.run_files(), with_ids=True)
             parts = {
                 "rows": reports.two_way(checked, keep=RUN_COLUMNS),
                 "runs": fetch.tally.select("id_ejecucion", status.alias("status"), F.col("exitosos").alias("n_files")),

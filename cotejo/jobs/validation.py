@@ -67,7 +67,7 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
     """
     fetch = _fetch(lake, execution_id)
     files = fetch.run_files()
-    checked = materialize(stages.checked_fields(lake, files).select(*_CHECKED_COLUMNS), "checked")
+    checked = materialize(stages.checked_fields(lake, files, with_ids=True).select(*_CHECKED_COLUMNS), "checked")
     rows = reports.two_way(checked, keep=_LEADING_COLUMNS)
     side_outputs = {
         "runs": _with_run_status(fetch.tally, failed=F.col("exitosos") == 0),
@@ -102,7 +102,7 @@ def validate_against_silver(
 
     origins = stages.targets(lake).where(mapping.has_origin()).select(F.lower("tabla_origen").alias("tabla"))
     views = prepare_views(lake, origins, lambda _name: records)
-    traced = trace.look_up(records, views.tables, with_gold=True)
+    traced = trace.in_both_layers(records, views.tables, with_ids=True)
     rows = materialize(reports.three_way(traced, keep=[*_LEADING_COLUMNS, "status", "silver_status"]), "traced")
     if execution_id is not None and rows.isEmpty():
         raise InputError(f"execution {execution_id} has no field that the dictionary maps")
@@ -193,7 +193,7 @@ def publish_report_csv(
     Fails if a file's figures, which include a checksum of every cell, aren't those of the unsaved rows.
     """
     lake = Lakehouse(spark, source)
-    checked = stages.checked_fields(lake, _fetch(lake, execution_id).run_files())
+    checked = stages.checked_fields(lake, _fetch(lake, execution_id).run_files(), with_ids=True)
     rows = materialize(reports.two_way(checked, keep=_LEADING_COLUMNS), "report")
     columns = _csv_columns(rows)
     paths = write_reports(rows, columns, _REPORT_ORDER, folder or scratch_folder(spark, "reports"))

@@ -70,17 +70,19 @@ def _resolve(targets: DataFrame, tables: Tables, index: CellIndex, pivot_columns
     )
 
 
-def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, tables: Tables) -> DataFrame:
+def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, tables: Tables, with_ids: bool) -> DataFrame:
     """One row per field and dictionary entry, with what gold holds for it.
 
-    Adds the columns of ``targets``, ``status``, and ``valor_oro`` with the execution ids of its row. Fields without a
-    gold target stay, with status ``SIN_MAPEO``. The documents are shuffled once, as records, to meet the index.
+    Adds the columns of ``targets``, ``status`` and ``valor_oro``; ``with_ids``, also the execution ids of the value's
+    row, which make the index three times as large. Fields without a gold target stay, with status ``SIN_MAPEO``. The
+    documents are shuffled once, as records, to meet the index.
     """
     for name, table in tables.items():
         require_columns(table, GOLD_KEY, name)
     pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
     in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(pivot_column))
-    index = CellIndex("_gold_cells", tables, _KEY_IN_GOLD, in_use, GOLD_EXECUTION_IDS)
+    id_columns = GOLD_EXECUTION_IDS if with_ids else ()
+    index = CellIndex("_gold_cells", tables, _KEY_IN_GOLD, in_use, id_columns)
     resolved = _resolve(targets, tables, index, in_use.pivots)
     answered = index.attach(records.withColumn("_pivot", F.when(is_pivoted(), pivot_column)), F.col("_pivot"))
 
@@ -92,7 +94,7 @@ def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, table
         .otherwise(words.FOUND)
     )
     found, cell = F.col("status") == words.FOUND, F.col("_cell")
-    ids = {name: F.when(found & ~mapping.is_additional(), cell[name]) for name in GOLD_EXECUTION_IDS}
+    ids = {name: F.when(found & ~mapping.is_additional(), cell[name]) for name in id_columns}
     answers = {"_cell": index.cell("_slot"), "status": status, "valor_oro": F.when(found, cell["value"]), **ids}
     fields = with_steps(mapping.with_targets(melt.to_fields(answered), resolved), answers)
     return fields.drop(index.name, "_slot", "_table_pivots", "_error", "_pivot", "_cell")

@@ -35,7 +35,8 @@ _LOOKUP_COLUMNS = (
 
 def gold_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Every mapped field with its gold value, or with the reason why there is none."""
-    return stages.gold_lookups(Lakehouse(spark, source)).select(*_LOOKUP_COLUMNS, *GOLD_EXECUTION_IDS, "status")
+    looked_up = stages.gold_lookups(Lakehouse(spark, source), with_ids=True)
+    return looked_up.select(*_LOOKUP_COLUMNS, *GOLD_EXECUTION_IDS, "status")
 
 
 def compare_json_gold(spark: SparkSession, source: Source) -> DataFrame:

@@ -104,7 +104,7 @@ def silver_work_plan(spark: SparkSession, source: Source) -> DataFrame:
 
 def silver_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Every mapped field with its source value, found by operation, download, form type and pivot."""
-    traced = stages.SilverTrace(Lakehouse(spark, source)).look_up()
+    traced = stages.SilverTrace(Lakehouse(spark, source)).in_silver()
     return traced.select(
         "archivo_json",
         "rfc",
@@ -134,7 +134,7 @@ def not_found_in_silver(spark: SparkSession, source: Source) -> DataFrame:
     request = ("archivo_json", "iddeclaracion", *silver.REQUEST_KEY, "id_concepto", "valor_pivote")
     misses = (
         stages.SilverTrace(lake)
-        .look_up()
+        .in_silver()
         .where(F.col("silver_status") == words.NOT_FOUND)
         .groupBy(*request, F.lower("tabla_origen").alias("tabla_origen"))
         .agg(F.count("*").alias("n_fields"))
@@ -150,7 +150,7 @@ def silver_audit_statements(spark: SparkSession, source: Source) -> DataFrame:
     """
     lake = Lakehouse(spark, source)
     status, statement = F.col("silver_status"), tracing.audit_statement(stages.formless(lake, lake.silver))
-    traced = stages.SilverTrace(lake).look_up().where(status != words.NO_ORIGIN)
+    traced = stages.SilverTrace(lake).in_silver().where(status != words.NO_ORIGIN)
     return (
         with_steps(traced, {"upstream": cleaned("valor_silver"), "published": cleaned("valor_json")})
         .where((status != words.FOUND) | ~agree("upstream", "published"))
@@ -176,12 +176,12 @@ def silver_first_value_fallback(spark: SparkSession, source: Source) -> DataFram
 
 def three_way_values(spark: SparkSession, source: Source) -> DataFrame:
     """Each mapped field's silver, gold and published value side by side."""
-    return reports.three_way_values(stages.SilverTrace(Lakehouse(spark, source)).look_up(with_gold=True))
+    return reports.three_way_values(stages.SilverTrace(Lakehouse(spark, source)).in_both_layers(with_ids=True))
 
 
 def fault_layer_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """The fields on which the layers disagree, with the layer that stands alone against the other two."""
-    traced = stages.SilverTrace(Lakehouse(spark, source)).look_up(with_gold=True)
+    traced = stages.SilverTrace(Lakehouse(spark, source)).in_both_layers()
     identity = ("archivo_json", "rfc", "iddeclaracion", "id_concepto", "clave", "valor_pivote")
     values = {words.SILVER_LAYER: "valor_silver", words.GOLD_LAYER: "valor_oro", words.JSON_LAYER: "valor_json"}
     unequal = traced.where((F.col("status") == words.FOUND) & (F.col("silver_status") == words.FOUND)).where(

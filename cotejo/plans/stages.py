@@ -58,10 +58,10 @@ def mapped_fields(lake: Lakehouse) -> DataFrame:
     return mapping.mapped(fields(lake), targets(lake))
 
 
-def checked_fields(lake: Lakehouse, files: DataFrame | None = None) -> DataFrame:
+def checked_fields(lake: Lakehouse, files: DataFrame | None = None, with_ids: bool = False) -> DataFrame:
     """Every field with its gold lookup and, where that found a value, the verdict ``estado``."""
     lake.open_lookup_inputs()
-    return checked_records(lake, records(lake, files), _gold_for(lake, files))
+    return checked_records(lake, records(lake, files), _gold_for(lake, files), with_ids)
 
 
 def _gold_for(lake: Lakehouse, files: DataFrame | None) -> Tables:
@@ -73,13 +73,13 @@ def _gold_for(lake: Lakehouse, files: DataFrame | None) -> Tables:
     return gold.restrict(lake.gold, declarations)
 
 
-def checked_records(lake: Lakehouse, requests: DataFrame, tables: Tables) -> DataFrame:
+def checked_records(lake: Lakehouse, requests: DataFrame, tables: Tables, with_ids: bool = False) -> DataFrame:
     verdict = F.when(F.col("status") == words.FOUND, compare_texts("valor_json", "valor_oro"))
-    return with_steps(gold.look_up(requests, targets(lake), lake.pivot_keys, tables), {"estado": verdict})
+    return with_steps(gold.look_up(requests, targets(lake), lake.pivot_keys, tables, with_ids), {"estado": verdict})
 
 
-def gold_lookups(lake: Lakehouse) -> DataFrame:
-    return checked_fields(lake).where(F.isnotnull("tabla_real"))
+def gold_lookups(lake: Lakehouse, with_ids: bool = False) -> DataFrame:
+    return checked_fields(lake, with_ids=with_ids).where(F.isnotnull("tabla_real"))
 
 
 def comparisons(lake: Lakehouse) -> DataFrame:
@@ -140,26 +140,29 @@ class SilverTrace:
         downloads = materialize(declaration_downloads(lake, self._mapped), "downloads")
         self.records = parsed.join(downloads, "iddeclaracion", "left")
 
-    def _lookup(self, flat_tables: Tables, requests: DataFrame, column: Text) -> tracing.SilverLookup:
+    def _attach(
+        self, requests: DataFrame, flat_tables: Tables, column: Text = "campo_origen"
+    ) -> tuple[tracing.SilverLookup, DataFrame]:
         any_form = formless(self._lake, flat_tables)
         tables = {name: tracing.with_concepts(flat, requests, name in any_form) for name, flat in flat_tables.items()}
-        return tracing.SilverLookup(tables, self._targets, self._lake.pivot_keys, column)
+        lookup = tracing.SilverLookup(tables, self._targets, self._lake.pivot_keys, column)
+        return lookup, lookup.attach(requests, tracing.pivot_translations(self._mapped, flat_tables))
 
-    def look_up(
-        self, requests: DataFrame | None = None, flat_tables: Tables | None = None, with_gold: bool = False
+    def in_silver(self) -> DataFrame:
+        """The mapped fields with their silver lookup."""
+        lookup, answered = self._attach(self.records, flat_silver_tables(self._lake, self.records))
+        return lookup.read(mapping.mapped(melt.to_fields(answered), lookup.resolve(self._targets)))
+
+    def in_both_layers(
+        self, requests: DataFrame | None = None, flat_tables: Tables | None = None, with_ids: bool = False
     ) -> DataFrame:
-        """The mapped fields of ``requests``, by default all :attr:`records`, with their silver lookup."""
+        """The mapped fields of ``requests``, by default all :attr:`records`, with their silver and gold lookups."""
         lake = self._lake
         requests = self.records if requests is None else requests
         flat_tables = flat_silver_tables(lake, requests) if flat_tables is None else flat_tables
-        lookup = self._lookup(flat_tables, requests, "campo_origen")
-        answered = lookup.attach(requests, tracing.pivot_translations(self._mapped, flat_tables))
-        resolved = lookup.resolve(self._targets)
-        if with_gold:
-            wanted = gold.look_up(answered, resolved, lake.pivot_keys, lake.gold).where(F.isnotnull("tabla_real"))
-        else:
-            wanted = mapping.mapped(melt.to_fields(answered), resolved)
-        return lookup.read(wanted)
+        lookup, answered = self._attach(requests, flat_tables)
+        looked_up = gold.look_up(answered, lookup.resolve(self._targets), lake.pivot_keys, lake.gold, with_ids)
+        return lookup.read(looked_up.where(F.isnotnull("tabla_real")))
 
     def first_values(self) -> DataFrame:
         """The few fields whose silver column doesn't exist, with the first filled column of their rows instead."""
@@ -168,6 +171,5 @@ class SilverTrace:
         broken = self._targets.where(mapping.has_origin() & (error == words.NO_COLUMN))
         wanted = materialize(mapping.mapped(melt.to_fields(self.records), broken), "fallbacks")
         tables = {name: tracing.offer_first_value(flat) for name, flat in flat_silver_tables(lake, wanted).items()}
-        lookup = self._lookup(tables, wanted, F.lit(tracing.FIRST_VALUE))
-        answered = lookup.attach(lookup.resolve(wanted), tracing.pivot_translations(self._mapped, tables))
-        return tracing.read_first_value(lookup.read(answered))
+        lookup, answered = self._attach(wanted, tables, F.lit(tracing.FIRST_VALUE))
+        return tracing.read_first_value(lookup.read(lookup.resolve(answered)))

@@ -39,7 +39,7 @@ class DocumentValidator:
         lake = Lakehouse(files.sparkSession, self._layout)
         finding = F.when(F.col("estado") == words.DIFFERENT, F.struct(*reports.two_way_columns()))
         with scratch_scope():
-            checked = stages.checked_fields(lake, files.select("archivo_json", "content"))
+            checked = stages.checked_fields(lake, files.select("archivo_json", "content"), with_ids=True)
             checked = materialize(checked.select("archivo_json", "status", "estado", finding.alias("finding")), "batch")
             counts = checked.groupBy("archivo_json").agg(
                 *verdict_counts(),
