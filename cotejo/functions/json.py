@@ -64,9 +64,9 @@ def _read_whole(text: Text, read: Expression) -> Column:
     return let(enclosed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, read(pair)))
 
 
-def parse(text: Text, shape: str = "variant") -> Column:
-    """The text as a value of type ``shape``; null unless all of it is valid JSON of that kind."""
-    return _read_whole(text, lambda pair: F.try_variant_get(pair, "$[0]", shape))
+def parse(text: Text, shape: str = "variant", path: str = "") -> Column:
+    """The text's value, or that at a ``path`` like ``.a[0]``, as ``shape``; null unless all of the text is valid."""
+    return _read_whole(text, lambda pair: F.try_variant_get(pair, f"$[0]{path}", shape))
 
 
 def parse_objects(text: Text, shape: str) -> Column:

@@ -34,7 +34,7 @@ def quoted(name: str) -> str:
 
 def column_text(name: str) -> Column:
     """A column as text: decimals with all declared places, dates as yyyy-MM-dd."""
-    return F.expr(f"string({quoted(name)})")
+    return F.col(quoted(name)).cast("string")
 
 
 def text_array(names: Iterable[str]) -> Column:

@@ -11,9 +11,11 @@ from cotejo.functions.arrays import count_elements, flat_map, group_by_key
 from cotejo.functions.text import or_empty
 from cotejo.operators import melt
 from cotejo.operators.manifest import SMALL_FILE_BYTES, file_name
+from cotejo.operators.relational import with_steps
 
 # A period type for readers that only count periods: nothing inside them is converted.
 UNREAD_PERIOD = "boolean"
+_FIRST_KEY = f".Conceptos[0].Periodos[0].{melt.FIELD_LIST}[0].Clave"
 # Array elements that are a key with a scalar value and have such a neighbour after them. They are nearly all
 # of a document's values and can't hold an item, so the search for items drops them from the text first.
 _PLAIN_ENTRIES = r'\{"Clave":"\w*+","Valor":(?:"[^"\\]*+"|[\w.+-]++)\},(?=\{"Clave")'
@@ -48,8 +50,10 @@ def describe_documents(files: DataFrame) -> DataFrame:
 def without_fields(files: DataFrame) -> DataFrame:
     """The documents and unreadable files that give nothing to validate, with a message for the operator."""
     rfc = F.col("document.RFC")
+    # Nearly every file is a single document that opens with a field, and needs no closer look.
+    peeked = with_steps(files, {"_first_key": json.parse("content", "string", _FIRST_KEY)})
     return (
-        split_documents(files)
+        split_documents(peeked.where(F.isnull("_first_key")).drop("_first_key"))
         .where(~melt.publishes_fields(F.col("document")))
         .withColumns(
             {

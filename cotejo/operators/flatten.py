@@ -42,8 +42,8 @@ class _Member:
         return "_member_" + "_".join(map(str, self.position))
 
     @property
-    def final_value(self) -> str:
-        return f"to_json({self.column})" if is_nested(self.shape) else self.column
+    def final_value(self) -> Column:
+        return F.to_json(self.column) if is_nested(self.shape) else F.col(self.column)
 
 
 def flatten(table: DataFrame, json_shapes: Mapping[str, DataType], max_passes: int = MAX_PASSES) -> DataFrame:
@@ -64,8 +64,7 @@ def flatten(table: DataFrame, json_shapes: Mapping[str, DataType], max_passes: i
 
     names = _name_columns(members, taken=plain)
     in_order = sorted(members, key=lambda member: member.position)
-    leaves = [f"{member.final_value} AS {quoted(names[member.position])}" for member in in_order]
-    return flat.selectExpr(*map(quoted, plain), *leaves)
+    return flat.select(*map(quoted, plain), *(member.final_value.alias(names[member.position]) for member in in_order))
 
 
 def _typed(root: _Member, json_shapes: Mapping[str, DataType]) -> Column:
