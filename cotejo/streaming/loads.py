@@ -19,7 +19,6 @@ from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME, SilverTable
 from cotejo.operators import silver
 from cotejo.operators.flatten import ROW_NUMBER
 from cotejo.operators.relational import union_all
-from cotejo.scaling import cores
 from cotejo.sinks.tables import KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import scratch_folder
@@ -32,9 +31,10 @@ RETURN_PRECEDENCE = (LOAD_TIME, *GOLD_EXECUTION_IDS, "idestatuspago", "sat_24006
 def _first_sightings(rows: DataFrame) -> DataFrame:
     """The rows that the stream hasn't had before.
 
-    A stream drops duplicates only after the shuffle, so the copies of a row are first thinned out under a salt.
+    A stream drops duplicates only after the shuffle, so the copies of a row are first thinned out under a salt. The
+    number of the reading task serves as that, since it stays the same when the task is run again.
     """
-    salted = rows.withColumn("_salt", F.floor(F.rand() * cores(rows)))
+    salted = rows.withColumn("_salt", F.spark_partition_id())
     return salted.dropDuplicates().drop("_salt").dropDuplicates()
 
 

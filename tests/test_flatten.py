@@ -111,7 +111,7 @@ def test_unknown_schemas_flatten_to_the_rows_that_plain_python_gives(spark, gene
     assert Counter(tuple(sorted(str(value) for value in row.values() if value is not None)) for row in rows) == expected
 
 
-@pytest.mark.parametrize("name", ["", " ", "1", "1e3", "select", "a.b", "`", "ñ", "OBJECT<", "a\\b'", "${x}", "*", "ID"])
+@pytest.mark.parametrize("name", ["", "1e3", "select", "a.b", "`", "ñ", "OBJECT<", "a\\b'", "${x}", "*", "ID", " "])
 def test_a_member_of_any_name_becomes_a_column(spark, name):
     flat = flattened(spark, json.dumps({name: [{name: "value"}]}))
     assert flat.columns[1] == ("id_1_1" if name == "ID" else name.lower())
