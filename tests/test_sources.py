@@ -7,6 +7,7 @@ import pytest
 from cotejo import GoldTable, Layout, SilverTable
 from cotejo.errors import InputError
 from cotejo.jobs.intake import fetch_execution_documents, load_dictionary, read_json_documents
+from cotejo.jobs.validation import json_vs_gold_validation
 from cotejo.operators.relational import small_table
 from cotejo.plans.silver import three_way_values
 from cotejo.sinks.files import write_documents
@@ -65,6 +66,20 @@ def test_fetching_fills_only_a_new_working_folder_and_publishes_the_list(spark,
         fetch_execution_documents(spark, folder, "run1", working)
 
 
+def test_a_run_over_a_folder_opens_only_the_files_that_it_names(spark, settings, tmp_path):
+    published = tmp_path / "published"
+    published.mkdir()
+    (published / "AAA-2024.json").write_text(file_of(period({"62004": 7}))["content"])
+    (published / "BBB-2024.json").touch()
+    # Opening this file would fail, for being longer than allowed.
+    (published / "unnamed.json").write_text(" " * 2000)
+    settings({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    layout = Layout(write_small_lakehouse(tmp_path), documents_folder=str(published))
+    assert tuples(json_vs_gold_validation(spark, layout, "run1").select("estado")) == [("IGUAL",)]
+    statuses = fetch_execution_documents(spark, layout, "run1").select("status")
+    assert tuples(statuses) == [("EMPTY",), ("MISSING",), ("OK",)]
+
+
 def test_other_tables_in_the_catalog_with_a_folder_and_a_csv_dictionary(spark, tmp_path):
     (tmp_path / "dictionary.csv").write_bytes(DICTIONARY_CSV.encode("utf-8-sig"))
     (tmp_path / "AAA-2024.json").write_text(file_of(period({"24006": "17", "1": "5"}))["content"])
