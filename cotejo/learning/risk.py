@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.text import value_pattern
+from cotejo.operators.relational import union_all
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize
@@ -38,11 +39,11 @@ def declaration_traits(lake: Lakehouse) -> DataFrame:
     value = F.col("valor_json")
     form = F.concat(value_pattern(value), F.when(value.startswith("-"), "-").otherwise(""))
     field_trait = _trait("clave", F.when(F.col("clave") == FILING_KIND_KEY, value).otherwise(form))
-    concept_trait = _trait(F.lit("concept"), "concept")
-    published = stages.plain_fields(lake).select("iddeclaracion", F.explode(F.array(field_trait, concept_trait)))
-    listed = lake.manifest.select("identificadordeclaracion", _trait(F.lit("execution"), "id_ejecucion"))
-    traits = published.union(listed).toDF("iddeclaracion", "trait")
-    return traits.groupBy("iddeclaracion").agg(F.collect_set("trait").alias("traits"))
+    concept, execution = _trait(F.lit("concept"), "concept"), _trait(F.lit("execution"), "id_ejecucion")
+    published = stages.plain_fields(lake).select("iddeclaracion", field_trait.alias("own"), concept.alias("context"))
+    listed = lake.manifest.select(F.col("identificadordeclaracion").alias("iddeclaracion"), execution.alias("context"))
+    traits = F.array_union(F.collect_set("own"), F.collect_set("context"))
+    return union_all([published, listed]).groupBy("iddeclaracion").agg(traits.alias("traits"))
 
 
 def score_risk(examples: DataFrame) -> tuple[DataFrame, float | None]:

@@ -15,6 +15,7 @@ from cotejo.operators.relational import with_steps
 
 # A period type for readers that only count periods: nothing inside them is converted.
 UNREAD_PERIOD = "boolean"
+
 _FIRST_KEY = f".Conceptos[0].Periodos[0].{melt.FIELD_LIST}[0].Clave"
 # Array elements that are a key with a scalar value and have such a neighbour after them. They are nearly all
 # of a document's values and can't hold an item, so the search for items drops them from the text first.
