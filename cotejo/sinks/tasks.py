@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COPY_BUFFER_BYTES = 8 << 20
+_WRITE_BUFFER_BYTES = 64 << 10
 
 
 def stored_name(name: str) -> str:
@@ -31,26 +32,28 @@ def stored_name(name: str) -> str:
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith(("_", ".")) else encoded
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path for a URI as Hadoop writes it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 @contextmanager
-def _new_file(system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+def new_file(system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """An output stream whose file gets its name only once it is complete."""
     draft = f"{folder}/_{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as output:
+    with system.open_output_stream(draft, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as output:
         yield output
     system.move(draft, f"{folder}/{stored_name(name)}")
 
 
 def write_texts(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each row of name and text as a file, and count the files."""
-    system, folder = _locate(folder_uri)
+    system, folder = locate(folder_uri)
     for batch in batches:
         for name, text in zip(*batch.columns):
-            with _new_file(system, folder, name.as_py()) as output:
+            with new_file(system, folder, name.as_py()) as output:
                 output.write(text.as_buffer())
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
@@ -59,9 +62,9 @@ def join_parts(header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """For each row of folder, name and part files, stream the header and the parts into one file."""
     for batch in batches:
         for folder_uri, name, parts in zip(*batch.to_pydict().values()):
-            with _new_file(*_locate(folder_uri), name) as output:
+            with new_file(*locate(folder_uri), name) as output:
                 output.write(header)
-                for part_system, part in map(_locate, parts):
+                for part_system, part in map(locate, parts):
                     with part_system.open_input_stream(part, compression=None) as content:
                         shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
         yield pa.record_batch({"n_files": [batch.num_rows]})
