@@ -68,6 +68,16 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, the index of an occurrence of each, and for each value its number among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    opens = opens_run(ordered)
+    kinds = np.empty_like(order)
+    kinds[order] = np.cumsum(opens) - 1
+    return ordered[opens], order[opens], kinds
+
+
 def find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value among the sorted ``keys``, or -1."""
     if not len(keys):

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.llm import near_duplicates, packing, search, warc
-from cotejo.llm.corpus import read_table
+from cotejo.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    packing,
+    passages,
+    personal_data,
+    quality,
+    search,
+    toxicity,
+    warc,
+)
+from cotejo.llm.corpus import in_first_fold, read_table
+from cotejo.llm.span_patterns import RULES
 from cotejo.storage import scratch_folder
 
+# One fold of the documents is held out from learning, so that the models can be judged on it.
+CLASSIFIER_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+
 
 def warc_round_trip(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Archive ``pages`` in ``folder`` (default: scratch space) and report each record as it is read back."""
@@ -16,6 +32,26 @@ def warc_round_trip(spark: SparkSession, tables: str, folder: str | None = None)
     return warc.summarize_records(warc.read_archives(archives)).drop("record_id", "url")
 
 
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the counts and a digest of the spans that the fixed rules find, and the list of all spans."""
+    docs = read_table(spark, tables, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_on_planted_examples(docs))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, RULES),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """For every 50th row of ``embeddings``, the five others with the greatest inner product after quantization."""
     vectors = search.quantize(read_table(spark, tables, "embeddings"), scale=256)
@@ -27,12 +63,54 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, tables, "documents"), threshold=0.85)
 
 
+def training_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows of ``labels`` that the classifiers may learn from."""
+    return read_table(spark, tables, "labels").where(~in_first_fold(CLASSIFIER_FOLDS))
+
+
+def _classified(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    held_out = in_first_fold(CLASSIFIER_FOLDS).alias("held_out")
+    return scores.select("doc_id", held_out, "score", predicted, *scores.columns[2:])
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that is at least 0.5."""
+    docs = read_table(spark, tables, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, tables))
+    return _classified(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's likeness to those labelled good, and whether that is at least 0.3. Bad labels aren't used."""
+    trusted = training_labels(spark, tables).where("quality = 1")
+    return _classified(quality.score_quality(read_table(spark, tables, "documents"), trusted), 0.3)
+
+
+def passage_deduplication(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that repeat, at a similarity of 0.8, earlier ones."""
+    return passages.remove_repeated_passages(read_table(spark, tables, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log probability under models of the documents that aren't held out."""
+    docs, held_out = read_table(spark, tables, "documents"), in_first_fold(LANGUAGE_MODEL_FOLDS)
+    scores = language_model.score_texts(docs, language_model.fit_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
+    """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    return piece_checksums(packing.pack_documents(read_table(spark, tables, "documents"), capacity=1024))
+    return piece_checksums(packing.pack_documents(read_table(spark, tables, "documents"), capacity=1024)).drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document quotes or paraphrases an item of ``benchmark``, and which one most fully."""
+    docs, benchmark = (read_table(spark, tables, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)

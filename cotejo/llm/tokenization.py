@@ -11,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cotejo.errors import InputError
-from cotejo.llm.arrays import bounds_of, find, portions, ranges
+from cotejo.llm.arrays import bounds_of, distinct, find, portions, ranges
 from cotejo.llm.batches import raw_bytes
 from cotejo.llm.words import hash_spans
 
@@ -99,9 +99,7 @@ class CachingEncoder:
         cuts = np.flatnonzero(is_cut)
         starts, lengths = cuts[:-1], np.diff(cuts)
 
-        hashes, kinds = np.unique(hash_spans(data, starts, lengths), return_inverse=True)
-        example = np.empty(len(hashes), np.int64)
-        example[kinds] = np.arange(len(kinds))
+        hashes, example, kinds = distinct(hash_spans(data, starts, lengths))
         if (new := find(self._hashes, hashes) < 0).any():
             self._learn(hashes[new], data, starts[example[new]], lengths[example[new]])
         entries = self._entries[np.searchsorted(self._hashes, hashes)]
