@@ -30,7 +30,10 @@ class SqlResults:
             if step not in self._computed:
                 self._db.execute(f"CREATE TABLE {step} AS {definitions()[step]}")
                 self._computed.add(step)
-        return self._db.sql(f"SELECT * FROM {name}").to_arrow_table()
+        return self.run(f"SELECT * FROM {name}")
+
+    def run(self, statement: str) -> pa.Table:
+        return self._db.sql(statement).to_arrow_table()
 
     def rows(self, name: str) -> list[dict]:
         return self.result(name).to_pylist()
