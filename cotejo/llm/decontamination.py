@@ -170,13 +170,13 @@ def _worst_leaks(matches: DataFrame) -> DataFrame:
     return materialize(summary.select("*", "w.item_id", "w.cosine", "w.overlap", "w.answer_found").drop("w"), "leaks")
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the columns of its worst :func:`benchmark_matches`.
 
     Of items with equal overlap the one with the least id is shown. Repeated rows and rows without an id are judged by
-    their text like any other.
+    their text like any other. ``options`` are passed on.
     """
-    leaks = _worst_leaks(benchmark_matches(docs, benchmark, criteria))
+    leaks = _worst_leaks(benchmark_matches(docs, benchmark, **options))
     return join_findings(texts_of(docs), leaks).selectExpr(
         "doc.doc_id",
         "finding IS NOT NULL AS contaminated",
@@ -188,7 +188,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """The rows, with all their columns, that leak no item."""
-    leaks = _worst_leaks(benchmark_matches(docs, benchmark, criteria))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows, with all their columns, that leak no item. ``options`` go to :func:`benchmark_matches`."""
+    leaks = _worst_leaks(benchmark_matches(docs, benchmark, **options))
     return join_findings(docs, leaks, "left_anti").select("doc.*")

@@ -34,6 +34,8 @@ _LEARNING_RATE = 0.05
 _PENALTY = 0.5
 _PRIOR_REFINEMENTS = 2
 _PRIOR_RANGE = (0.01, 0.99)
+_STANDARD_ERRORS = 3
+_PRIOR_MARGIN = 2
 _TOP_SHARES = np.linspace(0.3, 0.98, 35)
 
 
@@ -108,19 +110,24 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return QualityModel(scaled, float(weights[-1] - centre @ scaled), prior)
 
 
-def _estimate_prior(model: QualityModel, positives: np.ndarray, features: DataFrame) -> float:
+def _estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, features: DataFrame, assumed: float) -> float:
     """The share of all documents above a score, over the share of the positives above it.
 
     That ratio is never below the prior but for chance, so the score is taken whose ratio has the least upper bound.
+    A model overrates its own positives, so each half of them is scored by a model of the other half.
     """
-    logits = positives @ model.weights + model.bias
-    cuts = np.quantile(logits, 1 - _TOP_SHARES) - 1e-9
-    shares = [F.avg((F.col("logit") >= cut).cast("int")) for cut in cuts.tolist()]
-    above = np.array(features.select(model.logit("features").alias("logit")).agg(*shares).first())
-    positives_above = (logits[:, None] >= cuts).mean(axis=0)
-    ratios = above / positives_above
-    error = np.sqrt((1 - positives_above) / (positives_above * len(positives)))
-    return float(np.clip(ratios[np.argmin(ratios * (1 + 2 * error))], *_PRIOR_RANGE))
+    halves = positives[0::2], positives[1::2]
+    logits, shares, positives_above = {}, [], []
+    for name, learnt, held_out in zip(("first", "second"), halves, reversed(halves)):
+        model = minimise_risk(learnt, unlabelled, assumed)
+        logits[name], own = model.logit("features"), held_out @ model.weights + model.bias
+        cuts = np.quantile(own, 1 - _TOP_SHARES) - 1e-9
+        shares += [F.expr(f"avg(int({name} >= {cut!r}D))") for cut in cuts.tolist()]
+        positives_above.append((own[:, None] >= cuts).mean(axis=0))
+    above = np.reshape(features.withColumns(logits).agg(*shares).first(), (2, -1)).mean(axis=0)
+    positives_above = np.mean(positives_above, axis=0)
+    ratios, error = above / positives_above, np.sqrt((1 - positives_above) / (positives_above * len(positives)))
+    return float(np.clip(ratios[np.argmin(ratios * (1 + _STANDARD_ERRORS * error))], *_PRIOR_RANGE))
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -140,17 +147,18 @@ def _sample(features: DataFrame, max_rows: int) -> np.ndarray:
 def fit_quality(features: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel | None:
     """Fit on at most ``max_examples`` trusted and as many unlabelled rows; the prior is measured on all rows.
 
-    The first fit assumes that half of the corpus is good. Prior and model then refine each other.
-    Returns None if no ``doc_id`` of ``trusted`` is among the features.
+    The first fit assumes that half of the corpus is good. Prior and model then refine each other. Too high a
+    prior forces bad documents into the good class, whereas too low a one only dims good scores, so every fit stays
+    below the estimate by its sampling error. Returns None if no ``doc_id`` of ``trusted`` is among the features.
     """
     positives = _sample(features.join(trusted.select("doc_id"), "doc_id", "left_semi"), max_examples)
     if not len(positives):
         return None
-    unlabelled = _sample(features, max_examples)
-    model = minimise_risk(positives, unlabelled, 0.5)
-    for _ in range(_PRIOR_REFINEMENTS):
-        model = minimise_risk(positives, unlabelled, _estimate_prior(model, positives, features))
-    return model
+    unlabelled, prior = _sample(features, max_examples), 0.5
+    caution = 1 / (1 + _PRIOR_MARGIN / np.sqrt(len(positives)))
+    for _ in range(_PRIOR_REFINEMENTS if len(positives) > 1 else 0):
+        prior = _estimate_prior(positives, unlabelled, features, caution * prior)
+    return minimise_risk(positives, unlabelled, caution * prior)._replace(prior=prior)
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> DataFrame:
