@@ -26,9 +26,13 @@ def stored_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    return stored_bytes(table) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(df: DataFrame, bounded_by: DataFrame) -> DataFrame:
     """Broadcast ``df`` if the table that bounds its size is small; otherwise both sides are shuffled."""
-    return F.broadcast(df) if stored_bytes(bounded_by) <= BROADCAST_LIMIT_BYTES else df.hint("merge")
+    return F.broadcast(df) if is_broadcastable(bounded_by) else df.hint("merge")
 
 
 def cores(df: DataFrame) -> int:
