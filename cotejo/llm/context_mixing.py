@@ -148,9 +148,8 @@ class ContextMixer:
         left_out = self._look_up(events) + ((bits.astype(np.intp) + 1) << 16)
         inputs, gates, mixed, bins, refined = self._predict(events, left_out)
         mixer_error, map_error = (weights * (sigmoid(logits) - bits) for logits in (mixed, refined))
-        gradient = np.concatenate(
-            [*(np.bincount(gates, mixer_error * own, _N_GATES) for own in inputs), np.bincount(bins, map_error, len(self._map))]
-        )
+        mixer_gradients = (np.bincount(gates, mixer_error * own, _N_GATES) for own in inputs)
+        gradient = np.concatenate([*mixer_gradients, np.bincount(bins, map_error, len(self._map))])
         self._gradient_power += gradient**2
         step = gradient / np.sqrt(self._gradient_power)
         self._weights -= _MIXER_RATE * step[: self._weights.size].reshape(self._weights.shape)

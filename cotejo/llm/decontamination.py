@@ -117,7 +117,8 @@ class _Index:
             cosines.append(products[high])
         found, queries = np.divmod(np.concatenate(hits), n_queries)
         order = np.argsort(self.items.rows[queries], kind="stable")
-        items, rows, starts = self.items.rows[queries[order]], passages.rows[found[order]], passages.starts[found[order]]
+        items, found = self.items.rows[queries[order]], found[order]
+        rows, starts = passages.rows[found], passages.starts[found]
         opens = opens_run(items) | opens_run(rows) | (np.diff(starts, prepend=0) > PASSAGE_TERMS)
         best = np.maximum.reduceat(np.concatenate(cosines)[order], np.flatnonzero(opens)).clip(max=1)
         yield from zip(rows[opens], items[opens], starts[opens], starts[np.roll(opens, -1)] + PASSAGE_TERMS, best)
@@ -131,7 +132,8 @@ def _search_block(texts: DataFrame, items: pa.Table, space: Broadcast[tuple], cr
             for row, item, start, end, cosine in index.search(passages, criteria.min_cosine):
                 terms, answer = index.items.terms_of(item), index.answer(item)
                 reach = 2 * len(terms) + len(answer)
-                if verdict := _examine(passages.terms_of(row)[max(start - reach, 0) : end + reach], terms, answer, criteria):
+                surroundings = passages.terms_of(row)[max(start - reach, 0) : end + reach]
+                if verdict := _examine(surroundings, terms, answer, criteria):
                     document = batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py()
                     matches.append((*document, index.item_ids[item], round(float(cosine), 3), *verdict))
             if matches:

@@ -45,7 +45,8 @@ def _tokens(texts: pa.Array) -> Words:
     """The words of each text followed by the end mark, a line feed, which no word can equal."""
     words = split_words(texts)
     line_feeds = np.cumsum(pc.binary_length(texts).to_numpy() + 1) - 1
-    starts, lengths = np.insert(words.starts, words.bounds[1:], line_feeds), np.insert(words.lengths, words.bounds[1:], 1)
+    starts = np.insert(words.starts, words.bounds[1:], line_feeds)
+    lengths = np.insert(words.lengths, words.bounds[1:], 1)
     return Words(words.data, starts, lengths, words.bounds + np.arange(len(texts) + 1))
 
 
@@ -133,7 +134,8 @@ def _count_table(units: DataFrame, n_slots: int) -> np.ndarray:
             for events, weights in _weighted_events(batch):
                 context_mixing.count_halves(counts, owners, events, weights)
 
-    return context_mixing.build_table(accumulate(units, count, (n_slots, context_mixing.SLOT_CELLS), np.float32), owners)
+    counts = accumulate(units, count, (n_slots, context_mixing.SLOT_CELLS), np.float32)
+    return context_mixing.build_table(counts, owners)
 
 
 def _learn_mixer(units: DataFrame, n_units: int, table: Broadcast[np.ndarray]) -> np.ndarray:

@@ -131,7 +131,8 @@ def _linkable(sets: DataFrame, threshold: Fraction, n_ranges: int) -> DataFrame:
             holders = np.repeat(batch["set_id"].to_numpy(), batch["n_shingles"].to_numpy())
             tally = _tally(shingles, holders, np.ones(len(shingles), bool))
             table = pa.table([tally[0] % n_ranges, *tally], ["part", "shingle", "holder", "alone"])
-            yield from table.group_by("part").aggregate([(name, "list") for name in table.column_names[1:]]).to_batches()
+            packed = table.group_by("part").aggregate([(name, "list") for name in table.column_names[1:]])
+            yield from packed.to_batches()
 
     def count_own(part: pa.Table) -> pa.Table:
         _, holders, alone = _tally(*(np.asarray(lists.combine_chunks().flatten()) for lists in part.columns[1:]))

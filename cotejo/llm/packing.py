@@ -96,7 +96,9 @@ class _Pool:
         return pieces
 
 
-def fill_sequences(documents: Iterable[Piece], capacity: int, max_slack: int, pool_tokens: int) -> Iterator[list[Piece]]:
+def fill_sequences(
+    documents: Iterable[Piece], capacity: int, max_slack: int, pool_tokens: int
+) -> Iterator[list[Piece]]:
     """Sequences, as lists of pieces, that hold every id of the documents exactly once."""
     pool = _Pool(capacity, max_slack)
     for document in documents:

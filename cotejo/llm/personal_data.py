@@ -91,7 +91,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """
     by_kind = "sort_array(transform(spans, s -> struct(s.kind, s.start, s.end, s.doubt, s.uncertain)))"
     span = f"""named_struct(
-        'kind', {_KIND_NAMES}[s.kind], 'start', s.start, 'end', s.end, 'score', 1D - s.doubt, 'certain', NOT s.uncertain)"""
+        'kind', {_KIND_NAMES}[s.kind], 'start', s.start, 'end', s.end,
+        'score', 1D - s.doubt, 'certain', NOT s.uncertain)"""
     found = texts_of(docs).select("doc_id", detector.spans().alias("spans"))
     return found.selectExpr("doc_id", f"transform({by_kind}, s -> {span}) AS spans")
 
@@ -110,7 +111,8 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     piece = let("done", "coalesce(get(reach, n - 1), 0)", f"if(s.start < done, '', {mark})")
     rest = characters("element_at(reach, -1)", "length(text)")
     redacted = f"concat(array_join(transform(spans, (s, n) -> {piece}), ''), {rest})"
-    redacted = let("wide", "encode(text, 'UTF-32')", let("reach", running("spans.end", "greatest(own, earlier)"), redacted))
+    redacted = let("reach", running("spans.end", "greatest(own, earlier)"), redacted)
+    redacted = let("wide", "encode(text, 'UTF-32')", redacted)
     found = docs.select(F.struct("*").alias("doc"), "text").withColumn("spans", detector.spans())
     changed = F.col("doc").withField("text", F.expr(f"if(size(spans) > 0, {redacted}, text)"))
     return found.select(changed.alias("doc")).select("doc.*")

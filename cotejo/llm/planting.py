@@ -50,8 +50,10 @@ _AMBIGUOUS = {
 }
 # Formats that are never personal: dates, times, amounts, book numbers, versions, paths, long words and the like.
 _HARMLESS = (
-    "19##-0%-1#|1#.0%.20##|0%/2#/20##|20##-0%-1# 1#:3#|1#:2#:3#|19##-20##|(19##-19##)|% ### ### ###|%#.###.###|%.########"
-    "|978-#-###-#####-#|978##########|%#####|3##.¤.%##.¤|¤.¤.¤.¤.¤|1###############|9### #### #### ####|## ## ## ## ## ##"
+    "19##-0%-1#|1#.0%.20##|0%/2#/20##|20##-0%-1# 1#:3#|1#:2#:3#|19##-20##|(19##-19##)"
+    "|% ### ### ###|%#.###.###|%.########"
+    "|978-#-###-#####-#|978##########|%#####|3##.¤.%##.¤|¤.¤.¤.¤.¤"
+    "|1###############|9### #### #### ####|## ## ## ## ## ##"
     f"|~~~::~~~|/~~~/~~~~~#/~~~~~~/~~~~#|^{'~' * 21}|^{'~' * 28}|{'^' * 20}|{'^' * 26}|~~~^~~~~~^~~~~~~^~~~~~"
     "|^^^^^_^^^^^^_^^^^^^^^|^~~~~-~~~-~~~~~~-20##|~~~~~~~~|^~~~~~~.|~~~~~ at ~~~~.^~~|https://~~~~~~.¶/~~~~"
 )
@@ -91,9 +93,11 @@ def planted_examples(docs: DataFrame, n_examples: int) -> DataFrame:
         "links": constant(_LINKS, "array<array<string>>"),
         "alphabets": constant(_PLACEHOLDERS, "map<string, array<string>>"),
     }
-    filled = f"transform(split(template.form, ''), (mark, place) -> coalesce({_pick('alphabets[mark]', 'place')}, mark))"
+    drawn = _pick("alphabets[mark]", "place")
+    filled = f"transform(split(template.form, ''), (mark, place) -> coalesce({drawn}, mark))"
     completes = let("digits", f"concat({digits_of('draft')}, check)", passes_luhn("digits", 1, 19))
-    value = f"if(endswith(draft, '§'), replace(draft, '§', filter(split('0123456789', ''), check -> {completes})[0]), draft)"
+    check_digit = f"filter(split('0123456789', ''), check -> {completes})[0]"
+    value = f"if(endswith(draft, '§'), replace(draft, '§', {check_digit}), draft)"
     span = "named_struct('kind', template.kind, 'start', length(lead), 'end', length(lead) + length(value))"
     return (
         phrases.select("doc_id", "phrase", F.explode(uses).alias("use"))

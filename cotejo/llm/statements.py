@@ -8,7 +8,8 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(range(32), lambda n:
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + CAST('0b' || substr(bits, 5 * n + 1, 5) AS INTEGER)]), '') AS payload_digest,
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + CAST('0b' || substr(bits, 5 * n + 1, 5) AS INTEGER)]), '')
+           AS payload_digest,
        CASE WHEN page_id IS DISTINCT FROM first_id THEN 'revisit' ELSE 'response' END AS record_type,
        nullif(first_id, page_id) AS refers_to, true AS intact
 FROM payloads
@@ -40,13 +41,19 @@ WITH RECURSIVE words AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest(list_transform(range(greatest(len(words) - 4, 1)), lambda n: array_to_string(words[n + 1:n + 5], ' ')))
+           unnest(list_transform(range(greatest(len(words) - 4, 1)),
+                                 lambda n: array_to_string(words[n + 1:n + 5], ' ')))
                AS shingle
     FROM words
     WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a
+    JOIN shingles b USING (shingle)
+    GROUP BY ALL
+),
 links AS MATERIALIZED (
     SELECT one, other
     FROM shared

@@ -124,7 +124,9 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.
     return candidates["cue"].to_numpy(), candidates["n_holders"].to_numpy()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 20_000
+) -> ToxicityModel:
     """Learn the character model from all texts, and the cues from at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels are ignored, a document with conflicting labels is

@@ -24,7 +24,15 @@ def scores(spark, model, *texts: str) -> list[float]:
 
 def test_the_baseline_counts_common_and_rare_words_exactly(spark, model):
     counts = Counter(token for _, content in TRAINING for token in [*words_of(content), None])
-    rows = [*TRAINING[:5], TRAINING[4], (None, "RED\x0bÉ wine"), (7, None), (8, " "), (9, text(9, 40_000)), (10, "x" * 20_000)]
+    rows = [
+        *TRAINING[:5],
+        TRAINING[4],
+        (None, "RED\x0bÉ wine"),
+        (7, None),
+        (8, " "),
+        (9, text(9, 40_000)),
+        (10, "x" * 20_000),
+    ]
     found = score_texts(corpus(spark, rows), model).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -44,14 +52,18 @@ def test_the_probabilities_of_all_bytes_add_up_to_one(model):
 
 def test_familiar_spelling_and_word_order_score_higher(spark, model):
     fresh = text("fresh", 300)
-    natural, reversed_, usual, unusual = scores(spark, model, fresh, fresh[::-1], "red wine hot soup", "red soup hot wine")
+    natural, reversed_, usual, unusual = scores(
+        spark, model, fresh, fresh[::-1], "red wine hot soup", "red soup hot wine"
+    )
     assert natural > 0.7 * reversed_ and usual > unusual + 1
 
 
 def test_online_learning_brings_new_text_close_to_its_entropy(spark, model):
     fresh = text("fresh", 3000)
     entropy = sum(math.log10(3) + len(word) / 2 * math.log10(60) for word in fresh.split())
-    (learnt,), (unlearnt,) = (scores(spark, own, fresh) for own in (model, model._replace(parameters=initial_parameters())))
+    (learnt,), (unlearnt,) = (
+        scores(spark, own, fresh) for own in (model, model._replace(parameters=initial_parameters()))
+    )
     assert entropy < -learnt < min(-unlearnt, 1.1 * entropy)
 
 

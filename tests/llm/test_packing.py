@@ -53,7 +53,9 @@ def test_every_id_lies_in_one_piece_of_a_gapless_and_nearly_full_sequence(spark,
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert (piece.start, 4 * piece.length) == (len(documents[piece.doc_id]), len(piece.ids))
         documents[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
-    assert documents == {n: [*tokenizer.encode(own or "", add_special_tokens=False).ids, 0] for n, own in enumerate(texts)}
+    assert documents == {
+        n: [*tokenizer.encode(own or "", add_special_tokens=False).ids, 0] for n, own in enumerate(texts)
+    }
     for piece in pieces:
         assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(documents[piece.doc_id]))
         filled[piece.sequence_id] += piece.length

@@ -71,7 +71,9 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
 def test_long_runs_and_many_spans_take_neither_deep_stacks_nor_quadratic_time(spark, detector):
     rows = [(1, "7" * 300_000), (2, "a" * 300_000 + " @"), (3, "a@" + "b." * 100_000 + "c"), (4, "é a@b.c " * 10_000)]
     result = redact(corpus(spark, [*rows, (None, "a@b.c"), (None, "a@b.c")]), detector)
-    assert [row[1] for row in tuples(result)] == [*["<EMAIL>"] * 2, rows[0][1], rows[1][1], "<EMAIL>", "é <EMAIL> " * 10_000]
+    assert [row[1] for row in tuples(result)] == [
+        *["<EMAIL>"] * 2, rows[0][1], rows[1][1], "<EMAIL>", "é <EMAIL> " * 10_000
+    ]
 
 
 def test_compiled_trees_give_the_margins_of_the_fitted_ones(spark):

@@ -28,7 +28,9 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_str(read_tokenizer())
-    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean | {60: "", 203: "mail <EMAIL> now"}
+    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean | {
+        60: "", 203: "mail <EMAIL> now"
+    }
 
 
 def test_no_documents_give_no_sequences(spark, empty_tables):
