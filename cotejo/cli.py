@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 EXIT_FAILED_RUNS = 1
 EXIT_BAD_INPUT = 2
 _SHOWN_ROWS = 50
+# The parameters that tell jobs where to write. Without one they write to scratch space, which ends with the run.
+_PLACES = frozenset({"folder", "output", "path", "verdicts_path", "working_folder"})
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -73,7 +75,6 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("gold", parents=[validating], help="validate the documents against gold")
     silver = commands.add_parser("silver", parents=[validating], help="validate documents and gold against silver")
     silver.add_argument("--csv", action="store_true", help="save the reports as CSV files too")
-    silver.add_argument("--own-files-only", action="store_true", help="parse no file of another execution")
     backlog = commands.add_parser("backlog", parents=[writing], help="validate the executions not yet on record")
     backlog.add_argument("--group-size", type=int, default=100, help="executions per pass (default: %(default)s)")
     query = commands.add_parser("query", parents=[inputs], help="run any query or job by name")
@@ -103,14 +104,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.command == "gold":
         return _report_validation(validate_against_gold(lake, args.output, args.execution))
     if args.command == "silver":
-        return _report_validation(
-            validate_against_silver(lake, args.output, args.execution, args.csv, args.own_files_only)
-        )
+        return _report_validation(validate_against_silver(lake, args.output, args.execution, args.csv))
     if args.command == "backlog":
         backlog = Backlog(lake, args.output)
         backlog.work_off(args.group_size)
         return _report_runs(backlog.summary())
-    result = available_queries()[args.name](spark, lake.layout, **dict(args.set))
+    query, options = available_queries()[args.name], dict(args.set)
+    for place in _PLACES.intersection(inspect.signature(query).parameters).difference(options):
+        raise InputError(f"{args.name} stores its results, so it needs --set {place}=<folder>")
+    result = query(spark, lake.layout, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

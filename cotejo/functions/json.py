@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ from cotejo.functions.text import Text, trimmed
 # cover the 1,000 levels that Spark's JSON reader accepts, while a shallow tree idles through few.
 _LOOP_TURNS = 32
 
+# The parser takes fewer levels than this, member names of up to 50,000 characters and strings of up to 20 million.
+# What it makes of a text must fit 128 MiB.
+MAX_DEPTH = 1000
+_LONG_STRING = r'\A(?:[^"]++|"(?:[^"\\]|\\.){0,50000}+")*+"(?:[^"\\]|\\.){50001}+'
+_SURELY_FITTING_BYTES = 20_000_000
+
 _END_MARK = "end of the JSON text"
 # Casts that succeed for any object and for any array without looking at what is inside.
 _ANY_OBJECT = "struct<_: boolean>"
@@ -32,6 +38,7 @@ _NODES = "array<struct<steps: array<string>, value: variant>>"
 _STRING_AFTER_QUOTE = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _MEMBER_NAME = rf'"{_STRING_AFTER_QUOTE}\s*+:'
 _NEXT_SCALAR = rf'\G(?<kept>(?:[^"0-9]++|0(?=[0-9])|{_MEMBER_NAME})*+)(?:(?<quote>"){_STRING_AFTER_QUOTE}|[0-9]++)'
+_NEXT_STRING = rf'\G([^"]*+)"{_STRING_AFTER_QUOTE}'
 
 # Spark keeps the spelling of integers with up to 38 digits, except for -0, and of no other number.
 _SAFE_INTEGER = r"(?:-[1-9]|[0-9])[0-9]{0,37}+(?![0-9.eE])"
@@ -54,13 +61,39 @@ def numbers_as_written(text: Text) -> Column:
     return F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HOLD_FRAGILE_NUMBER)), rewritten), text)
 
 
-def _read_whole(text: Text, read: Expression) -> Column:
+def _exceeds_limits(text: Column) -> Column:
+    """For a text that the parser refused: whether the reason is its size or depth rather than its syntax."""
+    outline = F.regexp_replace(text, _NEXT_STRING, '$1""')
+
+    def descend(walk: Column, bracket: Column) -> Column:
+        depth = walk[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(walk[1], depth))
+
+    brackets = F.split(F.regexp_replace(outline, r"[^\[\]{}]++", ""), "")
+    too_deep = F.aggregate(brackets, F.lit([0, 0]), descend, lambda walk: (walk[0] == 0) & (walk[1] >= MAX_DEPTH))
+    return F.json_array_length(F.concat(F.lit("["), outline, F.lit("]"))).isNotNull() & _has_long_part(text) | too_deep
+
+
+def _has_long_part(text: Column) -> Column:
+    return (F.octet_length(text) > _SURELY_FITTING_BYTES) | text.rlike(_LONG_STRING)
+
+
+@cache
+def refuse_beyond_limits(text: str, name: str) -> Column:
+    """For a column whose text the parser refused: null if the text is no JSON, and otherwise an error that names it."""
+    message = F.concat_ws(" ", name, F.lit("is JSON, but too large or too deeply nested for the parser"))
+    return F.when((F.octet_length(text) >= 2 * MAX_DEPTH) & _exceeds_limits(F.col(text)), F.raise_error(message))
+
+
+def _read_whole(text: Text, read: Expression, if_refused: Column | None = None) -> Column:
     """``read`` applied to a variant that has the text's value at ``$[0]``; null for invalid JSON.
 
     Spark stops reading after the first value and ignores what follows it. The end mark is the
     second element only if the text is exactly one value.
     """
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    if if_refused is not None:
+        enclosed = F.coalesce(enclosed, if_refused.cast("variant"))
     return let(enclosed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, read(pair)))
 
 
@@ -69,13 +102,14 @@ def parse(text: Text, shape: str = "variant", path: str = "") -> Column:
     return _read_whole(text, lambda pair: F.try_variant_get(pair, f"$[0]{path}", shape))
 
 
-def parse_objects(text: Text, shape: str) -> Column:
+def parse_objects(text: Text, shape: str, if_refused: Column | None = None) -> Column:
     """An array of ``shape`` from one object or an array of them. Other values become null elements."""
     return _read_whole(
         text,
         lambda pair: F.coalesce(
             F.try_variant_get(pair, "$[0]", f"array<{shape}>"), F.array(F.try_variant_get(pair, "$[0]", shape))
         ),
+        if_refused,
     )
 
 
@@ -110,6 +144,29 @@ def object_defect(text: Text) -> Column:
     )
 
 
+def member_text(name: Column, value: Column) -> Column:
+    """A member of an object, from its name and the JSON text of its value."""
+    return F.concat(_string_text(name), F.lit(":"), value)
+
+
+def string_member(name: str, value: Text) -> Column:
+    return member_text(F.lit(name), _string_text(value))
+
+
+def _string_text(value: Text) -> Column:
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+
+def object_text(*members: Column) -> Column:
+    """An object, from the texts of its members or arrays of them."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def array_text(elements: Column) -> Column:
+    """An array, from an array of the JSON texts of its elements."""
+    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+
+
 def read_as(value: Column, shape: str) -> Column:
     """A variant as ``shape``, with null wherever it doesn't fit."""
     return F.try_variant_get(value, "$", shape)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -21,6 +22,7 @@ PLACEHOLDERS = ("", "none", "nan", "null")
 
 DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 NUMERAL_PATTERN = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMERAL_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)[eE]?(.*)"
 AMOUNT_PATTERN = r"^-?[0-9]{1,20}(?:\.[0-9]{1,6})?\z"
 # Amounts are computed in the narrow type, which leaves room for exact products, and reported in the wide one.
 AMOUNT_TYPE = "decimal(26,6)"
@@ -87,6 +89,21 @@ def as_amount(text: Text) -> Column:
     return F.when(bare.rlike(AMOUNT_PATTERN), bare.try_cast(AMOUNT_TYPE))
 
 
+def exact_text(bare: Column, spark_type: str) -> Column:
+    """A trimmed text as it reads after a cast to the type; null if it doesn't fit or would have to be rounded."""
+    if spark_type == "date":
+        return F.when(bare.rlike(rf"^{DATE_PATTERN}\z"), bare.try_cast("date")).cast("string")
+    exact_number = re.fullmatch(r"(?:tiny|small|big)?int|decimal\(\d+,(\d+)\)", spark_type)
+    if not exact_number:
+        return bare.try_cast(spark_type).cast("string")
+    scale = int(exact_number[1] or 0)
+    whole, fraction, exponent = (F.regexp_extract(bare, _NUMERAL_PARTS, part) for part in (1, 2, 3))
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(significant) - F.length(whole) - F.coalesce(exponent.try_cast("double"), F.lit(0))
+    fitting = F.when(bare.rlike(NUMERAL_PATTERN), F.when(significant == "", "0").when(places <= scale, bare))
+    return fitting.try_cast(f"decimal(38,{scale})").try_cast(spark_type).cast("string")
+
+
 def value_pattern(text: Text) -> Column:
     """The form in which a value is written."""
     bare = trimmed(text)

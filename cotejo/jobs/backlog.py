@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cotejo import vocabulary as words
 from cotejo.functions.compare import count_of, verdict_counts
@@ -17,56 +18,76 @@ from cotejo.plans import stages
 from cotejo.scaling import broadcast_if_small, join_summary
 from cotejo.sinks.tables import Commit, CommitLog, KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import materialize, scratch_folder, scratch_scope
+from cotejo.storage import Folder, materialize, scratch_folder, scratch_scope
 
 
 class Backlog:
     """The report rows of all executions, and a record of which executions are done or have failed.
 
-    A group of executions is validated in one pass, and its rows count only together with its record. Rows
-    left by an attempt that was cut short are never read; the next attempt's rows take their place.
+    The rows lie in ``<folder>/rows``, a plain Parquet table partitioned by ``id_ejecucion``. A group of executions is
+    validated in one pass into a staging folder, then put on record, and only then moved into that table. So the table
+    never holds rows of an attempt that was cut short, and a move that was cut short is finished by the next start.
     """
 
     def __init__(self, lake: Lakehouse, folder: str):
         self._lake = lake
+        self._folder = Folder(lake.spark, folder)
         self._log = CommitLog(lake.spark, folder)
 
+    def _newest(self) -> list[Commit]:
+        """The last commit, if there is one. It repeats the record of all those before it."""
+        return list(islice(self._log.newest_first(), 1))
+
+    def _record(self) -> DataFrame | None:
+        return self._log.read("runs", self._newest())
+
+    def _move_in(self) -> None:
+        self._folder.make("rows")
+        for commit in self._newest():
+            staged = f"data/{commit.folder}/rows"
+            for partition in Folder(self._lake.spark, self._folder / staged).names():
+                self._folder.rename(f"{staged}/{partition}", f"rows/{partition}")
+
     def pending(self, limit: int) -> list[str]:
         """The first executions, at most ``limit``, that aren't on record."""
         executions = manifest.naming_rows(self._lake.manifest).select("id_ejecucion").distinct()
-        recorded = self._log.read("runs")
+        recorded = self._record()
         if recorded is not None:
             executions = executions.join(recorded, "id_ejecucion", "left_anti")
         return [row.id_ejecucion for row in executions.orderBy("id_ejecucion").take(limit)]
 
     def validate(self, executions: list[str]) -> Commit:
-        """Write the report rows of some executions, without putting them on record."""
+        """Stage the report rows of some executions, without putting them on record."""
         status = F.when(F.col("exitosos") > 0, words.RUN_DONE).otherwise(words.RUN_FAILED)
         with scratch_scope():
-            fetch = Fetch.of(self._lake, executions)
-            checked = stages.checked_fields(self._lake, fetch.run_files(), with_ids=True)
+            fetch, recorded = Fetch.of(self._lake, executions), self._record()
+            checked = stages.checked_fields(self._lake, fetch.files, with_ids=True, selective=True)
+            runs = fetch.tally.select("id_ejecucion", status.alias("status"), F.col("exitosos").alias("n_files"))
             parts = {
-                "rows": reports.two_way(checked, keep=RUN_COLUMNS),
-                "runs": fetch.tally.select("id_ejecucion", status.alias("status"), F.col("exitosos").alias("n_files")),
+                "rows": reports.two_way(fetch.per_run(checked), keep=RUN_COLUMNS),
+                "runs": runs if recorded is None else runs.union(recorded),
             }
             return self._log.write(parts, partition_by={"rows": "id_ejecucion"})
 
     def work_off(self, group_size: int = 100, max_groups: int | None = None) -> None:
         """Validate and record the pending executions, group by group. Call it again after any stop."""
+        self._move_in()
         for _ in count() if max_groups is None else range(max_groups):
             version, executions = self._log.next_version(), self.pending(group_size)
             # The very first commit is made even if it is empty, so that the tables exist.
             if not executions and version > 0:
                 return
             self._log.publish(self.validate(executions), version)
+            self._move_in()
 
     def rows(self) -> DataFrame:
-        return self._log.read("rows")
+        (commit,) = self._newest()
+        return self._lake.spark.read.schema(StructType.fromJson(commit.schemas["rows"])).parquet(self._folder / "rows")
 
     def summary(self) -> DataFrame:
         """Each recorded execution with its status and the verdict counts of its stored rows."""
         counts = self.rows().groupBy("id_ejecucion").agg(*verdict_counts())
-        return self._log.read("runs").join(counts, "id_ejecucion", "left").fillna(0)
+        return self._record().join(counts, "id_ejecucion", "left").fillna(0)
 
 
 def resume_validation_runs(

@@ -12,13 +12,12 @@ from cotejo import vocabulary as words
 from cotejo.functions import json
 from cotejo.functions.compare import count_of
 from cotejo.functions.literals import timestamp
-from cotejo.functions.text import download_id
+from cotejo.functions.text import download_id, text_array
 from cotejo.layout import LOAD_TIME, SILVER_KEY
 from cotejo.operators import silver
 from cotejo.operators.flatten import ROW_NUMBER, flatten
 from cotejo.operators.relational import in_batches, sums, union_all
 from cotejo.plans import stages
-from cotejo.scaling import keep_matching
 from cotejo.sinks.tables import KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize, scratch_folder
@@ -65,7 +64,7 @@ def merge_latest_silver_losses(
     """Merge all downloads of losses, in batches, into the table of current loss rows, and return the table."""
     lake = Lakehouse(spark, source)
     losses = lake.table("silver_losses")
-    shape = silver.json_shapes(losses, lake.layout.silver_table("silver_losses"))["perdidas"]
+    shape = silver.json_shapes(lake.layout.silver_table("silver_losses"))["perdidas"]
     latest = LatestRows(spark, folder or scratch_folder(spark, "losses"), "perdidas", shape)
     for batch in in_batches(losses, n_batches, by=["id_ejecucion"]):
         latest.merge(batch)
@@ -75,8 +74,9 @@ def merge_latest_silver_losses(
 class FileFindings:
     """Each file's number of differences and of fields not found, as of a stored cutoff.
 
-    A file's declarations are stored with its counts, so finding the files that new gold rows affect
-    needs no document to be parsed.
+    A file's counts are stored with what they depend on: its time, its declarations, and the number and checksum of
+    their gold rows. An update compares those with the present ones, without parsing a document, so it also notices
+    files and rows that arrive late and bear an old time.
     """
 
     COUNTS = ("n_diferente", "n_not_found")
@@ -91,46 +91,61 @@ class FileFindings:
         newest = next(self._table.log.newest_first(), None)
         return datetime.fromisoformat(newest.facts["cutoff"]) if newest else None
 
-    def update(self, until: datetime) -> None:
-        """Validate what changed between the stored cutoff and ``until``; the first time, everything up to it."""
-        lake, since = self._lake.as_of(until), self.cutoff
-        if since is not None and until <= since:
-            return
-        files = lake.contents
-        if since is not None:
-            files = materialize(keep_matching(files, self._changed(lake, since)), "changed")
+    def update(self, until: datetime) -> int:
+        """Validate what has changed, as of ``until`` or of the stored cutoff if that is later.
+
+        Returns the number of this update, which the files that it validated carry as ``validated_in``.
+        """
+        since, version = self.cutoff, self._table.log.next_version()
+        until = max(until, since or until)
+        lake = self._lake.as_of(until)
+        gold_states = materialize(_gold_states(lake), "gold-states")
+        files = materialize(lake.files_named(self._changed(lake, gold_states)), "changed") if since else lake.files
         counts = (
-            stages.checked_fields(lake, files)
+            stages.checked_fields(lake, files.select("archivo_json", "content"), selective=since is not None)
             .where(F.isnotnull("tabla_real"))
             .groupBy("archivo_json", "iddeclaracion")
             .agg(
                 count_of("estado", words.DIFFERENT).alias("n_diferente"),
                 count_of("status", words.NOT_FOUND).alias("n_not_found"),
             )
-            .groupBy("archivo_json")
-            .agg(*sums(*self.COUNTS), F.collect_list("iddeclaracion").alias("declarations"))
-        )
-        findings = files.select("archivo_json", timestamp(until).alias("validated_until"))
-        self._table.upsert(findings.join(counts, "archivo_json", "left").fillna(0), facts={"cutoff": until.isoformat()})
-
-    def _changed(self, lake: Lakehouse, since: datetime) -> DataFrame:
-        reloaded = union_all(
-            table.where(F.col(LOAD_TIME) > timestamp(since)).selectExpr("identificadordeclaracion AS iddeclaracion")
-            for table in lake.gold.values()
         )
-        declarations = self.read().select("archivo_json", F.explode("declarations").alias("iddeclaracion"))
-        affected = keep_matching(declarations, reloaded)
-        rewritten = lake.files.where(F.col("modified_at") > timestamp(since))
-        return affected.select("archivo_json").union(rewritten.select("archivo_json"))
+        declarations = F.collect_list(F.struct("iddeclaracion", "gold_state")).alias("declarations")
+        counts = counts.join(gold_states, "iddeclaracion", "left")
+        per_file = counts.groupBy("archivo_json").agg(*sums(*self.COUNTS), declarations)
+        stamps = {"validated_until": timestamp(until), "validated_in": F.lit(version)}
+        validated = files.select("archivo_json", "modified_at").withColumns(stamps)
+        findings = validated.join(per_file, "archivo_json", "left")
+        self._table.upsert(findings.fillna(0), version, facts={"cutoff": until.isoformat()})
+        return version
+
+    def _changed(self, lake: Lakehouse, gold_states: DataFrame) -> DataFrame:
+        stored = self.read()
+        then = stored.select("archivo_json", F.inline("declarations").alias("iddeclaracion", "then"))
+        reloaded = then.join(gold_states, "iddeclaracion", "left").where("NOT `then` <=> gold_state")
+        rewritten = lake.file_times.subtract(stored.select("archivo_json", "modified_at"))
+        return reloaded.select("archivo_json").union(rewritten.select("archivo_json"))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
+def _gold_states(lake: Lakehouse) -> DataFrame:
+    """Per ``iddeclaracion``, as ``gold_state``: the number of its gold rows and a checksum of all their cells."""
+    rows = union_all(
+        table.select("identificadordeclaracion", F.xxhash64(F.lit(name), F.to_json(text_array(table.columns)))).toDF(
+            "iddeclaracion", "row_hash"
+        )
+        for name, table in lake.gold.items()
+    )
+    state = F.expr("struct(count(*) AS n_rows, sum(CAST(row_hash AS DECIMAL(28))) AS checksum) AS gold_state")
+    return rows.groupBy("iddeclaracion").agg(state)
+
+
 def _newest_times(lake: Lakehouse) -> tuple[datetime, datetime]:
     """When the last file was written, and when a file or gold last changed. The present stands in for none."""
     loads = [table.select(LOAD_TIME) for table in lake.gold.values()]
-    times = union_all([lake.files.selectExpr("modified_at", f"modified_at AS {LOAD_TIME}"), *loads])
+    times = union_all([lake.listing.selectExpr("modified_at", f"modified_at AS {LOAD_TIME}"), *loads])
     last_file, last_change = times.agg(F.max("modified_at"), F.max(LOAD_TIME)).first()
     return last_file or datetime.now(), last_change or datetime.now()
 
@@ -148,15 +163,15 @@ def revalidate_changed_documents(
     findings = FileFindings(lake, folder or scratch_folder(spark, "findings"))
     if findings.cutoff is None:
         findings.update(until=last_file - timedelta(days=lookback_days))
-    cutoff = findings.cutoff
     before = findings.read().selectExpr("archivo_json", *(f"{name} AS {name}_before" for name in FileFindings.COUNTS))
-    findings.update(until=last_change)
+    update = findings.update(until=last_change)
     return (
         findings.read()
+        .join(lake.file_times, "archivo_json", "left_semi")
         .join(before, "archivo_json", "left")
         .select(
             "archivo_json",
-            (F.col("validated_until") > timestamp(cutoff)).alias("changed"),
+            (F.col("validated_in") == update).alias("changed"),
             *before.columns[1:],
             *FileFindings.COUNTS,
         )

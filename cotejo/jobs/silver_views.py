@@ -32,7 +32,7 @@ class SilverViews:
 def prepare_views(lake: Lakehouse, wanted: DataFrame, requests_for: Callable[[str], DataFrame]) -> SilverViews:
     """Cut each ``tabla`` of ``wanted`` down to its requests, flatten it and publish it as a view."""
     wanted = wanted.select("tabla").distinct()
-    configured = [table.name for table in (*lake.layout.gold, *lake.layout.silver)]
+    configured = [table.name for table in (*lake.layout.gold, *lake.layout.silver)] + list(lake.added_silver)
     names = sorted(row.tabla for row in wanted.where(F.col("tabla").isin(configured)).collect())
     outcomes = concurrently(lake.spark, lambda name: _prepare(lake, name, requests_for(name)), names)
     statuses = {name: status for name, (status, _) in zip(names, outcomes)}
@@ -56,7 +56,7 @@ def _prepare(lake: Lakehouse, name: str, requests: DataFrame) -> tuple[str, Data
         table = lake.find(name)
         if table is None:
             return words.TABLE_UNKNOWN, None
-        if not (silver.has_keys(table) and lake.layout.silver_table(name)):
+        if not (silver.has_keys(table) and (lake.layout.silver_table(name) or name in lake.added_silver)):
             return words.TABLE_WITHOUT_KEYS, None
         flat = materialize(stages.flat_silver(lake, name, requests), name)
         failure = words.VIEW_FAILED

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
-from cotejo.jobs.intake import Fetch
+from cotejo.operators import manifest
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import scratch_folder, write_table
+from cotejo.storage import materialize, scratch_folder, write_table
 
 
 def sampled_mismatch_rate(
@@ -22,22 +22,23 @@ def sampled_mismatch_rate(
     with their verdict, ``faulty``, to ``verdicts_path``.
     """
     lake = Lakehouse(spark, source)
-    fetch = Fetch.of(lake)
+    available = materialize(manifest.fetchable_files(lake.manifest, lake.listing), "available")
     lot = F.xxhash64(F.lit(seed), "archivo_json")
     position = F.row_number().over(Window.partitionBy("id_ejecucion").orderBy(lot, "archivo_json"))
-    drawn = fetch.available.withColumn("position", position).where(F.col("position") <= sample_size).drop("position")
-    files = fetch.working_copy(drawn)
+    drawn = available.withColumn("position", position).where(F.col("position") <= sample_size)
+    drawn = materialize(drawn.select("id_ejecucion", "archivo_json"), "drawn")
+    files = materialize(lake.files_named(drawn).select("archivo_json", "content"), "documents")
     faulty = (
-        stages.checked_fields(lake, files)
+        stages.checked_fields(lake, files, selective=True)
         .where(F.col("estado") == words.DIFFERENT)
-        .select(*drawn.columns, F.lit(True).alias("faulty"))
+        .select("archivo_json", F.lit(True).alias("faulty"))
         .distinct()
     )
-    verdicts = files.drop("content").join(faulty, drawn.columns, "left").fillna(False)
+    verdicts = drawn.join(faulty, "archivo_json", "left").select(*drawn.columns, "faulty").fillna(False)
     return (
         write_table(verdicts, verdicts_path or scratch_folder(spark, "verdicts"))
         .groupBy("id_ejecucion")
         .agg(F.count("*").alias("n_sampled"), F.avg(F.col("faulty").cast("int")).alias("faulty_share"))
-        .join(fetch.tally, "id_ejecucion")
-        .select("id_ejecucion", F.col("exitosos").alias("n_files"), "n_sampled", "faulty_share")
+        .join(available.groupBy("id_ejecucion").agg(F.count("*").alias("n_files")), "id_ejecucion")
+        .select("id_ejecucion", "n_files", "n_sampled", "faulty_share")
     )

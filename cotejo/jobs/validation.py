@@ -1,6 +1,7 @@
 """The two validation jobs: documents against gold, and documents and gold against silver.
 
-Each execution is a run over the files that its manifest names. Any number of runs share one pass.
+Each execution is a run over the files that its manifest names. Any number of runs share one pass, in which each file
+is copied and parsed once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from cotejo import vocabulary as words
 from cotejo.errors import InputError, IntegrityError
 from cotejo.functions.compare import count_of
 from cotejo.functions.text import or_empty
-from cotejo.jobs.intake import Fetch, warn_of_failed_runs
+from cotejo.jobs.intake import Fetch, report_failed_runs
 from cotejo.jobs.silver_views import prepare_views
 from cotejo.layout import GOLD_EXECUTION_IDS
 from cotejo.operators import documents, mapping, melt, reports
@@ -28,7 +29,7 @@ from cotejo.operators.totals import lookup_counts, totals_by_layer
 from cotejo.plans import stages
 from cotejo.plans.documents import FIELD_COLUMNS, UNPROCESSED_COLUMNS
 from cotejo.scaling import concurrently
-from cotejo.sinks.files import identify_reports, read_reports, write_reports
+from cotejo.sinks.files import write_reports
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize, scratch_folder, write_table
 
@@ -38,7 +39,7 @@ _LEADING_COLUMNS = (*RUN_COLUMNS, "tabla_real")
 _REPORT_ORDER = ("numero_json", "tabla_real", "ruta_json_precarga")
 # What the report against gold and its side outputs need of a checked field.
 _CHECKED_COLUMNS = (
-    *("id_ejecucion", *FIELD_COLUMNS, "valor_pivote"),
+    *(name for name in (*FIELD_COLUMNS, "valor_pivote") if name not in RUN_COLUMNS),
     *("tipo_registro", "tabla_real", "tabla_completa", "campo_real"),
     *("status", "valor_oro", *GOLD_EXECUTION_IDS, "estado"),
 )
@@ -66,13 +67,13 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
     ``runs``, ``totals``, ``unprocessed``, ``unmapped``, ``not_found`` and ``lookup_errors``.
     """
     fetch = _fetch(lake, execution_id)
-    files = fetch.run_files()
-    checked = materialize(stages.checked_fields(lake, files, with_ids=True).select(*_CHECKED_COLUMNS), "checked")
+    checked = stages.checked_fields(lake, fetch.files, with_ids=True, selective=execution_id is not None)
+    checked = fetch.per_run(materialize(checked.select(*_CHECKED_COLUMNS), "checked"))
     rows = reports.two_way(checked, keep=_LEADING_COLUMNS)
     side_outputs = {
         "runs": _with_run_status(fetch.tally, failed=F.col("exitosos") == 0),
         "totals": _totals(fetch, checked),
-        "unprocessed": _unprocessed(lake, files),
+        "unprocessed": _unprocessed(lake, fetch),
         "unmapped": checked.where(F.col("status") == words.UNMAPPED).select("id_ejecucion", *FIELD_COLUMNS),
         "not_found": reports.misses(checked.where(F.col("status") == words.NOT_FOUND), keep=RUN_COLUMNS),
         "lookup_errors": reports.lookup_errors(checked, keep=["id_ejecucion"]),
@@ -81,28 +82,22 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
 
 
 def validate_against_silver(
-    lake: Lakehouse,
-    output: str,
-    execution_id: str | None = None,
-    save_report: bool = False,
-    own_files_only: bool = False,
+    lake: Lakehouse, output: str, execution_id: str | None = None, save_report: bool = False
 ) -> Validation:
     """Trace the fields of one execution, or of all, back to silver and compare all three layers.
 
     A run without any file or mapped field fails alone, unless it is the only one asked for. The side
     outputs are ``runs``, ``totals``, ``silver_tables``, ``unprocessed`` and ``unmapped``.
 
-    Downloads and pivot columns are settled from all published files, so that a run gives the same rows
-    alone as with others. ``own_files_only`` gives that up in order to parse nothing but the runs' files.
+    A run's downloads and pivot columns are settled from its own files, so it gives the same rows alone as with others.
     """
     fetch = _fetch(lake, execution_id)
-    files, is_in_a_run = fetch.run_files(with_others=not own_files_only), F.isnotnull("id_ejecucion")
-    trace = stages.SilverTrace(lake, files)
-    records = trace.records.where(is_in_a_run)
+    trace = stages.SilverTrace(lake, fetch.files, fetch.per_run)
+    records, requests = trace.records, trace.requests
 
     origins = stages.targets(lake).where(mapping.has_origin()).select(F.lower("tabla_origen").alias("tabla"))
-    views = prepare_views(lake, origins, lambda _name: records)
-    traced = trace.in_both_layers(records, views.tables, with_ids=True)
+    views = prepare_views(lake, origins, lambda _name: requests)
+    traced = trace.in_both_layers(views.tables, with_ids=True, selective=execution_id is not None)
     rows = materialize(reports.three_way(traced, keep=[*_LEADING_COLUMNS, "status", "silver_status"]), "traced")
     if execution_id is not None and rows.isEmpty():
         raise InputError(f"execution {execution_id} has no field that the dictionary maps")
@@ -113,7 +108,7 @@ def validate_against_silver(
         "runs": _with_run_status(runs, failed=F.isnull("count")),
         "totals": _totals(fetch, rows),
         "silver_tables": views.status,
-        "unprocessed": _unprocessed(lake, files.where(is_in_a_run)),
+        "unprocessed": _unprocessed(lake, fetch),
         "unmapped": unmapped.select("id_ejecucion", *FIELD_COLUMNS),
     }
     return _save(rows.drop("status", "silver_status"), side_outputs, output, save_report)
@@ -138,8 +133,9 @@ def _totals(fetch: Fetch, fields: DataFrame) -> DataFrame:
     return totals_by_layer(union_all([runs, lookup_counts(fields, "id_ejecucion")]), "id_ejecucion")
 
 
-def _unprocessed(lake: Lakehouse, files: DataFrame) -> DataFrame:
-    return documents.without_fields(stages.published(lake, files)).select("id_ejecucion", *UNPROCESSED_COLUMNS)
+def _unprocessed(lake: Lakehouse, fetch: Fetch) -> DataFrame:
+    unprocessed = documents.without_fields(stages.published(lake, fetch.files))
+    return fetch.per_run(unprocessed).select("id_ejecucion", *UNPROCESSED_COLUMNS)
 
 
 def _csv_columns(rows: DataFrame) -> list[str]:
@@ -150,12 +146,12 @@ def _save(rows: DataFrame, side_outputs: Mapping[str, DataFrame], output: str, s
     folder = f"{output}/side_outputs/{datetime.now():%Y-%m-%d_%H-%M-%S}_{uuid.uuid4().hex[:8]}"
 
     def write_csv() -> dict[str, str]:
-        return write_reports(rows, _csv_columns(rows), _REPORT_ORDER, f"{output}/reports") if save_report else {}
+        return write_reports(rows, _csv_columns(rows), _REPORT_ORDER, f"{output}/reports").paths if save_report else {}
 
     writes = [partial(write_table, table, f"{folder}/{name}") for name, table in side_outputs.items()]
     report_files, *tables = concurrently(rows.sparkSession, operator.call, [write_csv, *writes])
     stored = dict(zip(side_outputs, tables))
-    warn_of_failed_runs(stored["runs"].where(F.col("status") == words.RUN_FAILED), "with nothing to validate")
+    report_failed_runs(stored["runs"].where(F.col("status") == words.RUN_FAILED), "with nothing to validate")
     return Validation(rows.drop("tabla_real"), report_files, stored, folder)
 
 
@@ -193,10 +189,11 @@ def publish_report_csv(
     Fails if a file's figures, which include a checksum of every cell, aren't those of the unsaved rows.
     """
     lake = Lakehouse(spark, source)
-    checked = stages.checked_fields(lake, _fetch(lake, execution_id).run_files(), with_ids=True)
-    rows = materialize(reports.two_way(checked, keep=_LEADING_COLUMNS), "report")
+    fetch = _fetch(lake, execution_id)
+    checked = stages.checked_fields(lake, fetch.files, with_ids=True, selective=execution_id is not None)
+    rows = materialize(reports.two_way(fetch.per_run(checked), keep=_LEADING_COLUMNS), "report")
     columns = _csv_columns(rows)
-    paths = write_reports(rows, columns, _REPORT_ORDER, folder or scratch_folder(spark, "reports"))
+    written = write_reports(rows, columns, _REPORT_ORDER, folder or scratch_folder(spark, "reports"))
 
     figures = [
         F.count("*").alias("n_rows"),
@@ -205,8 +202,8 @@ def publish_report_csv(
         F.sum(F.length(F.concat_ws("", "valor_json_precarga", "valor_oro_precarga"))).alias("value_chars"),
         F.sum(F.hash(*(or_empty(F.col(name).cast("string")) for name in columns))).alias("checksum"),
     ]
-    read_back = read_reports(spark, list(paths.values()), columns).groupBy("report_uri").agg(*figures)
-    tallies = [identify_reports(read_back), rows.groupBy("id_ejecucion").agg(*figures)]
+    read_back = written.read().groupBy("id_ejecucion", "report_name").agg(*figures)
+    tallies = [read_back, rows.groupBy("id_ejecucion").agg(*figures)]
     saved, unsaved = concurrently(spark, partial(materialize, label="figures"), tallies)
     damaged = unsaved.join(saved, unsaved.columns, "left_anti").first()
     if damaged:

@@ -99,7 +99,14 @@ class Layout:
     With ``folder``, table ``t`` is the Parquet data at ``<folder>/t.parquet``. Without it, tables
     come from the catalog: silver from ``silver_database`` and all others from ``database``.
     ``documents_folder`` (``.json`` files) and ``dictionary_csv`` take the place of the tables
-    ``files_table`` and ``dictionary_table``.
+    ``files_table`` and ``dictionary_table``. ``table_paths`` names Parquet tables that lie elsewhere.
+
+    ``gold`` and ``silver`` need list only the tables about which there is something to say. Any other table that the
+    dictionary names and that has its layer's keys is looked into as well, and any column of JSON text that the
+    dictionary names is flattened by the members found in it.
+
+    ``dictionary_headers`` gives the dictionary's own header for each column that it heads differently, and
+    ``silver_key_names`` the name that a key has in those silver tables that lack its usual one.
     """
 
     folder: str | None = None
@@ -111,6 +118,9 @@ class Layout:
     manifest_table: str = "run_manifest"
     dictionary_table: str = "field_dictionary"
     pivot_table: str = "pivot_keys"
+    table_paths: Mapping[str, str] = field(default_factory=dict)
+    dictionary_headers: Mapping[str, str] = field(default_factory=dict)
+    silver_key_names: Mapping[str, str] = field(default_factory=dict)
     gold: Sequence[GoldTable] = ANNUAL_GOLD
     silver: Sequence[SilverTable] = ANNUAL_SILVER
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.text import value_pattern
-from cotejo.operators.relational import union_all
+from cotejo.operators.relational import publish_figures, union_all
 from cotejo.plans import stages
 from cotejo.sources.lakehouse import Lakehouse, Source
 from cotejo.storage import materialize
@@ -69,7 +69,10 @@ def score_risk(examples: DataFrame) -> tuple[DataFrame, float | None]:
 
 
 def mismatch_risk_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Each validated declaration's learned probability of differing from gold, so the likeliest are checked first."""
+    """Each validated declaration's learned probability of differing from gold, so the likeliest are checked first.
+
+    The view ``risk_model_quality`` has the area under the ROC curve on the held-out declarations.
+    """
     lake = Lakehouse(spark, source)
     labelled = (
         stages.comparisons(lake)
@@ -79,4 +82,5 @@ def mismatch_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     )
     scored, quality = score_risk(labelled.join(declaration_traits(lake).hint("merge"), "iddeclaracion"))
     log.info("area under the ROC curve on the held-out declarations: %s", quality)
+    publish_figures(spark, "risk_model_quality", test_auc=F.lit(quality).cast("double"))
     return scored.drop("traits")

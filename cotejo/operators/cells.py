@@ -18,6 +18,7 @@ from cotejo.functions.literals import constant
 from cotejo.functions.text import or_empty, text_array
 from cotejo.operators.relational import Tables, union_all
 from cotejo.scaling import join_summary
+from cotejo.storage import materialize
 
 # Slots are aggregated in pages of this many, so a row costs what its own table needs however large the dictionary is.
 PAGE_SLOTS = 64
@@ -69,6 +70,12 @@ class CellIndex:
             if columns := [column for column in table.columns if column in in_use.values]:
                 self._slots[table_name] = {column: next(slots) for column in columns}
         self._n_slots = next(slots)
+        self._rows = self._index() if self._slots else None
+
+    def store(self) -> None:
+        """Compute the index now, for a caller that attaches it to many batches of requests."""
+        if self._slots:
+            self._rows = materialize(self._rows, "index")
 
     def slot(self, table: Column | str, column: Column | str) -> Column:
         """The slot of a table and column named in any case. Meant for the dictionary, not for every field."""
@@ -81,7 +88,7 @@ class CellIndex:
             return requests.withColumn(self.name, F.lit(None).cast(f"array<struct<{cell_type}>>"))
         pivot_value = F.when(pivot_column.isNull(), "").otherwise(F.col("valor_pivote"))
         keyed = requests.withColumns(dict(zip(_PIVOT, (or_empty(pivot_column), pivot_value))))
-        return join_summary(keyed, self._index(), [*self._keys, *_PIVOT]).drop(*_PIVOT)
+        return join_summary(keyed, self._rows, [*self._keys, *_PIVOT]).drop(*_PIVOT)
 
     def cell(self, slot: str) -> Column:
         """The attached cell whose number is in the column ``slot``; null if no row matched."""

@@ -1,4 +1,4 @@
-"""Turning JSON, struct and array columns into plain columns and rows.
+"""Turning JSON of a declared shape, and struct and array columns, into plain columns and rows.
 
 Each row is expanded in place, so there is no shuffle and rows that share a key never multiply each
 other. Objects become columns. Arrays become rows, sibling arrays multiply, and a null or empty array
@@ -24,7 +24,7 @@ from cotejo.operators.shapes import is_nested, merge_shapes
 
 MAX_PASSES = 50
 ROW_NUMBER = "fila"
-_NUMBERED_MEMBER = f"(?i){ROW_NUMBER}([0-9]+)"
+NUMBERED_MEMBER = f"(?i){ROW_NUMBER}([0-9]+)"
 
 
 @dataclass(frozen=True)
@@ -78,20 +78,21 @@ def _typed(root: _Member, json_shapes: Mapping[str, DataType]) -> Column:
     # Read as a map, so that numbers and spellings which the shape doesn't list are found too.
     as_map = MapType(StringType(), row_shape).json()
     if is_text:
-        return _numbered_rows(json.parse(json.numbers_as_written(source), as_map))
-    return _numbered_rows(json.read_as(F.to_variant_object(source), as_map))
+        return numbered_rows(json.parse(json.numbers_as_written(source), as_map))
+    return numbered_rows(json.read_as(F.to_variant_object(source), as_map))
 
 
 def _numbered_row_shape(shape: DataType) -> DataType | None:
     """The shape that the numbered members of an object have together; None if it has no such members."""
     members = shape.fields if isinstance(shape, StructType) else []
-    numbered = [member.dataType for member in members if re.fullmatch(_NUMBERED_MEMBER, member.name)]
+    numbered = [member.dataType for member in members if re.fullmatch(NUMBERED_MEMBER, member.name)]
     rows = [row for row in numbered if isinstance(row, StructType)]
     return reduce(merge_shapes, rows) if rows else None
 
 
-def _numbered_rows(members: Column) -> Column:
-    pattern = rf"^{_NUMBERED_MEMBER}\z"
+def numbered_rows(members: Column) -> Column:
+    """The non-null numbered members of a map, as an array of their ``fila`` and ``row``."""
+    pattern = rf"^{NUMBERED_MEMBER}\z"
 
     def is_row(member: Column) -> Column:
         return member["value"].isNotNull() & member["key"].rlike(pattern)

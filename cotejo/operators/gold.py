@@ -70,34 +70,41 @@ def _resolve(targets: DataFrame, tables: Tables, index: CellIndex, pivot_columns
     )
 
 
-def look_up(records: DataFrame, targets: DataFrame, pivot_keys: DataFrame, tables: Tables, with_ids: bool) -> DataFrame:
-    """One row per field and dictionary entry, with what gold holds for it.
+class GoldLookup:
+    """Fetches each field's value from the gold column that its dictionary entry names.
 
-    Adds the columns of ``targets``, ``status`` and ``valor_oro``; ``with_ids``, also the execution ids of the value's
-    row, which make the index three times as large. Fields without a gold target stay, with status ``SIN_MAPEO``. The
-    documents are shuffled once, as records, to meet the index.
+    ``with_ids`` also fetches the execution ids of the value's row, which make the ``index`` three times as large.
     """
-    for name, table in tables.items():
-        require_columns(table, GOLD_KEY, name)
-    pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
-    in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(pivot_column))
-    id_columns = GOLD_EXECUTION_IDS if with_ids else ()
-    index = CellIndex("_gold_cells", tables, _KEY_IN_GOLD, in_use, id_columns)
-    resolved = _resolve(targets, tables, index, in_use.pivots)
-    answered = index.attach(records.withColumn("_pivot", F.when(is_pivoted(), pivot_column)), F.col("_pivot"))
-
-    status = (
-        F.when(F.isnull("tabla_real"), words.UNMAPPED)
-        .when(F.isnotnull("_error"), F.col("_error"))
-        .when(~F.array_contains("_table_pivots", F.col("_pivot")), words.NO_COLUMN)
-        .when(F.isnull("_cell"), words.NOT_FOUND)
-        .otherwise(words.FOUND)
-    )
-    found, cell = F.col("status") == words.FOUND, F.col("_cell")
-    ids = {name: F.when(found & ~mapping.is_additional(), cell[name]) for name in id_columns}
-    answers = {"_cell": index.cell("_slot"), "status": status, "valor_oro": F.when(found, cell["value"]), **ids}
-    fields = with_steps(mapping.with_targets(melt.to_fields(answered), resolved), answers)
-    return fields.drop(index.name, "_slot", "_table_pivots", "_error", "_pivot", "_cell")
+
+    def __init__(self, targets: DataFrame, pivot_keys: DataFrame, tables: Tables, with_ids: bool):
+        for name, table in tables.items():
+            require_columns(table, GOLD_KEY, name)
+        self._pivot_column = F.lower(F.concat(F.lit(words.KEY_PREFIX), "clave_pivote"))
+        in_use = ColumnsInUse.find(tables, targets.select("campo_real"), pivot_keys.select(self._pivot_column))
+        self._id_columns = GOLD_EXECUTION_IDS if with_ids else ()
+        self.index = CellIndex("_gold_cells", tables, _KEY_IN_GOLD, in_use, self._id_columns)
+        self._targets = _resolve(targets, tables, self.index, in_use.pivots)
+
+    def answer(self, records: DataFrame) -> DataFrame:
+        """One row per field and dictionary entry, with the entry's columns, ``status`` and ``valor_oro``.
+
+        Fields without a gold target stay, with status ``SIN_MAPEO``. The documents are shuffled once, as records, to
+        meet the index.
+        """
+        index = self.index
+        answered = index.attach(records.withColumn("_pivot", F.when(is_pivoted(), self._pivot_column)), F.col("_pivot"))
+        status = (
+            F.when(F.isnull("tabla_real"), words.UNMAPPED)
+            .when(F.isnotnull("_error"), F.col("_error"))
+            .when(~F.array_contains("_table_pivots", F.col("_pivot")), words.NO_COLUMN)
+            .when(F.isnull("_cell"), words.NOT_FOUND)
+            .otherwise(words.FOUND)
+        )
+        found, cell = F.col("status") == words.FOUND, F.col("_cell")
+        ids = {name: F.when(found & ~mapping.is_additional(), cell[name]) for name in self._id_columns}
+        answers = {"_cell": index.cell("_slot"), "status": status, "valor_oro": F.when(found, cell["value"]), **ids}
+        fields = with_steps(mapping.with_targets(melt.to_fields(answered), self._targets), answers)
+        return fields.drop(index.name, "_slot", "_table_pivots", "_error", "_pivot", "_cell")
 
 
 def with_miss_cause(misses: DataFrame, tables: Tables) -> DataFrame:
@@ -120,8 +127,8 @@ def audit_statement() -> Column:
     )
 
 
-def execution_ids(mapped_fields: DataFrame, tables: Tables) -> DataFrame:
-    """Per declaration, the execution and the download that gold says it was built from.
+def execution_ids(mapped_fields: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    """Per ``scope`` and declaration, the execution and the download that gold says it was built from.
 
     The candidates are the declaration's rows in the tables that its original fields name. The least
     download wins, nulls last; ``n_pairs`` tells how many different answers gold gave.
@@ -129,7 +136,7 @@ def execution_ids(mapped_fields: DataFrame, tables: Tables) -> DataFrame:
     execution, download = ids = GOLD_EXECUTION_IDS
     named = (
         mapped_fields.where((F.col("tipo_registro") == words.ORIGINAL) & F.isnotnull("iddeclaracion"))
-        .select("iddeclaracion", F.lower("tabla_real").alias("tabla"))
+        .select(*scope, "iddeclaracion", F.lower("tabla_real").alias("tabla"))
         .distinct()
     )
     ranked_pair = F.struct(F.isnull(download), download, F.isnull(execution), execution)
@@ -142,7 +149,7 @@ def execution_ids(mapped_fields: DataFrame, tables: Tables) -> DataFrame:
     offers = union_all(rows or [no_rows]).select("iddeclaracion", "tabla", ranked_pair.alias("pair")).distinct()
     return (
         named.join(offers, ["iddeclaracion", "tabla"], "left")
-        .groupBy("iddeclaracion")
+        .groupBy(*scope, "iddeclaracion")
         .agg(F.min("pair").alias("least"), F.count_distinct("pair").alias("n_pairs"))
-        .select("iddeclaracion", f"least.{execution}", f"least.{download}", "n_pairs")
+        .select(*scope, "iddeclaracion", f"least.{execution}", f"least.{download}", "n_pairs")
     )

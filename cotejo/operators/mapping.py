@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
-from cotejo.functions.literals import constant
+from cotejo.functions.literals import constant, index_in
+from cotejo.functions.text import text_array
 from cotejo.operators.relational import Tables
 from cotejo.scaling import broadcast_if_small
 
@@ -73,6 +74,17 @@ def columns_of(table: Column | str, tables: Tables) -> Column:
     return constant(catalog, "map<string, array<string>>")[F.lower(table)]
 
 
+def type_of(table: str, column: str, tables: Tables) -> Column:
+    """The Spark type of the column that a row names in lower case."""
+    catalog = {name: dict(df.dtypes) for name, df in tables.items()}
+    return constant(catalog, "map<string, map<string, string>>")[F.col(table)][F.col(column)]
+
+
+def cell_named(column: Column, table: DataFrame) -> Column:
+    """As text, the value in that column of ``table`` which a row names; null if there is no such column."""
+    return F.get(text_array(table.columns), index_in(table.columns, column))
+
+
 def target_error(table: str, column: str, tables: Tables) -> Column:
     """Which of the table and column that a row names doesn't exist; null if both do."""
     columns = columns_of(table, tables)

@@ -40,11 +40,13 @@ _DECLARATION = ("rfc", "ejercicio", "iddeclaracion")
 def documents(period: str = ANY_PERIOD) -> Column:
     """The top-level values of ``content`` as documents, with periods of type ``period``.
 
-    A value that is no object is a null element; invalid JSON gives null.
+    A value that is no object is a null element; invalid JSON gives null. Valid JSON beyond the parser's limits fails
+    the job, since calling such a file unreadable would pass its fields off as absent.
     """
     concept = f"struct<Id: string, Descripcion: string, Periodos: array<{period}>>"
     document = f"struct<RFC: string, Ejercicio: string, FechaActualizacion: string, Conceptos: array<{concept}>>"
-    return json.parse_objects(json.numbers_as_written("content"), document)
+    refusal = json.refuse_beyond_limits("content", name="archivo_json")
+    return json.parse_objects(json.numbers_as_written("content"), document, refusal)
 
 
 @cache
@@ -147,6 +149,11 @@ def item_records(files: DataFrame, pivot_keys: DataFrame) -> DataFrame:
     return _with_pivots(_melt(files, _array_sections), pivot_keys)
 
 
+def pivoted_records(files: DataFrame, pivot_keys: DataFrame) -> DataFrame:
+    """Own and item records with their pivots, each once."""
+    return _with_pivots(plain_records(files), pivot_keys)
+
+
 def plain_records(files: DataFrame) -> DataFrame:
     """Own and item records, without the pivots and operation numbers that only lookups need."""
     return _melt(files, _all_sections)

@@ -28,6 +28,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<{schema.simpleString()}>")))
 
 
+def publish_figures(spark: SparkSession, view: str, **figures: Column | float) -> None:
+    """Publish what a job has measured as a view with one row."""
+    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in figures.items()))
+    row.createOrReplaceTempView(view)
+
+
 def unpivot_text(
     df: DataFrame, keep: Sequence[Column | str], columns: Sequence[str], name: str = "column_name"
 ) -> DataFrame:

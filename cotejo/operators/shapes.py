@@ -1,23 +1,9 @@
-"""The shape of JSON columns: Spark types whose scalars are all text.
-
-Shapes are inferred from every row, in one distributed pass, because a sample misses rare members.
-"""
+"""The declared shapes of nested columns, as Spark types."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from cotejo.functions import json
-from cotejo.functions.text import quoted
-from cotejo.scaling import spread
-
-_QUOTED_NAME_OR_OBJECT = re.compile(r"(`(?:[^`]|``)*`)|\bOBJECT<")
-
 
 def is_nested(shape: DataType) -> bool:
     return isinstance(shape, (StructType, ArrayType))
@@ -35,52 +21,10 @@ def merge_shapes(first: DataType, second: DataType) -> DataType:
     return StructType([StructField(name, shape) for name, shape in members.items()])
 
 
-def with_text_leaves(shape: DataType, keep_arrays: bool = True) -> DataType:
-    """The shape with text in place of scalars, of members of mixed kinds and, on request, of arrays."""
+def with_text_leaves(shape: DataType) -> DataType:
+    """The shape with text in place of every scalar."""
     if isinstance(shape, StructType):
-        return StructType(
-            [StructField(member.name, with_text_leaves(member.dataType, keep_arrays)) for member in shape]
-        )
-    if isinstance(shape, ArrayType) and keep_arrays:
+        return StructType([StructField(member.name, with_text_leaves(member.dataType)) for member in shape])
+    if isinstance(shape, ArrayType):
         return ArrayType(with_text_leaves(shape.elementType))
     return StringType()
-
-
-def _from_variant_schema(schema: str) -> DataType:
-    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda match: match.group(1) or "STRUCT<", schema)
-    return with_text_leaves(DataType.fromDDL(ddl))
-
-
-def infer_shapes(table: DataFrame, columns: Sequence[str], min_share: float = 0.0) -> dict[str, DataType]:
-    """The shape of each text column's JSON objects, or of its arrays if those are more common.
-
-    A column is left out unless they make up more than ``min_share`` of its non-empty texts.
-    """
-    if not columns:
-        return {}
-    texts = spread(table).select(F.posexplode(F.array(*map(quoted, columns))).alias("position", "text"))
-    bracket = F.when(json.opens_with("text", "{"), "{").when(json.opens_with("text", "["), "[")
-    kinds = (
-        texts.where(F.col("text") != "")
-        .withColumn("bracket", bracket)
-        .withColumn("value", F.when(F.isnotnull("bracket"), json.parse("text")))
-        .groupBy("position", "bracket")
-        .agg(
-            F.count("*").alias("n_texts"),
-            F.count("value").alias("n_valid"),
-            F.schema_of_variant_agg("value").alias("shape"),
-        )
-        .collect()
-    )
-    shapes = {}
-    for position, name in enumerate(columns):
-        of_column = [kind for kind in kinds if kind.position == position]
-        usual = max(of_column, key=lambda kind: (kind.n_valid, kind.bracket == "{"), default=None)
-        if usual and usual.n_valid > min_share * sum(kind.n_texts for kind in of_column):
-            shapes[name] = _from_variant_schema(usual.shape)
-    return shapes
-
-
-def find_json_columns(table: DataFrame) -> dict[str, DataType]:
-    """The text columns that mostly hold JSON objects or arrays, with their shapes."""
-    return infer_shapes(table, [name for name, spark_type in table.dtypes if spark_type == "string"], min_share=0.5)

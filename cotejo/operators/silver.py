@@ -11,7 +11,7 @@ from cotejo.errors import require_columns
 from cotejo.functions.text import download_id, quoted
 from cotejo.layout import SILVER_KEY, SilverTable
 from cotejo.operators.flatten import flatten
-from cotejo.operators.shapes import infer_shapes
+from cotejo.operators.members import Member, flatten_members
 from cotejo.scaling import keep_matching
 
 FORM_TYPE = "tipoformulario"
@@ -25,17 +25,21 @@ def has_keys(table: DataFrame) -> bool:
     return set(SILVER_KEY) <= set(table.columns)
 
 
-def json_shapes(table: DataFrame, spec: SilverTable) -> dict[str, DataType]:
-    """The declared shapes of a table's JSON columns; those not declared are inferred."""
-    declared = {name: DataType.fromDDL(shape) for name, shape in spec.json_columns.items() if shape}
-    return declared | infer_shapes(table, [name for name in spec.json_columns if name not in declared])
+def json_shapes(spec: SilverTable) -> dict[str, DataType]:
+    """The shapes of those of a table's JSON columns that have one declared."""
+    return {name: DataType.fromDDL(shape) for name, shape in spec.json_columns.items() if shape}
 
 
-def flat_table(table: DataFrame, spec: SilverTable, shapes: Mapping[str, DataType]) -> DataFrame:
-    """A silver table with plain columns only, and with ``id_norm`` beside its download id."""
-    columns: list[Column | str] = [quoted(name) for name in table.columns if name not in spec.opaque_columns]
+def flat_table(rows: DataFrame, spec: SilverTable, found: Mapping[Member, bool] | None = None) -> DataFrame:
+    """Silver rows with plain columns only, and with ``id_norm`` beside their download id.
+
+    ``found`` are the members of the JSON columns without a declared shape. They are named last, so that what turns up
+    in the data never takes the name of a declared member.
+    """
+    columns: list[Column | str] = [quoted(name) for name in rows.columns if name not in spec.opaque_columns]
     columns.insert(columns.index(quoted("id_ejecucion")) + 1, download_id("id_ejecucion").alias("id_norm"))
-    return flatten(table.select(*columns), shapes)
+    flat = flatten(rows.select(*columns), json_shapes(spec))
+    return flatten_members(flat, found, sorted({member.column for member in found})).rows if found else flat
 
 
 def restrict(table: DataFrame, requests: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def manifest_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
     counts = ["n_executions", "n_declarations"]
     return (
-        lake.files.select("archivo_json", "size_bytes")
+        lake.listing.select("archivo_json", "size_bytes")
         .join(named, "archivo_json", "full")
         .select("archivo_json", status.alias("status"), "size_bytes", *counts)
         .fillna(0, counts)
@@ -163,7 +163,10 @@ def manifest_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 def stale_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The files that must be published again because gold was loaded after they were written."""
-    lake = Lakehouse(spark, source)
+    return stale_files(Lakehouse(spark, source))
+
+
+def stale_files(lake: Lakehouse) -> DataFrame:
     loads = union_all(
         table.select(manifest.file_name().alias("archivo_json"), LOAD_TIME, F.lit(name).alias("tabla"))
         for name, table in lake.gold.items()

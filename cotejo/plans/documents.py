@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.arrays import count_elements
-from cotejo.functions.text import as_integer, cleaned, is_missing, trimmed, value_pattern
+from cotejo.functions.compare import TOLERANCE
+from cotejo.functions.text import as_integer, as_numeral, cleaned, is_missing, trimmed, value_pattern
 from cotejo.operators import documents, melt
+from cotejo.operators.gold import is_pivoted
 from cotejo.plans import stages
 from cotejo.scaling import join_summary, keep_matching
 from cotejo.sources.lakehouse import Lakehouse, Source
@@ -162,26 +164,34 @@ def operation_number_conflicts(spark: SparkSession, source: Source) -> DataFrame
 def conflicting_published_values(spark: SparkSession, source: Source) -> DataFrame:
     """The keys under which one declaration is published with different values, in one file or across copies.
 
-    At most one of them can match gold, so these differences are the publisher's to fix. Padding and the ways of
-    writing "no value" make no conflict.
+    At most one of them can match gold, so these differences are the publisher's to fix. An item's fields are compared
+    with those of the items that have its array and pivot; an item without a pivot is comparable with none. Padding, the
+    spelling of a number and the ways of writing "no value" make no conflict.
     """
+    lake = Lakehouse(spark, source)
     declaration = ["iddeclaracion", "rfc", "fiscal_year", "concept"]
-    own = melt.own_records(stages.published(Lakehouse(spark, source))).dropna(subset=declaration)
-    versions = materialize(own.select(*declaration, "archivo_json", "entries"), "declarations")
-    # Nearly every declaration is published once and repeats no key, and is never split into fields.
+    records = melt.pivoted_records(stages.published(lake), lake.pivot_keys).dropna(subset=declaration)
+    identified = records.where(F.isnull("nombre_array") | is_pivoted())
+    record = F.struct(*declaration, "nombre_array", "valor_pivote").alias("record")
+    versions = materialize(identified.select(record, "archivo_json", "entries"), "records")
+    # Nearly every record is published once and repeats no key, and is never split into fields.
     repeats_key = F.size(F.array_distinct("entries.Clave")) < F.size("entries")
-    suspects = versions.groupBy(*declaration).agg(((F.count("*") > 1) | F.bool_or(repeats_key)).alias("is_suspect"))
+    suspects = versions.groupBy("record").agg(((F.count("*") > 1) | F.bool_or(repeats_key)).alias("is_suspect"))
+    one_number = (F.count("number") == F.count("*")) & (F.max("number") - F.min("number") < TOLERANCE)
     return (
-        keep_matching(versions, suspects.where("is_suspect").select(*declaration))
-        .select(*declaration, "archivo_json", F.inline("entries").alias("clave", "valor_json"))
+        keep_matching(versions, suspects.where("is_suspect").select("record"))
+        .select("record.*", "archivo_json", F.inline("entries").alias("clave", "valor_json"))
         .where(F.isnotnull("clave"))
-        .withColumn("value", cleaned("valor_json"))
-        .groupBy("rfc", F.col("fiscal_year").alias("ejercicio"), "iddeclaracion", "concept", "clave")
+        .withColumns({"value": cleaned("valor_json"), "number": as_numeral("valor_json")})
+        .withColumnRenamed("fiscal_year", "ejercicio")
+        .groupBy("rfc", "ejercicio", "iddeclaracion", "concept", "nombre_array", "valor_pivote", "clave")
         .agg(
             F.count("*").alias("n_fields"),
             F.count_distinct("archivo_json").alias("n_files"),
             F.min("value").alias("least_value"),
             F.max("value").alias("greatest_value"),
+            one_number.alias("is_one_number"),
         )
-        .where(F.col("least_value") != F.col("greatest_value"))
+        .where("least_value != greatest_value AND NOT is_one_number")
+        .drop("is_one_number")
     )

@@ -178,5 +178,5 @@ def validation_run_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Per execution and layer, how many lookups were made, found a value, found none or were impossible."""
     lake = Lakehouse(spark, source)
     per_file = lookup_counts(stages.SilverTrace(lake).in_both_layers(), "archivo_json")
-    runs = manifest.fetchable_files(lake.manifest, lake.files).join(per_file, "archivo_json", "left")
+    runs = manifest.fetchable_files(lake.manifest, lake.listing).join(per_file, "archivo_json", "left")
     return totals_by_layer(runs, "id_ejecucion")

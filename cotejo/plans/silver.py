@@ -4,45 +4,53 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
+from cotejo.functions import json
 from cotejo.functions.compare import agree
 from cotejo.functions.literals import index_in
-from cotejo.functions.text import as_integer, cleaned, column_text, download_id, text_array
-from cotejo.operators import gold, reports, shapes, silver, tracing
+from cotejo.functions.text import as_integer, cleaned, column_text, download_id, quoted, text_array
+from cotejo.operators import gold, members, reports, silver, tracing
 from cotejo.operators.agreement import count_verdicts
-from cotejo.operators.flatten import flatten
-from cotejo.operators.relational import union_all, with_steps
+from cotejo.operators.relational import small_table, union_all, unpivot_text, with_steps
 from cotejo.plans import stages
 from cotejo.scaling import broadcast_if_small, concurrently, spread
 from cotejo.sources.lakehouse import Lakehouse, Source
+from cotejo.storage import scratch_folder, write_table
 
 log = logging.getLogger(__name__)
 
 
-def flatten_silver_returns(spark: SparkSession, source: Source, with_new_members: bool = False) -> DataFrame:
-    """The filed returns, one row each, with a text column for every member of their two JSON columns.
+def flatten_silver_returns(spark: SparkSession, source: Source) -> DataFrame:
+    """The filed returns, one row each, with a text column for every declared member of their two JSON columns.
 
-    The forms gain members over time, so all rows are searched for them. Those that the layout doesn't
-    declare yet are reported, and become columns only on request, which keeps the schema stable.
+    The forms gain members over time, so all rows are searched for them. The view ``wide_silver_returns`` has a further
+    column for each one found, and for each array as JSON text. They never change the columns that are returned.
     """
     lake = Lakehouse(spark, source)
     table, spec = lake.table("silver_returns"), lake.layout.silver_table("silver_returns")
-    declared = silver.json_shapes(table, spec)
-    found = shapes.infer_shapes(table, list(declared))
-    complete = declared | {
-        name: shapes.merge_shapes(declared[name], shapes.with_text_leaves(shape, keep_arrays=False))
-        for name, shape in found.items()
-    }
-    flat = silver.flat_table(spread(table), spec, complete)
-    if complete == declared:
-        return flat
-    known = silver.flat_table(table, spec, declared).columns
-    log.warning("%s has members that the layout lacks: %s", spec.name, [c for c in flat.columns if c not in known])
-    return flat if with_new_members else flat.select(*known)
+    shapes = silver.json_shapes(spec)
+    declared = {leaf for name in shapes for leaf, _ in members.leaves_of(members.Member(name, ()), shapes[name])}
+    found = members.find_members(table, spec.json_columns, numbered=False)
+    arrays = {member._replace(path=member.path[:-1]) for member in found if member.path[-1:] == (members.ELEMENT,)}
+    filled = arrays.union(member for member, is_scalar in found.items() if is_scalar)
+    new = [member for member in filled - declared if members.ELEMENT not in member.path]
+
+    rows = spread(table)
+    flat = silver.flat_table(rows, spec).drop(*spec.json_columns.keys() - shapes.keys())
+    names = members.name_members(new, list(spec.json_columns), [*table.columns, *flat.columns], named=declared)
+    wide = flat
+    if names:
+        log.warning("%s has members that the layout lacks: %s", spec.name, ", ".join(names.values()))
+        further = (json.read_as(members.value_at(member), "string").alias(name) for member, name in names.items())
+        in_order = map(quoted, [*flat.columns, *names.values()])
+        wide = silver.flat_table(rows.select("*", *further), spec).select(*in_order)
+    wide.createOrReplaceTempView(f"wide_{spec.name}")
+    return wide.drop(*(name for member, name in names.items() if member.column in shapes))
 
 
 def flatten_silver_losses(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,13 +71,13 @@ def flatten_silver_taxpayers(spark: SparkSession, source: Source) -> DataFrame:
 def flatten_unknown_schema(spark: SparkSession, source: Source) -> DataFrame:
     """All silver tables, flattened without being told which columns hold JSON or what is in them.
 
-    The tables are stacked under ``source_table``. A column that they type differently becomes text.
+    No value is lost: a text that is no JSON object or array stays in ``<column>_text``. The tables are stacked under
+    ``source_table``, and a column that they type differently becomes text.
     """
     tables = Lakehouse(spark, source).silver
 
     def flattened(name: str) -> DataFrame:
-        table = tables[name]
-        return flatten(spread(table).select(F.lit(name).alias("source_table"), "*"), shapes.find_json_columns(table))
+        return members.flatten_everything(tables[name].select(F.lit(name).alias("source_table"), "*"))
 
     flat_tables = concurrently(spark, flattened, tables)
     typed = {column for flat in flat_tables for column in flat.dtypes}
@@ -79,6 +87,40 @@ def flatten_unknown_schema(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def flatten_dictionary_columns(spark: SparkSession, source: Source) -> DataFrame:
+    """Flatten whichever nested columns the dictionary names, and list the columns gained with how well they are filled.
+
+    The members are found in all rows, and each table is published, with its other columns, as the view
+    ``unnested_<table>``. A text that is no JSON object counts as null. What doesn't exist is passed over.
+    """
+    lake = Lakehouse(spark, source)
+    described = "tabla string, campo_anidado string, path string, column_name string"
+
+    def gained(name: str) -> list[DataFrame]:
+        table = lake.table(name, is_silver=True)
+        columns = [column for column in lake.nested_columns[name] if column in table.columns]
+        if not columns:
+            return []
+        flat, names = members.flatten_members(spread(table), members.find_members(table, columns), columns)
+        flat.createOrReplaceTempView(f"unnested_{name}")
+        figures = (
+            unpivot_text(flat, [], list(names.values()))
+            .groupBy("column_name", "value")
+            .count()
+            .groupBy("column_name")
+            .agg(
+                F.sum("count").alias("n_rows"),
+                F.expr("sum(if(value IS NULL, 0, count)) AS n_filled"),
+                F.count("value").alias("n_distinct"),
+            )
+        )
+        paths = [(name, member.column, member.spelling, column) for member, column in names.items()]
+        return [small_table(spark, paths, described).join(figures, "column_name")]
+
+    nothing = small_table(spark, [], f"{described}, n_rows bigint, n_filled bigint, n_distinct bigint")
+    return union_all(chain([nothing], *concurrently(spark, gained, lake.nested_columns)))
+
+
 def translate_pivot_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The silver column that holds each pivot key of the documents, if that column exists."""
     lake = Lakehouse(spark, source)
@@ -143,14 +185,24 @@ def not_found_in_silver(spark: SparkSession, source: Source) -> DataFrame:
     return tracing.with_miss_cause(misses, tables, stages.formless(lake, tables))
 
 
-def silver_audit_statements(spark: SparkSession, source: Source) -> DataFrame:
+def silver_audit_statements(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """The statements with which an auditor can repeat each silver lookup that failed or contradicts the document.
 
-    They select from the views ``flat_<table>`` that the validation against silver publishes.
+    They select from ``flat_<table>``. Those tables, with the downloads of all published files, are written to
+    ``folder`` under these names and published as views.
     """
-    lake = Lakehouse(spark, source)
+    lake, folder = Lakehouse(spark, source), folder or scratch_folder(spark, "flat")
+    trace = stages.SilverTrace(lake)
+    flat_tables = stages.flat_silver_tables(lake, trace.requests)
+
+    def publish(name: str) -> DataFrame:
+        stored = write_table(flat_tables[name], f"{folder}/{silver.VIEW_PREFIX}{name}")
+        stored.createOrReplaceTempView(silver.VIEW_PREFIX + name)
+        return stored
+
+    published = dict(zip(flat_tables, concurrently(spark, publish, flat_tables)))
     status, statement = F.col("silver_status"), tracing.audit_statement(stages.formless(lake, lake.silver))
-    traced = stages.SilverTrace(lake).in_silver().where(status != words.NO_ORIGIN)
+    traced = trace.in_silver(published).where(status != words.NO_ORIGIN)
     return (
         with_steps(traced, {"upstream": cleaned("valor_silver"), "published": cleaned("valor_json")})
         .where((status != words.FOUND) | ~agree("upstream", "published"))
@@ -179,6 +231,15 @@ def three_way_values(spark: SparkSession, source: Source) -> DataFrame:
     return reports.three_way_values(stages.SilverTrace(Lakehouse(spark, source)).in_both_layers(with_ids=True))
 
 
+def verdicts_by_path(spark: SparkSession, source: Source) -> DataFrame:
+    """How many fields and declarations get each pair of verdicts along each mapping, to try out a dictionary edit."""
+    values = reports.three_way(stages.SilverTrace(Lakehouse(spark, source)).in_both_layers(with_ids=True))
+    paths = ("ruta_json_precarga", "ruta_oro_precarga", "ruta_silver_descarga")
+    return values.groupBy(*paths, "estado_oro", "estado_json").agg(
+        F.count("*").alias("n_fields"), F.count_distinct("iddeclaracion").alias("n_declarations")
+    )
+
+
 def fault_layer_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """The fields on which the layers disagree, with the layer that stands alone against the other two."""
     traced = stages.SilverTrace(Lakehouse(spark, source)).in_both_layers()

@@ -5,22 +5,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotejo import vocabulary as words
 from cotejo.functions.compare import compare_texts
 from cotejo.functions.text import Text, download_id
+from cotejo.layout import LOAD_TIME
 from cotejo.operators import documents, gold, mapping, melt, silver, tracing
 from cotejo.operators.ordering import number_rows
 from cotejo.operators.relational import Tables, with_steps
-from cotejo.scaling import join_summary, spread, stored_bytes
+from cotejo.scaling import join_summary, spread
 from cotejo.sources.lakehouse import Lakehouse
 from cotejo.storage import materialize
 
-# A run over less than this share of the published bytes indexes only the gold rows that it needs.
-SMALL_RUN_SHARE = 0.25
-
 
 def published(lake: Lakehouse, files: DataFrame | None = None) -> DataFrame:
     """Files in a layout that lets every core parse."""
@@ -29,7 +30,7 @@ def published(lake: Lakehouse, files: DataFrame | None = None) -> DataFrame:
 
 def file_numbers(lake: Lakehouse) -> DataFrame:
     """``archivo_json`` and ``numero_json``, its rank among the names of all published files."""
-    return number_rows(lake.files.select("archivo_json"), "archivo_json", "numero_json")
+    return number_rows(lake.listing.select("archivo_json"), "archivo_json", "numero_json")
 
 
 def records(lake: Lakehouse, files: DataFrame | None = None) -> DataFrame:
@@ -58,24 +59,31 @@ def mapped_fields(lake: Lakehouse) -> DataFrame:
     return mapping.mapped(fields(lake), targets(lake))
 
 
-def checked_fields(lake: Lakehouse, files: DataFrame | None = None, with_ids: bool = False) -> DataFrame:
-    """Every field with its gold lookup and, where that found a value, the verdict ``estado``."""
+def gold_lookup(lake: Lakehouse, with_ids: bool = False, tables: Tables | None = None) -> gold.GoldLookup:
     lake.open_lookup_inputs()
-    return checked_records(lake, records(lake, files), _gold_for(lake, files), with_ids)
+    return gold.GoldLookup(targets(lake), lake.pivot_keys, tables or lake.gold, with_ids)
 
 
-def _gold_for(lake: Lakehouse, files: DataFrame | None) -> Tables:
-    """Gold, cut down to the declarations in ``files`` if those are few enough to repay a second parse."""
-    if files is None or stored_bytes(files) > SMALL_RUN_SHARE * stored_bytes(lake.files):
-        return lake.gold
-    concepts = documents.split_concepts(published(lake, files), "struct<IdDeclaracion: string>")
-    declarations = concepts.select(F.explode("concept.Periodos.IdDeclaracion").alias("iddeclaracion"))
-    return gold.restrict(lake.gold, declarations)
+def checked_fields(
+    lake: Lakehouse, files: DataFrame | None = None, with_ids: bool = False, selective: bool = False
+) -> DataFrame:
+    """Every field with its gold lookup and, where that found a value, the verdict ``estado``.
+
+    A caller that has picked some of the files says so with ``selective``. They are then parsed a second time, so that
+    only the gold rows of their declarations are indexed.
+    """
+    tables = None
+    if selective:
+        concepts = documents.split_concepts(published(lake, files), "struct<IdDeclaracion: string>")
+        declarations = concepts.select(F.explode("concept.Periodos.IdDeclaracion").alias("iddeclaracion"))
+        tables = gold.restrict(lake.gold, declarations)
+    lookup = gold_lookup(lake, with_ids, tables)
+    return checked_records(records(lake, files), lookup)
 
 
-def checked_records(lake: Lakehouse, requests: DataFrame, tables: Tables, with_ids: bool = False) -> DataFrame:
+def checked_records(requests: DataFrame, lookup: gold.GoldLookup) -> DataFrame:
     verdict = F.when(F.col("status") == words.FOUND, compare_texts("valor_json", "valor_oro"))
-    return with_steps(gold.look_up(requests, targets(lake), lake.pivot_keys, tables, with_ids), {"estado": verdict})
+    return with_steps(lookup.answer(requests), {"estado": verdict})
 
 
 def gold_lookups(lake: Lakehouse, with_ids: bool = False) -> DataFrame:
@@ -92,9 +100,9 @@ def differences(lake: Lakehouse) -> DataFrame:
 
 def flat_silver(lake: Lakehouse, name: str, requests: DataFrame | None = None) -> DataFrame:
     """A flattened silver table: all of it, or only the downloads in ``requests``."""
-    table, spec = lake.table(name), lake.layout.silver_table(name)
+    spec, table = lake.silver_spec(name), lake.table(name)
     rows = table if requests is None else silver.restrict(table, requests)
-    return silver.flat_table(spread(rows) if spec.json_columns else rows, spec, silver.json_shapes(table, spec))
+    return silver.flat_table(spread(rows) if spec.json_columns else rows, spec, lake.undeclared_members(name))
 
 
 def flat_silver_tables(lake: Lakehouse, requests: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -107,14 +115,14 @@ def formless(lake: Lakehouse, tables: Tables) -> list[str]:
     return [
         name
         for name, table in tables.items()
-        if not (lake.layout.silver_table(name).by_form_type and silver.FORM_TYPE in table.columns)
+        if not (lake.silver_spec(name).by_form_type and silver.FORM_TYPE in table.columns)
     ]
 
 
-def declaration_downloads(lake: Lakehouse, mapped: DataFrame) -> DataFrame:
-    """``iddeclaracion`` and ``id_norm``, the silver download from which gold built it."""
-    ids = gold.execution_ids(mapped, lake.gold)
-    return ids.select("iddeclaracion", download_id("idejecucionnpsi").alias("id_norm"))
+def declaration_downloads(lake: Lakehouse, mapped: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per ``scope`` and ``iddeclaracion``: ``id_norm``, the silver download from which gold built it."""
+    ids = gold.execution_ids(mapped, lake.gold, scope)
+    return ids.select(*scope, "iddeclaracion", download_id("idejecucionnpsi").alias("id_norm"))
 
 
 def silver_requests(lake: Lakehouse) -> DataFrame:
@@ -129,41 +137,68 @@ class SilverTrace:
 
     A declaration's download and a pivot key's column depend on all fields, so they are settled
     before any lookup. The documents are parsed once and kept as records for that.
+
+    ``per_run`` repeats rows for each ``id_ejecucion`` that names their file. With it, downloads and pivot columns are
+    settled for each run from its own files alone.
     """
 
-    def __init__(self, lake: Lakehouse, files: DataFrame | None = None):
+    def __init__(
+        self, lake: Lakehouse, files: DataFrame | None = None, per_run: Callable[[DataFrame], DataFrame] | None = None
+    ):
         lake.open_lookup_inputs()
         self._lake = lake
+        self._scope = ["id_ejecucion"] if per_run else []
         self._targets = targets(lake).where(F.isnotnull("tabla_real"))
         parsed = materialize(records(lake, files), "records")
+        parsed = per_run(parsed) if per_run else parsed
         self._mapped = mapping.mapped(melt.to_fields(parsed), self._targets)
-        downloads = materialize(declaration_downloads(lake, self._mapped), "downloads")
-        self.records = parsed.join(downloads, "iddeclaracion", "left")
+        downloads = materialize(declaration_downloads(lake, self._mapped, self._scope), "downloads")
+        self.records = parsed.join(downloads, [*self._scope, "iddeclaracion"], "left")
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The distinct downloads and concepts that the records ask for, stored once for all silver tables."""
+        return materialize(self.records.select(*silver.REQUEST_KEY, "id_concepto").distinct(), "requests")
 
     def _attach(
-        self, requests: DataFrame, flat_tables: Tables, column: Text = "campo_origen"
+        self, rows: DataFrame, requests: DataFrame, flat_tables: Tables, column: Text = "campo_origen"
     ) -> tuple[tracing.SilverLookup, DataFrame]:
         any_form = formless(self._lake, flat_tables)
         tables = {name: tracing.with_concepts(flat, requests, name in any_form) for name, flat in flat_tables.items()}
         lookup = tracing.SilverLookup(tables, self._targets, self._lake.pivot_keys, column)
-        return lookup, lookup.attach(requests, tracing.pivot_translations(self._mapped, flat_tables))
+        translations = tracing.pivot_translations(self._mapped, flat_tables, self._scope)
+        return lookup, lookup.attach(rows, translations, self._scope)
 
-    def in_silver(self) -> DataFrame:
+    def in_silver(self, flat_tables: Tables | None = None) -> DataFrame:
         """The mapped fields with their silver lookup."""
-        lookup, answered = self._attach(self.records, flat_silver_tables(self._lake, self.records))
+        flat_tables = flat_silver_tables(self._lake, self.requests) if flat_tables is None else flat_tables
+        lookup, answered = self._attach(self.records, self.requests, flat_tables)
         return lookup.read(mapping.mapped(melt.to_fields(answered), lookup.resolve(self._targets)))
 
     def in_both_layers(
-        self, requests: DataFrame | None = None, flat_tables: Tables | None = None, with_ids: bool = False
+        self, flat_tables: Tables | None = None, with_ids: bool = False, selective: bool = False
     ) -> DataFrame:
-        """The mapped fields of ``requests``, by default all :attr:`records`, with their silver and gold lookups."""
+        """The mapped fields with their silver and gold lookups; ``selective`` is as in :func:`checked_fields`."""
         lake = self._lake
-        requests = self.records if requests is None else requests
-        flat_tables = flat_silver_tables(lake, requests) if flat_tables is None else flat_tables
-        lookup, answered = self._attach(requests, flat_tables)
-        looked_up = gold.look_up(answered, lookup.resolve(self._targets), lake.pivot_keys, lake.gold, with_ids)
+        flat_tables = flat_silver_tables(lake, self.requests) if flat_tables is None else flat_tables
+        lookup, answered = self._attach(self.records, self.requests, flat_tables)
+        tables = gold.restrict(lake.gold, self.records) if selective else lake.gold
+        looked_up = gold.GoldLookup(lookup.resolve(self._targets), lake.pivot_keys, tables, with_ids).answer(answered)
         return lookup.read(looked_up.where(F.isnotnull("tabla_real")))
 
+    def newest_values(self, fields: DataFrame, by: Sequence[str]) -> DataFrame:
+        """For groups of mapped fields, the value in the newest of their silver rows, of whichever download."""
+        lake, any_download = self._lake, F.lit("")
+        fields = fields.withColumn("id_norm", any_download)
+        tables = {}
+        for name, table in lake.silver.items():
+            if silver.has_keys(table) and LOAD_TIME in table.columns:
+                rows = silver.restrict(table.withColumn("id_ejecucion", any_download), fields)
+                flat = silver.flat_table(rows, lake.silver_spec(name), lake.undeclared_members(name))
+                tables[name] = tracing.offer_newest_values(flat)
+        lookup, answered = self._attach(fields, fields, tables, F.concat(F.lit(tracing.NEWEST_PREFIX), "campo_origen"))
+        return tracing.read_newest_value(lookup.read(lookup.resolve(answered)), by)
+
     def first_values(self) -> DataFrame:
         """The few fields whose silver column doesn't exist, with the first filled column of their rows instead."""
         lake = self._lake
@@ -171,5 +206,5 @@ class SilverTrace:
         broken = self._targets.where(mapping.has_origin() & (error == words.NO_COLUMN))
         wanted = materialize(mapping.mapped(melt.to_fields(self.records), broken), "fallbacks")
         tables = {name: tracing.offer_first_value(flat) for name, flat in flat_silver_tables(lake, wanted).items()}
-        lookup, answered = self._attach(wanted, tables, F.lit(tracing.FIRST_VALUE))
+        lookup, answered = self._attach(wanted, wanted, tables, F.lit(tracing.FIRST_VALUE))
         return tracing.read_first_value(lookup.read(lookup.resolve(answered)))

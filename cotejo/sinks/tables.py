@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cotejo.operators.relational import Tables, union_all
+from cotejo.operators.relational import Tables
 from cotejo.scaling import concurrently, keep_matching
 from cotejo.storage import Folder
 
@@ -27,7 +27,6 @@ class Commit:
     folder: str
     schemas: dict[str, dict]
     facts: dict[str, str]
-    partitioned: bool
 
 
 class CommitLog:
@@ -46,7 +45,8 @@ class CommitLog:
 
     def newest_first(self) -> Iterator[Commit]:
         for name in sorted(self._notes.names(), key=int, reverse=True):
-            yield Commit(**json.loads(self._notes.read_note(name)))
+            note = json.loads(self._notes.read_note(name))
+            yield Commit(note["folder"], note["schemas"], note["facts"])
 
     def write(
         self, parts: Tables, facts: Mapping[str, str] | None = None, partition_by: Mapping[str, str] | None = None
@@ -59,7 +59,7 @@ class CommitLog:
 
         concurrently(self._spark, write_part, parts)
         schemas = {name: rows.schema.jsonValue() for name, rows in parts.items()}
-        return Commit(folder, schemas, dict(facts or {}), partitioned=bool(partition_by))
+        return Commit(folder, schemas, dict(facts or {}))
 
     def publish(self, commit: Commit, version: int) -> None:
         """Make written rows count. Fails if another writer has taken ``version``."""
@@ -72,7 +72,7 @@ class CommitLog:
             return None
         reader = self._spark.read.schema(StructType.fromJson(holding[0].schemas[part]))
         paths = [self._data / f"{commit.folder}/{part}" for commit in holding]
-        return union_all(map(reader.parquet, paths)) if holding[0].partitioned else reader.parquet(*paths)
+        return reader.parquet(*paths)
 
 
 class KeyedTable:

@@ -1,4 +1,4 @@
-"""The little that runs in Python workers: file handling that Spark's writers don't offer.
+"""The little that runs in Python workers: file handling that Spark's readers and writers don't offer.
 
 Spark names its output files itself, whereas documents and reports need given names. A file is written
 under a hidden name and then moved into place, so a retried or speculative task does no harm.
@@ -13,15 +13,19 @@ import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from itertools import batched
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import csv, fs
 from pyspark import cloudpickle
 
 # Sent along with the tasks, so the package needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ESCAPED_NAMES_MARKER = "_escaped_names"
+_BATCH_FILES = 10_000
+_BATCH_BYTES = 16 << 20
 _COPY_BUFFER_BYTES = 8 << 20
 _WRITE_BUFFER_BYTES = 64 << 10
 
@@ -58,16 +62,78 @@ def write_texts(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
-def join_parts(header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row of folder, name and part files, stream the header and the parts into one file."""
+def list_files(folder_uri: str, ending: str, is_escaped: bool, _trigger: Iterator) -> Iterator[pa.RecordBatch]:
+    """Name, time, size and URI of the folder's files with the ending."""
+    system, folder = locate(folder_uri)
+    entries = (entry for entry in system.get_file_info(fs.FileSelector(folder)) if entry.is_file)
+    # Where names are escaped, a leading underscore can only be the draft of a task that was lost.
+    wanted = (e for e in entries if e.base_name.endswith(ending) and not (is_escaped and e.base_name.startswith("_")))
+    for files in batched(wanted, _BATCH_FILES):
+        yield pa.record_batch(
+            {
+                "archivo_json": [unquote(file.base_name) if is_escaped else file.base_name for file in files],
+                "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+                "size_bytes": [file.size for file in files],
+                "uri": [f"{folder_uri}/{file.base_name}" for file in files],
+            }
+        )
+
+
+def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``uri`` by the bytes of that file."""
+    folders: dict[str, tuple[fs.FileSystem, str]] = {}
+    for batch in batches:
+        contents, size = [], 0
+        for end, uri in enumerate(batch["uri"].to_pylist(), 1):
+            folder_uri, _, name = uri.rpartition("/")
+            system, folder = folders.get(folder_uri) or folders.setdefault(folder_uri, locate(folder_uri))
+            with system.open_input_stream(f"{folder}/{name}", compression=None) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or end == len(batch):
+                described = batch[end - len(contents) : end].drop_columns("uri")
+                yield described.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _part_order(part: fs.FileInfo) -> tuple[int, ...]:
+    """Spark's tasks hold consecutive ranges of a sort, and name their files ``part-<task>-...-c<file>.csv``."""
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*c(\d+)\.csv", part.base_name).groups()))
+
+
+def join_parts(folder_uri: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row of execution, name and folder of parts, stream the header and the parts into one file.
+
+    Gives the byte range of each part in that file. The first one includes the header.
+    """
     for batch in batches:
-        for folder_uri, name, parts in zip(*batch.to_pydict().values()):
+        for execution, name, parts_uri in zip(*batch.to_pydict().values()):
+            system, parts_folder = locate(parts_uri)
+            parts = (part for part in system.get_file_info(fs.FileSelector(parts_folder)) if part.extension == "csv")
+            ranges, start = [], 0
             with new_file(*locate(folder_uri), name) as output:
                 output.write(header)
-                for part_system, part in map(locate, parts):
-                    with part_system.open_input_stream(part, compression=None) as content:
+                for part in sorted(parts, key=_part_order):
+                    with system.open_input_stream(part.path, compression=None) as content:
                         shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
-        yield pa.record_batch({"n_files": [batch.num_rows]})
+                    ranges.append({"start": start, "length": output.tell() - start})
+                    start = output.tell()
+            report = {"id_ejecucion": execution, "report_name": name, "uri": f"{folder_uri}/{stored_name(name)}"}
+            yield pa.RecordBatch.from_pylist([report | place for place in ranges])
+
+
+def read_ranges(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, as text, that lie in each range of :func:`join_parts`, after their execution and report name."""
+    as_text = csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string()), include_columns=columns)
+    for batch in batches:
+        for execution, name, uri, start, length in zip(*batch.to_pydict().values()):
+            system, path = locate(uri)
+            whole = csv.ReadOptions(column_names=columns if start else None, block_size=length + 1, use_threads=False)
+            with system.open_input_file(path) as file:
+                content = file.get_stream(start, length)
+                rows = csv.read_csv(content, whole, csv.ParseOptions(newlines_in_values=True), as_text)
+            rows = rows.add_column(0, "report_name", pa.repeat(name, len(rows)))
+            yield from rows.add_column(0, "id_ejecucion", pa.repeat(execution, len(rows))).to_batches()
 
 
 def patch_json(texts: pa.Array, patches: pa.Array) -> pa.Array:

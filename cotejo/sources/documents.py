@@ -1,55 +1,63 @@
-"""A folder of published ``.json`` files, read as one row per file."""
+"""A folder of published ``.json`` files, read as one row per file.
+
+Spark's own scan keeps every name in one process and passes over empty files and those whose name begins with an
+underscore. So the folder is listed by a task into a table, and the files are opened by the tasks that get their rows.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.scaling import task_count
+from cotejo.errors import InputError
+from cotejo.scaling import ROW_GROUP_BYTES, cores
+from cotejo.sinks import tasks
+from cotejo.storage import Folder, materialize
 
-_FILE_PATTERN = "*.json"
+_ENDING = ".json"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 32 << 10
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def list_document_folder(spark: SparkSession, folder: str, ending: str = _ENDING) -> DataFrame:
+    """``archivo_json``, ``modified_at``, ``size_bytes`` and ``uri`` of every file whose name has the ``ending``."""
+    place = Folder(spark, folder)
+    if not place.has(""):
+        raise InputError(f"{folder} does not exist")
+    lister = partial(tasks.list_files, place.uri, ending, place.has(tasks.ESCAPED_NAMES_MARKER))
+    schema = "archivo_json string, modified_at timestamp, size_bytes bigint, uri string"
+    listing = spark.range(1, numPartitions=1).mapInArrow(lister, schema)
+    return materialize(listing.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz")), "listing")
 
 
-def original_name(uri: Column) -> Column:
-    """The name of the file at a URI, undoing the escapes of the URI and those made to store the name."""
-    return _percent_decoded(_percent_decoded(F.substring_index(uri, "/", -1)))
+def read_listed_files(listing: DataFrame) -> DataFrame:
+    """Rows of :func:`list_document_folder` with the file's unchanged ``content`` in place of its ``uri``."""
+    effort = listing.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 0
+    described = ["archivo_json", "modified_at", "size_bytes"]
+    dealt = listing.select(*described, "uri").repartition(max(cores(listing), effort // ROW_GROUP_BYTES), "uri")
+    schema = listing.select(*described).schema.add("content", "binary")
+    return dealt.mapInArrow(tasks.read_files, schema).withColumn("content", F.col("content").cast("string"))
 
 
-def _listed_uris(scan: DataFrame) -> DataFrame:
-    """The files that Spark listed for a scan, as the column ``value``. The list stays in the JVM."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+def read_document_folder(spark: SparkSession, folder: str, ending: str = _ENDING) -> DataFrame:
+    """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every matching file."""
+    return read_listed_files(list_document_folder(spark, folder, ending))
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        original_name(F.col("_metadata.file_path")).alias("archivo_json"),
+def watch_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.json`` files that Spark's own scan sees, as a stream that has each once, with the same columns."""
+    name = _percent_decoded(F.substring_index("_metadata.file_path", "/", -1))
+    is_escaped = Folder(spark, folder).has(tasks.ESCAPED_NAMES_MARKER)
+    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=f"*{_ENDING}").select(
+        (_percent_decoded(name) if is_escaped else name).alias("archivo_json"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("content"),
     )
-
-
-def read_document_folder(spark: SparkSession, folder: str, pattern: str = _FILE_PATTERN) -> DataFrame:
-    """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every matching file.
-
-    Spark would give each task only a few dozen small files, so its tasks are merged. Its scan skips empty files, so
-    they are taken from its listing; their time is unknown.
-    """
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
-    filled = _as_files(scan).coalesce(task_count(scan))
-    listed = _listed_uris(scan).select(original_name(F.col("value")).alias("archivo_json"))
-    empty = listed.join(filled, "archivo_json", "left_anti").selectExpr("*", "0L AS size_bytes", "'' AS content")
-    return filled.unionByName(empty, allowMissingColumns=True)
-
-
-def watch_document_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``.json`` files of a folder as a stream, each once, with the same columns."""
-    return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=_FILE_PATTERN))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from copy import copy
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property, partial
 from os import PathLike
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from cotejo.errors import MissingTableError, require_columns
 from cotejo.functions.literals import timestamp
 from cotejo.functions.text import column_text
-from cotejo.layout import GOLD_EXECUTION_IDS, LOAD_TIME, SILVER_KEY, Layout
-from cotejo.scaling import concurrently
+from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME, SILVER_KEY, Layout, SilverTable
+from cotejo.operators.mapping import with_gold_target
+from cotejo.operators.members import Member, find_members
+from cotejo.scaling import concurrently, keep_matching
 from cotejo.sources.dictionary import dictionary_entries, read_dictionary_csv
-from cotejo.sources.documents import read_document_folder
+from cotejo.sources.documents import list_document_folder, read_listed_files
+from cotejo.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +33,20 @@ Source = Layout | str | PathLike
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 _ABSENT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+_LONG_AGO = datetime(1970, 1, 1)
 _ID_COLUMNS = ("rfc", "identificadordeclaracion", *GOLD_EXECUTION_IDS, *SILVER_KEY, "tipoformulario")
 
 
-def _normalized(table: DataFrame) -> DataFrame:
-    """With column names in lower case and with ids as text, which is how the documents hold them."""
+def _with_usual_names(table: DataFrame, other_names: Mapping[str, str]) -> DataFrame:
+    renamed = {other: usual for usual, other in other_names.items() if usual not in table.columns}
+    return table.withColumnsRenamed(renamed) if renamed else table
+
+
+def _normalized(table: DataFrame, key_names: Mapping[str, str]) -> DataFrame:
+    """With the usual column names, in lower case, and with ids as text, which is how the documents hold them."""
     if any(name != name.lower() for name in table.columns):
         table = table.toDF(*map(str.lower, table.columns))
+    table = _with_usual_names(table, key_names)
     typed_ids = [name for name, spark_type in table.dtypes if name in _ID_COLUMNS and spark_type != "string"]
     return table.withColumns({name: column_text(name) for name in typed_ids}) if typed_ids else table
 
@@ -47,23 +58,36 @@ class Lakehouse:
         self.spark = spark
         self.layout = source if isinstance(source, Layout) else Layout(folder=str(source))
         self._opened: dict[str, DataFrame] = {}
+        self._members: dict[str, dict[Member, bool]] = {}
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, is_silver: bool = False) -> DataFrame:
+        """A table by name. ``is_silver`` needs saying only for one that the layout doesn't list."""
         if name not in self._opened:
+            is_silver = is_silver or self.layout.silver_table(name) is not None
             try:
-                self._opened[name] = _normalized(self._open(name))
+                self._opened[name] = self._open(name, is_silver)
             except AnalysisException as error:
                 if error.getCondition() in _ABSENT:
                     raise MissingTableError(f"table {name} does not exist") from error
                 raise
         return self._opened[name]
 
-    def _open(self, name: str) -> DataFrame:
-        layout = self.layout
-        if layout.folder is not None:
-            return self.spark.read.parquet(f"{layout.folder}/{name}.parquet")
-        database = layout.silver_database if layout.silver_table(name) else None
-        return self.spark.table(f"{database or layout.database}.{name}")
+    def _path(self, name: str) -> str | None:
+        return self.layout.table_paths.get(name, self.layout.folder and f"{self.layout.folder}/{name}.parquet")
+
+    def _catalog_name(self, name: str, is_silver: bool) -> str:
+        return f"{(self.layout.silver_database if is_silver else None) or self.layout.database}.{name}"
+
+    def _open(self, name: str, is_silver: bool) -> DataFrame:
+        path = self._path(name)
+        table = self.spark.read.parquet(path) if path else self.spark.table(self._catalog_name(name, is_silver))
+        return _normalized(table, self.layout.silver_key_names if is_silver else {})
+
+    def _exists(self, name: str, is_silver: bool) -> bool:
+        path = self._path(name)
+        if path:
+            return Folder(self.spark, path).has("")
+        return self.spark.catalog.tableExists(self._catalog_name(name, is_silver))
 
     def find(self, name: str) -> DataFrame | None:
         """The table, or None if it doesn't exist. Any other failure is raised."""
@@ -77,18 +101,31 @@ class Lakehouse:
     def files(self) -> DataFrame:
         """The published files: ``archivo_json``, ``modified_at``, ``size_bytes`` and ``content``."""
         if self.layout.documents_folder is not None:
-            return read_document_folder(self.spark, self.layout.documents_folder)
+            return read_listed_files(self.listing)
         table = self.table(self.layout.files_table)
         size = "size_bytes" if "size_bytes" in table.columns else "octet_length(content)"
         return table.selectExpr("file_name AS archivo_json", "modified_at", f"bigint({size}) AS size_bytes", "content")
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """The names, times and sizes of :attr:`files`, for which no file of a folder is opened."""
+        if self.layout.documents_folder is not None:
+            return list_document_folder(self.spark, self.layout.documents_folder)
+        return self.files.drop("content")
+
+    def files_named(self, names: DataFrame) -> DataFrame:
+        """The :attr:`files` with the given ``archivo_json``. No other file of a folder is opened."""
+        if self.layout.documents_folder is not None:
+            return read_listed_files(keep_matching(self.listing, names.select("archivo_json")))
+        return keep_matching(self.files, names.select("archivo_json"))
+
     @property
     def contents(self) -> DataFrame:
         return self.files.select("archivo_json", "content")
 
     @property
     def file_times(self) -> DataFrame:
-        return self.files.select("archivo_json", "modified_at")
+        return self.listing.select("archivo_json", "modified_at")
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -103,30 +140,77 @@ class Lakehouse:
             cells = read_dictionary_csv(self.spark, self.layout.dictionary_csv)
         else:
             cells = self.table(self.layout.dictionary_table)
-        return dictionary_entries(cells, self.layout.database)
+        return dictionary_entries(_with_usual_names(cells, self.layout.dictionary_headers), self.layout.database)
 
     @property
     def pivot_keys(self) -> DataFrame:
         return self.table(self.layout.pivot_table)
 
     @cached_property
-    def gold(self) -> dict[str, DataFrame]:
-        """The gold tables that exist, by name."""
+    def _named_tables(self) -> dict[tuple[str, bool], list[str]]:
+        """By existing table that the dictionary names, and whether as an origin: the nested columns it names there."""
+        target = F.struct(F.lower("tabla_real"), F.lit(False), F.lit(None).cast("string"))
+        origin = F.struct(F.lower("tabla_origen"), F.lit(True), F.lower("campo_anidado"))
+        use = F.inline(F.array(target, origin)).alias("name", "as_origin", "nested")
+        uses = with_gold_target(self.dictionary).select(use)
+        named = uses.where(F.col("name").rlike(r"^\w+\z")).groupBy("name", "as_origin").agg(F.collect_set("nested"))
+        return {use[:2]: sorted(use[2]) for use in sorted(named.collect()) if self._exists(*use[:2])}
+
+    @property
+    def nested_columns(self) -> dict[str, list[str]]:
+        """The nested columns that the dictionary names in each table that exists."""
+        return {name: nested for (name, _), nested in self._named_tables.items() if nested}
+
+    def _added(self, is_silver: bool, keys: Iterable[str]) -> dict[str, DataFrame]:
+        """The tables that only the dictionary puts into a layer."""
+        listed = {table.name for table in (*self.layout.gold, *self.layout.silver)} | {self.layout.manifest_table}
+        names = [name for name, as_origin in self._named_tables if as_origin == is_silver and name not in listed]
+        return {name: table for name in names if set(keys) <= set((table := self.table(name, is_silver)).columns)}
+
+    @cached_property
+    def _listed_gold(self) -> dict[str, DataFrame]:
         return self._existing(table.name for table in self.layout.gold)
 
+    @cached_property
+    def gold(self) -> dict[str, DataFrame]:
+        """The gold tables that exist, by name. An added one without load times counts as always having been there."""
+        added = self._added(is_silver=False, keys=GOLD_KEY)
+        undated = {name: table for name, table in added.items() if LOAD_TIME not in table.columns}
+        dated = {name: table.withColumn(LOAD_TIME, timestamp(_LONG_AGO)) for name, table in undated.items()}
+        return self._listed_gold | added | dated
+
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
         """The silver tables that exist, by name."""
-        return self._existing(table.name for table in self.layout.silver)
+        return self._existing(table.name for table in self.layout.silver) | self.added_silver
+
+    @cached_property
+    def added_silver(self) -> dict[str, DataFrame]:
+        return self._added(is_silver=True, keys=SILVER_KEY)
+
+    def silver_spec(self, name: str) -> SilverTable:
+        """How to flatten a silver table: as the layout says, plus the text columns that only the dictionary names."""
+        spec, types = self.layout.silver_table(name) or SilverTable(name), dict(self.table(name, is_silver=True).dtypes)
+        texts = [column for column in self.nested_columns.get(name, ()) if types.get(column) == "string"]
+        added = {column: "" for column in texts if column not in spec.json_text_columns}
+        return replace(spec, json_columns={**spec.json_columns, **added})
+
+    def undeclared_members(self, name: str) -> dict[Member, bool]:
+        """What all rows of a silver table hold in the JSON columns that have no declared shape."""
+        if name not in self._members:
+            undeclared = [column for column, shape in self.silver_spec(name).json_columns.items() if not shape]
+            self._members[name] = find_members(self.table(name), undeclared)
+        return self._members[name]
 
     def open_lookup_inputs(self) -> None:
         """Open all that a gold lookup reads side by side, since each table costs a trip to storage."""
-        concurrently(self.spark, partial(getattr, self), ("files", "pivot_keys", "dictionary", "gold"))
+        concurrently(self.spark, partial(getattr, self), ("listing", "pivot_keys", "_named_tables", "_listed_gold"))
 
     def as_of(self, moment: datetime) -> Lakehouse:
         """This lakehouse without the files written and the gold rows loaded after ``moment``."""
         past = copy(self)
-        past.files = self.files.where(F.isnull("modified_at") | (F.col("modified_at") <= timestamp(moment)))
+        in_time = F.isnull("modified_at") | (F.col("modified_at") <= timestamp(moment))
+        past.files, past.listing = self.files.where(in_time), self.listing.where(in_time)
         past.gold = {name: table.where(F.col(LOAD_TIME) <= timestamp(moment)) for name, table in self.gold.items()}
         return past
 

@@ -132,6 +132,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_folder(spark: SparkSession, folder: str | None, label: str) -> str:
+    """``folder``, which must hold nothing yet, or without one a :func:`scratch_folder`."""
+    if folder and Folder(spark, folder).names():
+        raise InputError(f"{folder} is not empty")
+    return folder or scratch_folder(spark, label)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once for several readers.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,10 +12,11 @@ from cotejo import vocabulary as words
 from cotejo.functions.compare import count_of, verdict_counts
 from cotejo.layout import LOAD_TIME, Layout
 from cotejo.operators import manifest, reports
+from cotejo.operators.gold import GoldLookup
 from cotejo.plans import stages
 from cotejo.sinks.tables import CommitLog, KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import materialize, scratch_folder, scratch_scope
+from cotejo.storage import materialize, new_folder, scratch_scope
 from cotejo.streaming.runner import backfill, upserts
 
 
@@ -29,17 +32,22 @@ class DocumentValidator:
         self._log = CommitLog(spark, f"{folder}/results")
 
     def writers(self, files: DataFrame) -> list[DataStreamWriter]:
-        """``files`` is a stream of ``archivo_json``, ``modified_at`` and ``content``."""
-        return [files.writeStream.option("checkpointLocation", f"{self._folder}/progress").foreachBatch(self.validate)]
+        """``files`` is a stream of ``archivo_json``, ``modified_at`` and ``content``.
+
+        Gold is indexed once, here, and all batches of these writers see it as it is now.
+        """
+        lake = Lakehouse(files.sparkSession, self._layout)
+        lookup = stages.gold_lookup(lake, with_ids=True)
+        lookup.index.store()
+        writer = files.writeStream.option("checkpointLocation", f"{self._folder}/progress")
+        return [writer.foreachBatch(partial(self._validate, lake, lookup))]
 
-    def validate(self, files: DataFrame, batch_id: int) -> None:
+    def _validate(self, lake: Lakehouse, lookup: GoldLookup, files: DataFrame, batch_id: int) -> None:
         if self._log.has(batch_id):
             return
-        # Opened anew, so that every batch sees gold and the dictionary as they are now.
-        lake = Lakehouse(files.sparkSession, self._layout)
         finding = F.when(F.col("estado") == words.DIFFERENT, F.struct(*reports.two_way_columns()))
         with scratch_scope():
-            checked = stages.checked_fields(lake, files.select("archivo_json", "content"), with_ids=True)
+            checked = stages.checked_records(stages.records(lake, files.select("archivo_json", "content")), lookup)
             checked = materialize(checked.select("archivo_json", "status", "estado", finding.alias("finding")), "batch")
             counts = checked.groupBy("archivo_json").agg(
                 *verdict_counts(),
@@ -60,10 +68,10 @@ class DocumentValidator:
         return self._log.read("findings")
 
 
-def stream_validate_documents(spark: SparkSession, source: Source) -> DataFrame:
+def stream_validate_documents(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Stream all published files through a :class:`DocumentValidator` and return each file's counts."""
     lake = Lakehouse(spark, source)
-    validator = DocumentValidator(spark, lake.layout, scratch_folder(spark, "validator"))
+    validator = DocumentValidator(spark, lake.layout, new_folder(spark, folder, "validator"))
     backfill([lake.files], validator.writers)
     return validator.counts()
 
@@ -105,9 +113,9 @@ class ArrivalMonitor:
         return self._table.read()
 
 
-def stream_manifest_arrivals(spark: SparkSession, source: Source) -> DataFrame:
+def stream_manifest_arrivals(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Stream the manifest and the files through an :class:`ArrivalMonitor` and return each file's status."""
     lake = Lakehouse(spark, source)
-    monitor = ArrivalMonitor(spark, scratch_folder(spark, "arrivals"))
+    monitor = ArrivalMonitor(spark, new_folder(spark, folder, "arrivals"))
     backfill([lake.manifest, lake.file_times], monitor.writers)
     return monitor.read()

@@ -6,22 +6,21 @@ That keeps small state rows per value, where a set per group would grow into one
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DataType
 
 from cotejo.functions import json
-from cotejo.functions.text import download_id, quoted
+from cotejo.functions.text import download_id, quoted, text_array
 from cotejo.layout import GOLD_EXECUTION_IDS, GOLD_KEY, LOAD_TIME, SilverTable
 from cotejo.operators import silver
 from cotejo.operators.flatten import ROW_NUMBER
 from cotejo.operators.relational import union_all
 from cotejo.sinks.tables import KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import scratch_folder
+from cotejo.storage import new_folder
 from cotejo.streaming.runner import appends, backfill, upserts
 
 # Which of a declaration's gold returns is the current one: the greatest by these columns.
@@ -32,10 +31,12 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
     """The rows that the stream hasn't had before.
 
     A stream drops duplicates only after the shuffle, so the copies of a row are first thinned out under a salt. The
-    number of the reading task serves as that, since it stays the same when the task is run again.
+    number of the reading task serves as that, since it stays the same when the task is run again. The state holds a
+    row's SHA-256 in place of the row.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+    digest = F.unhex(F.sha2(F.to_json(text_array(rows.columns)), 256))
+    salted = rows.withColumns({"_digest": digest, "_salt": F.spark_partition_id()})
+    return salted.dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).drop("_digest", "_salt")
 
 
 def _with_first_sightings(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -78,9 +79,9 @@ class CurrentGoldRows:
         return self._spark.read.parquet(f"{self._folder}/quarantine")
 
 
-def stream_gold_upsert(spark: SparkSession, source: Source) -> DataFrame:
+def stream_gold_upsert(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Stream the gold returns through :class:`CurrentGoldRows` and return what decided each current row."""
-    current = CurrentGoldRows(spark, scratch_folder(spark, "gold"))
+    current = CurrentGoldRows(spark, new_folder(spark, folder, "gold"))
     backfill([Lakehouse(spark, source).table("gold_returns")], current.writers)
     return current.read().select(*GOLD_KEY, *RETURN_PRECEDENCE, "n_loads")
 
@@ -120,25 +121,29 @@ class HourlyLoads:
         return self._table.read()
 
 
-def stream_silver_load_windows(spark: SparkSession, source: Source, table: str = "silver_returns") -> DataFrame:
+def stream_silver_load_windows(
+    spark: SparkSession, source: Source, table: str = "silver_returns", folder: str | None = None
+) -> DataFrame:
     """Stream a silver table through :class:`HourlyLoads` and return the hourly figures."""
     lake = Lakehouse(spark, source)
-    hourly = HourlyLoads(spark, scratch_folder(spark, "hours"), lake.layout.silver_table(table))
+    hourly = HourlyLoads(spark, new_folder(spark, folder, "hours"), lake.layout.silver_table(table))
     backfill([lake.table(table)], hourly.writers)
     return hourly.read()
 
 
 class NumberedRowStore:
-    """Flattens the numbered rows of a silver table as downloads arrive, storing each distinct row once."""
+    """Flattens the numbered rows of a silver table as downloads arrive, storing each distinct row once.
 
-    def __init__(self, spark: SparkSession, folder: str, spec: SilverTable, shapes: Mapping[str, DataType]):
+    A stream can't be searched for members beforehand, so ``spec`` must declare the shape of the rows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, spec: SilverTable):
         self._spark = spark
         self._folder = folder
         self._spec = spec
-        self._shapes = shapes
 
     def writers(self, downloads: DataFrame) -> list[DataStreamWriter]:
-        flat = silver.flat_table(downloads, self._spec, self._shapes)
+        flat = silver.flat_table(downloads, self._spec)
         rows = _first_sightings(flat.where(F.isnotnull(ROW_NUMBER)).drop("id_ejecucion"))
         return [appends(rows, f"{self._folder}/rows", f"{self._folder}/progress")]
 
@@ -146,10 +151,10 @@ class NumberedRowStore:
         return self._spark.read.parquet(f"{self._folder}/rows")
 
 
-def stream_flatten_losses(spark: SparkSession, source: Source) -> DataFrame:
+def stream_flatten_losses(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Stream the losses through a :class:`NumberedRowStore` and return the stored rows."""
     lake = Lakehouse(spark, source)
     losses, spec = lake.table("silver_losses"), lake.layout.silver_table("silver_losses")
-    store = NumberedRowStore(spark, scratch_folder(spark, "losses"), spec, silver.json_shapes(losses, spec))
+    store = NumberedRowStore(spark, new_folder(spark, folder, "losses"), spec)
     backfill([losses], store.writers)
     return store.read()

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +59,7 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
 class _Deliveries:
     """A table's rows, held back in portions that are moved into a landing folder one at a time."""
 
-    def __init__(self, table: DataFrame, n_portions: int):
+    def __init__(self, table: DataFrame, n_portions: int, reader: SparkSession):
         spark = table.sparkSession
         self._area = Folder(spark, scratch_folder(spark, "landing"))
         portion = F.pmod(F.monotonically_increasing_id(), F.lit(n_portions))
@@ -70,23 +69,21 @@ class _Deliveries:
         if not self._held:
             # An empty file still makes a batch, in which the job creates its tables.
             table.write.parquet(self._area / "landed/empty")
-        self.stream = read_landing_folder(spark, self._area / "landed", table.schema)
+        self.stream = read_landing_folder(reader, self._area / "landed", table.schema)
 
     def deliver_next(self) -> None:
         if self._held:
             self._area.rename(f"held/{self._held.pop()}", f"landed/{len(self._held)}")
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Streams first started in here get at most this many state partitions, each of which costs files per batch."""
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    if configured.isdigit():
-        spark.conf.set(_PARTITIONS_SETTING, min(int(configured), at_most))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
+def _own_session(spark: SparkSession, max_partitions: int) -> SparkSession:
+    """A session with the same settings but at most so many state partitions, each of which costs files per batch."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    if (configured := spark.conf.get(_PARTITIONS_SETTING)).isdigit():
+        session.conf.set(_PARTITIONS_SETTING, min(int(configured), max_partitions))
+    return session
 
 
 def backfill(
@@ -98,10 +95,10 @@ def backfill(
     start has only the saved progress to go by, just like a job that runs on a schedule.
     """
     spark = tables[0].sparkSession
-    sources = concurrently(spark, lambda table: _Deliveries(table, n_deliveries), tables)
+    session = _own_session(spark, max(map(task_count, tables)))
+    sources = concurrently(spark, lambda table: _Deliveries(table, n_deliveries, session), tables)
     job = writers(*(source.stream for source in sources))
-    with _state_partitions(spark, at_most=max(map(task_count, tables))):
-        for _ in range(n_deliveries):
-            for source in sources:
-                source.deliver_next()
-            catch_up(job)
+    for _ in range(n_deliveries):
+        for source in sources:
+            source.deliver_next()
+        catch_up(job)

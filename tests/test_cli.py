@@ -36,6 +36,11 @@ def test_a_job_takes_its_parameters_as_json_or_text(spark, tmp_path):
     assert tuple(spark.read.parquet(f"{tmp_path}/wide").first()) == ("AAA", 2024, "d1", 8, 0)
 
 
+def test_a_job_that_stores_results_needs_a_lasting_folder(spark, tmp_path, caplog):
+    assert main(["query", "stream_gold_upsert", "--tables", write_small_lakehouse(tmp_path)]) == EXIT_BAD_INPUT
+    assert "--set folder=" in caplog.text
+
+
 def test_the_example_layout_loads():
     layout = Layout.from_toml(Path(__file__).parents[1] / "examples" / "layout.toml")
     assert layout.silver_table("SILVER_LOSSES").json_text_columns == ["perdidas"]

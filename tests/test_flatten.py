@@ -8,17 +8,24 @@ from itertools import chain, product
 import pytest
 from pyspark.sql.types import DataType
 
+from cotejo.errors import InputError
+from cotejo.operators import members
 from cotejo.operators.flatten import flatten
+from cotejo.operators.members import find_members, flatten_everything, flatten_members
 from cotejo.operators.relational import small_table
-from cotejo.operators.shapes import find_json_columns, infer_shapes
-from cotejo.plans.silver import flatten_silver_returns, flatten_unknown_schema
-from tests.builders import write_lakehouse
+from cotejo.plans.silver import (
+    flatten_dictionary_columns,
+    flatten_silver_returns,
+    flatten_unknown_schema,
+    silver_lookup,
+)
+from tests.builders import file_of, period, write_lakehouse
 from tests.support import tuples
 
 
 def flattened(spark, *texts, **options):
     table = small_table(spark, enumerate(texts), "id int, data string")
-    return flatten(table, infer_shapes(table, ["data"]), **options)
+    return flatten_members(table, find_members(table, ["data"]), ["data"], **options).rows
 
 
 def test_sibling_arrays_multiply_and_empty_ones_lose_no_row(spark):
@@ -31,7 +38,7 @@ def test_names_are_unique_whatever_their_case_and_characters(spark):
     first = '{"ID": "a", "Total": "b", "total": "c", "in": {"total": "d"}, "x.`y z": "e", "none": {}}'
     columns = "id string, id_1_1 string, first string, second string"
     table = small_table(spark, [("t", "u", first, '{"total": "f"}')], columns)
-    flat = flatten(table, find_json_columns(table))
+    flat = flatten_everything(table).drop("first_text", "second_text")
     assert flat.first().asDict() == {
         "id": "t",
         "id_1_1": "u",
@@ -55,45 +62,88 @@ def test_numbered_members_of_a_struct_keep_their_types(spark):
     assert tuples(flatten(table, {})) == [(1, 1, None), (2, None, True)]
 
 
-def test_what_is_too_deep_or_of_mixed_kinds_stays_as_json(spark):
+def test_what_is_too_deep_stays_as_json_and_mixed_kinds_get_a_column_each(spark):
     assert tuples(flattened(spark, '{"a": {"b": {"c": "x"}}}', max_passes=2)) == [(0, '{"c":"x"}')]
-    assert tuples(flattened(spark, '{"a": {"b": 1}}', '{"a": 2}')) == [(0, '{"b":1}'), (1, "2")]
-
-
-def test_json_columns_are_told_from_prose_and_rare_members_are_found(spark):
-    rows = [("plain words", '{"a": 1}', '[{"b": 1}]')] * 2000 + [('{"a": 1}', '{"rare": 1}', "{}")]
-    shapes = find_json_columns(small_table(spark, rows, "notes string, objects string, arrays string"))
-    assert {name: shape.simpleString() for name, shape in shapes.items()} == {
-        "objects": "struct<a:string,rare:string>",
-        "arrays": "array<struct<b:string>>",
-    }
-
-
-def test_new_members_of_the_returns_are_reported_and_added_on_request(spark, tmp_path, caplog):
-    folder = write_lakehouse(tmp_path, silver_returns=[{"determinacion": '{"isr": {"recargo": 5}}'}])
-    assert "recargo" not in flatten_silver_returns(spark, folder).columns
-    assert "recargo" in caplog.text
-    assert flatten_silver_returns(spark, folder, with_new_members=True).first().recargo == "5"
+    assert tuples(flattened(spark, '{"a": {"b": 1}}', '{"a": 2}')) == [(0, None, "1"), (1, "2", None)]
+
+
+def test_every_scalar_survives_mixed_roots_numbered_rows_and_mostly_invalid_columns(spark):
+    values = [
+        {"fila1": {"a": "numbered"}, "FILA2": {"a": {"b": "deeper"}}, "fila3": "no row", "total": "sibling"},
+        [{"a": "in array"}, "bare", ["nested"]],
+        {"total": ["listed"], "rare": True},
+    ]
+    others = ["plain words"] * 2000 + ['{"cut": ', "7", ""]
+    flat = flatten_everything(small_table(spark, enumerate([*map(json.dumps, values), *others]), "id int, data string"))
+    found = [(row[0], sorted(str(cell) for cell in row[1:] if cell is not None)) for row in flat.collect()]
+    assert sorted(found) == sorted(
+        (n, sorted(row)) for n, value in enumerate(values + others) for row in expansions(value)
+    )
+
+
+def test_objects_keyed_by_data_are_refused_rather_than_cut(spark, monkeypatch):
+    monkeypatch.setattr(members, "MAX_PATHS", 5)
+    with pytest.raises(InputError, match="keyed by data"):
+        flattened(spark, *(json.dumps({f"key{n}": 1}) for n in range(9)))
+
+
+def test_stray_members_of_the_returns_get_columns_in_the_view_and_change_no_other(spark, tmp_path):
+    clean = {"determinacion": '{"isr": {"causado": 5}}', "ingresos": '{"intereses": 9}'}
+    stray = {"determinacion": '{"intereses": 1, "causado": 2, "isr": {"recargo": [3]}}', "numerooperacion": "op2"}
+    folder = write_lakehouse(
+        tmp_path,
+        silver_returns=[clean, stray],
+        json_files=[file_of(period({"24006": "op1", "62004": 9}))],
+        field_dictionary=[{"nombre_campo": "SAT_62004", "tabla_origen": "silver_returns", "campo_origen": "intereses"}],
+        gold_returns=[{}],
+    )
+    flat, wide = flatten_silver_returns(spark, folder), spark.table("wide_silver_returns")
+    assert tuples(flat.select("numerooperacion", "causado", "intereses")) == [("op1", "5", "9"), ("op2", None, None)]
+    assert silver_lookup(spark, folder).first().valor_silver == "9"
+    assert wide.columns[: len(flat.columns)] == flat.columns
+    gained = wide.where("numerooperacion = 'op2'").drop(*flat.columns).first()
+    assert gained.asDict() == {"causado_1": "2", "intereses_1_1": "1", "recargo": "[3]"}
+
+
+def test_the_dictionary_alone_chooses_what_is_flattened(spark, tmp_path):
+    named = [("Silver_Returns", "Ingresos"), ("silver_returns", "determinacion"), ("silver_returns", "absent")]
+    named += [("silver_absent", "x"), ("silver_taxpayers", "regimenes")]
+    numbered = '{"fila1": {"v": 1}, "FILA02": {"v": "1"}, "fila3": {}, "filas": 3, "Ejercicio": 1, "none": null}'
+    folder = write_lakehouse(
+        tmp_path,
+        field_dictionary=[{"tabla_origen": table, "campo_anidado": column} for table, column in named],
+        silver_returns=[{"determinacion": numbered, "ingresos": '{"v": [7, 8], "a": {"V": 9}}'}, {"ingresos": "[1]"}],
+        silver_taxpayers=[{"regimenes": [{"obligaciones": ["x", "y"]}]}, {}],
+    )
+    assert [row[1:] for row in tuples(flatten_dictionary_columns(spark, folder))] == [
+        ("determinacion", "$.Ejercicio", "ejercicio_1_1", 7, 6, 1),
+        ("determinacion", "$.filaN.v", "v", 7, 4, 1),
+        ("determinacion", "$.filas", "filas", 7, 6, 1),
+        ("ingresos", "$.a.V", "v_2", 7, 6, 1),
+        ("ingresos", "$.v[]", "v_2_1", 7, 6, 2),
+        ("regimenes", "$[].obligaciones[]", "obligaciones", 3, 2, 2),
+    ]
+    assert {"rfcdeclarante", "observaciones", "fila"} <= set(spark.table("unnested_silver_returns").columns)
 
 
 def expansions(value) -> list[tuple]:
     """The rows that a value flattens to, each as the texts of its non-null scalars."""
     if isinstance(value, dict):
-        numbered = {name: row for name, row in value.items() if re.fullmatch(r"(?i)fila\d+", name)}
-        if numbered or "filas" in value:
-            return expansions([{"fila": int(name[4:]), **row} for name, row in numbered.items() if row is not None])
-        return [tuple(chain(*parts)) for parts in product(*map(expansions, value.values()))]
+        numbered = [name for name, row in value.items() if re.fullmatch(r"(?i)fila\d+", name) and isinstance(row, dict)]
+        parts = [[{"fila": int(name[4:]), **value[name]} for name in numbered]]
+        parts += [member for name, member in value.items() if name not in numbered]
+        return [tuple(chain(*texts)) for texts in product(*map(expansions, parts))]
     if isinstance(value, list):
         return [row for element in value for row in expansions(element)] or [()]
     return [()] if value is None else [(json.dumps(value) if isinstance(value, bool) else str(value),)]
 
 
-def as_object(text: str | None) -> dict | None:
+def parsed_if_nested(text: str | None) -> dict | list | str | None:
     try:
         value = json.loads(text or "")
     except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
+        return text
+    return value if isinstance(value, dict | list) else text
 
 
 def test_unknown_schemas_flatten_to_the_rows_that_plain_python_gives(spark, generated):
@@ -101,7 +151,7 @@ def test_unknown_schemas_flatten_to_the_rows_that_plain_python_gives(spark, gene
     for name in ("silver_returns", "silver_losses", "silver_incentives", "silver_taxpayers"):
         for row in generated.rows(name):
             parsed = {
-                column: as_object(row.get(column))
+                column: parsed_if_nested(row.get(column))
                 for column in ("determinacion", "ingresos", "perdidas", "anexo", "estructura")
             }
             expected.update(tuple(sorted(texts)) for texts in expansions({"table": name} | row | parsed))

@@ -2,6 +2,8 @@
 
 import logging
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cotejo import GoldTable, Layout, SilverTable
@@ -12,7 +14,7 @@ from cotejo.operators.relational import small_table
 from cotejo.plans.silver import three_way_values
 from cotejo.sinks.files import write_documents
 from cotejo.sources.documents import read_document_folder
-from tests.builders import file_of, period, table_of, write_small_lakehouse
+from tests.builders import DEFAULTS, file_of, period, table_of, write_lakehouse, write_small_lakehouse
 from tests.support import tuples
 
 DICTIONARY_CSV = (
@@ -46,6 +48,56 @@ def test_a_folder_needs_a_json_file_with_a_document(spark, tmp_path, caplog):
         listing = read_json_documents(spark, layout)
     assert tuples(listing.select("numero_json", "readable", "sin_claves")) == [(1, False, True), (2, True, False)]
     assert "1 of 2 files" in caplog.text
+    assert tuples(spark.table("document_file_counts")) == [(2, 1)]
+
+
+def test_a_folder_that_others_wrote_keeps_its_names(spark, tmp_path):
+    names = [".C.json", "A%41-2024.json", "_B-2024.json", "a b+ñ.json"]
+    for name in names:
+        (tmp_path / name).write_text("{}")
+    assert [row[0] for row in tuples(read_document_folder(spark, str(tmp_path)))] == names
+
+
+@pytest.mark.parametrize("value", ["long string", "long name", "deep"])
+def test_json_beyond_the_limits_of_the_parser_is_an_error_but_broken_json_is_not(spark, tmp_path, value):
+    text = {
+        "long string": f'"{"x" * 21_000_000}"', "long name": f'{{"{"x" * 60_000}": 1}}', "deep": "[" * 1500 + "]" * 1500
+    }[value]
+    layout = Layout(documents_folder=str(tmp_path))
+    (tmp_path / "good.json").write_text("{}")
+    (tmp_path / "cut.json").write_text(f'{{"RFC": {text}')
+    assert tuples(read_json_documents(spark, layout).select("readable")) == [(False,), (True,)]
+    (tmp_path / "huge.json").write_text(f'{{"RFC": {text}}}')
+    with pytest.raises(Exception, match="huge.json is JSON, but too large"):
+        read_json_documents(spark, layout)
+
+
+def test_all_failed_executions_are_published(spark, tmp_path, caplog):
+    fetch_execution_documents(
+        spark, write_lakehouse(tmp_path, run_manifest=[{"id_ejecucion": str(n)} for n in range(30)])
+    )
+    assert spark.table("failed_executions").count() == 30
+    assert "30 executions failed" in caplog.text
+
+
+def test_new_tables_and_a_new_json_column_need_only_a_dictionary_edit(spark, tmp_path):
+    def entry(key: str, origin: str, nested: str) -> dict:
+        target = {"nombre_campo": f"SAT_{key}", "nombre_tabla": "Gold_Extra"}
+        return target | {"tabla_origen": origin, "campo_anidado": nested, "campo_origen": "fee"}
+
+    folder = write_lakehouse(
+        tmp_path,
+        json_files=[file_of(period({"24006": "op1", "1": 5, "2": 6}))],
+        field_dictionary=[entry("1", "silver_extra", "Body"), entry("2", "silver_returns", "observaciones")],
+        silver_returns=[{"observaciones": '{"fee": 8}'}],
+    )
+    added = {"gold_extra": {"sat_1": 5, "sat_2": 7}, "silver_extra": {"body": '{"deep": [{"fee": 5.0}]}'}}
+    for name, cells in added.items():
+        pq.write_table(pa.Table.from_pylist([DEFAULTS | cells]), tmp_path / f"{name}.parquet")
+    values = three_way_values(spark, folder).select(
+        "valor_json_precarga", "valor_oro_precarga", "valor_silver_descarga"
+    )
+    assert tuples(values) == [("5", "5", "5.0"), ("6", "7", "8")]
 
 
 def test_a_dictionary_without_a_used_column_is_refused(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 from cotejo import Lakehouse
 from cotejo.errors import InputError
 from cotejo.jobs.backlog import Backlog, DeclarationResults
-from cotejo.jobs.incremental import FileFindings, LatestRows
+from cotejo.jobs.incremental import FileFindings, LatestRows, revalidate_changed_documents
 from cotejo.operators.relational import small_table
 from cotejo.scaling import concurrently
 from cotejo.sinks.tables import CommitLog, KeyedTable
@@ -62,6 +62,15 @@ def test_a_restarted_backlog_leaves_finished_work_alone_and_ignores_half_written
     ]
     restarted.work_off()
     assert snapshot(folder) == finished
+    assert spark.read.parquet(str(folder / "rows")).count() == 2
+
+
+def test_rows_that_were_recorded_but_not_moved_in_are_moved_by_the_next_start(spark, tmp_path):
+    lake, folder = Lakehouse(spark, write_small_lakehouse(tmp_path)), str(tmp_path / "results")
+    CommitLog(spark, folder).publish(Backlog(lake, folder).validate(["run1", "run2", "run3"]), 0)
+    restarted = Backlog(lake, folder)
+    restarted.work_off()
+    assert restarted.rows().count() == 2
 
 
 @pytest.mark.parametrize("batches", [["c", "ab", "bc"], ["abc", "a"], ["b", "c", "a"]])
@@ -105,13 +114,34 @@ def test_only_new_files_and_those_with_reloaded_gold_are_validated_again(spark,
         findings = FileFindings(Lakehouse(spark, folder), str(tmp_path / "findings"))
         findings.update(until)
     assert findings.cutoff == day(9)
-    assert tuples(findings.read().drop("declarations")) == [
+    assert tuples(findings.read().select("archivo_json", "validated_until", *FileFindings.COUNTS)) == [
         ("new-2024.json", day(9), 0, 1),
         ("reloaded-2024.json", day(9), 1, 0),
         ("same-2024.json", day(1), 0, 1),
     ]
 
 
+def test_files_and_gold_rows_that_arrive_late_are_validated_too(spark, tmp_path):
+    def published(name: str, when: int) -> dict:
+        return file_of(period({"62004": 1}, name), rfc=name, modified_at=day(when))
+
+    tables = {
+        "json_files": [published("same", 200), published("waiting", 9)],
+        "field_dictionary": [{"nombre_campo": "SAT_62004"}],
+    }
+    revalidate_changed_documents(spark, write_lakehouse(tmp_path / "before", **tables), str(tmp_path / "findings"))
+    tables["json_files"].append(published("late", 5))
+    tables["gold_returns"] = [{"rfc": "waiting", "identificadordeclaracion": "waiting", "sat_62004": 2}]
+    found = revalidate_changed_documents(
+        spark, write_lakehouse(tmp_path / "after", **tables), str(tmp_path / "findings")
+    )
+    assert tuples(found) == [
+        ("late-2024.json", True, None, None, 0, 1),
+        ("same-2024.json", False, 0, 1, 0, 1),
+        ("waiting-2024.json", True, 0, 1, 1, 0),
+    ]
+
+
 def test_a_scope_removes_its_own_scratch_from_the_checkpoint_folder_and_nothing_else(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = materialize(spark.range(3), "outer")

@@ -10,7 +10,7 @@ from cotejo import Layout
 from cotejo.sinks.tables import CommitLog
 from cotejo.sources.documents import watch_document_folder
 from cotejo.streaming.documents import ArrivalMonitor, DocumentValidator
-from cotejo.streaming.loads import CurrentGoldRows, HourlyLoads
+from cotejo.streaming.loads import CurrentGoldRows, HourlyLoads, NumberedRowStore
 from cotejo.streaming.runner import catch_up, read_landing_folder
 from tests.builders import day, file_of, period, spark_schema, table_of, write_small_lakehouse
 from tests.support import tuples
@@ -78,6 +78,22 @@ def test_files_are_validated_once_despite_a_crash_and_may_bring_new_arrays(spark
     assert tuples(validator.findings().select("archivo_json", "valor_json_precarga")) == [("a", "1"), ("b", "2")]
 
 
+def test_numbered_rows_are_stored_once_though_a_batch_is_run_again(spark, tmp_path, landing):
+    downloads, deliver = landing("silver_losses")
+    store = NumberedRowStore(spark, str(tmp_path / "out"), Layout().silver_table("silver_losses"))
+    first = {"perdidas": '{"fila1": {"factor": 1}, "FILA1": {"factor": 1}, "fila01": {"remanente": 1}}'}
+    deliver(first)
+    catch_up(store.writers(downloads))
+    # As after a crash: the batch's rows are written, but its progress isn't.
+    for mark in (tmp_path / "out/progress/commits").iterdir():
+        mark.unlink()
+    deliver(first, {"perdidas": '{"fila2": {"factor": "null"}, "Fila2": {}}'})
+    catch_up(store.writers(downloads))
+    assert tuples(store.read().select("fila", "remanente", "factor")) == [
+        (1, None, "1"), (1, "1", None), (2, None, None), (2, None, "null")
+    ]
+
+
 def test_a_watched_folder_is_validated_file_by_file(spark, tmp_path):
     validator = DocumentValidator(spark, Layout(write_small_lakehouse(tmp_path / "tables")), str(tmp_path / "out"))
     published = tmp_path / "published"

@@ -12,12 +12,13 @@ import pytest
 from cotejo import GoldTable, Lakehouse, Layout, SilverTable
 from cotejo.errors import InputError, IntegrityError
 from cotejo.jobs import validation
+from cotejo.jobs.intake import Fetch
 from cotejo.jobs.validation import publish_report_csv, validate_against_gold, validate_against_silver
 from cotejo.layout import ANNUAL_GOLD, ANNUAL_SILVER
 from cotejo.operators.relational import small_table
 from cotejo.plans.silver import silver_audit_statements
 from cotejo.sinks import files
-from tests.builders import write_small_lakehouse
+from tests.builders import file_of, period, write_lakehouse, write_small_lakehouse
 from tests.support import assert_same_rows, tuples
 
 
@@ -74,7 +75,7 @@ def test_bad_silver_tables_get_a_status_and_stop_nothing(spark, tmp_path):
     folder = write_small_lakehouse(tmp_path)
     (tmp_path / "silver_losses.parquet").write_text("Made up for the test: this is not Parquet.")
     lake = Lakehouse(spark, Layout(folder, silver=(*ANNUAL_SILVER, SilverTable("silver_absent"))))
-    result = validate_against_silver(lake, str(tmp_path / "out"), own_files_only=True)
+    result = validate_against_silver(lake, str(tmp_path / "out"))
 
     assert tuples(result.side_outputs["silver_tables"]) == [
         ("silver_absent", "tabla_inexistente", 0, 0),
@@ -93,14 +94,45 @@ def test_bad_silver_tables_get_a_status_and_stop_nothing(spark, tmp_path):
     assert not (tmp_path / "out" / "reports").exists()
 
 
-def test_audit_statements_run_on_the_views_of_a_saved_validation(spark, tmp_path):
-    folder = write_small_lakehouse(tmp_path)
-    result = validate_against_silver(Lakehouse(spark, folder), str(tmp_path / "out"), "run1", save_report=True)
+def test_the_report_against_silver_is_saved_on_request(spark, tmp_path):
+    lake = Lakehouse(spark, write_small_lakehouse(tmp_path))
+    result = validate_against_silver(lake, str(tmp_path / "out"), "run1", save_report=True)
     assert [row["ruta_json_precarga"] for row in read_csv(result.report_files["run1"])] == [
         "0101.67001", "0101.71001", "0101.62004", "0101.64001"
     ]
-    (audit,) = silver_audit_statements(spark, folder).where("status = 'ENCONTRADO'").collect()
-    assert tuples(spark.sql(audit.statement)) == [("9",)]
+
+
+def test_every_audit_statement_that_found_a_value_finds_it_again_in_the_stored_tables(spark, awkward, tmp_path):
+    audits = silver_audit_statements(spark, awkward.folder, str(tmp_path)).where("status = 'ENCONTRADO'").collect()
+    auditor = spark.newSession()
+    for table in tmp_path.iterdir():
+        auditor.read.parquet(str(table)).createTempView(table.name)
+    assert audits and all(auditor.sql(audit.statement).collect() for audit in audits)
+
+
+def test_a_run_learns_no_download_from_the_files_of_another(spark, tmp_path):
+    origin = {"tabla_origen": "silver_returns", "campo_origen": "ejercicio"}
+    folder = write_lakehouse(
+        tmp_path,
+        json_files=[file_of(period({"24006": "op1", "1": 1})), file_of(period({"62004": 1}), rfc="BBB")],
+        run_manifest=[{}, {"id_ejecucion": "both"}, {"id_ejecucion": "both", "rfc": "BBB"}],
+        field_dictionary=[
+            {"nombre_campo": "SAT_1", "estado": "ADICIONAL", "nombre_tabla": "gold_returns.ejercicio", **origin},
+            {"nombre_campo": "SAT_62004"},
+        ],
+        gold_returns=[{}],
+        silver_returns=[{}],
+    )
+    report = validation.silver_gold_json_validation(spark, folder).where("rfc = 'AAA'")
+    assert tuples(report.select("id_ejecucion", "valor_silver_descarga")) == [
+        ("both", "2024"), ("run1", "Sin resultados")
+    ]
+
+
+@pytest.mark.parametrize(("executions", "copied"), [(["run3"], ["BBB"]), (None, ["AAA", "BBB"])])
+def test_only_the_named_files_are_copied_and_each_once(spark, tmp_path, executions, copied):
+    fetch = Fetch.of(Lakehouse(spark, write_small_lakehouse(tmp_path)), executions)
+    assert tuples(fetch.files.select("archivo_json")) == [(f"{rfc}-2024.json",) for rfc in copied]
 
 
 def test_saved_reports_hold_every_cell_in_order_for_any_csv_reader(spark, settings, tables, tmp_path):
@@ -136,27 +168,27 @@ def test_any_text_survives_a_report(spark, tmp_path):
     characters = ',"\\\r\n\t #\0\x1a\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}a'
     texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)] + ["x" * 200_000]
     rows = small_table(spark, [("run", *row) for row in enumerate(texts)], "id_ejecucion string, n int, text string")
-    paths = files.write_reports(rows, ["n", "text"], ["n"], str(tmp_path))
-    saved = files.read_reports(spark, [paths["run"]], ["n", "text"])
-    assert [(text, row.text) for text, row in zip(texts, saved.collect(), strict=True) if text != row.text] == []
+    saved = files.write_reports(rows, ["n", "text"], ["n"], str(tmp_path)).read().selectExpr("int(n)", "text")
+    assert tuples(saved) == list(enumerate(texts))
 
 
-def test_a_report_too_large_for_one_file_becomes_a_folder_of_ordered_volumes(spark, settings, tmp_path, monkeypatch):
+def test_a_report_of_many_parts_is_one_file_with_one_header_and_is_read_by_many_tasks(
+    spark, settings, tmp_path, monkeypatch
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(files, "VOLUME_BYTES", 1500)
+    monkeypatch.setattr(files, "_PART_ROWS", 10)
     rows = spark.range(1000).selectExpr("IF(id = 0, 'small', 'large') AS id_ejecucion", "id AS number")
-    paths = files.write_reports(rows, ["number"], ["number"], str(tmp_path))
+    saved = files.write_reports(rows, ["number"], ["number"], str(tmp_path))
 
-    volumes = sorted(Path(paths["large"].removeprefix("file:")).iterdir())
-    assert len(volumes) > 2
-    assert [int(row["number"]) for volume in volumes for row in read_csv(str(volume))] == list(range(1, 1000))
-    counts = files.read_reports(spark, list(paths.values()), ["number"]).groupBy("report_uri").count()
-    assert tuples(files.identify_reports(counts).drop("report_name")) == [("large", 999), ("small", 1)]
+    assert Path(saved.paths["large"].removeprefix("file:")).read_text().split() == ["number", *map(str, range(1, 1000))]
     assert len(list(tmp_path.iterdir())) == 2
+    read = saved.read().selectExpr("id_ejecucion", "int(number)", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in read) == tuples(rows)
+    assert len({row.task for row in read}) > 20
 
 
 def test_a_report_that_reads_back_differently_is_an_error(spark, tmp_path, monkeypatch):
-    read = validation.read_reports
-    monkeypatch.setattr(validation, "read_reports", lambda *args: read(*args).replace("7.0", "7.1"))
+    read = files.SavedReports.read
+    monkeypatch.setattr(files.SavedReports, "read", lambda saved: read(saved).replace("7.0", "7.1"))
     with pytest.raises(IntegrityError, match="run1"):
         publish_report_csv(spark, write_small_lakehouse(tmp_path))
