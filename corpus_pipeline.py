@@ -17,8 +17,9 @@ from cotejo.storage import scratch_folder, scratch_scope, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not, disguised insults included."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, training_labels(spark, sf_dir)))
+    """Drop the documents that are likelier toxic than not, by a model of the table that the labels refer to."""
+    model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
