@@ -230,7 +230,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row, with all its columns, of each group of :func:`near_duplicate_groups`: the one with the least id.
 
-    Of several rows with that id, the least in the order of the columns stays. Rows without an id all stay.
+    Of several rows with that id, the one whose JSON text is least stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, threshold, shingle_words).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count")
@@ -241,4 +241,4 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     if repeated_ids.isEmpty():
         return single.select("doc.*")
     repeated = rows.join(broadcast_if_small(repeated_ids, exceptions), "doc_id", "left_semi")
-    return single.union(repeated.groupBy("doc_id").agg(F.min("doc"))).select("doc.*")
+    return single.union(repeated.groupBy("doc_id").agg(F.min_by("doc", F.to_json("doc")))).select("doc.*")
