@@ -44,6 +44,10 @@ class SilverTable:
         self.json_columns = {name.lower(): shape for name, shape in self.json_columns.items()}
         self.opaque_columns = [name.lower() for name in self.opaque_columns]
 
+    @property
+    def undeclared_columns(self) -> list[str]:
+        return [name for name, shape in self.json_columns.items() if not shape]
+
     @property
     def json_text_columns(self) -> list[str]:
         return [*self.json_columns, *self.opaque_columns]

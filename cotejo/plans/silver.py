@@ -53,19 +53,26 @@ def flatten_silver_returns(spark: SparkSession, source: Source) -> DataFrame:
     return wide.drop(*(name for member, name in names.items() if member.column in shapes))
 
 
+def _as_laid_out(lake: Lakehouse, name: str) -> DataFrame:
+    """A whole silver table, flattened by the layout alone, so that no dictionary edit changes its columns."""
+    table, spec = lake.table(name), lake.layout.silver_table(name)
+    found = members.find_members(table, spec.undeclared_columns)
+    return silver.flat_table(spread(table) if spec.json_columns else table, spec, found)
+
+
 def flatten_silver_losses(spark: SparkSession, source: Source) -> DataFrame:
     """The carried losses, with one row for each of the numbered members ``fila1`` to ``filaN``."""
-    return stages.flat_silver(Lakehouse(spark, source), "silver_losses")
+    return _as_laid_out(Lakehouse(spark, source), "silver_losses")
 
 
 def flatten_silver_incentives(spark: SparkSession, source: Source) -> DataFrame:
     """The annexes, with one row per combination of an incentive, its application and a foreign payment."""
-    return stages.flat_silver(Lakehouse(spark, source), "silver_incentives")
+    return _as_laid_out(Lakehouse(spark, source), "silver_incentives")
 
 
 def flatten_silver_taxpayers(spark: SparkSession, source: Source) -> DataFrame:
     """The taxpayers, with their address in columns and one row per tax regime and duty."""
-    return stages.flat_silver(Lakehouse(spark, source), "silver_taxpayers")
+    return _as_laid_out(Lakehouse(spark, source), "silver_taxpayers")
 
 
 def flatten_unknown_schema(spark: SparkSession, source: Source) -> DataFrame:

@@ -152,7 +152,10 @@ class Lakehouse:
         target = F.struct(F.lower("tabla_real"), F.lit(False), F.lit(None).cast("string"))
         origin = F.struct(F.lower("tabla_origen"), F.lit(True), F.lower("campo_anidado"))
         use = F.inline(F.array(target, origin)).alias("name", "as_origin", "nested")
-        uses = with_gold_target(self.dictionary).select(use)
+        try:
+            uses = with_gold_target(self.dictionary).select(use)
+        except MissingTableError:
+            return {}
         named = uses.where(F.col("name").rlike(r"^\w+\z")).groupBy("name", "as_origin").agg(F.collect_set("nested"))
         return {use[:2]: sorted(use[2]) for use in sorted(named.collect()) if self._exists(*use[:2])}
 
@@ -198,7 +201,7 @@ class Lakehouse:
     def undeclared_members(self, name: str) -> dict[Member, bool]:
         """What all rows of a silver table hold in the JSON columns that have no declared shape."""
         if name not in self._members:
-            undeclared = [column for column, shape in self.silver_spec(name).json_columns.items() if not shape]
+            undeclared = self.silver_spec(name).undeclared_columns
             self._members[name] = find_members(self.table(name), undeclared)
         return self._members[name]
 
