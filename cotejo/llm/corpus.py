@@ -37,8 +37,12 @@ def in_first_fold(n_folds: int) -> Column:
 
 
 def draw(df: DataFrame, by: Column, max_rows: int) -> DataFrame:
-    """A repeatable random sample for training: the ``max_rows`` rows with the least hashes of ``by``."""
-    return df.orderBy(F.xxhash64(by)).limit(max_rows)
+    """A repeatable random sample for training: up to ``max_rows`` rows with the least hashes of ``by``.
+
+    Rows whose hash is far too high to have a chance are dropped first, so the task that merges the rest has few.
+    """
+    lot = F.xxhash64(by)
+    return df.where((lot / 2.0**64 + 0.5) * df.count() <= 2 * max_rows).orderBy(lot).limit(max_rows)
 
 
 def text_hash() -> Column:

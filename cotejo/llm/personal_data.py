@@ -63,7 +63,8 @@ def fit_detector(
     labelled = examples.select("text", "spans", F.explode_outer(F.expr(candidates())).alias("c")).selectExpr(
         "xxhash64(text) AS example", "c", f"coalesce(exists(spans, s -> {same}), false) AS label"
     )
-    rows = draw(labelled.where("c IS NOT NULL"), F.struct("example", "c"), max_candidates).collect()
+    proposed = materialize(labelled.where("c IS NOT NULL"), "candidates")
+    rows = draw(proposed, F.struct("example", "c"), max_candidates).collect()
     features = np.array([row.c.features for row in rows], np.int64).reshape(-1, len(FEATURES))
     labels = np.array([row.label for row in rows], bool)
     held_out = np.array([row.example % _CALIBRATION_FOLDS == 0 for row in rows], bool)
