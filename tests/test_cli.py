@@ -27,7 +27,9 @@ def test_a_query_takes_its_layout_from_a_file(spark, tmp_path):
     layout = tmp_path / "layout.toml"
     layout.write_text(f'folder = "{write_small_lakehouse(tmp_path)}"\n[[gold]]\nname = "gold_taxpayers"\n')
     assert main(["query", "gold_column_profile", "--layout", str(layout), "--output", str(tmp_path / "out")]) == 0
-    assert {row.tabla for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {"gold_taxpayers"}
+    profiled = {row.tabla for row in spark.read.parquet(str(tmp_path / "out")).collect()}
+    named_by_the_dictionary = {"gold_returns", "gold_losses"}
+    assert profiled == {"gold_taxpayers", *named_by_the_dictionary}
 
 
 def test_a_job_takes_its_parameters_as_json_or_text(spark, tmp_path):
