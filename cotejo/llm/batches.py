@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cotejo.llm.arrays import portions
 from cotejo.scaling import task_count
 
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 19
 _ROW_OVERHEAD_BYTES = 64
 _STRIPE_CELLS = 1 << 14
 _FAN_IN = 256
@@ -22,6 +24,15 @@ _MAX_ACCUMULATING_TASKS = _FAN_IN**2
 Batches = Iterator[pa.RecordBatch]
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand over texts a few megabytes at a time, unless the session has chosen a limit of its own.
+
+    By default a batch has 10,000 rows, which is held both outside the JVM's heap and in the Python worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES, limit)

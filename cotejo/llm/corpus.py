@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.errors import require_columns
+from cotejo.llm.batches import limit_batch_bytes
 from cotejo.scaling import broadcast_if_small, cores, stored_bytes
 
 _MIN_TASK_BYTES = 1 << 20
@@ -26,7 +27,8 @@ def spread_small(table: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with null texts empty."""
+    """Just ``doc_id`` and ``text``, with null texts empty, to be handed to tasks in small batches."""
+    limit_batch_bytes(docs.sparkSession)
     require_columns(docs, ["doc_id", "text"], "the document table")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 

@@ -19,7 +19,7 @@ from cotejo.llm.words import split_terms
 
 BLOCK_TERMS = 16
 PASSAGE_TERMS = 2 * BLOCK_TERMS
-SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _N_BUCKETS = 1 << 15
 _NO_TERM = 0
 _OVERSAMPLING = 8
@@ -133,7 +133,7 @@ def fit_latent_space(collections: list[DataFrame], rank: int) -> LatentSpace:
 
     def multiply(total: np.ndarray, batches: Batches) -> None:
         random = idf[:, None] * _random_matrix(total.shape[1])
-        for batch in sliced(batches, SLICE_BYTES):
+        for batch in sliced(batches, _SLICE_BYTES):
             passages = Passages(batch["text"])
             passages.add_transposed_times(passages.times(random) / passages.norms(idf) ** 2, total)
 
