@@ -114,7 +114,7 @@ def structural_faults(files: DataFrame) -> DataFrame:
 def item_paths(files: DataFrame) -> DataFrame:
     """One row per array element with a field list, at any depth in a period: its file and member ``names``."""
     outline = F.when(json.is_valid("content"), F.regexp_replace("content", _PLAIN_ENTRIES, ""))
-    concepts = split_concepts(files.withColumn("content", outline), "variant")
+    concepts = split_concepts(files.withColumn("content", F.coalesce(outline, "content")), "variant")
     periods = concepts.select("archivo_json", F.explode("concept.Periodos").alias("period"))
 
     def is_item(node: Column) -> Column:
