@@ -13,6 +13,7 @@ words. "Earlier" means a smaller ``doc_id``, or a smaller position in the same d
 
 from __future__ import annotations
 
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +24,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cotejo.llm.arrays import coverage, mix, opens_run, portions, ranges, true_runs
+from cotejo.llm.arrays import bounds_of, coverage, find, mix, opens_run, portions, ranges, true_runs
 from cotejo.llm.batches import SLICE_BYTES, Batches, binaries, map_slices, sliced
 from cotejo.llm.compact_windows import compact_windows, in_overlap, overlaps, passage_similarities
 from cotejo.llm.corpus import join_findings, text_hash, texts_of
 from cotejo.llm.words import shingles, split_words
-from cotejo.scaling import broadcast_if_small, join_summary
-from cotejo.storage import materialize
+from cotejo.operators.relational import sums
+from cotejo.scaling import is_broadcastable, join_summary
+from cotejo.storage import materialize, scratch_folder, scratch_scope, write_table
 
 SHINGLE_WORDS = 5
-_EXCERPT_TOKENS = 1 << 18
+_SHARE_TOKENS = 1 << 16
 _MATCHES_AT_ONCE = 1 << 17
 _SUSPECTS_AT_ONCE = 1 << 14
 
@@ -107,7 +109,8 @@ def _matches(windows: DataFrame) -> DataFrame:
     earliest = Window.partitionBy("min_hash").orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, 0)
     source = {"source_id": F.first("doc_id").over(earliest), "source_place": F.first("place").over(earliest)}
     is_later = F.expr("doc_id != source_id OR place != source_place")
-    outcomes = materialize(windows.where("leads").drop("leads").withColumns(source).where(is_later | F.isnotnull("group")), "sources")
+    competing = windows.where("leads").drop("leads").withColumns(source)
+    outcomes = materialize(competing.where(is_later | F.isnotnull("group")), "sources")
     keys = ["min_hash", "group"]
     told = join_summary(windows.where("NOT leads"), outcomes.select(*keys, *source).dropna().distinct(), keys, "inner")
     return outcomes.select("doc_id", "place", *source).union(told.select("doc_id", "place", *source)).where(is_later)
@@ -118,11 +121,19 @@ def _start_range(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centres - places["farthest"], centres - places["nearest"] + 1
 
 
-def _alignment_rows(ids: np.ndarray, sources: pa.Array, owners: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def _alignment_rows(
+    ids: np.ndarray, sources: pa.Array, width: int, owners: np.ndarray, *columns: np.ndarray
+) -> pa.RecordBatch:
     """One row per run of equal ``owners``, which index ``ids`` and ``sources``, with its alignments packed."""
-    first = np.flatnonzero(opens_run(owners))
-    packed = binaries(np.rec.fromarrays(columns, _ALIGNMENT), np.append(first, len(owners)))
-    return pa.record_batch({"doc_id": ids[owners[first]], "source_id": sources.take(owners[first]), "alignments": packed})
+    first, alignments = np.flatnonzero(opens_run(owners)), np.rec.fromarrays(columns, _ALIGNMENT)
+    return pa.record_batch(
+        {
+            "doc_id": ids[owners[first]],
+            "source_id": sources.take(owners[first]),
+            "alignments": binaries(alignments, np.append(first, len(owners))),
+            "n_tokens": np.add.reduceat(alignments["end"] - alignments["start"] + width - 1, first, dtype=np.int64),
+        }
+    )
 
 
 def _candidates(matches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -130,30 +141,36 @@ def _candidates(matches: DataFrame, search: PassageSearch) -> DataFrame:
 
     def join_intervals(batch: pa.RecordBatch) -> Batches:
         rows = batch["matches"].value_parent_indices().to_numpy()
-        sources, shifts, own, theirs = (column.to_numpy() for column in batch["matches"].flatten().flatten())
+        sources, own, theirs = (column.to_numpy() for column in batch["matches"].flatten().flatten())
+        shifts = theirs.view(_PLACE)["centre"] - own.view(_PLACE)["centre"]
+        order = np.lexsort([shifts, sources, rows])
+        sources, shifts, own, theirs = sources[order], shifts[order], own[order], theirs[order]
         ids, (starts, ends) = batch["doc_id"].to_numpy(), _start_range(own.view(_PLACE))
         suspects = overlaps(rows, starts, ends, search.n_hashes - search.min_agreeing + 1)
-        yield _alignment_rows(ids, pa.nulls(len(ids), pa.int64()), *suspects, np.zeros_like(suspects[0]))
+        yield _alignment_rows(ids, pa.nulls(len(ids), pa.int64()), search.width, *suspects, np.zeros_like(suspects[0]))
 
         new_pair = opens_run(rows) | opens_run(sources)
         pairs, new_shift = np.cumsum(new_pair) - 1, new_pair | opens_run(shifts)
         agreed = in_overlap(pairs, starts, ends, search.min_agreeing)
         source_starts, source_ends = _start_range(theirs.view(_PLACE))
         starts, ends = np.maximum(starts, source_starts - shifts), np.minimum(ends, source_ends - shifts)
-        agreed &= starts < ends
-        diagonals, starts, ends = overlaps((np.cumsum(new_shift) - 1)[agreed], starts[agreed], ends[agreed], 1)
+        # Every passage resembles those that it overlaps, which makes it no repeat of them.
+        agreed &= (starts < ends) & ((sources != ids[rows]) | (shifts <= -search.min_words))
+        # Stretches of one shift that compare overlapping tokens are verified as one.
+        diagonals = (np.cumsum(new_shift) - 1)[agreed]
+        diagonals, starts, ends = overlaps(diagonals, starts[agreed], ends[agreed] + search.width, 1)
         owners, shifts = pairs[new_shift][diagonals], shifts[new_shift][diagonals]
-        yield _alignment_rows(ids[rows[new_pair]], pa.array(sources[new_pair]), owners, starts, ends, shifts)
+        documents = ids[rows[new_pair]], pa.array(sources[new_pair])
+        yield _alignment_rows(*documents, search.width, owners, starts, ends - search.width, shifts)
 
     def candidates(batches: Batches) -> Batches:
         for batch in batches:
             for rows in portions(batch["matches"].value_lengths().to_numpy(), _MATCHES_AT_ONCE):
                 yield from join_intervals(batch[rows])
 
-    shift = F.expr("shiftright(source_place, 32) - shiftright(place, 32) AS shift")
-    in_order = F.sort_array(F.collect_set(F.struct("source_id", shift, "place", "source_place")))
-    per_document = matches.groupBy("doc_id").agg(in_order.alias("matches"))
-    return per_document.mapInArrow(candidates, "doc_id long, source_id long, alignments binary")
+    match = F.struct("source_id", "place", "source_place")
+    per_document = matches.groupBy("doc_id").agg(F.collect_set(match).alias("matches"))
+    return per_document.mapInArrow(candidates, "doc_id long, source_id long, alignments binary, n_tokens long")
 
 
 def _excerpt_positions(alignments: np.ndarray, width: int) -> np.ndarray:
@@ -163,12 +180,26 @@ def _excerpt_positions(alignments: np.ndarray, width: int) -> np.ndarray:
     return first + np.flatnonzero(coverage(starts - first, ends - first, ends.max() - first))
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame, ids: DataFrame, may_be_hot: bool) -> DataFrame:
+    """Join rows to each distinct ``text`` of their document.
+
+    ``ids`` has, as its only column, the key by which they name it. While these are few, no other text is shuffled.
+    """
+    (key,), ids = ids.columns, materialize(ids.distinct(), "ids")
+    texts = texts.withColumnRenamed("doc_id", key)
+    if is_broadcastable(ids):
+        texts = texts.join(F.broadcast(ids), key, "left_semi")
+    versions = texts.groupBy(key).agg(F.collect_set("text").alias("text"))
+    joined = join_summary(rows, versions, [key], "inner") if may_be_hot else rows.join(versions.hint("merge"), key)
+    return joined.withColumn("text", F.explode("text"))
+
+
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Add the ``excerpt`` of the source. A source is split into tokens once per bounded share of its requests."""
 
     def quote(batches: Batches) -> Batches:
         for whole in batches:
-            sizes = pc.binary_length(whole["text"]).to_numpy() * whole["requests"].value_lengths().to_numpy().astype(int)
+            sizes = 8 * whole["n_tokens"].to_numpy() + pc.binary_length(whole["text"]).to_numpy()
             for batch in (whole[rows] for rows in portions(sizes, SLICE_BYTES)):
                 requests, tokens = pa.RecordBatch.from_struct_array(batch["requests"].flatten()), _tokens(batch["text"])
                 excerpts = []
@@ -177,43 +208,56 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, width: int) -> DataF
                     excerpts.append(tokens[row][positions[positions < len(tokens[row])]].tobytes())
                 yield requests.append_column("excerpt", pa.array(excerpts, pa.binary()))
 
-    sources = texts.select(F.col("doc_id").alias("source_id"), "text")
-    sizes = sources.groupBy("source_id").agg(F.max(F.octet_length("text")).alias("n_bytes"))
-    demand = candidates.groupBy("source_id").count().join(sizes, "source_id")
-    shares = demand.select("source_id", F.ceil(F.expr("count * n_bytes") / (8 * _EXCERPT_TOKENS)).alias("n_shares"))
+    shares = candidates.groupBy("source_id").agg(F.ceil(F.sum("n_tokens") / _SHARE_TOKENS).alias("n_shares"))
     requests = (
         join_summary(candidates, shares, ["source_id"], "inner")
         .groupBy("source_id", F.pmod(F.xxhash64("doc_id"), F.col("n_shares")))
-        .agg(F.collect_list(F.struct("doc_id", "source_id", "alignments")).alias("requests"))
+        .agg(F.collect_list(F.struct("doc_id", "source_id", "alignments")).alias("requests"), *sums("n_tokens"))
     )
     schema = "doc_id long, source_id long, alignments binary, excerpt binary"
-    return requests.join(sources.hint("merge"), "source_id").select("requests", "text").mapInArrow(quote, schema)
+    asked = _with_texts(requests, texts, candidates.select("source_id"), may_be_hot=True)
+    return asked.select("requests", "n_tokens", "text").mapInArrow(quote, schema)
+
+
+def _may_be_similar(
+    tokens: np.ndarray, excerpt: np.ndarray, alignments: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Whether enough of each alignment's tokens occur in the excerpt at all."""
+    first, ends = alignments["start"].min(), alignments["end"] + search.width - 1
+    n_before = bounds_of(find(np.sort(excerpt), tokens[first : ends.max()]) >= 0)
+    n_shared = n_before.take(ends - first, mode="clip") - n_before.take(alignments["start"] - first, mode="clip")
+    n_shared = np.minimum(n_shared, search.width)
+    return n_shared / (2 * search.width - n_shared) >= search.threshold
+
 
+def _similar_passages(tokens: np.ndarray, candidate: dict, settled: np.ndarray, search: PassageSearch) -> list[tuple]:
+    """The runs of passages, as rows of ``_PASSAGE``, that are as similar to the candidate's excerpt as required.
 
-def _similar_passages(tokens: np.ndarray, candidate: dict, search: PassageSearch) -> list[tuple]:
-    """The runs of passages, as rows of ``_PASSAGE``, that are as similar to the candidate's excerpt as required."""
+    Their starts are marked in ``settled``. Long alignments go first, and one that could add nothing is passed over.
+    """
     alignments = np.frombuffer(candidate["alignments"], _ALIGNMENT)
+    alignments = alignments[np.argsort(alignments["start"] - alignments["end"], kind="stable")]
     excerpt = np.frombuffer(candidate["excerpt"], np.uint64)
     offsets = np.searchsorted(_excerpt_positions(alignments, search.width), alignments["start"] + alignments["shift"])
-    found = []
-    for (start, end, _), offset in zip(alignments.tolist(), offsets.tolist()):
+    hopeful, found = _may_be_similar(tokens, excerpt, alignments, search), []
+    for (start, end, _), offset in zip(alignments[hopeful].tolist(), offsets[hopeful].tolist()):
         size = min(end - start + search.width - 1, len(tokens) - start, len(excerpt) - offset)
-        if size >= search.width:
+        if size >= search.width and not settled[start:end].all():
             scores = passage_similarities(tokens[start : start + size], excerpt[offset : offset + size], search.width)
             for first, beyond in zip(*true_runs(scores >= search.threshold)):
+                settled[start + first : start + beyond] = True
                 span = start + first, start + beyond + search.min_words - 1
                 found.append((*span, candidate["source_id"], scores[first:beyond].min()))
     return found
 
 
-def _open_suspects(tokens: np.ndarray, packed: bytes, passages: list[tuple], search: PassageSearch) -> list[np.ndarray]:
-    """The starts of the suspects that aren't among the verified passages, and a hash of each one's content."""
+def _open_suspects(tokens: np.ndarray, packed: bytes, settled: np.ndarray, search: PassageSearch) -> list[np.ndarray]:
+    """The starts of the suspects that aren't ``settled``, and a hash of each one's content."""
     suspects = np.frombuffer(packed, _ALIGNMENT)
     starts = ranges(suspects["start"], suspects["end"] - suspects["start"])
-    if not len(starts := starts[starts + search.width <= len(tokens)]):
+    starts = starts[starts + search.width <= len(tokens)]
+    if not len(starts := starts[~settled[starts]]):
         return [starts, starts]
-    first, ends = np.array([passage[:2] for passage in passages], np.int64).reshape(-1, 2).T
-    starts = starts[coverage(first, ends - search.min_words + 1, len(tokens))[starts] == 0]
     contents, factors = sliding_window_view(tokens, search.width), mix(np.arange(search.width)) | 1
     steps = np.split(starts, range(_SUSPECTS_AT_ONCE, len(starts), _SUSPECTS_AT_ONCE))
     return [starts, np.concatenate([contents[step] @ factors for step in steps]).view(np.int64)]
@@ -226,21 +270,22 @@ def _verdicts(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
         for batch in sliced(batches):
             rows = []
             for tokens, own in zip(_tokens(batch["text"]), batch["candidates"].to_pylist()):
+                settled, passages = np.zeros(len(tokens), bool), []
                 sourced = (candidate for candidate in own if candidate["source_id"] is not None)
-                passages = [passage for candidate in sourced for passage in _similar_passages(tokens, candidate, search)]
+                for candidate in sorted(sourced, key=itemgetter("source_id", "excerpt")):
+                    passages += _similar_passages(tokens, candidate, settled, search)
                 suspects = b"".join(candidate["alignments"] for candidate in own if candidate["source_id"] is None)
-                rows.append((passages, *_open_suspects(tokens, suspects, passages, search)))
+                rows.append((passages, *_open_suspects(tokens, suspects, settled, search)))
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], *map(list, zip(*rows))], schema=_VERDICTS)
 
     quoted = _with_excerpts(candidates.where("source_id IS NOT NULL"), texts, search.width)
-    return (
+    per_document = (
         quoted.unionByName(candidates.where("source_id IS NULL"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "alignments", "excerpt")).alias("candidates"))
-        .join(texts.hint("merge"), "doc_id")
-        .select("*", text_hash())
-        .mapInArrow(verify, from_arrow_schema(_VERDICTS))
     )
+    examined = _with_texts(per_document, texts, candidates.select("doc_id"), may_be_hot=False)
+    return examined.select("*", text_hash()).mapInArrow(verify, from_arrow_schema(_VERDICTS))
 
 
 def _repeated_suspects(verdicts: DataFrame, min_words: int) -> DataFrame:
@@ -263,7 +308,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """Runs of repeated passages: ``doc_id``, ``text_hash``, ``start``, ``end``, ``source_id`` and least ``similarity``.
 
     ``start`` and the exclusive ``end`` count words, which lie between ASCII white space; A to Z count as lower case.
-    Runs may overlap. The earliest occurrence of a passage is not reported.
+    Runs may overlap. The earliest occurrence of a passage is not reported, nor need one be that overlaps it.
 
     Texts that are null or shorter than a passage, and rows without an id, take no part. Rows that share an id count
     as versions of one document, which don't repeat each other at the same position.
@@ -271,15 +316,30 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     if not 1 < search.width <= 256:
         raise ValueError(f"min_words must be above {SHINGLE_WORDS} and at most {255 + SHINGLE_WORDS}")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    windows = materialize(_windows(texts, search), "windows")
-    candidates = materialize(_candidates(_matches(windows), search), "candidates")
-    ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    involved = materialize(texts.join(broadcast_if_small(ids, candidates), "doc_id", "left_semi").distinct(), "texts")
-    verdicts = materialize(_verdicts(candidates, involved, search), "verdicts")
+    candidates_path = scratch_folder(docs.sparkSession, "candidates")
+    with scratch_scope():
+        windows = materialize(_windows(texts, search), "windows")
+        candidates = write_table(_candidates(_matches(windows), search), candidates_path)
+    verdicts = materialize(_verdicts(candidates, texts, search), "verdicts")
     verified = verdicts.select("doc_id", "text_hash", F.inline("passages"))
     return verified.unionByName(_repeated_suspects(verdicts, search.min_words))
 
 
+def _stretches(runs: DataFrame) -> DataFrame:
+    """Per document: the disjoint ``runs`` of words that its overlapping runs cover, and all their ``sources``."""
+    document = ["doc_id", "text_hash"]
+    in_order = Window.partitionBy(*document).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("opens", F.when(F.col("start") > reach, 1))
+        .withColumn("stretch", F.count("opens").over(in_order))
+        .groupBy(*document, "stretch")
+        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS run"), F.collect_set("source_id").alias("sources"))
+        .groupBy(*document)
+        .agg(F.collect_list("run").alias("runs"), F.expr("array_distinct(flatten(collect_list(sources))) AS sources"))
+    )
+
+
 def _cut(batch: pa.RecordBatch) -> dict:
     words = split_words(batch["text"])
     texts, n_removed = batch["text"].cast(pa.binary()).to_pylist(), np.zeros(len(batch), np.int64)
@@ -306,11 +366,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     The words of :func:`repeated_passages` go, each with the white space after it. All else stays as it is, and a null
     text stays null.
     """
-    findings = (
-        repeated_passages(docs, search)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("start", "end")).alias("runs"), F.collect_set("source_id").alias("sources"))
-    )
+    findings = _stretches(repeated_passages(docs, search))
     marked = join_findings(docs.select("doc_id", "text"), materialize(findings, "passages")).selectExpr(
         "bigint(doc.doc_id) AS doc_id",
         "doc.text",

@@ -17,7 +17,9 @@ def cartesian_tree(values: list[int], left: int, right: int, min_width: int) ->
     if right - left + 1 < min_width:
         return []
     centre = min(range(left, right + 1), key=values.__getitem__)
-    before, after = cartesian_tree(values, left, centre - 1, min_width), cartesian_tree(values, centre + 1, right, min_width)
+    before, after = cartesian_tree(values, left, centre - 1, min_width), cartesian_tree(
+        values, centre + 1, right, min_width
+    )
     return [*before, (left, centre, right), *after]
 
 
@@ -61,6 +63,11 @@ def test_no_exact_repeat_is_missed_among_common_phrases_and_nothing_dissimilar_i
         assert any(len(passage & other) >= 0.8 * len(passage | other) for other in passages[source_id])
 
 
+def test_a_stutter_does_not_make_a_passage_a_repeat_of_its_neighbours(spark):
+    stuttering = [(n, " ".join(f"{word}{n}" for word in prose(n, 30) for _ in range(8))) for n in range(5)]
+    assert repeated_passages(corpus(spark, stuttering)).collect() == []
+
+
 def test_later_occurrences_go_and_all_else_stays(spark):
     shared = prose("shared", 200)
     original, long = " ".join(shared), text("long", 60_000)
@@ -79,6 +86,6 @@ def test_later_occurrences_go_and_all_else_stays(spark):
         (6, 60_000, 0, [], long),
         (7, 2, 0, [], "another version"),
         (7, 60_000, 60_000, [6], ""),
-        (8, 3000, 2999, [8], "again "),
+        (8, 3000, 2998, [8], "again again "),
     ]
     assert found[-1] == (9, 221, 200, [1], f"Él  {text(9, 20)} ")
