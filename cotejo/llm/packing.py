@@ -20,8 +20,7 @@ from cotejo.llm.batches import Batches, sliced
 from cotejo.llm.corpus import texts_of
 from cotejo.llm.tokenization import ID_TYPE, CachingEncoder, read_tokenizer
 
-_SLICE_BYTES = 4 << 20
-_BATCH_TOKENS = 1 << 20
+_BATCH_TOKENS = 1 << 18
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -114,7 +113,7 @@ def fill_sequences(
 
 def _tokenized(batches: Batches, encoder: CachingEncoder, end_id: int) -> Iterator[Piece]:
     end = np.array(end_id, ID_TYPE).tobytes()
-    for batch in sliced(batches, _SLICE_BYTES):
+    for batch in sliced(batches):
         ids, bounds = encoder.encode(batch["text"])
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
             yield Piece(doc_id, 0, len(own) + 1, own.tobytes() + end)
