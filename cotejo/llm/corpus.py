@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cotejo.errors import require_columns
 from cotejo.llm.batches import limit_batch_bytes
-from cotejo.scaling import broadcast_if_small, cores, stored_bytes
+from cotejo.llm.sparse_joins import join_sparse
+from cotejo.scaling import cores, stored_bytes
 
 _MIN_TASK_BYTES = 1 << 20
 _MIN_SPLIT_BYTES = 4 << 20
@@ -55,10 +56,9 @@ def text_hash() -> Column:
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join a stored table with at most one row per ``doc_id`` and ``text_hash`` to the documents it is about.
 
-    The result has the structs ``doc`` and, unless ``how`` only filters, ``finding``. Texts stay where they are while
-    the findings are few enough to broadcast.
+    The result has the structs ``doc`` and, unless ``how`` only filters, ``finding``.
     """
-    left = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), text_hash())
-    right = broadcast_if_small(findings.select(F.struct("*").alias("finding")), findings)
-    same = F.col("id").eqNullSafe(F.col("finding.doc_id")) & (F.col("text_hash") == F.col("finding.text_hash"))
-    return left.join(right, same, how).drop("id", "text_hash")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    left = docs.select(F.struct(doc_id, text_hash()).alias("version"), F.struct("*").alias("doc"))
+    right = findings.select(F.struct(doc_id, "text_hash").alias("version"), F.struct("*").alias("finding"))
+    return join_sparse(left, right, "version", how).drop("version")

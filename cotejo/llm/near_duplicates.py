@@ -25,7 +25,8 @@ from cotejo.llm.batches import Batches, map_slices, raw_bytes, sliced
 from cotejo.llm.components import connected_components
 from cotejo.llm.corpus import texts_of
 from cotejo.llm.minhash import CirculantMinHash, bands_needed, link_similar, shingle_sets
-from cotejo.scaling import broadcast_if_small, cores, join_summary
+from cotejo.llm.sparse_joins import join_sparse
+from cotejo.scaling import cores, join_summary
 from cotejo.storage import materialize
 
 _BAND_ROWS = 5
@@ -67,7 +68,7 @@ def _with_sets(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> D
         known = {name: batch[name] for name in ("doc_id", "leaders", "centrality")}
         return {**known, "n_shingles": [len(each) for each in sets], "shingles": [each.tobytes() for each in sets]}
 
-    wanted = texts.join(broadcast_if_small(candidates, candidates), "doc_id")
+    wanted = join_sparse(texts, candidates, "doc_id", "inner")
     schema = "doc_id long, leaders array<long>, centrality long, n_shingles long, shingles binary"
     return map_slices(wanted, add_sets, schema).distinct()
 
@@ -235,10 +236,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     groups = near_duplicate_groups(docs, threshold, shingle_words).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count")
     exceptions = materialize(ids, "duplicates")
-    rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    single = rows.join(broadcast_if_small(exceptions, exceptions), "doc_id", "left_anti")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("doc"))
+    single = join_sparse(rows, exceptions, "doc_id", "left_anti")
     repeated_ids = exceptions.where("kept")
     if repeated_ids.isEmpty():
         return single.select("doc.*")
-    repeated = rows.join(broadcast_if_small(repeated_ids, exceptions), "doc_id", "left_semi")
+    repeated = join_sparse(rows, repeated_ids, "doc_id", "left_semi")
     return single.union(repeated.groupBy("doc_id").agg(F.min_by("doc", F.to_json("doc")))).select("doc.*")

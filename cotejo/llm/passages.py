@@ -28,9 +28,10 @@ from cotejo.llm.arrays import bounds_of, coverage, find, mix, opens_run, portion
 from cotejo.llm.batches import SLICE_BYTES, Batches, binaries, map_slices, sliced
 from cotejo.llm.compact_windows import compact_windows, in_overlap, overlaps, passage_similarities
 from cotejo.llm.corpus import join_findings, text_hash, texts_of
+from cotejo.llm.sparse_joins import possible_matches
 from cotejo.llm.words import shingles, split_words
 from cotejo.operators.relational import sums
-from cotejo.scaling import is_broadcastable, join_summary
+from cotejo.scaling import join_summary
 from cotejo.storage import materialize, scratch_folder, scratch_scope, write_table
 
 SHINGLE_WORDS = 5
@@ -183,12 +184,10 @@ def _excerpt_positions(alignments: np.ndarray, width: int) -> np.ndarray:
 def _with_texts(rows: DataFrame, texts: DataFrame, ids: DataFrame, may_be_hot: bool) -> DataFrame:
     """Join rows to each distinct ``text`` of their document.
 
-    ``ids`` has, as its only column, the key by which they name it. While these are few, no other text is shuffled.
+    ``ids`` has, as its only column, the key by which they name it. Other texts are sifted out before the shuffle.
     """
     (key,), ids = ids.columns, materialize(ids.distinct(), "ids")
-    texts = texts.withColumnRenamed("doc_id", key)
-    if is_broadcastable(ids):
-        texts = texts.join(F.broadcast(ids), key, "left_semi")
+    texts = possible_matches(texts.withColumnRenamed("doc_id", key), ids, key)
     versions = texts.groupBy(key).agg(F.collect_set("text").alias("text"))
     joined = join_summary(rows, versions, [key], "inner") if may_be_hot else rows.join(versions.hint("merge"), key)
     return joined.withColumn("text", F.explode("text"))

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cotejo.errors import require_columns
 from cotejo.llm.batches import Batches, sliced
+from cotejo.llm.sparse_joins import join_sparse
 from cotejo.llm.warc_format import Chunk, base32, read_chunks, write_record
-from cotejo.scaling import broadcast_if_small, cores, join_summary
+from cotejo.scaling import cores, join_summary
 from cotejo.sinks.tasks import locate, new_file
 from cotejo.storage import Folder, materialize, write_table
 
@@ -100,7 +101,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     originals = materialize(repeated.drop("n_pages"), "originals")
     revisits = F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return rows.join(broadcast_if_small(originals, originals), "content_key", "left").select(
+    return join_sparse(rows, originals, "content_key", "left").select(
         "page_id",
         "url",
         "size",
