@@ -1,7 +1,8 @@
 """Web archives: writing pages with revisit records for repeats, and reading archives as a table of payload chunks.
 
 In the chunk table a record is one or more rows with its ``record_id`` and a ``chunk_number``. Each row carries the
-size and SHA-1 of the payload so far, so a record of any size is read and verified with one chunk in memory.
+size and SHA-1 of the payload so far, so a record of any size is read, verified and written again with a few chunks in
+memory.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ import gzip
 import io
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,14 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cotejo.errors import require_columns
-from cotejo.llm.batches import Batches, sliced
+from cotejo.llm.batches import Batches, limit_batch_bytes, sliced
 from cotejo.llm.sparse_joins import join_sparse
-from cotejo.llm.warc_format import Chunk, base32, read_chunks, write_record
+from cotejo.llm.warc_format import Chunk, base32, read_chunks, write_chunks, write_record
 from cotejo.scaling import cores, join_summary
 from cotejo.sinks.tasks import locate, new_file
 from cotejo.storage import Folder, materialize, write_table
 
 CHUNK_BYTES = 1 << 20
+ARCHIVE_BYTES = 128 << 20
 _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 512
 _PAGE_ID = "X-Page-ID"
@@ -39,7 +43,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _CHUNKS = pa.schema(
     {
         "path": pa.string(),
+        "record_number": pa.int64(),
         "headers": pa.map_(pa.string(), pa.string()),
+        "http_head": pa.binary(),
         "chunk_number": pa.int64(),
         "data": pa.binary(),
         "bytes_so_far": pa.int64(),
@@ -48,6 +54,9 @@ _CHUNKS = pa.schema(
     }
 )
 
+# One function per record, which appends that record to an archive.
+_Records = Iterator[Callable[[pa.NativeFile], None]]
+
 
 def _target(page: dict) -> str:
     return quote(page["url"] or _NO_URI, safe=_URI_PUNCTUATION)
@@ -111,11 +120,34 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
+def _fill_archives(
+    rows: DataFrame, records: Callable[[Batches], _Records], folder: str, archive_bytes: int
+) -> DataFrame:
+    """Let each task write the records of its rows to new archives, and store the list of those."""
+    limit_batch_bytes(rows.sparkSession)
+    target = Folder(rows.sparkSession, folder)
+    target.make()
+    uri = target.uri
+
+    def write(batches: Batches) -> Batches:
+        waiting = records(batches)
+        for first in waiting:
+            name = f"{uuid.uuid4().hex}.warc.gz"
+            with new_file(*locate(uri), name) as output:
+                for n_records, append in enumerate(chain([first], waiting), 1):
+                    append(output)
+                    if output.tell() >= archive_bytes:
+                        break
+            yield pa.record_batch({"path": [f"{uri}/{name}"], "n_records": [n_records]})
+
+    return write_table(rows.mapInArrow(write, "path string, n_records long"), target / "archives")
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 0,
-    archive_bytes: int = 128 << 20,
+    archive_bytes: int = ARCHIVE_BYTES,
     date: datetime | None = None,
 ) -> DataFrame:
     """Write one record per row of ``page_id``, ``url`` and ``html``; return ``path`` and ``n_records`` per archive.
@@ -130,23 +162,31 @@ def write_archives(
     same record again.
     """
     require_columns(pages, ["page_id", "url", "html"], "the page table")
-    target = Folder(pages.sparkSession, folder)
-    target.make()
-    uri, stamp = target.uri, f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    stamp = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-    def write(batches: Batches) -> Batches:
-        waiting = _pages(batches)
-        for first in waiting:
-            name = f"{uuid.uuid4().hex}.warc.gz"
-            with new_file(*locate(uri), name) as output:
-                for n_records, (page, payload) in enumerate(chain([first], waiting), 1):
-                    _write_page(output, page, payload, stamp)
-                    if output.tell() >= archive_bytes:
-                        break
-            yield pa.record_batch({"path": [f"{uri}/{name}"], "n_records": [n_records]})
+    def records(batches: Batches) -> _Records:
+        return (partial(_write_page, page=page, payload=payload, date=stamp) for page, payload in _pages(batches))
+
+    return _fill_archives(_with_originals(pages, min_revisit_bytes), records, folder, archive_bytes)
+
+
+def write_chunk_table(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+    """Write the records of a chunk table to new archives, which are listed as by :func:`write_archives`.
+
+    Archives are filtered or merged by applying this to some records of :func:`read_archives`. The rows may lie in any
+    order; Spark's sort lines them up, so no payload is ever held whole. Blocks stay the same byte for byte, and header
+    names are in lower case. A record with a lost, repeated or changed chunk fails the job with its id.
+    """
+    require_columns(chunks, _CHUNKS.names, "the chunk table")
+    record, fields = ["path", "record_number"], _CHUNKS.names[1:]
+
+    def records(batches: Batches) -> _Records:
+        rows = chain.from_iterable(batch.to_pylist() for batch in sliced(batches, column="data"))
+        for _, own in groupby(rows, itemgetter(*record)):
+            yield partial(write_chunks, chunks=(Chunk(*map(row.get, fields)) for row in own))
 
-    written = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "path string, n_records long")
-    return write_table(written, target / "archives")
+    ordered = chunks.select(*_CHUNKS.names).repartition(*record).sortWithinPartitions(*record, "chunk_number")
+    return _fill_archives(ordered, records, folder, archive_bytes)
 
 
 def _archive_chunks(path: str, chunk_bytes: int) -> Iterator[Chunk]:
@@ -163,7 +203,7 @@ def _bundles(chunks: Iterable[Chunk]) -> Iterator[list[Chunk]]:
     bundle, size = [], 0
     for chunk in chunks:
         bundle.append(chunk)
-        size += len(chunk.data) + _HEADER_BYTES
+        size += len(chunk.data) + len(chunk.http_head) + _HEADER_BYTES
         if size >= _BATCH_BYTES:
             yield bundle
             bundle, size = [], 0
@@ -178,7 +218,8 @@ def _header(name: str) -> Column:
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of the ``.warc`` and ``.warc.gz`` files that the column ``path`` names by URI.
 
-    Its columns are ``record_id``, ``path``, the record's ``headers`` by lower-cased name, ``chunk_number`` from 0,
+    Its columns are ``record_id``, ``path``, the ``record_number`` in that file, the record's ``headers`` by lower-cased
+    name (the last value of a repeated one), in a first chunk the ``http_head`` as stored, ``chunk_number`` from 0,
     at most ``chunk_bytes`` of ``data``, ``bytes_so_far``, ``digest_so_far`` (base32 SHA-1) and ``is_last``.
     A damaged archive fails the job with an error that names it.
     """

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
@@ -14,9 +15,14 @@ _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
 
 class Chunk(NamedTuple):
-    """A part of a record's payload, with the size and digest of the payload up to the chunk's end."""
+    """A part of a record's payload, with the size and digest of the payload up to the chunk's end.
 
+    ``http_head`` is what precedes the payload in the record's block. Only the first chunk carries it.
+    """
+
+    record_number: int
     headers: dict[str, str]
+    http_head: bytes
     number: int
     data: bytes
     bytes_so_far: int
@@ -67,14 +73,17 @@ def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     return fields
 
 
-def _payload_chunks(stream: BinaryIO, headers: dict[str, str], size: int, chunk_bytes: int) -> Iterator[Chunk]:
-    digest = hashlib.sha1(usedforsecurity=False)
+def _payload_chunks(
+    stream: BinaryIO, record_number: int, headers: dict[str, str], http_head: bytes, chunk_bytes: int
+) -> Iterator[Chunk]:
+    digest, size = hashlib.sha1(usedforsecurity=False), int(headers["content-length"]) - len(http_head)
     for number, start in enumerate(range(0, max(size, 1), chunk_bytes)):
         end = min(start + chunk_bytes, size)
         if len(data := stream.read(end - start)) < end - start:
             raise ValueError(f"the archive ends inside record {headers.get('warc-record-id')}")
         digest.update(data)
-        yield Chunk(headers, number, data, end, base32(digest.digest()), end == size)
+        head = b"" if number else http_head
+        yield Chunk(record_number, headers, head, number, data, end, base32(digest.digest()), end == size)
 
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
@@ -82,6 +91,7 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
 
     The payload of an HTTP message is its body as stored; that of any other record is its whole block.
     """
+    record_number = 0
     while line := stream.readline(_MAX_HEADER_BYTES):
         if not line.strip():
             continue
@@ -90,7 +100,28 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
         headers = _fields(_header_lines(stream, _MAX_HEADER_BYTES))
         if not headers.get("content-length", "").isdecimal():
             raise ValueError(f"record {headers.get('warc-record-id')} has no valid Content-Length")
-        size = int(headers["content-length"])
+        http_head = b""
         if headers.get("content-type", "").lower().startswith("application/http"):
-            size -= sum(map(len, _header_lines(stream, min(size, _MAX_HEADER_BYTES))))
-        yield from _payload_chunks(stream, headers, size, chunk_bytes)
+            http_head = b"".join(_header_lines(stream, min(int(headers["content-length"]), _MAX_HEADER_BYTES)))
+        yield from _payload_chunks(stream, record_number, headers, http_head, chunk_bytes)
+        record_number += 1
+
+
+def write_chunks(output: BinaryIO, chunks: Iterator[Chunk]) -> None:
+    """Append the record that these chunks, in order, were read from. Each is checked against its running digest."""
+    first = next(chunks)
+    headers = dict(first.headers)
+    name, block_bytes = headers.get("warc-record-id"), int(headers.pop("content-length"))
+
+    def block() -> Iterator[bytes]:
+        yield first.http_head
+        digest = hashlib.sha1(usedforsecurity=False)
+        for chunk in chain([first], chunks):
+            digest.update(chunk.data)
+            if base32(digest.digest()) != chunk.digest_so_far:
+                raise ValueError(f"record {name} has lost, repeated or changed chunks up to number {chunk.number}")
+            yield chunk.data
+        if len(first.http_head) + chunk.bytes_so_far != block_bytes:
+            raise ValueError(f"record {name} doesn't have the length that it declares")
+
+    write_record(output, headers, block(), block_bytes)

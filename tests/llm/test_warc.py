@@ -9,8 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from cotejo.llm.warc import read_archives, summarize_records, write_archives
-from cotejo.llm.warc_format import read_chunks
+from cotejo.llm.warc import read_archives, summarize_records, write_archives, write_chunk_table
+from cotejo.llm.warc_format import read_chunks, write_chunks
 from tests.llm.samples import table
 from tests.support import tuples
 
@@ -61,6 +61,28 @@ def test_a_large_payload_comes_in_chunks_with_running_digests(spark, tmp_path):
     ]
 
 
+def test_chosen_records_are_written_again_from_shuffled_chunks(spark, tmp_path):
+    rows = [(1, "u", "é<p>" * 5000), (1, "u", "é<p>" * 5000), (2, "u", None), (3, "u", ""), (4, "unwanted", "x")]
+    chunks = read_archives(write_archives(pages(spark, rows), str(tmp_path / "all")), chunk_bytes=999)
+    chosen = chunks.where("headers['warc-target-uri'] = 'u'")
+    archives = write_chunk_table(chosen.repartition(3, "digest_so_far"), str(tmp_path / "chosen"), archive_bytes=600)
+
+    def content(chunks):
+        rows = chunks.drop("path", "record_number").collect()
+        return sorted((record_id, sorted(headers.items()), *rest) for record_id, headers, *rest in rows)
+
+    assert sum(archive.n_records for archive in archives.collect()) == 4
+    assert content(read_archives(archives, chunk_bytes=999)) == content(chosen)
+    assert write_chunk_table(chunks.limit(0), str(tmp_path / "none")).collect() == []
+
+
+@pytest.mark.parametrize("numbers", [[1, 2], [0, 2], [0, 1], [0, 1, 1, 2]])
+def test_a_record_with_lost_or_repeated_chunks_is_refused(numbers):
+    chunks = list(read_chunks(io.BytesIO(b"WARC/1.1\r\nWARC-Record-ID: <a>\r\nContent-Length: 5\r\n\r\nabcde"), 2))
+    with pytest.raises(ValueError, match="record <a>"):
+        write_chunks(io.BytesIO(), (chunks[number] for number in numbers))
+
+
 def test_plain_archives_of_other_writers_are_read(spark, tmp_path):
     path = tmp_path / "other.warc"
     path.write_bytes(b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: a\r\n b\r\nContent-Length: 4\r\n\r\na\n\nb\r\n\r\n")
