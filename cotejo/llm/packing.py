@@ -65,8 +65,7 @@ def closest_fill(available: Mapping[int, int], room: int) -> dict[int, int]:
 class _Pool:
     """Pieces shorter than a sequence, by length."""
 
-    def __init__(self, capacity: int, max_slack: int):
-        self._capacity, self._max_slack = capacity, max_slack
+    def __init__(self):
         self._waiting: dict[int, list[Piece]] = {}
         self._counts: dict[int, int] = {}
         self.n_tokens = 0
@@ -83,12 +82,13 @@ class _Pool:
             del self._counts[length]
         return self._waiting[length].pop()
 
-    def next_sequence(self) -> list[Piece]:
-        pieces = [self._take(max(self._counts))]
-        for length, count in closest_fill(self._counts, self._capacity - pieces[0].length).items():
+    def next_sequence(self, capacity: int, max_slack: int) -> list[Piece]:
+        pieces = [self._take(length)] if (length := max(self._counts)) <= capacity else []
+        room = capacity - sum(piece.length for piece in pieces)
+        for length, count in closest_fill(self._counts, room).items():
             pieces += [self._take(length) for _ in range(count)]
-        slack = self._capacity - sum(piece.length for piece in pieces)
-        if slack > self._max_slack and self._counts:
+        slack = capacity - sum(piece.length for piece in pieces)
+        if slack > max_slack and self._counts:
             longest = self._take(max(self._counts))
             pieces.append(longest.part(0, slack))
             self.add(longest.part(slack, longest.length))
@@ -96,19 +96,22 @@ class _Pool:
 
 
 def fill_sequences(
-    documents: Iterable[Piece], capacity: int, max_slack: int, pool_tokens: int
+    documents: Iterable[Piece], capacity: int, max_slack: int, pool_tokens: int, binary_tail: bool
 ) -> Iterator[list[Piece]]:
     """Sequences, as lists of pieces, that hold every id of the documents exactly once."""
-    pool = _Pool(capacity, max_slack)
+    pool = _Pool()
     for document in documents:
         whole = document.length - document.length % capacity
         yield from ([document.part(start, start + capacity)] for start in range(0, whole, capacity))
         if whole < document.length:
             pool.add(document.part(whole, document.length))
         while pool.n_tokens > max(pool_tokens, capacity):
-            yield pool.next_sequence()
+            yield pool.next_sequence(capacity, max_slack)
     while pool.n_tokens:
-        yield pool.next_sequence()
+        if binary_tail and pool.n_tokens < capacity - max_slack:
+            yield pool.next_sequence(1 << pool.n_tokens.bit_length() - 1, 0)
+        else:
+            yield pool.next_sequence(capacity, max_slack)
 
 
 def _tokenized(batches: Batches, encoder: CachingEncoder, end_id: int) -> Iterator[Piece]:
@@ -137,6 +140,7 @@ def pack_documents(
     end_id: int = 0,
     max_slack: int = 2,
     pool_tokens: int = 1 << 22,
+    binary_tail: bool = False,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``ids``.
 
@@ -144,7 +148,8 @@ def pack_documents(
     in its document and ``offset`` its place in its sequence; ``ids`` holds little-endian unsigned 32-bit integers.
     The pieces of a sequence are adjacent rows. Only if the best fill leaves more than ``max_slack`` places empty is
     another remainder cut to close the gap, so no sequence but a task's last has more padding than that.
-    ``pool_tokens`` bounds what a task holds back to choose from.
+    ``pool_tokens`` bounds what a task holds back to choose from. With ``binary_tail``, that last sequence is replaced
+    by ones whose lengths are powers of two, for trainers that take such lengths without padding.
 
     Sequence ids are unique but not consecutive. A retried task repeats them if it reads its rows in the same order,
     as it does from a table. A null or empty text is the end id alone. Every row is packed, also one that repeats
@@ -154,7 +159,7 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         documents = _tokenized(batches, CachingEncoder(definition.value), end_id)
-        sequences = fill_sequences(documents, capacity, max_slack, pool_tokens)
+        sequences = fill_sequences(documents, capacity, max_slack, pool_tokens, binary_tail)
         numbered = enumerate(sequences, TaskContext.get().partitionId() << 32)
         return map(_as_batch, batched(numbered, max(1, _BATCH_TOKENS // capacity)))
 

@@ -106,8 +106,9 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens."""
-    return piece_checksums(packing.pack_documents(read_table(spark, tables, "documents"), capacity=1024)).drop("ids")
+    """Where each piece of each document lies in sequences of 1024 tokens, or of a smaller power of two."""
+    pieces = packing.pack_documents(read_table(spark, tables, "documents"), capacity=1024, binary_tail=True)
+    return piece_checksums(pieces).drop("ids")
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cotejo.llm.packing import closest_fill, pack_documents
+from cotejo.llm.packing import Piece, closest_fill, fill_sequences, pack_documents
 from cotejo.llm.tokenization import CachingEncoder, read_tokenizer
 from tests.llm.samples import corpus, text
 
@@ -63,6 +63,19 @@ def test_every_id_lies_in_one_piece_of_a_gapless_and_nearly_full_sequence(spark,
     assert all(size >= 63 for sequence, size in filled.items() if sequence + 1 in filled)
 
 
+@examples(deadline=None)
+@given(st.lists(st.integers(1, 150), max_size=30), st.integers(0, 2))
+def test_a_binary_tail_leaves_only_full_sequences_and_powers_of_two(lengths, max_slack):
+    documents = [Piece(n, 0, length, np.arange(length, dtype="<u4").tobytes()) for n, length in enumerate(lengths)]
+    sequences = list(fill_sequences(documents, 64, max_slack, pool_tokens=200, binary_tail=True))
+    sizes = [sum(piece.length for piece in pieces) for pieces in sequences]
+    short = [size for size in sizes if not 64 - max_slack <= size <= 64]
+    assert len(set(short)) == len(short) and set(short) <= {1, 2, 4, 8, 16, 32}
+    pieces = sorted(piece for pieces in sequences for piece in pieces)
+    assert all(piece.length and np.frombuffer(piece.ids, "<u4")[0] == piece.start for piece in pieces)
+    assert b"".join(piece.ids for piece in pieces) == b"".join(document.ids for document in documents)
+
+
 def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark):
     pieces = pack_documents(corpus(spark, [(1, "a"), (1, "a"), (None, "")])).collect()
     assert sorted((piece.length, piece.doc_id) for piece in pieces) == [(1, None), (2, 1), (2, 1)]
