@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import count, islice
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from cotejo.functions.compare import count_of, verdict_counts
 from cotejo.jobs.intake import Fetch
 from cotejo.jobs.validation import RUN_COLUMNS
 from cotejo.operators import manifest, reports
+from cotejo.operators.ordering import number_rows
 from cotejo.operators.relational import in_batches
 from cotejo.plans import stages
 from cotejo.scaling import broadcast_if_small, join_summary
 from cotejo.sinks.tables import Commit, CommitLog, KeyedTable
 from cotejo.sources.lakehouse import Lakehouse, Source
-from cotejo.storage import Folder, materialize, scratch_folder, scratch_scope
+from cotejo.storage import Folder, materialize, scratch_folder, scratch_scope, write_table
 
 
 class Backlog:
@@ -48,20 +50,46 @@ class Backlog:
             for partition in Folder(self._lake.spark, self._folder / staged).names():
                 self._folder.rename(f"{staged}/{partition}", f"rows/{partition}")
 
-    def pending(self, limit: int) -> list[str]:
-        """The first executions, at most ``limit``, that aren't on record."""
+    def _unrecorded(self) -> DataFrame:
         executions = manifest.naming_rows(self._lake.manifest).select("id_ejecucion").distinct()
         recorded = self._record()
-        if recorded is not None:
-            executions = executions.join(recorded, "id_ejecucion", "left_anti")
-        return [row.id_ejecucion for row in executions.orderBy("id_ejecucion").take(limit)]
+        return executions if recorded is None else executions.join(recorded, "id_ejecucion", "left_anti")
+
+    def pending(self, limit: int) -> list[str]:
+        """The first executions, at most ``limit``, that aren't on record."""
+        return [row.id_ejecucion for row in self._unrecorded().orderBy("id_ejecucion").take(limit)]
 
-    def validate(self, executions: list[str]) -> Commit:
-        """Stage the report rows of some executions, without putting them on record."""
+    def _groups(self, size: int, max_groups: int | None) -> Iterator[tuple[list[str], Lakehouse]]:
+        """The pending executions in groups, each with a lakehouse that holds its files. The only group may be empty.
+
+        For several groups, one pass over what is published deals the files out to a partition per group.
+        """
+        first = self.pending(size + 1)
+        if len(first) <= size or max_groups == 1:
+            yield first[:size], self._lake
+            return
+        numbered = number_rows(self._unrecorded(), "id_ejecucion", "rank")
+        groups = numbered.selectExpr("id_ejecucion", f"(rank - 1) div {size} AS group")
+        groups = materialize(groups if max_groups is None else groups.where(F.col("group") < max_groups), "groups")
+        named = manifest.named_files(self._lake.manifest).join(broadcast_if_small(groups, groups), "id_ejecucion")
+        named = materialize(named.select("archivo_json", "group").distinct(), "named")
+        files = self._lake.files_named(named).join(broadcast_if_small(named, named), "archivo_json")
+        dealt = write_table(files, scratch_folder(self._lake.spark, "dealt"), partition_by="group")
+        for number in range(groups.select("group").distinct().count()):
+            own = F.col("group") == number
+            executions = [row.id_ejecucion for row in groups.where(own).collect()]
+            yield executions, self._lake.with_files(dealt.where(own).drop("group"))
+
+    def validate(self, executions: list[str], lake: Lakehouse | None = None) -> Commit:
+        """Stage the report rows of some executions, without putting them on record.
+
+        ``lake`` may be a part of the backlog's lakehouse that holds all their files.
+        """
+        lake = lake or self._lake
         status = F.when(F.col("exitosos") > 0, words.RUN_DONE).otherwise(words.RUN_FAILED)
         with scratch_scope():
-            fetch, recorded = Fetch.of(self._lake, executions), self._record()
-            checked = stages.checked_fields(self._lake, fetch.files, with_ids=True, selective=True)
+            fetch, recorded = Fetch.of(lake, executions), self._record()
+            checked = stages.checked_fields(lake, fetch.files, with_ids=True, selective=True)
             runs = fetch.tally.select("id_ejecucion", status.alias("status"), F.col("exitosos").alias("n_files"))
             parts = {
                 "rows": reports.two_way(fetch.per_run(checked), keep=RUN_COLUMNS),
@@ -70,15 +98,15 @@ class Backlog:
             return self._log.write(parts, partition_by={"rows": "id_ejecucion"})
 
     def work_off(self, group_size: int = 100, max_groups: int | None = None) -> None:
-        """Validate and record the pending executions, group by group. Call it again after any stop."""
+        """Validate and record the executions that are pending now, group by group. Call it again after any stop."""
         self._move_in()
-        for _ in count() if max_groups is None else range(max_groups):
-            version, executions = self._log.next_version(), self.pending(group_size)
-            # The very first commit is made even if it is empty, so that the tables exist.
-            if not executions and version > 0:
-                return
-            self._log.publish(self.validate(executions), version)
-            self._move_in()
+        with scratch_scope():
+            groups = islice(self._groups(group_size, max_groups), max_groups)
+            for version, (executions, lake) in enumerate(groups, self._log.next_version()):
+                # The very first commit is made even if it is empty, so that the tables exist.
+                if executions or version == 0:
+                    self._log.publish(self.validate(executions, lake), version)
+                    self._move_in()
 
     def rows(self) -> DataFrame:
         (commit,) = self._newest()

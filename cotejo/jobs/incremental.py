@@ -76,7 +76,8 @@ class FileFindings:
 
     A file's counts are stored with what they depend on: its time, its declarations, and the number and checksum of
     their gold rows. An update compares those with the present ones, without parsing a document, so it also notices
-    files and rows that arrive late and bear an old time.
+    files and rows that arrive late and bear an old time. An edit of the dictionary or of the pivot keys can change any
+    verdict, so after one all files are validated again.
     """
 
     COUNTS = ("n_diferente", "n_not_found")
@@ -88,8 +89,12 @@ class FileFindings:
     @property
     def cutoff(self) -> datetime | None:
         """The moment up to which files and gold rows have been validated."""
+        stored = self._fact("cutoff")
+        return datetime.fromisoformat(stored) if stored else None
+
+    def _fact(self, name: str) -> str | None:
         newest = next(self._table.log.newest_first(), None)
-        return datetime.fromisoformat(newest.facts["cutoff"]) if newest else None
+        return newest.facts.get(name) if newest else None
 
     def update(self, until: datetime) -> int:
         """Validate what has changed, as of ``until`` or of the stored cutoff if that is later.
@@ -100,9 +105,11 @@ class FileFindings:
         until = max(until, since or until)
         lake = self._lake.as_of(until)
         gold_states = materialize(_gold_states(lake), "gold-states")
-        files = materialize(lake.files_named(self._changed(lake, gold_states)), "changed") if since else lake.files
+        rules = _rules_checksum(lake)
+        selective = rules == self._fact("rules")
+        files = materialize(lake.files_named(self._changed(lake, gold_states)), "changed") if selective else lake.files
         counts = (
-            stages.checked_fields(lake, files.select("archivo_json", "content"), selective=since is not None)
+            stages.checked_fields(lake, files.select("archivo_json", "content"), selective=selective)
             .where(F.isnotnull("tabla_real"))
             .groupBy("archivo_json", "iddeclaracion")
             .agg(
@@ -116,7 +123,7 @@ class FileFindings:
         stamps = {"validated_until": timestamp(until), "validated_in": F.lit(version)}
         validated = files.select("archivo_json", "modified_at").withColumns(stamps)
         findings = validated.join(per_file, "archivo_json", "left")
-        self._table.upsert(findings.fillna(0), version, facts={"cutoff": until.isoformat()})
+        self._table.upsert(findings.fillna(0), version, facts={"cutoff": until.isoformat(), "rules": rules})
         return version
 
     def _changed(self, lake: Lakehouse, gold_states: DataFrame) -> DataFrame:
@@ -142,6 +149,15 @@ def _gold_states(lake: Lakehouse) -> DataFrame:
     return rows.groupBy("iddeclaracion").agg(state)
 
 
+def _rules_checksum(lake: Lakehouse) -> str:
+    """A checksum of the dictionary's entries and the pivot keys, whatever the order of their rows."""
+    hashes = union_all(
+        table.select(F.xxhash64(F.to_json(text_array(table.columns))).alias("row_hash"))
+        for table in (lake.dictionary, lake.pivot_keys)
+    )
+    return str(hashes.selectExpr("sum(CAST(row_hash AS DECIMAL(28)))").first()[0])
+
+
 def _newest_times(lake: Lakehouse) -> tuple[datetime, datetime]:
     """When the last file was written, and when a file or gold last changed. The present stands in for none."""
     loads = [table.select(LOAD_TIME) for table in lake.gold.values()]
@@ -155,8 +171,8 @@ def revalidate_changed_documents(
 ) -> DataFrame:
     """Bring the stored findings up to date, and return each file's counts before and after.
 
-    Only files that are new, rewritten or have reloaded gold rows are validated. A folder without findings
-    first gets those of ``lookback_days`` before the newest file.
+    Only files that are new, rewritten or have reloaded gold rows are validated, unless the dictionary or the pivot keys
+    were edited. A folder without findings first gets those of ``lookback_days`` before the newest file.
     """
     lake = Lakehouse(spark, source)
     last_file, last_change = _newest_times(lake)

@@ -217,6 +217,13 @@ class Lakehouse:
         past.gold = {name: table.where(F.col(LOAD_TIME) <= timestamp(moment)) for name, table in self.gold.items()}
         return past
 
+    def with_files(self, files: DataFrame) -> Lakehouse:
+        """This lakehouse with a table of the columns of :attr:`files` in place of what is published."""
+        narrowed = copy(self)
+        narrowed.layout = replace(self.layout, documents_folder=None)
+        narrowed.files, narrowed.listing = files, files.drop("content")
+        return narrowed
+
     def _existing(self, names: Iterable[str]) -> dict[str, DataFrame]:
         names = list(names)
         tables = concurrently(self.spark, self.find, names)

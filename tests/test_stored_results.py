@@ -65,6 +65,21 @@ def test_a_restarted_backlog_leaves_finished_work_alone_and_ignores_half_written
     assert spark.read.parquet(str(folder / "rows")).count() == 2
 
 
+def test_the_groups_of_one_start_each_read_only_their_own_files(spark, tmp_path):
+    offered = {}
+
+    class Watched(Backlog):
+        def validate(self, executions, lake=None):
+            assert not any("json_files" in path for path in lake.files.inputFiles())
+            offered[tuple(executions)] = [name for (name,) in tuples(lake.files.select("archivo_json"))]
+            return super().validate(executions, lake)
+
+    backlog = Watched(Lakehouse(spark, write_small_lakehouse(tmp_path)), str(tmp_path / "results"))
+    backlog.work_off(group_size=1, max_groups=2)
+    assert offered == {("run1",): ["AAA-2024.json", "BBB-2024.json"], ("run2",): []}
+    assert tuples(backlog.summary()) == [("run1", "DONE", 2, 0, 1, 1), ("run2", "FAILED", 0, 0, 0, 0)]
+
+
 def test_rows_that_were_recorded_but_not_moved_in_are_moved_by_the_next_start(spark, tmp_path):
     lake, folder = Lakehouse(spark, write_small_lakehouse(tmp_path)), str(tmp_path / "results")
     CommitLog(spark, folder).publish(Backlog(lake, folder).validate(["run1", "run2", "run3"]), 0)
@@ -142,6 +157,16 @@ def test_files_and_gold_rows_that_arrive_late_are_validated_too(spark, tmp_path)
     ]
 
 
+def test_an_edit_of_the_dictionary_has_unchanged_files_validated_again(spark, tmp_path):
+    tables = {"json_files": [file_of(period({"62004": 1, "64001": 1}))], "gold_returns": [{"sat_62004": 1}]}
+    for keys, n_different in ((["62004"], 0), (["62004", "64001"], 1)):
+        dictionary = [{"nombre_campo": f"SAT_{key}"} for key in keys]
+        folder = write_lakehouse(tmp_path / str(len(keys)), field_dictionary=dictionary, **tables)
+        findings = FileFindings(Lakehouse(spark, folder), str(tmp_path / "findings"))
+        findings.update(day(1))
+        assert tuples(findings.read().select(*FileFindings.COUNTS)) == [(n_different, 0)]
+
+
 def test_a_scope_removes_its_own_scratch_from_the_checkpoint_folder_and_nothing_else(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = materialize(spark.range(3), "outer")
