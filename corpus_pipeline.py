@@ -41,8 +41,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with the ids, in sequences of 1024 tokens."""
-    return piece_checksums(packing.pack_documents(docs, capacity=1024))
+    """Place the documents' pieces, with their ids, in sequences of 1024 tokens or a smaller power of two."""
+    return piece_checksums(packing.pack_documents(docs, capacity=1024, binary_tail=True))
 
 
 STAGES = [
