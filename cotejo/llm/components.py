@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,25 +28,48 @@ def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return least
 
 
-def _contract(batches: Batches) -> Batches:
-    """Replace a partition's edges by stars that connect the same nodes."""
-    edges = [np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
-    if edges:
-        nodes, ends = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
-        parents = nodes[least_reachable(len(nodes), *ends.reshape(2, -1))]
-        yield pa.record_batch({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
+def _stars(edges: list[np.ndarray]) -> np.ndarray:
+    """Links from each node of the edges to the least one that it reaches through them."""
+    nodes, ends = np.unique(np.hstack(edges), return_inverse=True)
+    parents = nodes[least_reachable(len(nodes), *ends.reshape(2, -1))]
+    return np.stack([nodes, parents])[:, nodes != parents]
+
+
+def _as_batch(links: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"node": links[0], "parent": links[1]})
+
 
+def contract(batches: Batches, edges_at_once: int) -> Batches:
+    """Replace edges, which come ordered by ``node``, by stars that connect the same nodes, a portion at a time.
 
-def connected_components(edges: DataFrame) -> DataFrame:
+    A portion's last node may have more edges in the next. Its link is carried over, or its parents might never meet.
+    """
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]))
+        n_waiting += len(batch)
+        if n_waiting >= edges_at_once:
+            stars = _stars(waiting)
+            unfinished = stars[0] == batch["node"][-1].as_py()
+            yield _as_batch(stars[:, ~unfinished])
+            waiting, n_waiting = [stars[:, unfinished]], 0
+    if waiting:
+        yield _as_batch(_stars(waiting))
+
+
+def connected_components(edges: DataFrame, edges_at_once: int = 1 << 19) -> DataFrame:
     """``node`` and ``component``, the least node it can reach, for each node with an edge to another one.
 
     ``edges`` has two non-null long columns. Each pass contracts every partition to stars and then lets each node
     skip to its parent's parent, so paths shrink geometrically. Edges are dealt by their outer end, so the centre of a
     huge star meets them only in partial aggregates and in a join that adaptive execution can split.
+
+    A task holds about ``edges_at_once`` edges, however large its partition is. That number changes no result.
     """
     links = edges.toDF("node", "parent")
     while True:
-        links = materialize(links.repartition("node").mapInArrow(_contract, _LINKS), "links")
+        dealt = links.repartition("node").sortWithinPartitions("node")
+        links = materialize(dealt.mapInArrow(partial(contract, edges_at_once=edges_at_once), _LINKS), "links")
         claims = links.union(links.select("parent", "parent"))
         parents = claims.groupBy("node").agg(F.min("parent").alias("component"), F.max("parent").alias("greatest"))
         if parents.where("component != greatest").count() == 0:

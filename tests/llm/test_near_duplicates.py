@@ -6,9 +6,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 
 from cotejo.llm.arrays import mix
-from cotejo.llm.components import connected_components
+from cotejo.llm.components import connected_components, contract
 from cotejo.llm.minhash import CirculantMinHash
 from cotejo.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import corpus, prose, table, text, words_of
@@ -75,3 +78,27 @@ def test_components_of_a_shuffled_path_and_a_star_over_many_partitions(spark, se
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600))]
     components = connected_components(table(spark, edges, one=pa.int64(), other=pa.int64()).select("one", "other"))
     assert tuples(components) == [(node, 0) for node in range(200)] + [(node, 500) for node in [*range(500, 600), 999]]
+
+
+def groups_of(edges: list[tuple[int, int]]) -> set[frozenset[int]]:
+    groups = {}
+    for one, other in edges:
+        united = frozenset({one, other, *groups.get(one, ()), *groups.get(other, ())})
+        groups.update(dict.fromkeys(united, united))
+    return {group for group in groups.values() if len(group) > 1}
+
+
+@examples(deadline=None)
+@given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), max_size=40), st.integers(1, 6))
+def test_contracting_in_portions_loses_no_connection_and_bounds_each_portion(edges, edges_at_once):
+    batches = (pa.record_batch({"node": [node], "parent": [parent]}) for node, parent in sorted(edges))
+    portions = list(contract(batches, edges_at_once))
+    assert groups_of([tuple(link.values()) for portion in portions for link in portion.to_pylist()]) == groups_of(edges)
+    assert all(len(portion) <= edges_at_once + 1 for portion in portions)
+
+
+def test_a_node_whose_edges_span_several_portions_unites_them(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    edges = table(spark, [(99, leaf) for leaf in range(10)], one=pa.int64(), other=pa.int64())
+    components = connected_components(edges.select("one", "other"), edges_at_once=4)
+    assert tuples(components) == [(node, 0) for node in [*range(10), 99]]
