@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder that holds the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given, whatever those
-are. A null text passes every filter and is packed as an empty one, and no documents give no sequences.
+are named and wherever they are null. Every stage reads each text to its end, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -17,23 +17,36 @@ from cotejo.storage import scratch_folder, scratch_scope, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not, by a model of the table that the labels refer to."""
+    """Drop the documents that are likelier toxic than not, by a model of the table that the labels refer to.
+
+    Only the text counts, so repeated rows stay or go together. A score of exactly one half goes. A null or empty text
+    is judged like any other that holds no cue.
+    """
     model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of documents with a Jaccard similarity of 0.8."""
+    """Keep one row, that with the least id, of each group of documents with a Jaccard similarity of 0.8.
+
+    One of the rows that share an id stays. Null and blank texts are copies of nothing, and rows without an id all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote or paraphrase a benchmark item."""
+    """Drop the documents that quote or paraphrase a benchmark item.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged by their text like any other.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``, and bring ``n_chars`` up to date if there is one."""
+    """Replace personal data by marks such as ``<EMAIL>``, and bring ``n_chars`` up to date if there is one.
+
+    Every row stays, repeated or not. Overlapping spans become one mark. A null text stays null and has a null length.
+    """
     redacted = personal_data.redact(docs, personal_data.fit_on_planted_examples(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -41,7 +54,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' pieces, with their ids, in sequences of 1024 tokens or a smaller power of two."""
+    """Place the documents' pieces, with their ids, in sequences of 1024 tokens or a smaller power of two.
+
+    Every row is packed, also one that repeats another or has no id. A null or empty text is the end id alone.
+    """
     return piece_checksums(packing.pack_documents(docs, capacity=1024, binary_tail=True))
 
 
