@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cotejo.functions.arrays import Expression, flat_map, let
-from cotejo.functions.text import Text, trimmed
+from cotejo.functions.text import Text, quoted, trimmed
 
 # A fold can't stop early, so trees are walked by two nested folds of this many turns. Together they
 # cover the 1,000 levels that Spark's JSON reader accepts, while a shallow tree idles through few.
@@ -61,7 +61,7 @@ def numbers_as_written(text: Text) -> Column:
     return F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HOLD_FRAGILE_NUMBER)), rewritten), text)
 
 
-def _exceeds_limits(text: Column) -> Column:
+def _exceeds_limits(text: Text) -> Column:
     """For a text that the parser refused: whether the reason is its size or depth rather than its syntax."""
     outline = F.regexp_replace(text, _NEXT_STRING, '$1""')
 
@@ -71,18 +71,23 @@ def _exceeds_limits(text: Column) -> Column:
 
     brackets = F.split(F.regexp_replace(outline, r"[^\[\]{}]++", ""), "")
     too_deep = F.aggregate(brackets, F.lit([0, 0]), descend, lambda walk: (walk[0] == 0) & (walk[1] >= MAX_DEPTH))
-    return F.json_array_length(F.concat(F.lit("["), outline, F.lit("]"))).isNotNull() & _has_long_part(text) | too_deep
+    too_long = _has_long_part(text) & F.json_array_length(F.concat(F.lit("["), outline, F.lit("]"))).isNotNull()
+    return (F.octet_length(text) >= 2 * MAX_DEPTH) & (too_long | too_deep)
 
 
-def _has_long_part(text: Column) -> Column:
-    return (F.octet_length(text) > _SURELY_FITTING_BYTES) | text.rlike(_LONG_STRING)
+def _has_long_part(text: Text) -> Column:
+    return (F.octet_length(text) > _SURELY_FITTING_BYTES) | F.rlike(text, F.lit(_LONG_STRING))
 
 
 @cache
-def refuse_beyond_limits(text: str, name: str) -> Column:
-    """For a column whose text the parser refused: null if the text is no JSON, and otherwise an error that names it."""
-    message = F.concat_ws(" ", name, F.lit("is JSON, but too large or too deeply nested for the parser"))
-    return F.when((F.octet_length(text) >= 2 * MAX_DEPTH) & _exceeds_limits(F.col(text)), F.raise_error(message))
+def refuse_beyond_limits(text: str, name: str | None = None) -> Column:
+    """For a column whose text the parser refused: null if the text is no JSON, and otherwise an error.
+
+    The error gives the value of the column ``name``, or without one the text's column and size.
+    """
+    subject = name or F.format_string("a text of %d bytes in column %s", F.octet_length(text), F.lit(text))
+    message = F.concat_ws(" ", subject, F.lit("is JSON, but too large or too deeply nested for the parser"))
+    return F.when(_exceeds_limits(text), F.raise_error(message))
 
 
 def _read_whole(text: Text, read: Expression, if_refused: Column | None = None) -> Column:
@@ -102,6 +107,14 @@ def parse(text: Text, shape: str = "variant", path: str = "") -> Column:
     return _read_whole(text, lambda pair: F.try_variant_get(pair, f"$[0]{path}", shape))
 
 
+def parse_column(name: str, shape: str = "variant") -> Column:
+    """A column's texts as ``shape``, with numbers as written. JSON beyond the parser's limits is an error, not null."""
+    text = quoted(name)
+    return _read_whole(
+        numbers_as_written(text), lambda pair: F.try_variant_get(pair, "$[0]", shape), refuse_beyond_limits(text)
+    )
+
+
 def parse_objects(text: Text, shape: str, if_refused: Column | None = None) -> Column:
     """An array of ``shape`` from one object or an array of them. Other values become null elements."""
     return _read_whole(
@@ -133,13 +146,14 @@ def any_defect(texts: Iterable[Text]) -> Column:
 
 
 def object_defect(text: Text) -> Column:
-    """Why a text isn't a JSON object; null if it is one, or is null itself."""
+    """Why a text can't be read as a JSON object; null if it can, or is null itself."""
     valid = _read_whole(text, lambda pair: F.try_variant_get(pair, "$[0]", _ANY_OBJECT).isNotNull())
     return let(
         valid,
         lambda is_an_object: F.when(F.isnull(text) | is_an_object, None)
         .when(~is_an_object, "NOT_OBJECT")
         .when(trimmed(text) == "", "EMPTY")
+        .when(_exceeds_limits(text), "BEYOND_LIMITS")
         .otherwise("MALFORMED"),
     )
 

@@ -51,6 +51,7 @@ def flatten(table: DataFrame, json_shapes: Mapping[str, DataType], max_passes: i
 
     Each pass opens one level; what is still nested after ``max_passes`` stays as JSON text. New columns
     follow the plain ones and carry their member's name in lower case, made unique by :func:`_name_columns`.
+    An invalid text gives nulls. A valid one beyond the parser's limits fails the job rather than lose its values.
     """
     nested = [field for field in table.schema if field.name in json_shapes or is_nested(field.dataType)]
     plain = [field.name for field in table.schema if field not in nested]
@@ -74,11 +75,11 @@ def _typed(root: _Member, json_shapes: Mapping[str, DataType]) -> Column:
     shape = json_shapes[root.name] if is_text else root.shape
     row_shape = _numbered_row_shape(shape)
     if row_shape is None:
-        return json.parse(json.numbers_as_written(source), shape.json()) if is_text else source
+        return json.parse_column(root.name, shape.json()) if is_text else source
     # Read as a map, so that numbers and spellings which the shape doesn't list are found too.
     as_map = MapType(StringType(), row_shape).json()
     if is_text:
-        return numbered_rows(json.parse(json.numbers_as_written(source), as_map))
+        return numbered_rows(json.parse_column(root.name, as_map))
     return numbered_rows(json.read_as(F.to_variant_object(source), as_map))
 
 

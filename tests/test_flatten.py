@@ -166,3 +166,16 @@ def test_a_member_of_any_name_becomes_a_column(spark, name):
     flat = flattened(spark, json.dumps({name: [{name: "value"}]}))
     assert flat.columns[1] == ("id_1_1" if name == "ID" else name.lower())
     assert tuples(flat) == [(0, "value")]
+
+
+@pytest.mark.parametrize("shape", ["struct<a: string>", "struct<fila1: struct<a: string>>"])
+def test_json_beyond_the_limits_of_the_parser_is_an_error_but_broken_json_gives_nulls(spark, shape):
+    def values(text: str) -> list[tuple]:
+        table = small_table(spark, [(text,)], "data string").toDF("my.data")
+        return tuples(flatten(table, {"my.data": DataType.fromDDL(shape)}).select("a"))
+
+    # The oversized text and its cut-off copy are made up for the test.
+    deep = f'{{"a": 1, "b": {"[" * 1500}{"]" * 1500}}}'
+    assert values(deep[:-1]) == [(None,)]
+    with pytest.raises(Exception, match="3015 bytes in column `my.data` is JSON, but too large"):
+        values(deep)

@@ -97,3 +97,9 @@ def test_grouping_inside_a_row(spark):
         [],
         None,
     ]
+
+
+def test_a_limit_of_the_parser_is_told_from_bad_syntax(spark):
+    texts = [f'{{"{"x" * 60_000}": 1}}', f'{{"a": {"[" * 1500}{"]" * 1500}}}']
+    defects = evaluate(spark, json.object_defect("text"), text=[*texts, *(text[:-1] for text in texts)])
+    assert defects == ["BEYOND_LIMITS", "BEYOND_LIMITS", "MALFORMED", "MALFORMED"]
