@@ -4,11 +4,13 @@ A text is a sequence of *tokens*, its overlapping shingles of five words, and a
 words. "Earlier" means a smaller ``doc_id``, or a smaller position in the same document.
 
 1. Under each of a few hash functions, :mod:`cotejo.llm.compact_windows` groups a text's passages by min-hash.
-2. Each window is matched with the earliest window of the same min-hash, its *source*, and never with all of them.
+2. Each window is matched with the earliest window of the same min-hash, its *source*, which settles most repeats.
 3. An interval join keeps the passages for which enough hash functions name the same source document.
 4. Those are verified against an excerpt of the source's tokens.
 5. A passage that is put together from common phrases may have a different source under every hash function. Such
    *suspects* are grouped by a hash of all their tokens, which ensures that no exact repeat is ever missed.
+6. The earliest holder of a min-hash need not be a passage's source. So every window with a passage that is still
+   unsettled meets all earlier holders that aren't mere copies, in :mod:`cotejo.llm.window_tiles`.
 """
 
 from __future__ import annotations
@@ -29,15 +31,18 @@ from cotejo.llm.batches import SLICE_BYTES, Batches, binaries, map_slices, slice
 from cotejo.llm.compact_windows import compact_windows, in_overlap, overlaps, passage_similarities
 from cotejo.llm.corpus import join_findings, text_hash, texts_of
 from cotejo.llm.sparse_joins import possible_matches
+from cotejo.llm.window_tiles import similar_runs, whole_groups
 from cotejo.llm.words import shingles, split_words
 from cotejo.operators.relational import sums
-from cotejo.scaling import join_summary
+from cotejo.scaling import cores, join_summary
 from cotejo.storage import materialize, scratch_folder, scratch_scope, write_table
 
 SHINGLE_WORDS = 5
 _SHARE_TOKENS = 1 << 16
 _MATCHES_AT_ONCE = 1 << 17
 _SUSPECTS_AT_ONCE = 1 << 14
+_TILE_WINDOWS = 1 << 14
+_TASK_WINDOWS = 1 << 16
 
 # A window within its document, packed into one long that orders by centre. Its passages start from ``farthest``
 # to ``nearest`` tokens before the centre.
@@ -59,8 +64,8 @@ _VERDICTS = pa.schema(
 class PassageSearch(NamedTuple):
     """What counts as a repeat, and how hard to look for inexact ones.
 
-    A passage of similarity ``s`` is verified if ``min_agreeing`` of ``n_hashes`` trials of chance ``s`` succeed: with
-    the defaults, 99.3% of those right at the threshold.
+    A passage of similarity ``s`` is verified if one of ``n_hashes`` trials of chance ``s`` succeeds: with the
+    defaults, 99.97% of those right at the threshold. Sources that ``min_agreeing`` trials name are tried first.
     """
 
     min_words: int = 50
@@ -303,6 +308,104 @@ def _repeated_suspects(verdicts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _holders(matches: DataFrame, runs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The matches with a flag per passage that is ``unsettled`` by the runs; a window with such a passage ``seeks``.
+
+    Windows whose passages are all exact copies are left out, since their originals stand for them.
+    """
+
+    def flag(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, owners = (batch[name].value_parent_indices().to_numpy() for name in ("matches", "runs"))
+        windows = pa.RecordBatch.from_struct_array(batch["matches"].flatten())
+        starts, ends = _start_range(windows["place"].to_numpy().view(_PLACE))
+        first, beyond, similarities = (column.to_numpy() for column in batch["runs"].flatten().flatten())
+        first, beyond = owners << 32 | first, owners << 32 | beyond - search.min_words + 1
+        passages, bounds = ranges(rows << 32 | starts, ends - starts), bounds_of(ends - starts)
+
+        def outside(first: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+            return np.equal(*(np.searchsorted(np.sort(edges), passages, "right") for edges in (first, beyond)))
+
+        unsettled, original = outside(first, beyond), outside(first[similarities == 1], beyond[similarities == 1])
+        return (
+            windows.append_column("doc_id", batch["doc_id"].take(rows))
+            .append_column("unsettled", binaries(unsettled, bounds))
+            .append_column("seeks", pa.array(np.logical_or.reduceat(unsettled, bounds[:-1])))
+            .filter(np.logical_or.reduceat(original, bounds[:-1]))
+        )
+
+    def holders(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in portions(batch["matches"].value_lengths().to_numpy(), _SUSPECTS_AT_ONCE):
+                yield flag(batch[rows])
+
+    own = matches.groupBy("doc_id").agg(F.collect_set(F.struct("source_id", "source_place", "place")).alias("matches"))
+    known = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "similarity")).alias("runs"))
+    schema = "source_id long, source_place long, place long, doc_id long, unsettled binary, seeks boolean"
+    return own.join(known.hint("merge"), "doc_id", "left").mapInArrow(holders, schema)
+
+
+def _crowds(holders: DataFrame) -> DataFrame:
+    """The holders of each min-hash up to the last that seeks, the earliest included, as a ``crowd`` of ``n_tiles``."""
+    source = ["source_id", "source_place"]
+    n_tiles, last = F.ceil(F.count("*") / _TILE_WINDOWS), F.max(F.when(F.col("seeks"), F.col("doc_id")))
+    sought = holders.groupBy(*source).agg(n_tiles.alias("n_tiles"), last.alias("last")).where("last IS NOT NULL")
+    layout = F.xxhash64(*source).alias("crowd"), "n_tiles"
+    later = join_summary(holders, sought, source, "inner").where("doc_id <= last")
+    earliest = sought.select(*source, F.lit(b""), *layout)
+    return later.select("doc_id", "place", "unsettled", *layout).union(earliest)
+
+
+def _repeats_in_crowds(crowds: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The runs of unsettled passages that repeat an earlier one of their crowd. Each tile meets every other."""
+
+    def quote(batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            tokens, bounds = shingles(split_words(batch["text"]), SHINGLE_WORDS)
+            rows, windows = batch["windows"].value_parent_indices().to_numpy(), batch["windows"].flatten()
+            places = windows.field("place").to_numpy().view(_PLACE)
+            starts, ends = _start_range(places)
+            # A window may come from a longer version of the document.
+            fits = ends + search.width - 1 <= np.diff(bounds)[rows]
+            rows, windows, starts, counts = rows[fits], windows.filter(fits), starts[fits], (ends - starts)[fits]
+            sizes, flags = counts + search.width - 1, windows.field("unsettled")
+            none = binaries(np.zeros(counts.sum(), bool), bounds_of(counts))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in ("doc_id", "text_hash")},
+                    **{name: windows.field(name) for name in ("crowd", "n_tiles")},
+                    "centre": places["centre"][fits].astype(np.int64),
+                    "start": starts,
+                    "tokens": binaries(tokens[ranges(bounds[rows] + starts, sizes)], bounds_of(sizes)),
+                    "unsettled": pc.if_else(pc.equal(flags, b""), none, flags),
+                }
+            )
+
+    def compare(batches: Batches) -> Batches:
+        for batch in whole_groups(batches):
+            if found := list(similar_runs(batch, search.width, search.threshold, search.min_words)):
+                rows, first, beyond, sources, similarities = map(np.array, zip(*found))
+                document = batch.select(["doc_id", "text_hash"]).take(rows)
+                run = first, beyond + search.min_words - 1, sources, similarities
+                yield pa.record_batch([*document.columns, *run], [*document.column_names, *_PASSAGE.names])
+
+    window = F.struct("place", "unsettled", "crowd", "n_tiles")
+    per_document = crowds.groupBy("doc_id").agg(F.collect_list(window).alias("windows"))
+    examined = _with_texts(per_document, texts, crowds.select("doc_id"), may_be_hot=False).select("*", text_hash())
+    document = "doc_id long, text_hash long"
+    schema = f"{document}, crowd long, n_tiles long, centre long, start long, tokens binary, unsettled binary"
+    return (
+        examined.mapInArrow(quote, schema)
+        .withColumn("tile", F.expr("pmod(xxhash64(doc_id, centre), n_tiles)"))
+        .withColumn("met", F.expr("explode(sequence(0, n_tiles - 1))"))
+        .where("met != tile OR n_tiles = 1")
+        .withColumn("group", F.expr("xxhash64(crowd, least(tile, met), greatest(tile, met))"))
+        .drop("crowd", "n_tiles", "tile", "met")
+        .repartition(max(cores(crowds), crowds.count() // _TASK_WINDOWS), "group")
+        .sortWithinPartitions("group", "doc_id", "centre", "text_hash")
+        .mapInArrow(compare, f"{document}, start long, end long, source_id long, similarity double")
+    )
+
+
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Runs of repeated passages: ``doc_id``, ``text_hash``, ``start``, ``end``, ``source_id`` and least ``similarity``.
 
@@ -315,13 +418,20 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     if not 1 < search.width <= 256:
         raise ValueError(f"min_words must be above {SHINGLE_WORDS} and at most {255 + SHINGLE_WORDS}")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    candidates_path = scratch_folder(docs.sparkSession, "candidates")
+    runs_path, crowds_path = (scratch_folder(docs.sparkSession, label) for label in ("runs", "crowds"))
     with scratch_scope():
-        windows = materialize(_windows(texts, search), "windows")
-        candidates = write_table(_candidates(_matches(windows), search), candidates_path)
-    verdicts = materialize(_verdicts(candidates, texts, search), "verdicts")
-    verified = verdicts.select("doc_id", "text_hash", F.inline("passages"))
-    return verified.unionByName(_repeated_suspects(verdicts, search.min_words))
+        matches_path = scratch_folder(docs.sparkSession, "matches")
+        with scratch_scope():
+            matches = write_table(_matches(materialize(_windows(texts, search), "windows")), matches_path)
+        candidates = materialize(_candidates(matches, search), "candidates")
+        verdicts = materialize(_verdicts(candidates, texts, search), "verdicts")
+        verified = verdicts.select("doc_id", "text_hash", F.inline("passages"))
+        runs = write_table(verified.unionByName(_repeated_suspects(verdicts, search.min_words)), runs_path)
+        # A run in one version of a document settles nothing in the others.
+        ambiguous = verdicts.groupBy("doc_id").count().where("count > 1")
+        settled = join_summary(runs, ambiguous, ["doc_id"], "left_anti")
+        crowds = write_table(_crowds(materialize(_holders(matches, settled, search), "holders")), crowds_path)
+    return runs.unionByName(_repeats_in_crowds(crowds, texts, search))
 
 
 def _stretches(runs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -89,3 +90,27 @@ def test_later_occurrences_go_and_all_else_stays(spark):
         (8, 3000, 2998, [8], "again again "),
     ]
     assert found[-1] == (9, 221, 200, [1], f"Él  {text(9, 20)} ")
+
+
+@pytest.mark.parametrize("tile_windows", [None, 2])
+def test_near_repeats_are_those_of_brute_force_along_edits_and_behind_common_phrases(spark, monkeypatch, tile_windows):
+    if tile_windows:
+        monkeypatch.setattr("cotejo.llm.passages._TILE_WINDOWS", tile_windows)
+    # The passages and their edits are made up for the test.
+    texts = []
+    for number in range(30):
+        words = prose(f"chain{number}", 50)
+        if number % 2:
+            texts += [" ".join([*words[at : at + 20], text(f"host{number} {at}", 30)]) for at in range(0, 40, 10)]
+        for place in (10, 25, 40, 17):
+            texts.append(" ".join(words))
+            words[place] = "changed"
+    passages = [passages_of(content)[0] for content in texts]
+    similar = {
+        (doc_id, source_id)
+        for doc_id, passage in enumerate(passages)
+        for source_id, other in enumerate(passages[:doc_id])
+        if len(passage & other) >= 0.8 * len(passage | other)
+    }
+    found = repeated_passages(corpus(spark, enumerate(texts))).select("doc_id", "source_id", "start", "end")
+    assert len(similar) == 90 and set(tuples(found)) == {(*pair, 0, 50) for pair in similar}
