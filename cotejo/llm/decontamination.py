@@ -3,6 +3,7 @@
 Passages of the corpus and of the benchmark are placed in one :mod:`cotejo.llm.latent_space`. Wherever the cosine of
 two passages is high, the surrounding text is compared with the whole item: by the longest common subsequence of their
 terms, which forgives substituted, inserted and dropped words, and by looking for the item's answer.
+The words around a quotation can dilute its cosine, so quotations are also looked up by their hashes.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cotejo.errors import require_columns
-from cotejo.llm.arrays import opens_run
+from cotejo.llm.arrays import find, opens_run, owners_of, ranges
 from cotejo.llm.batches import Batches, sliced
 from cotejo.llm.corpus import join_findings, text_hash, texts_of
-from cotejo.llm.latent_space import PASSAGE_TERMS, LatentSpace, Passages, fit_latent_space
+from cotejo.llm.latent_space import BLOCK_TERMS, PASSAGE_TERMS, LatentSpace, Passages, fit_latent_space
 from cotejo.llm.words import rolling_hashes
 from cotejo.operators.relational import union_all
 from cotejo.storage import materialize
 
 _COSINES_AT_ONCE = 1 << 20
 _CLOSING_TERMS = 4
+_SIEVE_BITS = 22
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,7 +48,8 @@ class Criteria(NamedTuple):
     Passages with a cosine of ``min_cosine`` are examined. The *overlap* is the share of the item's terms that occur in
     order within a stretch of at most twice its length. An overlap of ``min_overlap`` is a leak, and so is one of
     ``min_overlap_with_answer`` if the answer stands nearby, or a quotation of ``min_quoted_terms`` terms in a row.
-    Fewer than ``min_terms`` common terms never are, since they occur by chance.
+    Fewer than ``min_terms`` common terms never are, since they occur by chance. Such a quotation, and a shorter item
+    that is quoted whole, is examined whatever its cosine.
     """
 
     min_cosine: float = 0.3
@@ -87,6 +90,37 @@ def _examine(text: np.ndarray, item: np.ndarray, answer: np.ndarray, criteria: C
     return (overlap, answered) if leaks else None
 
 
+class _Quotations:
+    """The hashes of every ``width`` consecutive terms of the ``chosen`` items."""
+
+    def __init__(self, items: Passages, chosen: np.ndarray, width: int):
+        counts = np.diff(items.bounds)[chosen] - width + 1
+        places = ranges(items.bounds[chosen], counts)
+        hashes, owners = rolling_hashes(items.terms, width)[places], chosen[owners_of(counts)]
+        order = np.argsort(hashes, kind="stable")
+        order = order[opens_run(hashes[order]) | opens_run(owners[order])]
+        self._width, self._queries = width, _passages_at(items, owners[order], places[order])
+        self._hashes, self._first, self._counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[self._hashes >> 64 - _SIEVE_BITS] = True
+
+    def search(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """For each quotation, the passage of the texts and the passage of the item in which it begins."""
+        hashes = rolling_hashes(passages.terms, self._width)
+        places = np.flatnonzero(self._sieve[hashes >> 64 - _SIEVE_BITS])
+        entries, rows = find(self._hashes, hashes[places]), np.searchsorted(passages.bounds, places, "right") - 1
+        quoted = (entries >= 0) & (places + self._width <= passages.bounds[rows + 1])
+        first, counts = self._first[entries[quoted]], self._counts[entries[quoted]]
+        found = _passages_at(passages, rows[quoted], places[quoted])
+        return np.repeat(found, counts), self._queries[ranges(first, counts)]
+
+
+def _passages_at(passages: Passages, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The last passage that holds each of these terms, which lie in the given rows."""
+    first, beyond = (np.searchsorted(passages.rows, rows, side) for side in ("left", "right"))
+    return np.minimum(first + (places - passages.bounds[rows]) // BLOCK_TERMS, beyond - 1)
+
+
 class _Index:
     """A block of benchmark items, with their passages as queries.
 
@@ -94,18 +128,23 @@ class _Index:
     it is 1 for the query's own passage, however much of that lies outside the space.
     """
 
-    def __init__(self, items: pa.Table, space: LatentSpace):
+    def __init__(self, items: pa.Table, space: LatentSpace, criteria: Criteria):
         self._space, self.item_ids = space, items["item_id"].to_pylist()
         self.items, self._answers = (Passages(items[name].combine_chunks()) for name in ("text", "answer"))
         coordinates = space.coordinates(self.items)
         self._queries = (coordinates / np.square(coordinates).sum(axis=1, keepdims=True).clip(min=1e-12)).T
+        sizes = np.diff(self.items.bounds)
+        widths = np.minimum(sizes, criteria.min_quoted_terms or sizes) * (sizes >= criteria.min_terms)
+        self._quotations = [
+            _Quotations(self.items, np.flatnonzero(widths == width), width) for width in np.unique(widths[widths > 0])
+        ]
 
     def answer(self, item: int) -> np.ndarray:
         stated = self._answers.terms_of(item)
         return stated if len(stated) else self.items.terms_of(item)[-_CLOSING_TERMS:]
 
     def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
-        """Row, item, first term, end and best cosine of each run of passages that resemble a passage of the item."""
+        """Row, item, first term, end and best cosine of each run of passages that resemble or quote the item."""
         coordinates, n_queries = self._space.coordinates(passages), len(self.items.rows)
         if not (len(coordinates) and n_queries):
             return
@@ -115,8 +154,15 @@ class _Index:
             high = np.flatnonzero(products >= min_cosine)
             hits.append(start * n_queries + high)
             cosines.append(products[high])
+        step = _COSINES_AT_ONCE // max(1, len(self._queries))
+        for quotations in self._quotations:
+            found, queries = quotations.search(passages)
+            quoted = np.unique(found * n_queries + queries)
+            for pairs in np.split(quoted, range(step, len(quoted), step)):
+                hits.append(pairs)
+                cosines.append((coordinates[pairs // n_queries] * self._queries.T[pairs % n_queries]).sum(axis=1))
         found, queries = np.divmod(np.concatenate(hits), n_queries)
-        order = np.argsort(self.items.rows[queries], kind="stable")
+        order = np.lexsort([found, self.items.rows[queries]])
         items, found = self.items.rows[queries[order]], found[order]
         rows, starts = passages.rows[found], passages.starts[found]
         opens = opens_run(items) | opens_run(rows) | (np.diff(starts, prepend=0) > PASSAGE_TERMS)
@@ -126,7 +172,7 @@ class _Index:
 
 def _search_block(texts: DataFrame, items: pa.Table, space: Broadcast[tuple], criteria: Criteria) -> DataFrame:
     def search(batches: Batches) -> Batches:
-        index = _Index(items, LatentSpace(*space.value))
+        index = _Index(items, LatentSpace(*space.value), criteria)
         for batch in sliced(batches):
             passages, matches = Passages(batch["text"]), []
             for row, item, start, end, cosine in index.search(passages, criteria.min_cosine):

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from cotejo.llm.decontamination import common_subsequence_length, drop_contaminated, flag_contaminated
+from cotejo.llm.decontamination import Criteria, common_subsequence_length, drop_contaminated, flag_contaminated
 from cotejo.llm.latent_space import Passages, fit_latent_space
 from tests.llm.samples import corpus, prose, table, text
 from tests.support import tuples
@@ -80,3 +80,27 @@ def test_answers_and_quotations_decide_where_the_overlap_does_not(spark):
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = corpus(spark, [(1, text(1, 50)), (None, None)])
     assert tuples(drop_contaminated(docs, benchmark_of(spark, []))) == tuples(docs)
+
+
+def test_every_quotation_is_found_in_ordinary_and_in_repetitive_hosts(spark):
+    # Items, hosts and the planted quotations are made up for the test.
+    generator, rows, expected = random.Random(0), [], []
+    items = [prose(f"item{number}", 40 if number % 4 else 8) for number in range(200)]
+    for number, item in enumerate(items):
+        for n_words in (12, 13, 16, 20, 40):
+            start = generator.randint(0, max(len(item) - n_words, 0))
+            for host in (prose(f"host{number}", 80), [f"spam{number}"] * 80):
+                at = generator.randint(0, len(host))
+                if n_words > 12 or len(item) <= n_words:
+                    expected.append((len(rows), number))
+                rows.append((len(rows), " ".join([*host[:at], "x", *item[start : start + n_words], "x", *host[at:]])))
+    benchmark = benchmark_of(spark, [(number, " ".join(item), None) for number, item in enumerate(items)])
+    flags = flag_contaminated(corpus(spark, rows), benchmark)
+    assert tuples(flags.where("contaminated").select("doc_id", "item_id")) == expected
+
+
+def test_a_quotation_needs_no_cosine_and_does_not_span_documents(spark):
+    item = prose("item", 40)
+    docs = corpus(spark, enumerate(map(" ".join, [item[:7], item[7:14], item[:13], item[-13:]]))).coalesce(1)
+    flags = flag_contaminated(docs, benchmark_of(spark, [(1, " ".join(item), None)]), criteria=Criteria(np.inf))
+    assert tuples(flags.where("contaminated").select("doc_id")) == [(2,), (3,)]
