@@ -4,8 +4,8 @@ A byte is coded as eight binary decisions. For each, several *predictors* look u
 context. A *mixer* adds their log-odds with weights that a *gate* selects by how much evidence each predictor has, and
 an adaptive probability map refines the sum. Mixer and map learn online, by gradient steps on the coding cost.
 
-Counts lie in one hash table. A *slot* serves one context and one half of a byte: it has 15 cells for the decisions
-within four bits, and cell 0 holds a checksum of the context that owns it.
+The first predictor has few contexts, of nine bits and a mark in the highest, so its counts lie in a small table. The
+contexts of the others extend that of the second. They are counted, all of them, among the events that share that one.
 """
 
 from __future__ import annotations
@@ -14,14 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cotejo.llm.arrays import mix, sigmoid
+from cotejo.llm.arrays import distinct, mix, opens_run, sigmoid
 
 N_PREDICTORS = 4
 N_SITUATIONS = 4
-SLOT_CELLS = 16
-_CHECKSUM_BITS = 16
-_CHECKSUM_MASK = (1 << _CHECKSUM_BITS) - 1
-_MAX_CLAIM = (1 << 47) - 1
+TABLE_SHAPE = 1 << 10, 256
 
 # A cell holds its counts of zeros and of ones in a byte each: exact up to 16, and in steps of 12% beyond.
 _COUNTS = np.append(np.arange(16), 16 * 1.12 ** np.arange(240))
@@ -38,7 +35,6 @@ _MIXER_RATE, _MAP_RATE = 0.05, 0.02
 _DEPTHS = np.arange(8)
 _BITS = (np.arange(256)[:, None] >> (7 - _DEPTHS) & 1).astype(np.float32)
 _PARTIAL_BYTES = (np.arange(256)[:, None] + 256) >> (8 - _DEPTHS)
-_CELLS = (np.arange(16)[:, None] + 16) >> (4 - _DEPTHS[:4])
 
 
 class Events(NamedTuple):
@@ -50,44 +46,46 @@ class Events(NamedTuple):
     rows: np.ndarray
 
 
-def _halves(events: Events) -> np.ndarray:
-    return np.stack([events.values >> 4, events.values & 15], axis=1)
+def _table_rows(events: Events) -> np.ndarray:
+    return (events.contexts[0] >> 63 << 9 | events.contexts[0] & 0x1FF).astype(np.intp)
 
 
-def _slots(events: Events, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot and checksum for each predictor, byte and half of the byte."""
-    upper = np.stack([mix(contexts, predictor) for predictor, contexts in enumerate(events.contexts)])
-    hashes = np.stack([upper, mix(upper + (events.values >> 4))], axis=2)
-    return ((hashes >> 32) * np.uint64(n_slots) >> 32).view(np.int64), (hashes & _CHECKSUM_MASK).view(np.int64)
+def _codes(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted((_COUNTS[1:] + _COUNTS[:-1]) / 2, counts).astype(np.uint16)
 
 
-def claim_slots(claims: np.ndarray, events: Events, weights: np.ndarray) -> None:
-    """Let contexts bid for their slots. The greatest claim, that of the weightiest event, ends in its checksum."""
-    slots, checksums = _slots(events, len(claims))
-    bids = np.minimum(weights, _MAX_CLAIM)[:, None] << _CHECKSUM_BITS | checksums
-    np.maximum.at(claims, slots.ravel(), bids.ravel())
+def count_bytes(counts: np.ndarray, events: Events, weights: np.ndarray) -> None:
+    """Count the bytes that follow each context of the first predictor."""
+    np.add.at(counts.reshape(-1), _table_rows(events) * 256 + events.values, weights)
 
 
-def count_halves(counts: np.ndarray, owners: np.ndarray, events: Events, weights: np.ndarray) -> None:
-    """Count, per slot, the half bytes that follow the context whose checksum is in ``owners``."""
-    slots, checksums = _slots(events, len(owners))
-    increments = (owners[slots] == checksums) * weights.astype(counts.dtype)[:, None]
-    np.add.at(counts.reshape(-1), (slots * SLOT_CELLS + _halves(events)).ravel(), increments.ravel())
-
-
-def build_table(counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The slots with their decisions' counts, followed by an empty one for contexts that own none."""
-    table = np.zeros((len(owners) + 1, SLOT_CELLS), np.uint16)
-    table[:-1, 0] = owners
-    used = np.flatnonzero(counts.any(axis=1))
-    counts = counts[used]
+def build_table(counts: np.ndarray) -> np.ndarray:
+    """The first predictor's cell for each context and partial byte."""
+    table = np.zeros(TABLE_SHAPE, np.uint16)
     while (width := counts.shape[1] // 2) > 0:
-        codes = np.searchsorted(np.float32(_COUNTS[1:] + _COUNTS[:-1]) / 2, counts).astype(np.uint16)
-        table[used, width : 2 * width] = codes[:, 0::2] << 8 | codes[:, 1::2]
+        codes = _codes(counts)
+        table[:, width : 2 * width] = codes[:, 0::2] << 8 | codes[:, 1::2]
         counts = counts[:, 0::2] + counts[:, 1::2]
     return table
 
 
+def count_cells(events: Events, weights: np.ndarray) -> np.ndarray:
+    """The cell for each further predictor, byte and bit, given all events that share their second context."""
+    cells, shared = np.empty((N_PREDICTORS - 1, len(weights), 8), np.uint16), mix(events.contexts[1])
+    for own, contexts in zip(cells, events.contexts[1:]):
+        nodes, _, kinds = distinct(mix(shared + contexts) << 8 | events.values)
+        counts, ancestors = np.bincount(kinds, weights), np.arange(len(nodes))
+        levels = np.empty((len(nodes), 8), np.uint16)
+        for depth in reversed(_DEPTHS):
+            opens, codes = opens_run(nodes >> 1), _codes(counts)
+            parents = np.cumsum(opens) - 1
+            ancestors = parents.take(ancestors)
+            levels[:, depth] = np.bincount(parents, np.where(nodes & 1, codes, codes << 8)).take(ancestors)
+            nodes, counts = nodes[opens] >> 1, np.bincount(parents, counts)
+        own[:] = levels.take(kinds, axis=0)
+    return cells
+
+
 def _readings(zeros_left_out: int, ones_left_out: int) -> tuple[np.ndarray, np.ndarray]:
     """The log-odds and the grade of evidence for every value of a cell."""
     zeros, ones = (_COUNTS[:, None] - zeros_left_out).clip(min=0), (_COUNTS - ones_left_out).clip(min=0)
@@ -104,10 +102,10 @@ def initial_parameters() -> np.ndarray:
 
 
 class ContextMixer:
-    """Predicts bits from a table of counts and the ``parameters`` of mixer and map, of which it keeps a copy."""
+    """Predicts bits from the first predictor's table and a copy of the ``parameters`` of mixer and map."""
 
     def __init__(self, table: np.ndarray, parameters: np.ndarray):
-        self._cells, self._n_slots = table.reshape(-1), len(table) - 1
+        self._cells = table.reshape(-1)
         self.parameters = parameters.astype(np.float32)
         self._weights = self.parameters[: N_PREDICTORS * _N_GATES].reshape(N_PREDICTORS, _N_GATES)
         self._map = self.parameters[N_PREDICTORS * _N_GATES :]
@@ -115,12 +113,12 @@ class ContextMixer:
         self.experience = np.zeros(len(parameters))
         self._gradient_power = np.ones(len(parameters))
 
-    def _look_up(self, events: Events) -> np.ndarray:
+    def _look_up(self, events: Events, further: np.ndarray | int) -> np.ndarray:
         """The cell's value for each predictor, byte and bit."""
-        slots, checksums = _slots(events, self._n_slots)
-        first = np.where(self._cells[slots * SLOT_CELLS] == checksums, slots, self._n_slots) * SLOT_CELLS
-        cells = np.repeat(first.reshape(N_PREDICTORS, -1), 4, axis=1) + _CELLS.take(_halves(events), axis=0).ravel()
-        return self._cells.take(cells).astype(np.intp)
+        cells = np.empty((N_PREDICTORS, len(events.values), 8), np.intp)
+        cells[0] = self._cells.take(_table_rows(events)[:, None] * 256 + _PARTIAL_BYTES.take(events.values, axis=0))
+        cells[1:] = further
+        return cells.reshape(N_PREDICTORS, -1)
 
     def _predict(self, events: Events, cells: np.ndarray) -> tuple[np.ndarray, ...]:
         inputs, gates = self._log_odds.take(cells), np.repeat(events.situations, 8).astype(np.int16)
@@ -133,19 +131,19 @@ class ContextMixer:
         bins = _PARTIAL_BYTES.take(events.values, axis=0).ravel() * _MAP_BINS + level
         return inputs, gates, mixed, bins, mixed + self._map.take(bins)
 
-    def cost(self, events: Events) -> np.ndarray:
-        """The bits that each byte costs."""
-        logits = self._predict(events, self._look_up(events))[-1].reshape(-1, 8)
+    def cost(self, events: Events, further: np.ndarray | int = 0) -> np.ndarray:
+        """The bits that each byte costs, given the ``further`` predictors' :func:`count_cells` if any."""
+        logits = self._predict(events, self._look_up(events, further))[-1].reshape(-1, 8)
         nats = np.log1p(np.exp(logits * (1 - 2 * _BITS).take(events.values, axis=0)))
         return sum(nats.T.astype(np.float64)) / np.log(2)
 
-    def learn(self, events: Events, weights: np.ndarray) -> None:
-        """One AdaGrad step on bytes that are among the table's counts, ``weights`` times each.
+    def learn(self, events: Events, further: np.ndarray, weights: np.ndarray) -> None:
+        """One AdaGrad step on bytes that are among the counts, ``weights`` times each.
 
         Each bit is predicted with itself left out of the counts, so the mixer learns how far to trust them on new text.
         """
         bits, weights = _BITS.take(events.values, axis=0).ravel(), np.repeat(weights.astype(np.float64), 8)
-        left_out = self._look_up(events) + ((bits.astype(np.intp) + 1) << 16)
+        left_out = self._look_up(events, further) + ((bits.astype(np.intp) + 1) << 16)
         inputs, gates, mixed, bins, refined = self._predict(events, left_out)
         mixer_error, map_error = (weights * (sigmoid(logits) - bits) for logits in (mixed, refined))
         mixer_gradients = (np.bincount(gates, mixer_error * own, _N_GATES) for own in inputs)

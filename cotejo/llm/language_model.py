@@ -5,29 +5,31 @@ A text is coded as its *tokens*, the lower-cased words and then an end mark, eac
 from its last one, three and five bytes and from all of it so far. The cost of an opening or a tail is thus the same
 wherever it occurs, so the model learns from the corpus's distinct openings and words, weighted by their counts,
 which is a small fraction of the work of going through every bit of it.
+
+No context is forgotten: the bytes of those *units* are dealt out to shards by context, and counted and priced there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.llm import context_mixing
-from cotejo.llm.arrays import bounds_of, distinct, find, mix, owners_of, portions, ranges
+from cotejo.llm.arrays import bounds_of, distinct, find, mix, opens_run, owners_of, portions, ranges
 from cotejo.llm.batches import Batches, accumulate, binaries, raw_bytes, sliced
-from cotejo.llm.context_mixing import ContextMixer, Events
+from cotejo.llm.context_mixing import N_PREDICTORS, ContextMixer, Events
 from cotejo.llm.corpus import texts_of
 from cotejo.llm.words import LOW_BYTES, Words, eight_bytes_at, split_words
 from cotejo.scaling import join_summary
-from cotejo.storage import materialize
+from cotejo.storage import materialize, scratch_folder, scratch_scope, write_table
 
 SMOOTHING = 0.1
 _LEAD_IN_BYTES = 3
@@ -37,8 +39,18 @@ _OPENING_MARK = np.uint64(1 << 63)
 
 _SLICE_BYTES = 4 << 20
 _EVENTS_AT_ONCE = 1 << 12
-_UNITS_PER_STEP = 1 << 8
-_UNITS_PER_SHARD = 1 << 17
+_EVENTS_PER_STEP = 1 << 11
+_EVENTS_PER_LEARNER = 1 << 20
+_RECORDS_PER_DEAL = 1 << 18
+
+# Costs are whole multiples of this, so their sums don't depend on the order of adding.
+_COST_BITS = 2.0**-20
+_NOT_ASKED = -1
+_EVENT = np.dtype(
+    [("value", "u1"), ("contexts", "<u8", N_PREDICTORS), ("situation", "u1"), ("unit", "<i8"), ("count", "<i8")]
+)
+_COST = np.dtype([("unit", "<i8"), ("cost", "<u4")])
+_PARCELS = "shard long, n_records long, records binary"
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -91,21 +103,15 @@ def _tail_events(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> I
         yield Events(values[tail], np.stack([*recent, so_far])[:, tail], situations, rows[tail])
 
 
-def _weighted_events(units: pa.RecordBatch) -> Iterator[tuple[Events, np.ndarray]]:
-    """The events of rows of the count table, each with its count. A row without a ``word`` is an opening."""
-    openings, words = units.filter(units["word"].is_null()), units.filter(units["word"].is_valid())
-    for events in _opening_events(openings["key"].to_numpy()):
-        yield events, openings["count"].to_numpy()[events.rows]
-    data, bounds = raw_bytes(words["word"])
+def _unit_events(units: pa.RecordBatch) -> Iterator[Events]:
+    """The events of rows of the count table. A row without a ``word`` is an opening."""
+    is_word = units["word"].is_valid().to_numpy(zero_copy_only=False)
+    openings, words = np.flatnonzero(~is_word), np.flatnonzero(is_word)
+    for events in _opening_events(units["key"].to_numpy()[openings]):
+        yield events._replace(rows=openings[events.rows])
+    data, bounds = raw_bytes(units["word"].take(words))
     for events in _tail_events(data, bounds[:-1], np.diff(bounds)):
-        yield events, words["count"].to_numpy()[events.rows]
-
-
-def _bits(mixer: ContextMixer, events: Iterable[Events], n_rows: int) -> np.ndarray:
-    bits = np.zeros(n_rows)
-    for part in events:
-        np.add.at(bits, part.rows, mixer.cost(part))
-    return bits
+        yield events._replace(rows=words[events.rows])
 
 
 def _count_units(batches: Batches) -> Batches:
@@ -119,126 +125,196 @@ def _count_units(batches: Batches) -> Batches:
         yield pa.record_batch({"key": openings, "word": pa.nulls(len(openings), pa.binary()), "count": counts})
 
 
-def _count_table(units: DataFrame, n_slots: int) -> np.ndarray:
-    """The predictors' table. Slots are given out before anything is counted, so no order of rows matters."""
+def _counted(texts: DataFrame) -> DataFrame:
+    return texts.select("text").mapInArrow(_count_units, "key long, word binary, count long")
 
-    def claim(claims: np.ndarray, batches: Batches) -> None:
-        for batch in batches:
-            for events, weights in _weighted_events(batch):
-                context_mixing.claim_slots(claims, events, weights)
 
-    owners = accumulate(units, claim, n_slots, np.int64, np.maximum).astype(np.uint16)
+def _count_table(units: DataFrame) -> np.ndarray:
+    """The first predictor's table."""
 
     def count(counts: np.ndarray, batches: Batches) -> None:
         for batch in batches:
-            for events, weights in _weighted_events(batch):
-                context_mixing.count_halves(counts, owners, events, weights)
+            for events in _unit_events(batch):
+                context_mixing.count_bytes(counts, events, batch["count"].to_numpy()[events.rows])
+
+    return context_mixing.build_table(accumulate(units, count, context_mixing.TABLE_SHAPE, np.int64))
+
+
+def _parcels(records: np.ndarray, keys: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """The records, dealt out by key, as one row per shard. They are transposed by byte, which compresses far better."""
+    shards = (mix(keys) % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    bounds = np.append(np.flatnonzero(opens_run(shards[order])), len(order))
+    table = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
+    packed = [pa.compress(table[a:b].T.copy(), "zstd", asbytes=True) for a, b in zip(bounds, bounds[1:])]
+    numbers = shards[order[bounds[:-1]]].astype(np.int64)
+    return pa.record_batch({"shard": numbers, "n_records": np.diff(bounds), "records": pa.array(packed, pa.binary())})
+
+
+def _unpacked(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+    bounds = bounds_of(parcels["n_records"].to_numpy())
+    table = np.empty((bounds[-1], dtype.itemsize), np.uint8)
+    for part, packed in zip(np.split(table, bounds[1:-1]), parcels["records"]):
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), part.size, "zstd"), np.uint8)
+        part[:] = planes.reshape(dtype.itemsize, -1).T
+    return table.view(dtype).ravel()
+
+
+def _events(records: np.ndarray) -> Events:
+    return Events(records["value"], records["contexts"].T, records["situation"], records["unit"])
+
+
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part.view(np.uint8))
+        if (size := size + len(part)) >= _RECORDS_PER_DEAL:
+            yield np.concatenate(waiting).view(_EVENT)
+            waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting).view(_EVENT)
+
+
+def _shard_count(units: DataFrame, shard_events: int) -> int:
+    n_events = F.coalesce(F.length("word") + 1 - _OPENING_BYTES, F.lit(_OPENING_BYTES))
+    return (units.agg(F.sum(n_events)).first()[0] or 0) // shard_events + 1
+
+
+def _per_shard(
+    units: DataFrame, unit: Column, n_shards: int, function: Callable[[np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Apply a function to each shard of the units' events. Those that share their second context are in one."""
+
+    def records(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            numbers, counts = batch["unit"].to_numpy(), batch["count"].to_numpy()
+            for values, contexts, situations, rows in _unit_events(batch):
+                part = np.empty(len(rows), _EVENT)
+                for name, column in zip(_EVENT.names, (values, contexts.T, situations, numbers[rows], counts[rows])):
+                    part[name] = column
+                yield part
+
+    def deal(batches: Batches) -> Batches:
+        return (_parcels(part, part["contexts"][:, 1], n_shards) for part in _gathered(records(batches)))
 
-    counts = accumulate(units, count, (n_slots, context_mixing.SLOT_CELLS), np.float32)
-    return context_mixing.build_table(counts, owners)
+    dealt = units.select("key", "word", "count", unit.cast("long").alias("unit")).mapInArrow(deal, _PARCELS)
+    return dealt.groupBy("shard").applyInArrow(lambda parcels: function(_unpacked(parcels, _EVENT)), schema)
 
 
-def _learn_mixer(units: DataFrame, n_units: int, table: Broadcast[np.ndarray]) -> np.ndarray:
-    """Learn online through each random shard of the units, and average the shards by what each parameter saw."""
+def _learn_mixer(units: DataFrame, table: Broadcast[np.ndarray]) -> np.ndarray:
+    """Learn online through each shard in a random order, and average the shards by what each parameter saw."""
     initial = context_mixing.initial_parameters()
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(records: np.ndarray) -> pa.Table:
         mixer = ContextMixer(table.value, initial)
-        for batch in shard.take(np.argsort(mix(shard["key"].to_numpy()))).to_batches(_UNITS_PER_STEP):
-            for events, weights in _weighted_events(batch):
-                mixer.learn(events, weights)
+        cells = context_mixing.count_cells(_events(records), records["count"])
+        lots = mix(records["count"] << 8 | records["value"]) + records["situation"]
+        for contexts in records["contexts"].T:
+            lots = mix(lots + contexts)
+        for step in np.split(np.argsort(lots), range(_EVENTS_PER_STEP, len(lots), _EVENTS_PER_STEP)):
+            part = records.take(step)
+            mixer.learn(_events(part), cells.take(step, axis=1), part["count"])
         return pa.table({"sums": [np.stack([mixer.experience * mixer.parameters, mixer.experience]).tobytes()]})
 
     def add(total: np.ndarray, batches: Batches) -> None:
         for batch in batches:
             total += raw_bytes(batch["sums"])[0].view(np.float64).reshape(-1, *total.shape).sum(axis=0)
 
-    shard = F.pmod(F.xxhash64("key"), F.lit(n_units // _UNITS_PER_SHARD + 1))
-    learnt = units.withColumn("shard", shard).groupBy("shard").applyInArrow(learn, "sums binary")
+    learnt = _per_shard(units, F.lit(_NOT_ASKED), _shard_count(units, _EVENTS_PER_LEARNER), learn, "sums binary")
     weighted, experience = accumulate(learnt, add, (2, len(initial)), np.float64)
     return np.divide(weighted, experience, out=initial.astype(np.float64), where=experience > 0).astype(np.float32)
 
 
 class LanguageModel(NamedTuple):
-    """What :func:`fit_language_model` has learnt.
-
-    ``common`` holds the sorted hashes, counts and tail costs of the most frequent words. The counts of all others stay
-    in the distributed table ``rare``.
-    """
+    """What :func:`fit_language_model` has learnt. The distributed table ``units`` counts every word and opening."""
 
     table: Broadcast[np.ndarray]
     parameters: np.ndarray
-    common: Broadcast[list[np.ndarray]]
-    rare: DataFrame
+    units: DataFrame
     n_tokens: int
     n_distinct: int
+    n_slots: int
+    max_common_words: int
 
 
 def fit_language_model(docs: DataFrame, n_slots: int = 1 << 19, max_common_words: int = 1 << 19) -> LanguageModel:
     """Learn from every token of every row of ``docs``; a null text is just its end mark.
 
-    ``n_slots`` sizes the predictors' hash table, at 32 bytes each. At most ``max_common_words`` counts are broadcast,
-    which changes no score. Without rows, every bit gets probability one half and no token is known.
+    When scoring, a task holds about ``n_slots`` contexts of each predictor at once, and the costs of at most
+    ``max_common_words`` words and openings are broadcast. Neither changes any score. Without rows, every bit gets
+    probability one half and no token is known.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    counted = texts_of(docs).select("text").mapInArrow(_count_units, "key long, word binary, count long")
-    units = materialize(counted.groupBy("key", "word").agg(F.sum("count").alias("count")), "counts")
-    magnitude = F.length(F.bin("count"))
-    census = units.groupBy(F.isnotnull("word"), magnitude).agg(F.count("*"), F.sum("count")).collect()
-    n_distinct = n_tokens = rare_magnitude = 0
-    for _, digits, n_words, n_occurrences in sorted((row for row in census if row[0]), reverse=True):
-        n_distinct, n_tokens = n_distinct + n_words, n_tokens + n_occurrences
-        if n_distinct > max_common_words:
-            rare_magnitude = max(rare_magnitude, digits)
-
-    table = broadcast(_count_table(units, n_slots))
-    parameters = _learn_mixer(units, sum(row[2] for row in census), table)
-
-    def price(batches: Batches) -> Batches:
-        mixer = ContextMixer(table.value, parameters)
-        for batch in batches:
-            data, bounds = raw_bytes(batch["word"])
-            bits = _bits(mixer, _tail_events(data, bounds[:-1], np.diff(bounds)), len(batch))
-            yield pa.record_batch({"key": batch["key"], "count": batch["count"], "bits": bits})
-
-    words = units.where("word IS NOT NULL")
-    priced = words.where(magnitude > rare_magnitude).mapInArrow(price, "key long, count long, bits double")
-    common = broadcast([column.to_numpy() for column in priced.toArrow().sort_by("key").columns])
-    rare = words.where(magnitude <= rare_magnitude).select("key", "count")
-    return LanguageModel(table, parameters, common, rare, n_tokens, n_distinct)
-
-
-def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """All that needs no shuffle. The words that aren't common are listed as ``rare`` and taken as unknown."""
-    table, parameters, common = model.table, model.parameters, model.common
+    units = materialize(_counted(texts_of(docs)).groupBy("key", "word").agg(F.sum("count").alias("count")), "counts")
+    n_tokens, n_distinct = units.where("word IS NOT NULL").agg(F.sum("count"), F.count("*")).first()
+    table = docs.sparkSession.sparkContext.broadcast(_count_table(units))
+    return LanguageModel(table, _learn_mixer(units, table), units, n_tokens or 0, n_distinct, n_slots, max_common_words)
+
+
+def _prices(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per word and opening of the texts: its ``key``, ``uses`` there, ``bits``, and training ``count`` as a word."""
+    table, parameters = model.table, model.parameters
+    both = model.units.unionByName(_counted(texts).withColumnRenamed("count", "uses"), allowMissingColumns=True)
+    totals = both.groupBy("key", "word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    units = materialize(totals.fillna(0, ["count"]).withColumn("unit", F.monotonically_increasing_id()), "units")
+    n_shards, asked = _shard_count(units, model.n_slots), F.isnotnull("uses")
+
+    def price(records: np.ndarray) -> pa.Table:
+        cells = context_mixing.count_cells(_events(records), records["count"])
+        mixer, wanted = ContextMixer(table.value, parameters), np.flatnonzero(records["unit"] != _NOT_ASKED)
+        costs = np.empty(len(wanted), _COST)
+        costs["unit"] = records["unit"][wanted]
+        for start in range(0, len(wanted), _EVENTS_AT_ONCE):
+            step = wanted[start : start + _EVENTS_AT_ONCE]
+            bits = mixer.cost(_events(records.take(step)), cells.take(step, axis=1))
+            costs["cost"][start : start + len(step)] = np.rint(bits / _COST_BITS)
+        return pa.table(_parcels(costs, costs["unit"] >> 8, n_shards))
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        costs = _unpacked(parcels, _COST)
+        numbers, _, kinds = distinct(costs["unit"])
+        return pa.table({"unit": numbers, "bits": np.bincount(kinds, costs["cost"]) * _COST_BITS})
+
+    costs = _per_shard(units, F.when(asked, F.col("unit")).otherwise(_NOT_ASKED), n_shards, price, _PARCELS)
+    bits = costs.groupBy("shard").applyInArrow(add_up, "unit long, bits double")
+    known = units.where(asked).selectExpr("unit", "key", "uses", "if(word IS NULL, 0, count) AS count")
+    # A word of one byte has no tail.
+    return known.join(bits.hint("merge"), "unit", "left").fillna(0, ["bits"]).drop("unit")
+
+
+def _rare_magnitude(prices: DataFrame, magnitude: Column, max_common: int) -> int:
+    """The least magnitude above which there are at most ``max_common`` rows."""
+    for digits, n_rows in sorted(prices.groupBy(magnitude).count().collect(), reverse=True):
+        if (max_common := max_common - n_rows) < 0:
+            return digits
+    return 0
+
+
+def _score_in_place(texts: DataFrame, common: Broadcast[list[np.ndarray]]) -> DataFrame:
+    """All that needs no shuffle. Units that aren't common are listed as ``rare``, and taken as unknown and free."""
 
     def score(batches: Batches) -> Batches:
-        mixer = ContextMixer(table.value, parameters)
-        common_hashes, common_counts, common_bits = common.value
+        common_keys = common.value[0]
+        counts, bits = (np.append(column, 0) for column in common.value[1:])
+        log_counts = np.log10(counts + SMOOTHING)
         for batch in sliced(batches, _SLICE_BYTES):
             tokens = _tokens(batch["text"])
-            hashes, example, kinds = distinct(tokens.hashes().view(np.int64))
-            entries = find(common_hashes, hashes)
-            known, rare = entries >= 0, example[entries < 0]
-            counts, bits = np.zeros((2, len(hashes)))
-            counts[known], bits[known] = common_counts[entries[known]], common_bits[entries[known]]
-            bits[~known] = _bits(mixer, _tail_events(tokens.data, tokens.starts[rare], tokens.lengths[rare]), len(rare))
-            openings, _, opening_kinds = distinct(_openings(tokens))
-            token_bits = bits[kinds] + _bits(mixer, _opening_events(openings), len(openings))[opening_kinds]
-            rare_tokens, first = np.flatnonzero(~known[kinds]), tokens.bounds[:-1]
+            keys, first = np.stack([tokens.hashes().view(np.int64), _openings(tokens)]), tokens.bounds[:-1]
+            words, openings = (find(common_keys, values)[kinds] for values, _, kinds in map(distinct, keys))
+            rare_tokens, sides = np.nonzero(np.stack([words < 0, openings < 0], axis=1))
             rare_bounds = np.searchsorted(rare_tokens, tokens.bounds).astype(np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": tokens.counts,
+                    "n_common": np.add.reduceat(counts[words] > 0, first, dtype=np.int64),
                     "n_bytes": np.add.reduceat(tokens.lengths + 1, first),
-                    "bits": np.add.reduceat(token_bits, first),
-                    "log_counts": np.add.reduceat(np.log10(counts + SMOOTHING)[kinds], first),
-                    "rare": pa.ListArray.from_arrays(rare_bounds, hashes[kinds[rare_tokens]]),
+                    "bits": np.add.reduceat(bits[words] + bits[openings], first),
+                    "log_counts": np.add.reduceat(log_counts[words], first),
+                    "rare": pa.ListArray.from_arrays(rare_bounds, keys[sides, rare_tokens]),
                 }
             )
 
-    schema = "doc_id long, n_tokens long, n_bytes long, bits double, log_counts double, rare array<long>"
+    schema = "doc_id long, n_tokens long, n_common long, n_bytes long, bits double, log_counts double, rare array<long>"
     return texts.mapInArrow(score, schema)
 
 
@@ -249,25 +325,35 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     added to every count. The model doesn't adapt while scoring, so equal texts get equal scores wherever they lie.
     A null or empty text is its end mark alone. Repeated rows and rows without an id are scored like any other.
     """
-    scored = _score_in_place(texts_of(docs), model)
+    texts, prices_path = texts_of(docs), scratch_folder(docs.sparkSession, "prices")
+    with scratch_scope():
+        prices = write_table(_prices(texts, model), prices_path)
+    magnitude = F.length(F.bin("uses"))
+    is_rare = magnitude <= _rare_magnitude(prices, magnitude, model.max_common_words)
+    common = prices.where(~is_rare).select("key", "count", "bits").toArrow().sort_by("key").columns
+    scored = _score_in_place(texts, docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common]))
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
-        join_summary(scored.select("row", F.explode("rare").alias("key")), model.rare, ["key"], "inner")
+        join_summary(scored.select("row", F.explode("rare").alias("key")), prices.where(is_rare), ["key"], "inner")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain"))
+        .agg(
+            F.count_if(F.col("count") > 0).alias("n_rare_known"),
+            F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain"),
+            F.sum("bits").alias("rare_bits"),
+        )
     )
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
-    totals = scored.withColumn("n_common", F.col("n_tokens") - F.size("rare")).drop("rare")
     return (
-        totals.join(rare, "row", "left")
-        .fillna(0, ["n_rare_known", "gain"])
+        scored.drop("rare")
+        .join(rare, "row", "left")
+        .fillna(0, ["n_rare_known", "gain", "rare_bits"])
         .select(
             "doc_id",
             "n_tokens",
             F.expr("n_common + n_rare_known AS n_known"),
             F.lit(model.n_tokens).cast("long").alias("train_tokens"),
             (F.expr("log_counts + gain") - F.col("n_tokens") * log_total).alias("base_score"),
-            (-math.log10(2) * F.col("bits")).alias("score"),
-            F.expr("bits / n_bytes AS bits_per_byte"),
+            (-math.log10(2) * F.expr("bits + rare_bits")).alias("score"),
+            F.expr("(bits + rare_bits) / n_bytes AS bits_per_byte"),
         )
     )

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cotejo.llm.context_mixing import ContextMixer, Events, initial_parameters
+from cotejo.llm.context_mixing import ContextMixer, Events, count_cells, initial_parameters
 from cotejo.llm.language_model import fit_language_model, score_texts
 from tests.llm.samples import corpus, text, words_of
 
@@ -70,3 +70,22 @@ def test_online_learning_brings_new_text_close_to_its_entropy(spark, model):
 def test_without_training_texts_every_bit_is_a_coin_toss(spark):
     (row,) = score_texts(corpus(spark, [(1, "a b")]), fit_language_model(corpus(spark, []), n_slots=16)).collect()
     assert (row.n_known, row.base_score, row.bits_per_byte) == (0, pytest.approx(0), pytest.approx(8))
+
+
+def test_no_context_is_forgotten_however_few_are_held_at_once(spark, model):
+    texts = TRAINING[0][1], text("fresh", 300), "red wine"
+    cramped = fit_language_model(corpus(spark, TRAINING), n_slots=1 << 11, max_common_words=0)
+    assert scores(spark, cramped, *texts) == scores(spark, model, *texts)
+
+
+def test_the_cells_hold_the_plain_counts_of_every_context():
+    generator = np.random.default_rng(0)
+    values, contexts = generator.integers(95, 100, 200, np.uint8), generator.integers(0, 8, (4, 200), np.uint64)
+    weights = generator.integers(0, 3, 200)
+    cells = count_cells(Events(values, contexts, np.zeros(200), np.arange(200)), weights)
+    for predictor, row, depth in np.ndindex(cells.shape):
+        same = (contexts[1] == contexts[1, row]) & (contexts[predictor + 1] == contexts[predictor + 1, row])
+        node = int(values[row]) >> (8 - depth) << 1
+        zeros, ones = (weights[same & (values >> (7 - depth) == node + bit)].sum() for bit in (0, 1))
+        stored = [code if code < 16 else 16 * 1.12 ** (code - 16) for code in divmod(cells[predictor, row, depth], 256)]
+        assert stored == pytest.approx([zeros, ones], rel=0.06)
