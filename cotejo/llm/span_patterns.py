@@ -48,7 +48,8 @@ RULES = {
 
 _AT = r"(?: ?@ ?| ?[\[(](?i:at)[\])] ?| (?i:at) )"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?| (?i:dot) )"
-_MAY_HOLD_ADDRESS = " OR ".join(f"contains(text, '{sign}')" for sign in ("@", "[", "(", " dot ", " DOT "))
+# Holds wherever some form of ``_AT`` stands.
+_MAY_HOLD_ADDRESS = r"contains(text, '@') OR text RLIKE r'[ \[(](?i:at)[ \])]'"
 
 # Generous generators, whose matches may overlap: a kind, a cheap condition and a pattern.
 GENERATORS = (

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cotejo.llm import boosting
+from cotejo.llm import boosting, span_patterns
 from cotejo.llm.personal_data import find_personal_data, fit_on_planted_examples, redact
 from tests.llm.samples import corpus, table, text
 from tests.support import final_plan, tuples
@@ -84,3 +84,21 @@ def test_compiled_trees_give_the_margins_of_the_fitted_ones(spark):
     margins = np.array([row[0] for row in rows.selectExpr(boosting.margin_sql(trees, "features")).collect()])
     assert np.allclose(margins, boosting.margins(trees, features))
     assert ((margins > 0) == labels)[400:].all()
+
+
+def test_the_cheap_conditions_lose_no_spelling_of_an_address(spark, monkeypatch):
+    # The addresses are made up for the test.
+    ats = ["@", " @ ", " at ", " At ", " aT ", " AT ", "[at]", " (AT) ", "(at]"]
+    dots = [".", " dot ", " Dot ", " DOT ", "[dot]", " (Dot) "]
+    docs = corpus(spark, enumerate(f"email: maria{at}example{dot}com" for at in ats for dot in dots))
+    texts = docs.select("doc_id", "text").orderBy("doc_id")
+    gated = texts.selectExpr(span_patterns.candidates()).collect()
+    ungated = [(kind, "true", pattern) for kind, _, pattern in span_patterns.GENERATORS]
+    monkeypatch.setattr(span_patterns, "GENERATORS", ungated)
+    assert gated == texts.selectExpr(span_patterns.candidates()).collect()
+    assert all(any(span_patterns.KINDS[match.kind] == "email" for match in row[0]) for row in gated)
+
+
+def test_an_announced_address_with_a_plain_at_is_redacted(spark, detector):
+    # The address is made up for the test.
+    assert redact(corpus(spark, [(1, "email: maria at example.com")]), detector).first().text == "email: <EMAIL>"
