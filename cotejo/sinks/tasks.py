@@ -6,12 +6,14 @@ under a hidden name and then moved into place, so a retried or speculative task
 
 from __future__ import annotations
 
+import errno
 import json
+import os
 import re
 import shutil
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import quote, unquote
@@ -62,10 +64,49 @@ def write_texts(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
+def list_names(folder_uri: str, _trigger: Iterator) -> Iterator[pa.RecordBatch]:
+    """The names in a mounted folder, of which only one batch is held at a time."""
+    with os.scandir(locate(folder_uri)[1]) as entries:
+        for names in batched((entry.name for entry in entries), _BATCH_FILES):
+            yield pa.record_batch({"name": list(names)})
+
+
 def list_files(folder_uri: str, ending: str, is_escaped: bool, _trigger: Iterator) -> Iterator[pa.RecordBatch]:
     """Name, time, size and URI of the folder's files with the ending."""
     system, folder = locate(folder_uri)
-    entries = (entry for entry in system.get_file_info(fs.FileSelector(folder)) if entry.is_file)
+    return _described(folder_uri, ending, is_escaped, system.get_file_info(fs.FileSelector(folder)))
+
+
+def escape_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each name may be called in a folder of escaped names, to which others may have added files as they are."""
+    for batch in batches:
+        names = batch["name"].to_pylist()
+        stored = {*map(stored_name, names), *(name for name in names if unquote(name) == name)}
+        yield pa.record_batch({"name": pa.array(sorted(stored), pa.string())})
+
+
+def describe_files(
+    folder_uri: str, ending: str, is_escaped: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`list_files` for each stored ``name``. One that no file of the folder has gives none."""
+    system, folder = locate(folder_uri)
+
+    def entries() -> Iterator[fs.FileInfo]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            try:
+                if "/" not in name and "\0" not in name:
+                    yield system.get_file_info(f"{folder}/{name}")
+            except OSError as error:
+                if error.errno != errno.ENAMETOOLONG:
+                    raise
+
+    return _described(folder_uri, ending, is_escaped, entries())
+
+
+def _described(
+    folder_uri: str, ending: str, is_escaped: bool, found: Iterable[fs.FileInfo]
+) -> Iterator[pa.RecordBatch]:
+    entries = (entry for entry in found if entry.is_file)
     # Where names are escaped, a leading underscore can only be the draft of a task that was lost.
     wanted = (e for e in entries if e.base_name.endswith(ending) and not (is_escaped and e.base_name.startswith("_")))
     for files in batched(wanted, _BATCH_FILES):

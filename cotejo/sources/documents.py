@@ -1,7 +1,8 @@
 """A folder of published ``.json`` files, read as one row per file.
 
 Spark's own scan keeps every name in one process and passes over empty files and those whose name begins with an
-underscore. So the folder is listed by a task into a table, and the files are opened by the tasks that get their rows.
+underscore. So the names go into a table, and the files are looked up and opened by the tasks that get their rows. The
+folder is listed only where the names aren't known.
 """
 
 from __future__ import annotations
@@ -22,14 +23,28 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _OPENING_BYTES = 32 << 10
 
 
-def list_document_folder(spark: SparkSession, folder: str, ending: str = _ENDING) -> DataFrame:
-    """``archivo_json``, ``modified_at``, ``size_bytes`` and ``uri`` of every file whose name has the ``ending``."""
+def list_document_folder(
+    spark: SparkSession, folder: str, ending: str = _ENDING, names: DataFrame | None = None
+) -> DataFrame:
+    """``archivo_json``, ``modified_at``, ``size_bytes`` and ``uri`` of every file whose name has the ``ending``.
+
+    With ``names``, just the files that it has as ``archivo_json`` are looked up.
+    """
     place = Folder(spark, folder)
     if not place.has(""):
         raise InputError(f"{folder} does not exist")
-    lister = partial(tasks.list_files, place.uri, ending, place.has(tasks.ESCAPED_NAMES_MARKER))
+    is_escaped, one_task = place.has(tasks.ESCAPED_NAMES_MARKER), spark.range(1, numPartitions=1)
+    if names is not None:
+        wanted = names.select(F.col("archivo_json").alias("name")).dropna().distinct().repartition(cores(names), "name")
+        rows = wanted.mapInArrow(tasks.escape_names, "name string") if is_escaped else wanted
+        step = tasks.describe_files
+    elif place.uri.startswith("file:"):
+        found = one_task.mapInArrow(partial(tasks.list_names, place.uri), "name string")
+        rows, step = found.repartition(cores(found), "name"), tasks.describe_files
+    else:
+        rows, step = one_task, tasks.list_files
     schema = "archivo_json string, modified_at timestamp, size_bytes bigint, uri string"
-    listing = spark.range(1, numPartitions=1).mapInArrow(lister, schema)
+    listing = rows.mapInArrow(partial(step, place.uri, ending, is_escaped), schema)
     return materialize(listing.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz")), "listing")
 
 
@@ -42,9 +57,11 @@ def read_listed_files(listing: DataFrame) -> DataFrame:
     return dealt.mapInArrow(tasks.read_files, schema).withColumn("content", F.col("content").cast("string"))
 
 
-def read_document_folder(spark: SparkSession, folder: str, ending: str = _ENDING) -> DataFrame:
+def read_document_folder(
+    spark: SparkSession, folder: str, ending: str = _ENDING, names: DataFrame | None = None
+) -> DataFrame:
     """``archivo_json``, ``modified_at``, ``size_bytes`` and the unchanged ``content`` of every matching file."""
-    return read_listed_files(list_document_folder(spark, folder, ending))
+    return read_listed_files(list_document_folder(spark, folder, ending, names))
 
 
 def _percent_decoded(text: Column) -> Column:

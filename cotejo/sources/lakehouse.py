@@ -114,10 +114,13 @@ class Lakehouse:
         return self.files.drop("content")
 
     def files_named(self, names: DataFrame) -> DataFrame:
-        """The :attr:`files` with the given ``archivo_json``. No other file of a folder is opened."""
-        if self.layout.documents_folder is not None:
+        """The :attr:`files` with the given ``archivo_json``. No folder is listed and no other file opened."""
+        if self.layout.documents_folder is None:
+            return keep_matching(self.files, names.select("archivo_json"))
+        # A listing that is already in hand may have been narrowed, and then it decides which files there are.
+        if "listing" in vars(self):
             return read_listed_files(keep_matching(self.listing, names.select("archivo_json")))
-        return keep_matching(self.files, names.select("archivo_json"))
+        return read_listed_files(list_document_folder(self.spark, self.layout.documents_folder, names=names))
 
     @property
     def contents(self) -> DataFrame:

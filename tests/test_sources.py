@@ -12,8 +12,10 @@ from cotejo.jobs.intake import fetch_execution_documents, load_dictionary, read_
 from cotejo.jobs.validation import json_vs_gold_validation
 from cotejo.operators.relational import small_table
 from cotejo.plans.silver import three_way_values
+from cotejo.sinks import tasks
 from cotejo.sinks.files import write_documents
 from cotejo.sources.documents import read_document_folder
+from cotejo.sources.lakehouse import Lakehouse
 from tests.builders import DEFAULTS, file_of, period, table_of, write_lakehouse, write_small_lakehouse
 from tests.support import tuples
 
@@ -58,6 +60,22 @@ def test_a_folder_that_others_wrote_keeps_its_names(spark, tmp_path):
     assert [row[0] for row in tuples(read_document_folder(spark, str(tmp_path)))] == names
 
 
+@pytest.mark.parametrize("is_escaped", [False, True])
+def test_named_files_are_read_without_listing_their_folder(spark, tmp_path, monkeypatch, is_escaped):
+    folder = tmp_path / "documents"
+    (folder / "inner.json").mkdir(parents=True)
+    for name in ("a b.json", "other.json", "notes.txt", "../up.json", "%C3%B1.json" if is_escaped else "ñ.json"):
+        (folder / name).write_text("{}")
+    if is_escaped:
+        (folder / tasks.ESCAPED_NAMES_MARKER).mkdir()
+    for lister in ("list_files", "list_names"):
+        monkeypatch.delattr(tasks, lister, raising=False)
+    asked = ["a b.json", "a b.json", "ñ.json", "gone.json", "notes.txt", "../up.json", "inner.json", "", None]
+    names = spark.createDataFrame(zip([*asked, "x" * 300 + ".json", "\0.json"]), "archivo_json string")
+    files = Lakehouse(spark, Layout(documents_folder=str(folder))).files_named(names)
+    assert tuples(files.select("archivo_json", "size_bytes", "content")) == [("a b.json", 2, "{}"), ("ñ.json", 2, "{}")]
+
+
 @pytest.mark.parametrize("value", ["long string", "long name", "deep"])
 def test_json_beyond_the_limits_of_the_parser_is_an_error_but_broken_json_is_not(spark, tmp_path, value):
     text = {
