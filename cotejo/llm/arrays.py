@@ -48,14 +48,16 @@ def opens_run(values: np.ndarray) -> np.ndarray:
 
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the runs of true flags."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    (edges,) = (padded[1:] != padded[:-1]).nonzero()
     return edges[::2], edges[1::2]
 
 
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """For each position below ``size``, how many of the half-open intervals hold it."""
-    starts = np.clip(starts, 0, size)
-    ends = np.clip(ends, starts, size)
+    starts = np.minimum(np.maximum(starts, 0), size)
+    ends = np.minimum(np.maximum(ends, starts), size)
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size]
 
 

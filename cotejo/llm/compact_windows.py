@@ -78,8 +78,10 @@ def passage_similarities(tokens: np.ndarray, others: np.ndarray, width: int) ->
     n_passages = len(tokens) - width + 1
     if opposite.all():
         return np.ones(n_passages)
-    equal, rest = np.flatnonzero(opposite), np.flatnonzero(~opposite)
-    _, here, there = np.intersect1d(tokens[rest], others[rest], return_indices=True)
-    earlier, later = (np.append(equal, rest[pick(here, there)]) for pick in (np.minimum, np.maximum))
+    equal, backwards = np.flatnonzero(opposite), np.flatnonzero(~opposite)[::-1]
+    own, theirs = (dict(zip(side[backwards].tolist(), backwards.tolist())) for side in (tokens, others))
+    earlier = later = equal
+    if moved := [sorted((own[token], theirs[token])) for token in own.keys() & theirs.keys()]:
+        earlier, later = (np.append(equal, places) for places in zip(*moved))
     matched = coverage(later - width + 1, earlier + 1, n_passages)
     return matched / (2 * width - matched)

@@ -1,7 +1,8 @@
 """Comparing windows with all earlier windows of their group, without going through the pairs that cannot be similar.
 
 A window is a row with its ``group``, ``doc_id`` and ``centre``, the ``start`` of its first passage, the ``tokens`` of
-its passages, and a flag per passage that says whether it is ``unsettled``. Rows are in the order of the first three.
+its passages as 32-bit hashes, and a flag per passage that says whether it is ``unsettled``. It looks for sources in the
+groups in which it ``seeks``, and is only a source in the others. Rows are in the order of the first three columns.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cotejo.llm.arrays import bounds_of, opens_run, owners_of, portions, ranges, true_runs
 from cotejo.llm.batches import Batches, raw_bytes
@@ -52,6 +54,85 @@ def _aligned(values: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, n_colum
     return matrix
 
 
+def tokens_of(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The windows' tokens end to end, and how many each has."""
+    data, bounds = raw_bytes(windows["tokens"])
+    return data.view(np.uint32), np.diff(bounds) // 4
+
+
+def _unsettled(windows: pa.RecordBatch) -> np.ndarray:
+    """For each passage, whether a source is wanted for it."""
+    flags, bounds = raw_bytes(windows["unsettled"])
+    return flags.view(bool) & np.repeat(windows["seeks"].to_numpy(zero_copy_only=False), np.diff(bounds))
+
+
+def _needed(width: int, threshold: float) -> int:
+    """How many tokens two similar passages share at least."""
+    return next((n for n in range(1, width + 1) if n / (2 * width - n) >= threshold), width + 1)
+
+
+def rarest_tokens(windows: pa.RecordBatch, ranks: np.ndarray, width: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """Row and token of the rarest tokens of every passage, once each, and whether an unsettled passage has it as such.
+
+    ``ranks``, from 1, order the tokens by their remainder. If each of two passages has at most ``spare`` tokens that
+    the other lacks, the first that they share is among the first ``spare + 1`` of both, whatever the order is.
+    """
+    tokens, sizes = tokens_of(windows)
+    offsets = windows["start"].to_numpy() - windows["centre"].to_numpy() + width - 1
+    ranked = _aligned(ranks[tokens % len(ranks)], offsets, sizes, 2 * width - 1)
+    exists = (ranked[:, :width] > 0) & (ranked[:, width - 1 :] > 0)
+    limits, spare = np.zeros(exists.shape, ranks.dtype), max(width - _needed(width, threshold), 0)
+    limits[exists] = np.sort(sliding_window_view(ranked, width, axis=1)[exists])[:, spare]
+
+    def within(limits: np.ndarray) -> np.ndarray:
+        begun, not_ended = np.maximum.accumulate(limits, axis=1), np.maximum.accumulate(limits[:, :0:-1], axis=1)
+        return (ranked <= np.hstack([begun, not_ended[:, ::-1]]))[ranked > 0]
+
+    held, sought = within(limits), within(limits * _aligned(_unsettled(windows), offsets, sizes - width + 1, width))
+    entries = np.sort(owners_of(sizes)[held] << 33 | tokens[held].astype(np.int64) << 1 | ~sought[held])
+    entries = entries[opens_run(entries >> 1)]
+    return entries >> 33, entries >> 1 & 0xFFFFFFFF, entries & 1 == 0
+
+
+def _source_limits(windows: pa.RecordBatch, min_distance: int) -> np.ndarray:
+    """For each window, the first row that is too late or too near to be its source."""
+    ids, centres, groups = (windows[name].to_numpy() for name in ("doc_id", "centre", "group"))
+    line = np.cumsum(opens_run(groups) | opens_run(ids)) << 32 | centres
+    return np.searchsorted(line, line - min_distance, "right")
+
+
+def _worth_comparing(windows: pa.RecordBatch, width: int, needed: int, min_distance: int) -> np.ndarray:
+    """Whether each window may have or be a source. Tokens that share a cell count as equal, which only keeps more."""
+    tokens, sizes = tokens_of(windows)
+    rows, n_cells = owners_of(sizes).astype(np.int32), 2 << len(tokens).bit_length()
+    cells = (tokens ^ np.repeat(windows["group"].to_numpy(), sizes)) & (n_cells - 1)
+    passages, first_passages = ranges(bounds_of(sizes)[:-1], sizes - width + 1), bounds_of(sizes - width + 1)[:-1]
+
+    def has_enough(flags: np.ndarray) -> np.ndarray:
+        totals = bounds_of(flags)
+        return totals[passages + width] - totals[passages] >= needed
+
+    earliest, sought = np.full(n_cells, len(windows), np.int32), np.zeros(n_cells, bool)
+    np.minimum.at(earliest, cells, rows)
+    is_known = earliest[cells] < np.repeat(_source_limits(windows, min_distance), sizes)
+    seeks = np.logical_or.reduceat(has_enough(is_known) & _unsettled(windows), first_passages)
+    sought[cells[np.repeat(seeks, sizes)]] = True
+    return np.logical_or.reduceat(has_enough(sought[cells]), first_passages)
+
+
+def _earliest_first(holders: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """The distinct rows in some ascending stretches of ``holders``, in order and a few at a time.
+
+    Most searches end with the first few, so the stretches are only merged as far as they are read.
+    """
+    done, limit = 0, _HOLDERS_AT_ONCE
+    while len(rows := np.unique(holders[ranges(starts, np.minimum(counts, limit))])[done:limit]):
+        yield from (rows[step : step + _HOLDERS_AT_ONCE] for step in range(0, len(rows), _HOLDERS_AT_ONCE))
+        if done + len(rows) < limit:
+            return
+        done, limit = limit, 8 * limit
+
+
 def similar_runs(windows: pa.RecordBatch, width: int, threshold: float, min_distance: int) -> Iterator[tuple]:
     """Row, range of starts, source id and least similarity of each run of unsettled passages that repeat.
 
@@ -59,35 +140,38 @@ def similar_runs(windows: pa.RecordBatch, width: int, threshold: float, min_dist
     ``spare + 1`` with it, so only the earlier holders of its rarest tokens need a look. Within a document, the source
     must lie ``min_distance`` before it.
     """
+    needed = _needed(width, threshold)
+    if not len(kept := np.flatnonzero(_worth_comparing(windows, width, needed, min_distance))):
+        return
+    windows = windows.take(kept)
     ids, centres, starts, groups = (windows[name].to_numpy() for name in ("doc_id", "centre", "start", "group"))
-    data, bounds = raw_bytes(windows["tokens"])
-    tokens, sizes, origins = data.view(np.int64), np.diff(bounds) // 8, centres - width + 1
-    needed = next((n for n in range(1, width + 1) if n / (2 * width - n) >= threshold), width + 1)
+    (tokens, sizes), origins = tokens_of(windows), centres - width + 1
 
     # The rows that hold a token of a group lie together in ``holders``. Its kind is one more than where they begin.
     rows = owners_of(sizes)
-    keys = tokens ^ groups[rows]
-    order = np.argsort(keys, kind="stable")
-    holders, opens, places = rows[order], opens_run(keys[order]), np.arange(len(order), dtype=np.int32)
+    order = (np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64)) & 0xFFFFFFFF).view(int)
+    holders = rows[order]
+    opens = opens_run(tokens[order]) | opens_run(groups[holders])
+    is_new = opens | opens_run(holders)
+    holders, places = holders[is_new], np.cumsum(is_new, dtype=np.int32) - 1
     first = np.maximum.accumulate(places * opens)
     kinds, n_earlier = np.empty((2, len(order)), np.int32)
-    kinds[order], n_earlier[order] = first + 1, np.maximum.accumulate(places * (opens | opens_run(holders))) - first
+    kinds[order], n_earlier[order] = first + 1, places - first
     kinds, n_earlier = (_aligned(values, starts - origins, sizes, 2 * width - 1) for values in (kinds, n_earlier))
 
     exists = (kinds[:, :width] > 0) & (kinds[:, width - 1 :] > 0)
-    hopeful = _aligned(raw_bytes(windows["unsettled"])[0].view(bool), starts - origins, sizes - width + 1, width)
-    hopeful &= _per_passage(n_earlier > 0, width) >= needed
+    hopeful = _aligned(_unsettled(windows), starts - origins, sizes - width + 1, width)
+    limits = _source_limits(windows, min_distance)
+    hopeful &= _per_passage((kinds > 0) & (holders[kinds - 1] < limits[:, None]), width) >= needed
     marks = np.full(len(order) + 1, -1, np.int32)
     for row in np.flatnonzero(hopeful.any(axis=1)).tolist():
         wanted, own = hopeful[row], kinds[row]
         passages = np.flatnonzero(wanted)[:, None]
         by_rarity = passages + np.argsort(n_earlier[row][passages + np.arange(width)], axis=1)
         rarest = np.unique(by_rarity[:, : width - needed + 1])
-        others = np.unique(holders[ranges(own[rarest] - 1, n_earlier[row, rarest])])
-        others = others[(ids[others] != ids[row]) | (centres[others] <= centres[row] - min_distance)]
         marks[own] = row
-        for step in range(0, len(others), _HOLDERS_AT_ONCE):
-            sources = others[step : step + _HOLDERS_AT_ONCE]
+        for sources in _earliest_first(holders, own[rarest] - 1, n_earlier[row, rarest]):
+            sources = sources[sources < limits[row]]
             possible = exists[sources] & (_per_passage(marks[kinds[sources]] == row, width) >= needed)
             while len(left := np.flatnonzero((possible & wanted).any(axis=1))):
                 source = sources[left[0]]
@@ -97,7 +181,7 @@ def similar_runs(windows: pa.RecordBatch, width: int, threshold: float, min_dist
                 for begin, beyond in zip(*true_runs((scores >= threshold) & wanted[low:high])):
                     wanted[low + begin : low + beyond] = False
                     origin = origins[row] + low
-                    yield row, origin + begin, origin + beyond, ids[source], scores[begin:beyond].min()
+                    yield kept[row], origin + begin, origin + beyond, ids[source], scores[begin:beyond].min()
                 possible[left[0]] = False
             if not wanted.any():
                 break

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from cotejo.llm.compact_windows import compact_windows, overlaps
 from cotejo.llm.passages import remove_repeated_passages, repeated_passages
+from cotejo.llm.window_tiles import whole_groups
 from tests.llm.samples import corpus, prose, text, words_of
 from tests.support import tuples
 
@@ -114,3 +115,29 @@ def test_near_repeats_are_those_of_brute_force_along_edits_and_behind_common_phr
     }
     found = repeated_passages(corpus(spark, enumerate(texts))).select("doc_id", "source_id", "start", "end")
     assert len(similar) == 90 and set(tuples(found)) == {(*pair, 0, 50) for pair in similar}
+
+
+def test_documents_that_share_only_a_common_line_are_not_compared(spark, monkeypatch):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in whole_groups(batches):
+            n_compared.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("cotejo.llm.passages._TILE_WINDOWS", 8)
+    monkeypatch.setattr("cotejo.llm.passages.whole_groups", counted)
+    texts = [f"{text('header', 30)} {text(number, 30)}" for number in range(400)]
+    assert repeated_passages(corpus(spark, enumerate(texts))).collect() == []
+    assert n_compared.value < len(texts)
+
+
+def test_splitting_crowds_by_rare_tokens_loses_no_repeat(spark, monkeypatch):
+    # The template and its edits are made up for the test.
+    dice, template = random.Random(1), [*prose("template", 90), *["to", "fro"] * 24]
+    texts = [" ".join(f"edit{dice.randrange(3)}" if dice.random() < 0.04 else w for w in template) for _ in range(200)]
+    docs = corpus(spark, enumerate(texts))
+    whole = tuples(remove_repeated_passages(docs).drop("source_doc_ids"))
+    monkeypatch.setattr("cotejo.llm.passages._TILE_WINDOWS", 32)
+    assert sum(row[2] > 0 for row in whole) > 100
+    assert tuples(remove_repeated_passages(docs).drop("source_doc_ids")) == whole
