@@ -58,7 +58,7 @@ def _prepare(lake: Lakehouse, name: str, requests: DataFrame) -> tuple[str, Data
             return words.TABLE_UNKNOWN, None
         if not (silver.has_keys(table) and (lake.layout.silver_table(name) or name in lake.added_silver)):
             return words.TABLE_WITHOUT_KEYS, None
-        flat = materialize(stages.flat_silver(lake, name, requests), name)
+        flat = materialize(stages.flat_silver(lake, name, requests), name, dense=True)
         failure = words.VIEW_FAILED
         flat.createOrReplaceTempView(silver.VIEW_PREFIX + name)
     except SPARK_FAILURES as error:

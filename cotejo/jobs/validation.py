@@ -20,7 +20,7 @@ from cotejo import vocabulary as words
 from cotejo.errors import InputError, IntegrityError
 from cotejo.functions.compare import count_of
 from cotejo.functions.text import or_empty
-from cotejo.jobs.intake import Fetch, report_failed_runs
+from cotejo.jobs.intake import Fetch, for_each_run, report_failed_runs
 from cotejo.jobs.silver_views import prepare_views
 from cotejo.layout import GOLD_EXECUTION_IDS
 from cotejo.operators import documents, mapping, melt, reports
@@ -73,7 +73,7 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
     side_outputs = {
         "runs": _with_run_status(fetch.tally, failed=F.col("exitosos") == 0),
         "totals": _totals(fetch, checked),
-        "unprocessed": _unprocessed(lake, fetch),
+        "unprocessed": _unprocessed(fetch),
         "unmapped": checked.where(F.col("status") == words.UNMAPPED).select("id_ejecucion", *FIELD_COLUMNS),
         "not_found": reports.misses(checked.where(F.col("status") == words.NOT_FOUND), keep=RUN_COLUMNS),
         "lookup_errors": reports.lookup_errors(checked, keep=["id_ejecucion"]),
@@ -92,13 +92,14 @@ def validate_against_silver(
     A run's downloads and pivot columns are settled from its own files, so it gives the same rows alone as with others.
     """
     fetch = _fetch(lake, execution_id)
-    trace = stages.SilverTrace(lake, fetch.files, fetch.per_run)
-    records, requests = trace.records, trace.requests
+    trace = stages.SilverTrace(lake, fetch.files_with_runs, for_each_run)
+    records, requests = trace.parsed, trace.requests
 
     origins = stages.targets(lake).where(mapping.has_origin()).select(F.lower("tabla_origen").alias("tabla"))
     views = prepare_views(lake, origins, lambda _name: requests)
     traced = trace.in_both_layers(views.tables, with_ids=True, selective=execution_id is not None)
-    rows = materialize(reports.three_way(traced, keep=[*_LEADING_COLUMNS, "status", "silver_status"]), "traced")
+    rows = reports.three_way(traced, keep=[*_LEADING_COLUMNS, "status", "silver_status"])
+    rows = materialize(rows, "traced", dense=True)
     if execution_id is not None and rows.isEmpty():
         raise InputError(f"execution {execution_id} has no field that the dictionary maps")
 
@@ -108,7 +109,7 @@ def validate_against_silver(
         "runs": _with_run_status(runs, failed=F.isnull("count")),
         "totals": _totals(fetch, rows),
         "silver_tables": views.status,
-        "unprocessed": _unprocessed(lake, fetch),
+        "unprocessed": _unprocessed(fetch),
         "unmapped": unmapped.select("id_ejecucion", *FIELD_COLUMNS),
     }
     return _save(rows.drop("status", "silver_status"), side_outputs, output, save_report)
@@ -133,8 +134,8 @@ def _totals(fetch: Fetch, fields: DataFrame) -> DataFrame:
     return totals_by_layer(union_all([runs, lookup_counts(fields, "id_ejecucion")]), "id_ejecucion")
 
 
-def _unprocessed(lake: Lakehouse, fetch: Fetch) -> DataFrame:
-    unprocessed = documents.without_fields(stages.published(lake, fetch.files))
+def _unprocessed(fetch: Fetch) -> DataFrame:
+    unprocessed = documents.without_fields(fetch.files)
     return fetch.per_run(unprocessed).select("id_ejecucion", *UNPROCESSED_COLUMNS)
 
 
