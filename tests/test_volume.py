@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table
+from cotejo.operators.totals import field_and_declaration_counts
 from tests.support import tuples
 
 # Made up for the test: texts of the characters that packing treats specially.
@@ -36,3 +37,9 @@ def test_the_least_cell_wins_whatever_its_characters(spark):
         (key, *min(pair, key=lambda cell: [(text is not None, text) for text in cell]))
         for key, pair in enumerate(pairs)
     ]
+
+
+def test_declarations_are_counted_once_and_fields_with_their_repeats(spark):
+    rows = [("a", "d1"), ("a", "d1"), ("a", "d2"), ("a", None), ("A", "d1"), ("b", None)]
+    fields = small_table(spark, rows, "path string, iddeclaracion string").repartition(3)
+    assert tuples(field_and_declaration_counts(fields, ["path"])) == [("A", 1, 1), ("a", 4, 2), ("b", 1, 0)]
