@@ -67,8 +67,8 @@ def validate_against_gold(lake: Lakehouse, output: str, execution_id: str | None
     ``runs``, ``totals``, ``unprocessed``, ``unmapped``, ``not_found`` and ``lookup_errors``.
     """
     fetch = _fetch(lake, execution_id)
-    checked = stages.checked_fields(lake, fetch.files, with_ids=True, selective=execution_id is not None)
-    checked = fetch.per_run(materialize(checked.select(*_CHECKED_COLUMNS), "checked"))
+    checked = stages.checked_fields(lake, fetch.files_with_runs, with_ids=True, selective=execution_id is not None)
+    checked = materialize(for_each_run(checked).select(*RUN_COLUMNS, *_CHECKED_COLUMNS), "checked", dense=True)
     rows = reports.two_way(checked, keep=_LEADING_COLUMNS)
     side_outputs = {
         "runs": _with_run_status(fetch.tally, failed=F.col("exitosos") == 0),

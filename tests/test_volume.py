@@ -1,12 +1,14 @@
 """What the validations shuffle and store: that it is compact, and that nothing is lost by it."""
 
 from itertools import product
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table
 from cotejo.operators.totals import field_and_declaration_counts
+from cotejo.sinks import files
 from tests.support import tuples
 
 # Made up for the test: texts of the characters that packing treats specially.
@@ -43,3 +45,18 @@ def test_declarations_are_counted_once_and_fields_with_their_repeats(spark):
     rows = [("a", "d1"), ("a", "d1"), ("a", "d2"), ("a", None), ("A", "d1"), ("b", None)]
     fields = small_table(spark, rows, "path string, iddeclaracion string").repartition(3)
     assert tuples(field_and_declaration_counts(fields, ["path"])) == [("A", 1, 1), ("a", 4, 2), ("b", 1, 0)]
+
+
+def test_the_parts_of_a_report_take_a_fraction_of_its_room(spark, tmp_path, monkeypatch):
+    scratch, write_table, sizes = Path(spark.conf.get("spark.checkpoint.dir")), files.write_table, []
+
+    def measure_and_write(*arguments):
+        sizes.extend(part.stat().st_size for part in scratch.glob("cotejo-report-parts-*/*/part-*"))
+        return write_table(*arguments)
+
+    monkeypatch.setattr(files, "write_table", measure_and_write)
+    rows = spark.range(20_000).selectExpr("'run' AS id_ejecucion", "id", "repeat('path', 20) AS path")
+    saved = files.write_reports(rows, ["id", "path"], ["id"], str(tmp_path))
+    report = Path(saved.paths["run"].removeprefix("file:"))
+    assert report.read_text().split() == ["id,path", *(f"{number},{'path' * 20}" for number in range(20_000))]
+    assert 0 < sum(sizes) < report.stat().st_size / 5
