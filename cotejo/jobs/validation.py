@@ -191,8 +191,8 @@ def publish_report_csv(
     """
     lake = Lakehouse(spark, source)
     fetch = _fetch(lake, execution_id)
-    checked = stages.checked_fields(lake, fetch.files, with_ids=True, selective=execution_id is not None)
-    rows = materialize(reports.two_way(fetch.per_run(checked), keep=_LEADING_COLUMNS), "report")
+    checked = stages.checked_fields(lake, fetch.files_with_runs, with_ids=True, selective=execution_id is not None)
+    rows = materialize(reports.two_way(for_each_run(checked), keep=_LEADING_COLUMNS), "report", dense=True)
     columns = _csv_columns(rows)
     written = write_reports(rows, columns, _REPORT_ORDER, folder or scratch_folder(spark, "reports"))
 

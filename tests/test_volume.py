@@ -1,15 +1,17 @@
 """What the validations shuffle and store: that it is compact, and that nothing is lost by it."""
 
+import re
 from itertools import product
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from cotejo.jobs import intake, validation
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table
 from cotejo.operators.totals import field_and_declaration_counts
 from cotejo.sinks import files
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 # Made up for the test: texts of the characters that packing treats specially.
 ODD_TEXTS = [None, *("".join(text) for length in range(3) for text in product("\0\1\2\x030nvñ", repeat=length))]
@@ -20,6 +22,12 @@ def attached(index: CellIndex, table):
     return index.attach(requests, F.col("valor_pivote"))
 
 
+def shuffled_columns(df) -> list[set[str]]:
+    """The names of the columns in each shuffle of a plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", final_plan(df))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_an_index_row_holds_shared_ids_once(spark):
     names, execution = [f"c{number}" for number in range(30)], "e" * 36
     table = spark.range(1).selectExpr("id AS key", f"'{execution}' AS execution", *(f"7 AS {name}" for name in names))
@@ -60,3 +68,17 @@ def test_the_parts_of_a_report_take_a_fraction_of_its_room(spark, tmp_path, monk
     report = Path(saved.paths["run"].removeprefix("file:"))
     assert report.read_text().split() == ["id,path", *(f"{number},{'path' * 20}" for number in range(20_000))]
     assert 0 < sum(sizes) < report.stat().st_size / 5
+
+
+def test_fields_are_not_shuffled_to_meet_a_large_manifest(spark, awkward, monkeypatch):
+    materialize, shuffles = validation.materialize, {}
+
+    def note_and_materialize(df, label, **options):
+        shuffles[label] = shuffled_columns(df)
+        return materialize(df, label, **options)
+
+    monkeypatch.setattr(intake, "broadcast_if_small", lambda runs, _: runs.hint("merge"))
+    monkeypatch.setattr(validation, "materialize", note_and_materialize)
+    reports = validation.publish_report_csv(spark, awkward.folder).collect()
+    assert sum(report.n_rows for report in reports) == len(awkward.result("json_vs_gold_validation"))
+    assert shuffles["report"] and not any("valor_json" in columns for columns in shuffles["report"])
