@@ -10,6 +10,7 @@ from cotejo.jobs import intake, validation
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table
 from cotejo.operators.totals import field_and_declaration_counts
+from cotejo.plans import silver
 from cotejo.sinks import files
 from tests.support import final_plan, tuples
 
@@ -82,3 +83,8 @@ def test_fields_are_not_shuffled_to_meet_a_large_manifest(spark, awkward, monkey
     reports = validation.publish_report_csv(spark, awkward.folder).collect()
     assert sum(report.n_rows for report in reports) == len(awkward.result("json_vs_gold_validation"))
     assert shuffles["report"] and not any("valor_json" in columns for columns in shuffles["report"])
+
+
+def test_verdicts_are_counted_without_shuffling_paths_per_declaration(spark, awkward):
+    shuffles = shuffled_columns(silver.verdicts_by_path(spark, awkward.folder))
+    assert shuffles and not any({"iddeclaracion", "ruta_json_precarga"} <= columns for columns in shuffles)
