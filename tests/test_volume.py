@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from cotejo.jobs import intake, validation
+from cotejo.operators import melt
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table
 from cotejo.operators.totals import field_and_declaration_counts
@@ -88,3 +89,15 @@ def test_fields_are_not_shuffled_to_meet_a_large_manifest(spark, awkward, monkey
 def test_verdicts_are_counted_without_shuffling_paths_per_declaration(spark, awkward):
     shuffles = shuffled_columns(silver.verdicts_by_path(spark, awkward.folder))
     assert shuffles and not any({"iddeclaracion", "ruta_json_precarga"} <= columns for columns in shuffles)
+
+
+def test_records_meet_both_layers_with_their_entries_packed(spark, awkward):
+    shuffles = shuffled_columns(silver.three_way_values(spark, awkward.folder))
+    assert shuffles and not any("entries" in columns for columns in shuffles)
+
+
+def test_packed_records_give_the_same_fields(spark):
+    entries = [(key, value) for key in ODD_TEXTS[:12] for value in ODD_TEXTS]
+    rows = [(1, None, entries), (0, "items", [None, ("1", "2")]), (0, None, []), (0, None, None)]
+    records = spark.createDataFrame(rows, f"n_attributes int, nombre_array string, entries {melt.ENTRIES}")
+    assert tuples(melt.to_fields(melt.packed(records))) == tuples(melt.to_fields(records))
