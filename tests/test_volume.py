@@ -4,15 +4,18 @@ import re
 from itertools import product
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from cotejo import scaling
 from cotejo.jobs import intake, validation
-from cotejo.operators import melt
+from cotejo.operators import gold, melt, totals
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table
 from cotejo.operators.totals import field_and_declaration_counts
 from cotejo.plans import silver
 from cotejo.sinks import files
+from tests.builders import file_of, period, write_lakehouse
 from tests.support import final_plan, tuples
 
 # Made up for the test: texts of the characters that packing treats specially.
@@ -101,3 +104,72 @@ def test_packed_records_give_the_same_fields(spark):
     rows = [(1, None, entries), (0, "items", [None, ("1", "2")]), (0, None, []), (0, None, None)]
     records = spark.createDataFrame(rows, f"n_attributes int, nombre_array string, entries {melt.ENTRIES}")
     assert tuples(melt.to_fields(melt.packed(records))) == tuples(melt.to_fields(records))
+
+
+def write_declarations(folder: Path, names: list[str]) -> str:
+    """A file per name, with a declaration and an operation of that name on whose one mapped field all layers agree."""
+    distinct = sorted(set(names))
+    return write_lakehouse(
+        folder,
+        json_files=[
+            file_of(period({"24006": name, "62004": 7}, name), file_name=f"{number}.json")
+            for number, name in enumerate(names)
+        ],
+        field_dictionary=[{"nombre_campo": "SAT_62004", "tabla_origen": "silver_returns", "campo_origen": "total_2_1"}],
+        gold_returns=[{"identificadordeclaracion": name, "sat_62004": 7} for name in distinct],
+        silver_returns=[{"numerooperacion": name, "ingresos": '{"total": 7}'} for name in distinct],
+    )
+
+
+def test_indexes_stay_where_they_were_aggregated_if_no_key_is_hot(spark, tmp_path, monkeypatch):
+    materialize, shuffles = totals.materialize, []
+
+    def note_and_materialize(df, label, **options):
+        shuffles.extend(shuffled_columns(df))
+        return materialize(df, label, **options)
+
+    monkeypatch.setattr(totals, "materialize", note_and_materialize)
+    verdicts = silver.verdicts_by_path(spark, write_declarations(tmp_path, [f"d{number}" for number in range(200)]))
+    counts = verdicts.select("estado_oro", "estado_json", "n_fields", "n_declarations")
+    assert tuples(counts) == [("IGUAL", "IGUAL", 200, 200)]
+    (with_cells,) = [columns for columns in shuffles if columns & {"_gold_cells", "_silver_cells"}]
+    assert "_packed_entries" in with_cells
+
+
+def test_a_hot_declaration_is_still_split_in_both_layers(spark, settings, tmp_path):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        }
+    )
+    values = silver.three_way_values(spark, write_declarations(tmp_path, ["hot"] * 3000 + ["cold"]))
+    assert [(row.valor_silver_descarga, row.valor_oro_precarga) for row in values.collect()] == [("7", "7")] * 3001
+    split_keys = re.findall(r"\) SortMergeJoin\(skew=true\).*\nLeft keys (.*)", final_plan(values))
+    assert sum("_pivot_value" in keys for keys in split_keys) == 2
+
+
+@pytest.mark.parametrize(
+    ("key", "size", "expected"),
+    [("id", "1", False), ("IF(id < 500, NULL, id)", "1", True), ("0", "1", True), ("id", "IF(id = 0, 900, 1)", True)],
+)
+def test_skew_comes_from_many_rows_or_from_large_ones(spark, key, size, expected):
+    table = spark.range(1000).selectExpr(f"{key} AS key", f"{size} AS size")
+    assert scaling.is_skewed(table, ["key"], F.col("size")) is expected
+
+
+def test_execution_ids_are_shuffled_per_declaration_and_not_per_table(spark):
+    named = [("d1", "A"), ("d1", "b"), ("d2", "a"), ("d3", "a")]
+    fields = small_table(spark, named, "iddeclaracion string, tabla_real string")
+    offered = {
+        "a": [("d1", "e", "2"), ("d1", None, None)],
+        "b": [("d1", "e", "2")],
+        "c": [("d1", "e", "1"), ("d2", "e", "1")],
+    }
+    columns = "identificadordeclaracion string, idejecucionprecarga string, idejecucionnpsi string"
+    tables = {name: small_table(spark, rows, columns) for name, rows in offered.items()}
+    ids = gold.execution_ids(fields.withColumn("tipo_registro", F.lit("ORIGINAL")).repartition(2), tables)
+    assert tuples(ids) == [("d1", "e", "2", 2), ("d2", None, None, 0), ("d3", None, None, 0)]
+    shuffles = shuffled_columns(ids)
+    assert shuffles and not any("tabla" in columns for columns in shuffles)
