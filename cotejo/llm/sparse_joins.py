@@ -8,33 +8,18 @@ rows pass, which costs time but changes no result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotejo import bloom
 from cotejo.scaling import is_broadcastable
 
 _FILTER_WORDS = 1 << 20
-# A key sets three bits of one word. Their places are read from its hash at these offsets.
-_BIT_OFFSETS = (40, 46, 52)
-
-
-def _word(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
-
-
-def _bits(key: str) -> Column:
-    places = (f"int(shiftright(xxhash64({key}), {offset}) & 63)" for offset in _BIT_OFFSETS)
-    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
 
 
 def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in the table, and those whose key surely isn't. It must have one type in both."""
-    if rows.select(key).dtypes != table.select(key).dtypes:
-        raise TypeError(f"{key} must have the same type on both sides, or equal keys would hash differently")
-    words = table.groupBy(_word(key).alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits"))
-    probed = rows.join(F.broadcast(words), _word(key) == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
-    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+    return bloom.sift(rows, table, key, _FILTER_WORDS)
 
 
 def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from cotejo.operators import gold, melt, totals
 from cotejo.operators.cells import CellIndex, ColumnsInUse
 from cotejo.operators.relational import small_table
 from cotejo.operators.totals import field_and_declaration_counts
-from cotejo.plans import silver
+from cotejo.plans import silver, stages
 from cotejo.sinks import files
+from cotejo.sources.lakehouse import Lakehouse
 from tests.builders import file_of, period, write_lakehouse
-from tests.support import final_plan, tuples
+from tests.support import assert_same_rows, final_plan, tuples
 
 # Made up for the test: texts of the characters that packing treats specially.
 ODD_TEXTS = [None, *("".join(text) for length in range(3) for text in product("\0\1\2\x030nvñ", repeat=length))]
@@ -173,3 +175,31 @@ def test_execution_ids_are_shuffled_per_declaration_and_not_per_table(spark):
     assert tuples(ids) == [("d1", "e", "2", 2), ("d2", None, None, 0), ("d3", None, None, 0)]
     shuffles = shuffled_columns(ids)
     assert shuffles and not any("tabla" in columns for columns in shuffles)
+
+
+def test_only_the_requested_downloads_of_a_large_table_are_shuffled(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made up for the test: notes of random digits, which make the table large.
+    notes = [Random(number).randbytes(1500).hex() for number in range(6000)]
+    downloads = [{"id_ejecucion": f"Run{number}", "observaciones": note} for number, note in enumerate(notes)]
+    lake = Lakehouse(spark, write_lakehouse(tmp_path, silver_returns=downloads))
+    requests = small_table(spark, [("AAA", "op1", "run7")] * 2, "rfc string, numerooperacion string, id_norm string")
+    flat = stages.flat_silver(lake, "silver_returns", requests)
+    assert [row.observaciones for row in flat.collect()] == [notes[7]]
+    plan = final_plan(flat)
+    assert max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan))) < 10
+    assert "RoundRobinPartitioning" not in plan
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 10])
+def test_sifting_keeps_exactly_the_matching_rows_however_full_the_filter(spark, monkeypatch, n_words):
+    monkeypatch.setattr(scaling, "FILTER_WORDS", n_words)
+    rows = spark.range(3000).selectExpr("id % 2 AS `a.b`", "string(nullif(id % 500, 0)) AS key", "id % 3 AS part")
+    keys = spark.range(900).selectExpr("id % 2 AS part", "string(nullif(id % 300, 0)) AS key")
+    expected = rows.join(keys, ["key", "part"], "left_semi").select("`a.b`", "key", "part")
+    assert tuples(scaling.sift_matching(rows, keys)) == tuples(expected) != []
+
+
+def test_sifted_silver_tables_give_the_same_values(spark, awkward, monkeypatch):
+    monkeypatch.setattr(scaling, "SIFT_ABOVE_BYTES", 0)
+    assert_same_rows(silver.three_way_values(spark, awkward.folder), awkward.result("three_way_values"))
